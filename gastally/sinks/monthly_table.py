@@ -1,0 +1,154 @@
+"""A Parquet table, partitioned by month, in which a re-run replaces its own earlier rows."""
+
+from __future__ import annotations
+
+from collections.abc import Collection, Sequence
+from functools import reduce
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from gastally.functions.joins import join_with_nulls
+from gastally.storage import Folder, FreshFolder
+
+_NO_MONTH = "__HIVE_DEFAULT_PARTITION__"
+_READY, _PUBLISHED = "_READY", "_PUBLISHED"
+
+
+class MonthlyTable:
+    """Plain Parquet that any tool can read, with one partition per value of ``month_column``.
+
+    The partition for "no month" holds files without rows that carry the table's columns, so the
+    table has its full schema even while it is empty. With ``order_by``, rows are gathered into
+    evenly sized files and sorted, which lets readers skip by account; without it, they are written
+    without a shuffle. A table takes one writer at a time.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        month_column: str = "check_month",
+        order_by: Sequence[str] = ("account_id",),
+    ) -> None:
+        self._spark = spark
+        self._month = month_column
+        self._order_by = order_by
+        self._folder = Folder(spark, path)
+        self._layouts = self._folder.child(f"{month_column}={_NO_MONTH}")
+        self._staged = self._folder.child("_staged")
+
+    def exists(self) -> bool:
+        return any(name.endswith(".parquet") for name in self._layouts.names())
+
+    def read(self, months: Collection[str] | None = None) -> DataFrame:
+        """The stored rows, optionally of some months only. Columns added later are null on old rows."""
+        return self._scan(self._stored_schema(), months)
+
+    def replace(
+        self, rows: DataFrame, *scopes: DataFrame, months: Collection[str] | None = None
+    ) -> None:
+        """Store ``rows`` in place of the stored rows that match a row of any of the ``scopes``.
+
+        A scope holds key columns of the table, such as account and month. Keys without new rows
+        are cleared. The table is created if it is missing and widened if ``rows`` has new columns.
+        A caller that knows all ``months`` concerned spares the search through the others.
+
+        Provided that the scopes cover ``rows``, a save may be repeated or stopped at any point:
+        running it again gives the same table.
+        """
+        if not self.exists():
+            self._declare(rows)
+            self._write(rows, self._folder)
+            return
+        self.recover()
+        stored = self._scan(self._widened_schema(rows), months)
+        stale, filled = self._months_concerned(stored, rows, scopes)
+        if stale:
+            kept = stored.where(F.col(self._month).isin(stale | filled))
+            for scope in scopes:
+                kept = join_with_nulls(kept, scope, scope.columns, "left_anti")
+            self._rewrite(kept.unionByName(rows, allowMissingColumns=True), stale)
+        elif filled:
+            self._write(rows, self._folder)
+
+    def recover(self) -> None:
+        """Finish a save that was stopped while it exchanged partitions. Every save starts with this."""
+        for name in self._staged.names():
+            staged = self._staged.child(name)
+            if staged.is_marked(_READY) and not staged.is_marked(_PUBLISHED):
+                self._publish(staged, self._stored_schema())
+                staged.mark(_PUBLISHED)
+
+    def _stored_schema(self) -> StructType:
+        return self._spark.read.parquet(self._layouts.path, mergeSchema=True).schema
+
+    def _scan(self, schema: StructType, months: Collection[str] | None = None) -> DataFrame:
+        stored = self._spark.read.schema(schema).parquet(self._folder.path).select(schema.names)
+        return stored if months is None else stored.where(F.col(self._month).isin(list(months)))
+
+    def _declare(self, rows: DataFrame) -> None:
+        rows.limit(0).write.parquet(self._layouts.path, mode="append")
+
+    def _widened_schema(self, rows: DataFrame) -> StructType:
+        schema = self._stored_schema()
+        stored = {column.name: column.dataType.simpleString() for column in schema}
+        for name, data_type in rows.dtypes:
+            if stored.get(name, data_type) != data_type:
+                raise TypeError(f"{self._folder.path} holds {name} as {stored[name]}, not {data_type}")
+        if stored.keys() >= set(rows.columns):
+            return schema
+        self._declare(self._scan(schema).unionByName(rows, allowMissingColumns=True))
+        return self._stored_schema()
+
+    def _months_concerned(
+        self, stored: DataFrame, rows: DataFrame, scopes: Sequence[DataFrame]
+    ) -> tuple[set[str], set[str]]:
+        """The months that lose rows and those that gain rows."""
+        changes = [rows.select(self._month, F.lit(False))] + [
+            join_with_nulls(stored, scope, scope.columns, "left_semi").select(self._month, F.lit(True))
+            for scope in scopes
+        ]
+        months = reduce(DataFrame.union, changes).distinct().collect()
+        return {m for m, stale in months if stale}, {m for m, stale in months if not stale}
+
+    def _write(self, rows: DataFrame, folder: Folder) -> None:
+        missing = F.raise_error(f"A row for {self._folder.path} has no {self._month}")
+        rows = rows.withColumn(self._month, F.coalesce(self._month, missing))
+        if self._order_by:
+            # Unlike repartition, rebalance splits a large month over many tasks.
+            rows = rows.hint("rebalance", self._month).sortWithinPartitions(self._month, *self._order_by)
+        rows.write.parquet(folder.path, mode="append", partitionBy=self._month)
+
+    def _rewrite(self, content: DataFrame, stale: set[str]) -> None:
+        """Give whole months new content.
+
+        Spark removes a partition before it moves the new one in. The months also hold rows that
+        this run cannot recompute, so their content is staged first, where ``recover`` can find it.
+        """
+        staged = FreshFolder(self._spark, self._staged.path, "save")
+        self._write(content, staged)
+        staged.mark(_READY)
+        self._publish(staged, content.schema)
+        emptied = stale - {name.removeprefix(f"{self._month}=") for name in staged.names()}
+        staged.unmark(_READY)
+        staged.discard()
+        for month in sorted(emptied):
+            self._clear(month, content.schema)
+
+    def _publish(self, staged: Folder, schema: StructType) -> None:
+        writer = self._spark.read.schema(schema).parquet(staged.path).write
+        writer = writer.option("partitionOverwriteMode", "dynamic")
+        writer.parquet(self._folder.path, mode="overwrite", partitionBy=self._month)
+
+    def _clear(self, month: str, schema: StructType) -> None:
+        """A dynamic overwrite only touches partitions that get rows, so an empty one is named."""
+        reader = self._spark.read.schema(schema).option("partitionOverwriteMode", "static")
+        self._spark.sql(
+            f"INSERT OVERWRITE {{table}} PARTITION ({self._month} = :month) "
+            f"SELECT * EXCEPT ({self._month}) FROM {{nothing}}",
+            args={"month": month},
+            table=reader.parquet(self._folder.path),
+            nothing=self._spark.createDataFrame([], schema).limit(0),
+        )
