@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 from dataclasses import dataclass, field, fields
-from decimal import Decimal
+from decimal import Context, Decimal
+
+from gastally.errors import AuditInputError
 
 
 @dataclass(frozen=True)
@@ -23,9 +25,11 @@ class _ExactSettings:
 
     def __post_init__(self) -> None:
         for setting in fields(self):
-            value = Decimal(str(getattr(self, setting.name)))
+            given = getattr(self, setting.name)
+            # Without traps, text that is not a number becomes NaN.
+            value = Decimal(str(given), Context(traps=[]))
             if not value.is_finite() or value < 0:
-                raise ValueError(f"{setting.name} must be a number of at least 0, not {value}")
+                raise AuditInputError(f"{setting.name} must be a number of at least 0, not {given!r}")
             object.__setattr__(self, setting.name, value)
 
 

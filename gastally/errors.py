@@ -2,7 +2,7 @@
 
 
 class AuditInputError(ValueError):
-    """The inputs do not allow the requested job to run."""
+    """The inputs or settings do not allow the requested job to run."""
 
 
 class NoBillsError(AuditInputError):

@@ -38,6 +38,18 @@ def total(value: Column | str, data_type: str) -> Column:
     return or_zero(F.sum(value)).cast(data_type)
 
 
+def bulk_quantity_sum(rows: DataFrame, name: str) -> Column:
+    """The exact sum of a quantity column of a very large table; null if there is nothing to add.
+
+    Spark adds decimals of more than 8 digits as ``BigDecimal`` objects, which takes as long as the
+    scan. Whole and fractional parts each add up in a machine word, for up to 10^11 rows per group.
+    """
+    quantity = F.col(name)
+    whole = quantity.cast("long")
+    fraction = (quantity - whole.cast(dict(rows.dtypes)[name])).cast("decimal(7,6)")
+    return (F.sum(whole) + F.sum(fraction)).cast(QUANTITY_TOTAL)
+
+
 def fine(value: Column | str) -> Column:
     """``value`` in the working precision for derived quantities and amounts."""
     return (F.col(value) if isinstance(value, str) else value).cast(FINE)

@@ -24,7 +24,7 @@ _HIGHEST_SCORE = 1000.0
 
 
 def charge_features(charges: DataFrame) -> DataFrame:
-    """Each charge with its ``kind`` and a map of its ``features``."""
+    """Each charge with its ``kind`` and a struct of its ``features``."""
 
     def size(name: str, resolution: float) -> Column:
         return F.log(F.greatest(F.abs(name).cast("double"), F.lit(resolution)))
@@ -37,7 +37,7 @@ def charge_features(charges: DataFrame) -> DataFrame:
     kind = F.concat_ws(" / ", strip("category"), strip("line_type"), "up_unit", side)
     return charges.select(
         *BILL_KEY, "line_ord", "gas_day", kind.alias("kind"), "qty", "up", "amount",
-        F.map_from_arrays(F.lit(list(features)), F.array(*features.values())).alias("features"),
+        F.struct(*[value.alias(name) for name, value in features.items()]).alias("features"),
     )
 
 
@@ -51,7 +51,8 @@ def learn_usual_charges(featured: DataFrame, least_lines: int = 8) -> DataFrame:
     everyone = F.lit(None).cast("long")
     owners = F.when(F.col("feature").isin(*_PER_ACCOUNT), F.array("account_id", everyone))
     bins = (
-        featured.select("account_id", "kind", F.explode("features").alias("feature", "value"))
+        featured.select("account_id", "kind", "features.*")
+        .unpivot(["account_id", "kind"], list(_LEAST_SPREAD), "feature", "value")
         .where(F.isnotnull("value"))
         .withColumn("account_id", F.explode(owners.otherwise(F.array(everyone))))
         .groupBy(*key, (F.rint(F.col("value") / _BIN_WIDTH) * _BIN_WIDTH).alias("bin"))
@@ -65,12 +66,16 @@ def learn_usual_charges(featured: DataFrame, least_lines: int = 8) -> DataFrame:
         return F.min(F.when(F.col("seen") >= F.col("lines") * share, F.col("bin")))
 
     spread = (quantile(0.75) - quantile(0.25)) / _QUARTILE_SPAN_OF_NORMAL
+    usual = [
+        F.first(F.when(F.col("feature") == feature, F.col("norm")), ignorenulls=True).alias(feature)
+        for feature in _LEAST_SPREAD
+    ]
     return (
         cumulative.where(F.col("lines") >= least_lines)
         .groupBy(*key)
         .agg(F.struct(quantile(0.5).alias("median"), spread.alias("spread")).alias("norm"))
         .groupBy("account_id", "kind")
-        .agg(F.map_from_entries(F.collect_list(F.struct("feature", "norm"))).alias("usual"))
+        .agg(F.struct(*usual).alias("usual"))
     )
 
 
@@ -89,16 +94,16 @@ def score_charges(featured: DataFrame, model: DataFrame, threshold: float = 5.0)
     def deviation(feature: str) -> Column:
         norm = F.coalesce(F.col("own")[feature], F.col("usual")[feature])
         distance = F.abs(F.col("features")[feature] - norm["median"])
-        score = distance / F.greatest(norm["spread"], F.lit(_LEAST_SPREAD[feature]))
-        return F.struct(score.alias("score"), F.lit(feature).alias("reason"))
+        return distance / F.greatest(norm["spread"], F.lit(_LEAST_SPREAD[feature]))
 
-    rare = F.struct(F.lit(float(threshold)).alias("score"), F.lit("rare kind").alias("reason"))
-    worst = F.when(F.isnull("usual"), rare).otherwise(F.greatest(*map(deviation, _LEAST_SPREAD)))
-    score = F.rint(F.least("worst.score", F.lit(_HIGHEST_SCORE)) * 100) / 100
-    return known.withColumn("worst", worst).select(
+    columns = {feature: f"{feature}_deviation" for feature in _LEAST_SPREAD}
+    is_rare, worst = F.isnull("usual"), F.greatest(*columns.values())
+    score = F.when(is_rare, threshold).otherwise(F.rint(F.least(worst, F.lit(_HIGHEST_SCORE)) * 100) / 100)
+    reasons = [F.when(F.col(column) == worst, feature) for feature, column in columns.items()]
+    return known.withColumns({column: deviation(feature) for feature, column in columns.items()}).select(
         *featured.drop("features").columns,
         score.alias("score"),
-        "worst.reason",
+        F.coalesce(F.when(is_rare, "rare kind"), *reasons).alias("reason"),
         (score >= threshold).alias("is_unusual"),
     )
 

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gastally.config import Market, Tolerances
-from gastally.functions.exact import QUANTITY_TOTAL, or_zero, total
+from gastally.functions.exact import QUANTITY_TOTAL, bulk_quantity_sum, or_zero, total
 from gastally.functions.text import mentions
 
 DOMESTIC = "domestic"
@@ -27,6 +27,13 @@ def home_dispatch(dispatch: DataFrame, market: Market) -> DataFrame:
     return dispatch.where(at_home & F.isnotnull("gas_day"))
 
 
+def dispatch_days(home: DataFrame) -> DataFrame:
+    """``home`` with each contract's hours summed per day. It can stand in for ``home`` below."""
+    volumes = ("nomination", "preliminary_allocation", "final_allocation")
+    sums = [bulk_quantity_sum(home, name).alias(name) for name in volumes]
+    return home.groupBy(*NOMINATION_KEY, "location_id").agg(*sums)
+
+
 def site_kinds(sites: DataFrame, *kinds: str) -> DataFrame:
     """The sites of the given kinds, keyed like dispatch."""
     chosen = sites.where(F.col("site_kind").isin(*kinds))
@@ -41,8 +48,8 @@ def is_final(final_kwh: Column | str) -> Column:
 def site_totals(home: DataFrame, sites: DataFrame) -> DataFrame:
     """Preliminary and final allocation per end-user site and day; null where there is no value."""
     totals = home.groupBy(*SITE_DAY).agg(
-        F.sum("preliminary_allocation").cast(QUANTITY_TOTAL).alias("prelim_kwh"),
-        F.sum("final_allocation").cast(QUANTITY_TOTAL).alias("final_kwh"),
+        bulk_quantity_sum(home, "preliminary_allocation").alias("prelim_kwh"),
+        bulk_quantity_sum(home, "final_allocation").alias("final_kwh"),
     )
     # Spark moves this join below the aggregate exactly when the sites are few enough to broadcast.
     return totals.join(site_kinds(sites, DOMESTIC), "location_id", "left_semi")
@@ -78,7 +85,7 @@ def hub_nominations(home: DataFrame, market: Market) -> DataFrame:
         & F.isnotnull("nomination")
         & ~mentions("contract_type", "optimize", "balance")
     )
-    return traded.groupBy(*NOMINATION_KEY).agg(total("nomination", QUANTITY_TOTAL).alias("volume_kwh"))
+    return traded.groupBy(*NOMINATION_KEY).agg(bulk_quantity_sum(home, "nomination").alias("volume_kwh"))
 
 
 def daily_flows(home: DataFrame, sites: DataFrame) -> DataFrame:
@@ -89,7 +96,7 @@ def daily_flows(home: DataFrame, sites: DataFrame) -> DataFrame:
     kind, is_flow, kwh = F.col("site_kind"), F.col("is_flow"), F.col("kwh")
     points = (
         home.groupBy(*SITE_DAY, F.col("contract_type").eqNullSafe("Flow").alias("is_flow"))
-        .agg(F.sum("preliminary_allocation").alias("kwh"))
+        .agg(bulk_quantity_sum(home, "preliminary_allocation").alias("kwh"))
         .where(F.isnotnull("location_id"))
         .join(site_kinds(sites, DOMESTIC, HUB_INTERNAL), "location_id", "left")
     )

@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 
 from gastally.functions.exact import MONEY, PRICE, QUANTITY
 from gastally.functions.text import null_if_empty, strip
+from gastally.operators.lines import is_capacity_product, is_settlement_product
 from gastally.operators.periods import period_aggregates
-from gastally.sources.invoice_xml import is_invoice_file
+from gastally.sources.invoice_xml import BILL, is_invoice_file
 
 FILE_COLUMNS = ("invoice_id", "account_id", "folder", "file_name", "received_at")
 INGEST_COUNTS = ("products", "invoice_lines", "empty_lines", "quantities", "rejected")
@@ -37,6 +38,11 @@ _BILLED_QUANTITY = (
 )
 
 
+def bill_files(files: DataFrame) -> DataFrame:
+    """The files that are bills by their folder and name, readable or not."""
+    return files.where((F.col("folder") == BILL) & is_invoice_file())
+
+
 def flatten_invoices(decoded: DataFrame) -> DataFrame:
     """One typed *item* per leaf of each file's tree of products, lines and billed quantities.
 
@@ -49,12 +55,26 @@ def flatten_invoices(decoded: DataFrame) -> DataFrame:
         .when(is_invoice_file(), "unreadable")
         .otherwise("ignored")
     )
-    items = decoded.withColumns({"status": status, "product_count": F.array_size("products")})
+    items = decoded.withColumns(
+        {
+            "status": status,
+            "product_count": F.array_size("products"),
+            "products": F.transform("products", _classified),
+        }
+    )
     for level in ("products", "lines", "quantities"):
         items = items.select("*", F.inline_outer(level)).drop(level)
     return _validated(_typed(items))
 
 
+def _classified(product: Column) -> Column:
+    """Tell from its name which checks a product is for, once rather than for each of its quantities."""
+    name = product["product_name"]
+    return product.withField("is_capacity", is_capacity_product(name)).withField(
+        "is_settlement", is_settlement_product(name, F.col("folder"))
+    )
+
+
 def _typed(items: DataFrame) -> DataFrame:
     written = {name: f"{name}_text" for name in _VALUE_TYPES}
     text = {name: F.col(column) for name, column in written.items()}
@@ -64,7 +84,7 @@ def _typed(items: DataFrame) -> DataFrame:
         .withColumns({name: _read(text[name], kind) for name, kind in _VALUE_TYPES.items()})
         .withColumns(
             {f"has_{name}": text[name].isNotNull() for name in ("billing_start", "qty", "up")}
-            | {"malformed": reduce(or_, unreadable).eqNullSafe(True)}
+            | {"unreadable_value": reduce(or_, unreadable).eqNullSafe(True)}
         )
         .drop(*written.values())
     )
@@ -79,8 +99,12 @@ def _read(text: Column, data_type: str) -> Column:
 
 def _validated(items: DataFrame) -> DataFrame:
     incomplete = F.col("sequenced") & reduce(or_, map(F.isnull, _REQUIRED))
-    reason = F.when(F.col("malformed"), "malformed").when(incomplete, "incomplete")
-    return items.withColumn("reason", F.when(F.isnotnull("line_ord"), reason))
+    malformed = F.col("unreadable_value")
+    reason = F.when(malformed, "malformed").when(incomplete, "incomplete")
+    outcome = F.struct(malformed.alias("malformed"), F.when(F.isnotnull("line_ord"), reason).alias("reason"))
+    # A generator of one row keeps later filters on the outcome from being pushed below the typing,
+    # where Spark would evaluate all of it again for each of them.
+    return items.select("*", F.inline(F.array(outcome))).drop("unreadable_value")
 
 
 def quantities_of(items: DataFrame, *carried: str) -> DataFrame:
@@ -90,7 +114,7 @@ def quantities_of(items: DataFrame, *carried: str) -> DataFrame:
     because the checks apply different defaults to the two. ``reason`` is set on rejected rows.
     """
     return items.where(F.isnotnull("line_ord")).select(
-        *_BILLED_QUANTITY, "reason", "has_formula", "has_qty", "has_up", *carried
+        *_BILLED_QUANTITY, "reason", "is_capacity", "is_settlement", "has_formula", "has_qty", "has_up", *carried
     )
 
 

@@ -88,7 +88,7 @@ def energy_grid(lines: DataFrame, flows: DataFrame, spot: DataFrame, rates: Rate
     for the month, taken before that can repeat a day.
     """
     key = (*BILL_MONTH, "category")
-    invoiced = lines.where(_is_known_category()).groupBy(*key, "gas_day").agg(
+    invoiced = lines.where(F.isnotnull("category")).groupBy(*key, "gas_day").agg(
         total("qty", QUANTITY_TOTAL).alias("inv_qty"),
         F.min_by("up", "line_ord").alias("inv_up"),
         total("amount", MONEY_TOTAL).alias("inv_amount"),
@@ -106,7 +106,7 @@ def energy_grid(lines: DataFrame, flows: DataFrame, spot: DataFrame, rates: Rate
     )
 
 
-def energy_compare(grid: DataFrame, tolerances: Tolerances) -> DataFrame:
+def energy_differences(grid: DataFrame, tolerances: Tolerances) -> DataFrame:
     """Add each day's differences and its flag: 'QTY', 'PRICE', 'QTY PRICE' or ''."""
     invoiced, expected, price = F.col("inv_qty"), F.col("expected_qty"), F.col("expected_price")
     amount = worth(expected, price)
@@ -125,6 +125,11 @@ def energy_compare(grid: DataFrame, tolerances: Tolerances) -> DataFrame:
     return differences.withColumn("flag", F.when(idle, "").otherwise(flag))
 
 
+def energy_compare(differences: DataFrame) -> DataFrame:
+    """The days of the categories that follow a flow. Other categories have nothing to go by."""
+    return differences.where(_is_known_category())
+
+
 def _eur_diff() -> Column:
     return fine(F.col("expected_eur") - fine("invoice_eur"))
 
@@ -159,16 +164,12 @@ def energy_summary(compared: DataFrame, tolerances: Tolerances) -> DataFrame:
     )
 
 
-def energy_results(summary: DataFrame, lines: DataFrame) -> DataFrame:
+def energy_results(summary: DataFrame, grid: DataFrame) -> DataFrame:
     """The verdicts, plus the plain totals of bills none of whose categories can be compared."""
     comparable = F.bool_or(_is_known_category()).over(Window.partitionBy("invoice_id"))
     uncompared = (
-        lines.where(F.isnotnull("category"))
-        .groupBy(*BILL_MONTH, "category")
-        .agg(
-            total("qty", QUANTITY_TOTAL).alias("invoice_qty"),
-            total("amount", MONEY_TOTAL).alias("invoice_eur"),
-        )
+        grid.select(*BILL_MONTH, "category", "invoice_qty", "invoice_eur")
+        .distinct()
         .withColumns({"line_type": F.lit(ENERGY_LINE), "verdict": F.when(~comparable, NO_COMPARISON)})
         .where(F.isnotnull("verdict"))
     )

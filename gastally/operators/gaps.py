@@ -2,9 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -20,30 +17,17 @@ def settlement_payable(summary: DataFrame) -> DataFrame:
     return net.withColumns({name: -F.col(name) for name in ("invoice_eur", "expected_eur")})
 
 
-def bill_gaps(results: Mapping[str, DataFrame]) -> DataFrame:
-    """Verified, unverified and overcharged euros per bill and check, from results by check name.
+def bill_gaps(results: DataFrame, check_name: str) -> DataFrame:
+    """Verified, unverified and overcharged euros per bill, from one check's result rows.
 
     An amount for which nothing could be expected is unverified rather than overcharged.
     """
-    amounts = reduce(
-        DataFrame.union,
-        [
-            rows.select(
-                *BILL_KEY,
-                F.lit(check_name).alias("check_name"),
-                "check_month",
-                fine("invoice_eur").alias("invoiced"),
-                fine("expected_eur").alias("expected"),
-            )
-            for check_name, rows in results.items()
-        ],
-    )
 
     def in_cents(amount: Column) -> Column:
         return F.bround(or_zero(F.sum(amount)), 2).cast(MONEY_TOTAL)
 
-    invoiced, expected = F.col("invoiced"), F.col("expected")
-    totals = amounts.groupBy(*BILL_KEY, "check_name", "check_month").agg(
+    invoiced, expected = fine("invoice_eur"), fine("expected_eur")
+    totals = results.groupBy(*BILL_KEY, F.lit(check_name).alias("check_name"), "check_month").agg(
         in_cents(F.when(expected.isNotNull(), invoiced)).alias("invoice_eur"),
         in_cents(expected).alias("expected_eur"),
         in_cents(F.when(expected.isNull(), invoiced)).alias("unverified_eur"),

@@ -32,10 +32,22 @@ FEE = "fee"
 ENERGY = "energy"
 
 
+def is_capacity_product(name: Column) -> Column:
+    return strip(name).rlike(CAPACITY_PRODUCTS)
+
+
+def is_settlement_product(name: Column, folder: Column) -> Column:
+    """Whether a product settles end-user allocations, not transmission or imbalances."""
+    # Self-bills abbreviate the name.
+    settles = F.when(folder == BILL, mentions(name, "allocation settlement")).otherwise(
+        mentions(name, "allocation settl")
+    )
+    return settles & ~mentions(name, "transm", "imbal")
+
+
 def is_capacity_line() -> Column:
     """Whether a quantity is a usable capacity tariff or auction premium on a bill."""
-    on_bill = (F.col("folder") == BILL) & ~F.col("malformed")
-    return on_bill & strip("product_name").rlike(CAPACITY_PRODUCTS)
+    return F.col("is_capacity") & (F.col("folder") == BILL) & ~F.col("malformed")
 
 
 def is_complete_charge() -> Column:
@@ -44,12 +56,12 @@ def is_complete_charge() -> Column:
 
 
 def is_settlement_line() -> Column:
-    """Whether a numbered line settles end-user allocations, not transmission or imbalances."""
-    # Self-bills abbreviate the product name.
-    settles = F.when(
-        F.col("folder") == BILL, mentions("product_name", "allocation settlement")
-    ).otherwise(mentions("product_name", "allocation settl"))
-    return F.col("sequenced") & settles & ~mentions("product_name", "transm", "imbal")
+    """Whether an item stands on a numbered line of a settlement product."""
+    return F.col("is_settlement") & F.col("sequenced")
+
+
+def is_entry_or_exit() -> Column:
+    return F.col("direction").isin("Entry", "Exit")
 
 
 def arrears_charge(category: str = "category", line_type: str = "line_type") -> Column:

@@ -12,12 +12,15 @@ from pyspark.sql import functions as F
 from gastally.functions.calendar import month_key, month_of
 from gastally.operators.lines import (
     BILL_KEY,
+    ENERGY,
+    FEE,
     SEASON,
     arrears_charge,
     fee_and_energy_lines,
     in_capacity_scope,
     is_capacity_line,
     is_complete_charge,
+    is_entry_or_exit,
     is_settlement_line,
 )
 from gastally.sources.invoice_xml import BILL
@@ -30,18 +33,28 @@ def period_aggregates() -> list[Column]:
     """Aggregates over the items of one file that give its months.
 
     The invoice month is the latest month of capacity, and the arrears month the earliest month of
-    fees or energy. The first dated settlement line starts the settlement period, even if it holds
-    no quantity. If its date is unusable there is none: a later line may correct another month.
+    fees or energy. ``fee_month`` and ``energy_month`` repeat it if that charge occurs in it.
+
+    The first dated settlement line starts the settlement period, even if it holds no quantity. If
+    its date is unusable there is no period: a later line may be a correction for another month.
     """
     billing_month = F.when(F.isnotnull("line_ord") & is_capacity_line(), month_of("billing_start"))
-    in_arrears = is_complete_charge() & arrears_charge("line_group", "line_name").isNotNull()
-    arrears_month = month_of(F.min(F.when(in_arrears, F.col("gas_day"))))
+    charge = F.when(is_complete_charge(), arrears_charge("line_group", "line_name"))
     dated_settlement = is_settlement_line() & F.col("has_billing_start")
+
+    def first_month(condition: Column) -> Column:
+        return month_of(F.min(F.when(condition, F.col("gas_day"))))
+
+    arrears_month = first_month(charge.isNotNull())
+    has_fee = first_month((charge == FEE) & is_entry_or_exit()) == arrears_month
+    has_energy = first_month(charge == ENERGY) == arrears_month
     return [
         F.size(F.collect_set(billing_month)).cast("long").alias("billing_months"),
         F.max(billing_month).alias("invoice_month"),
         F.min(billing_month).alias("earliest_month"),
         F.coalesce(arrears_month, F.max(billing_month)).alias("arrears_start"),
+        F.when(has_fee, arrears_month).alias("fee_month"),
+        F.when(has_energy, arrears_month).alias("energy_month"),
         F.min_by("billing_start", F.when(dated_settlement, F.col("line_no"))).alias("settle_start"),
     ]
 

@@ -51,3 +51,24 @@ def pair_selfbills(files: DataFrame) -> DataFrame:
             "settle_start",
         )
     )
+
+
+def unused_selfbills(files: DataFrame, pairs: DataFrame) -> DataFrame:
+    """The self-bill files that enter no settlement check, each with the reason."""
+    kept = dedupe_selfbills(files).select("invoice_id", "copies")
+    chosen = pairs.select("account_id", "check_month", "selfbill_id").distinct()
+    reason = (
+        F.when(F.isnull("copies"), "copy")
+        .when(F.col("status") == "unreadable", "unreadable")
+        .when(F.isnull("check_month"), "no period")
+        .when(F.isnull("selfbill_id"), "no bill")
+        .when(F.col("selfbill_id") != F.col("invoice_id"), "second for its month")
+    )
+    return (
+        files.where((F.col("folder") == SELFBILL) & is_invoice_file())
+        .withColumn("check_month", month_key("settle_start"))
+        .join(kept, "invoice_id", "left")
+        .join(chosen, ["account_id", "check_month"], "left")
+        .select(*BILL_KEY, "file_name", "check_month", reason.alias("reason"))
+        .where(F.isnotnull("reason"))
+    )

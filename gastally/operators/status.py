@@ -1,7 +1,6 @@
 """Reduce the findings of each check to one status per bill.
 
-The ``*_outcomes`` functions give ``invoice_id``, ``outcome`` and ``issues`` for the bills that have
-something for that check to look at. All other bills have skipped it.
+The ``*_outcomes`` functions give ``invoice_id``, ``outcome`` and ``issues`` for bills with findings.
 """
 
 from __future__ import annotations
@@ -15,64 +14,63 @@ from gastally.operators.lines import BILL_KEY
 from gastally.operators.verdicts import REVIEW_REQUIRED, VERIFIED, is_flagged
 from gastally.sources.invoice_xml import BILL
 
-STATUS_COLUMNS = (*BILL_KEY, "invoice_file", "check_name", "check_month", "status", "issues", "rejected")
-
-
-def _outcomes(bills: DataFrame, outcome: Column, issues: Column | str) -> DataFrame:
-    return bills.select("invoice_id", outcome.alias("outcome"), or_zero(issues).alias("issues"))
-
-
-def _by_issues() -> Column:
-    return F.when(F.col("issues") > 0, "FLAGGED").otherwise("PASS")
-
+PASS = "PASS"
+FLAGGED = "FLAGGED"
 
-def _by_verdict(without_verdict: str) -> Column:
-    verdict = F.col("verdict")
-    return F.when(verdict.isNull(), without_verdict).when(verdict == VERIFIED, "PASS").otherwise(
-        REVIEW_REQUIRED
-    )
+STATUS_COLUMNS = (*BILL_KEY, "invoice_file", "check_name", "check_month", "status", "issues", "rejected")
 
 
-def capacity_outcomes(files: DataFrame, flags: DataFrame) -> DataFrame:
-    counts = flags.groupBy("invoice_id").agg(F.count("*").alias("issues"))
-    bills = files.where(F.isnotnull("invoice_month")).join(counts, "invoice_id", "left")
-    return _outcomes(bills, _by_issues(), "issues")
+def capacity_outcomes(flags: DataFrame) -> DataFrame:
+    return flags.groupBy("invoice_id").agg(F.lit(FLAGGED).alias("outcome"), F.count("*").alias("issues"))
 
 
 def settlement_outcomes(flagged_days: DataFrame) -> DataFrame:
-    bills = flagged_days.groupBy("invoice_id", "has_final").agg(F.count_if(is_flagged()).alias("issues"))
-    return _outcomes(bills, F.when(F.col("has_final"), _by_issues()).otherwise("AWAITING FINALS"), "issues")
+    issues = F.count_if(is_flagged())
+    outcome = F.when(~F.bool_or("has_final"), "AWAITING FINALS").when(issues > 0, FLAGGED).otherwise(PASS)
+    return flagged_days.groupBy("invoice_id").agg(outcome.alias("outcome"), issues.alias("issues"))
+
 
+def verdict_outcomes(verdicts: DataFrame) -> DataFrame:
+    outcome = F.when(F.col("verdict") == VERIFIED, PASS).otherwise(REVIEW_REQUIRED)
+    return verdicts.select("invoice_id", outcome.alias("outcome"), F.col("days_flagged").alias("issues"))
 
-def verdict_outcomes(charged: DataFrame, verdicts: DataFrame, without_verdict: str) -> DataFrame:
-    """For the fee and for energy: the bills in ``charged``, some of which have ``verdicts``."""
-    bills = charged.select("invoice_id").distinct().join(verdicts, "invoice_id", "left")
-    return _outcomes(bills, _by_verdict(without_verdict), "days_flagged")
 
+def check_status(
+    files: DataFrame, outcomes: DataFrame, check_name: str, month: str, without_findings: str
+) -> DataFrame:
+    """One check's status for every bill file.
 
-def check_status(files: DataFrame, outcomes: DataFrame, check_name: str, month: str) -> DataFrame:
-    """One check's status for every bill file. ``month`` names the column of ``files`` it covers."""
+    ``month`` names the column of ``files`` that holds the month checked. A bill without that month
+    has nothing for this check to look at, and skips it.
+    """
     bills = files.where((F.col("folder") == BILL) & (F.col("status") != "ignored"))
-    not_checked = F.when(F.col("status") == "unreadable", "UNREADABLE").otherwise("SKIPPED")
+    not_checked = F.when(F.col("status") == "unreadable", "UNREADABLE").when(F.isnull(month), "SKIPPED")
     return bills.join(outcomes, "invoice_id", "left").select(
         *BILL_KEY,
         F.col("file_name").alias("invoice_file"),
         F.lit(check_name).alias("check_name"),
-        F.when(F.isnotnull("outcome"), month_key(month)).alias("check_month"),
-        F.coalesce("outcome", not_checked).alias("status"),
+        month_key(month).alias("check_month"),
+        F.coalesce(not_checked, "outcome", F.lit(without_findings)).alias("status"),
         or_zero("issues").alias("issues"),
         "rejected",
         "received_at",
     )
 
 
-def stamp_results(rows: DataFrame, files: DataFrame, month: str, run_time: Column) -> DataFrame:
-    """Add to a check's rows the bill's file name, the month checked, and the time of the run."""
-    stamps = files.select(
-        "invoice_id", F.col("file_name").alias("invoice_file"), month_key(month).alias("check_month")
+def checked_bills(files: DataFrame, month: str) -> DataFrame:
+    """The bill files with their name and, from the column ``month``, the month that a check covers."""
+    return files.where(F.col("folder") == BILL).select(
+        *BILL_KEY, F.col("file_name").alias("invoice_file"), month_key(month).alias("check_month")
     )
+
+
+def stamp_results(rows: DataFrame, bills: DataFrame, run_time: Column) -> DataFrame:
+    """Add to a check's rows the file name and month from ``checked_bills``, and the time of the run."""
     own = [name for name in rows.columns if name != "check_month"]
     place = rows.columns.index("check_month") if "check_month" in rows.columns else len(BILL_KEY)
-    return rows.select(own).join(stamps, "invoice_id").select(
-        *own[:place], "invoice_file", "check_month", *own[place:], run_time.alias("run_timestamp")
+    return (
+        rows.drop("check_month")
+        .join(bills.drop("account_id"), "invoice_id")
+        .selectExpr(*own[:place], "invoice_file", "check_month", *own[place:])
+        .withColumn("run_timestamp", run_time)
     )

@@ -25,7 +25,7 @@ from gastally.functions.exact import (
 )
 from gastally.operators.dispatch import ACCOUNT_DAY
 from gastally.operators.hub import unmapped_contracts
-from gastally.operators.lines import BILL_KEY, FEE, FEE_CATEGORY
+from gastally.operators.lines import BILL_KEY, FEE, FEE_CATEGORY, is_entry_or_exit
 from gastally.operators.verdicts import BILL_MONTH, EXCEPTION_COLUMNS, is_flagged, verdict
 
 LINE_TYPE = "Variable Trading Fee"
@@ -37,7 +37,7 @@ def fee_daily(arrears: DataFrame) -> DataFrame:
     """Each bill's entry and exit fee side by side per day. A one-sided day has no total."""
     is_entry, is_exit = F.col("direction") == "Entry", F.col("direction") == "Exit"
     qty, amount = F.col("qty"), F.col("amount")
-    fees = arrears.where((F.col("charge") == FEE) & (is_entry | is_exit))
+    fees = arrears.where((F.col("charge") == FEE) & is_entry_or_exit())
     days = fees.groupBy(*BILL_MONTH, "gas_day").agg(
         F.sum(F.when(is_entry, qty)).cast(QUANTITY_TOTAL).alias("entry_qty_mwh"),
         F.min_by("up", F.when(is_entry, F.col("line_ord"))).alias("up_eur_mwh"),

@@ -1,61 +1,92 @@
-"""The four checks: what each computes first, which tables it fills, and how it ends for a bill."""
+"""The four checks, and how they run side by side without repeating each other's work."""
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections import Counter
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
+from functools import partial
+from typing import TypeVar
 
 from pyspark.sql import DataFrame
 
 from gastally.operators import status
 from gastally.plans.steps import AuditSteps
+from gastally.session import run_together
+
+T = TypeVar("T")
 
 
 @dataclass(frozen=True)
 class Check:
-    """One check. ``shared`` and ``tables`` name steps of ``AuditSteps``.
+    """One check, described by the names of its steps in ``AuditSteps``.
 
-    ``month`` is the column of the file log that holds the month checked. The ``shared`` steps feed
-    several of the ``tables``, and are computed once, in order, before those are written.
+    Attributes:
+        name: What the check is called in the status table.
+        month: The column of the file log that holds the month checked.
+        sources: Costly steps that it starts from, and that other checks may need as well.
+        comparison: The step that sets invoiced against expected, from which all the rest follows.
+        tables: The steps that are saved. The first holds the invoiced and expected amounts.
+        outcomes: Gives the outcome of each bill that has findings.
+        without_findings: The status of a bill that was checked but has none.
     """
 
     name: str
     month: str
-    shared: tuple[str, ...]
+    sources: tuple[str, ...]
+    comparison: str
     tables: tuple[str, ...]
     outcomes: Callable[[AuditSteps], DataFrame]
+    without_findings: str = status.PASS
 
     def status(self, steps: AuditSteps) -> DataFrame:
-        return status.check_status(steps.files, self.outcomes(steps), self.name, self.month)
+        return status.check_status(steps.files, self.outcomes(steps), self.name, self.month, self.without_findings)
 
 
 CAPACITY = Check(
     name="capacity",
     month="invoice_month",
-    shared=("reconciled_capacity",),
+    sources=(),
+    comparison="reconciled_capacity",
     tables=("capacity_results", "capacity_flags"),
-    outcomes=lambda steps: status.capacity_outcomes(steps.files, steps.capacity_flags),
+    outcomes=lambda steps: status.capacity_outcomes(steps.capacity_flags),
 )
 SETTLEMENT = Check(
     name="settlement",
     month="settle_start",
-    shared=("settlement_days",),
-    tables=("settlement_days", "settlement_summary", "settlement_flags"),
+    sources=("dispatch_days",),
+    comparison="settlement_days",
+    tables=("settlement_summary", "settlement_days", "settlement_flags"),
     outcomes=lambda steps: status.settlement_outcomes(steps.settlement_days),
 )
 TRADING_FEE = Check(
     name="trading_fee",
-    month="arrears_start",
-    shared=("hub_nominations", "fee_grid"),
+    month="fee_month",
+    # Both the positions and the report on unmapped contracts start from the nominations.
+    sources=("dispatch_days", "hub_nominations", "hub_nominations", "arrears_lines"),
+    comparison="fee_grid",
     tables=("fee_results", "fee_flags", "fee_unmapped_contracts"),
-    outcomes=lambda steps: status.verdict_outcomes(steps.fee_grid, steps.fee_results, "NO HUB DATA"),
+    outcomes=lambda steps: status.verdict_outcomes(steps.fee_results),
+    without_findings="NO HUB DATA",
 )
 ENERGY = Check(
     name="energy",
-    month="arrears_start",
-    shared=("energy_compare",),
+    month="energy_month",
+    sources=("arrears_lines", "dispatch_days"),
+    comparison="energy_differences",
     tables=("energy_results", "energy_flags"),
-    outcomes=lambda steps: status.verdict_outcomes(steps.energy_lines, steps.energy_verdict, "NO COMPARISON"),
+    outcomes=lambda steps: status.verdict_outcomes(steps.energy_verdict),
+    without_findings="NO COMPARISON",
 )
 
 CHECKS = (CAPACITY, SETTLEMENT, TRADING_FEE, ENERGY)
+
+
+def run_checks(work: Mapping[Check, AuditSteps], finish: Callable[[Check, AuditSteps], T]) -> list[T]:
+    """Call ``finish`` for all checks at once, after keeping the sources that are used repeatedly."""
+    uses = Counter((steps, source) for check, steps in work.items() for source in check.sources)
+
+    def run(check: Check, steps: AuditSteps) -> T:
+        return finish(check, steps.keep(*[name for name in check.sources if uses[steps, name] > 1]))
+
+    return run_together(partial(run, check, steps) for check, steps in work.items())

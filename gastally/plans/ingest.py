@@ -5,23 +5,17 @@ from __future__ import annotations
 from functools import partial
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from gastally.errors import NoBillsError
 from gastally.operators import documents
 from gastally.session import run_together
 from gastally.sinks.store import RECEIVED_MONTH, Store, distinct_months, with_received_month
-from gastally.sources.invoice_xml import BILL, decode_invoices, is_invoice_file
+from gastally.sources.invoice_xml import decode_invoices
 from gastally.storage import Scratch
 
 
-def bill_files(invoice_files: DataFrame) -> DataFrame:
-    """The files that are bills by their folder and name, readable or not."""
-    return invoice_files.where((F.col("folder") == BILL) & is_invoice_file())
-
-
 def require_bills(invoice_files: DataFrame) -> None:
-    if bill_files(invoice_files).isEmpty():
+    if documents.bill_files(invoice_files).isEmpty():
         raise NoBillsError("No XML file was found in any account's bill folder")
 
 
@@ -54,8 +48,5 @@ def land_new_files(invoice_files: DataFrame, store: Store, scratch: Scratch) ->
         "billed_quantities": documents.quantities_of(with_received_month(items), RECEIVED_MONTH),
         "quarantine": with_received_month(documents.quarantine(items)),
     }
-    run_together(
-        store.spark,
-        [partial(store.save, name, rows, new_ids, months=months) for name, rows in contents.items()],
-    )
+    run_together(partial(store.save, name, rows, new_ids, months=months) for name, rows in contents.items())
     store.save("ingest_log", log, months=months)

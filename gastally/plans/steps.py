@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from functools import cached_property, partial
+from functools import cached_property
+from threading import Lock
 
 from pyspark.sql import DataFrame
 
@@ -23,7 +24,6 @@ from gastally.operators import (
     tariffs,
     trading_fee,
 )
-from gastally.session import run_together
 from gastally.sources.invoice_xml import decode_invoices
 from gastally.sources.tables import Inputs
 from gastally.storage import Scratch
@@ -42,6 +42,8 @@ class AuditSteps:
         self.inputs = inputs
         self.market, self.rates, self.tolerances = config.market, config.rates, config.tolerances
         self._scratch = scratch
+        self._kept: set[str] = set()
+        self._locks: dict[str, Lock] = {}
 
     def stage(self, rows: DataFrame, name: str = "step") -> DataFrame:
         """Compute ``rows`` now, into the scratch space."""
@@ -49,14 +51,17 @@ class AuditSteps:
         return self._scratch.stage(rows, name)
 
     def keep(self, *steps: str) -> AuditSteps:
-        """Compute the named steps now, side by side. Steps built from then on read the stored rows.
+        """Compute the named steps now, in order. Steps built from then on read the stored rows.
 
         Spark evaluates a DataFrame again for each branch that uses it, so keep a costly step
-        before asking for a result that reaches it along several paths.
+        before asking for a result that reaches it along several paths. A step is computed only
+        once, even if several threads ask to keep it.
         """
-        tasks = [partial(self.stage, getattr(self, name), name) for name in steps]
-        for name, staged in zip(steps, run_together(self.inputs.spark, tasks)):
-            setattr(self, name, staged)
+        for name in steps:
+            with self._locks.setdefault(name, Lock()):
+                if name not in self._kept:
+                    setattr(self, name, self.stage(getattr(self, name), name))
+                    self._kept.add(name)
         return self
 
     # Invoices
@@ -87,6 +92,15 @@ class AuditSteps:
     def home_dispatch(self) -> DataFrame:
         return dispatch.home_dispatch(self.inputs["dispatch"], self.market)
 
+    @cached_property
+    def dispatch_days(self) -> DataFrame:
+        return dispatch.dispatch_days(self.home_dispatch)
+
+    @property
+    def _dispatch(self) -> DataFrame:
+        """One reader is best served by its own narrow scan, and several by the kept daily totals."""
+        return self.dispatch_days if "dispatch_days" in self._kept else self.home_dispatch
+
     @cached_property
     def spot_prices(self) -> DataFrame:
         return prices.spot_prices(self.inputs["prices"], self.market)
@@ -163,7 +177,7 @@ class AuditSteps:
 
     @cached_property
     def site_totals(self) -> DataFrame:
-        return dispatch.site_totals(self.home_dispatch, self.inputs["sites"])
+        return dispatch.site_totals(self._dispatch, self.inputs["sites"])
 
     @cached_property
     def site_allocations(self) -> DataFrame:
@@ -200,7 +214,7 @@ class AuditSteps:
 
     @cached_property
     def hub_nominations(self) -> DataFrame:
-        return dispatch.hub_nominations(self.home_dispatch, self.market)
+        return dispatch.hub_nominations(self._dispatch, self.market)
 
     @cached_property
     def mapping_problems(self) -> DataFrame:
@@ -254,7 +268,7 @@ class AuditSteps:
 
     @cached_property
     def daily_flows(self) -> DataFrame:
-        return dispatch.daily_flows(self.home_dispatch, self.inputs["sites"])
+        return dispatch.daily_flows(self._dispatch, self.inputs["sites"])
 
     @cached_property
     def energy_lines(self) -> DataFrame:
@@ -265,9 +279,13 @@ class AuditSteps:
         return energy.energy_expected(self.energy_lines, self.daily_flows, self.spot_prices, self.rates)
 
     @cached_property
-    def energy_compare(self) -> DataFrame:
+    def energy_differences(self) -> DataFrame:
         grid = energy.energy_grid(self.energy_lines, self.daily_flows, self.spot_prices, self.rates)
-        return energy.energy_compare(grid, self.tolerances)
+        return energy.energy_differences(grid, self.tolerances)
+
+    @cached_property
+    def energy_compare(self) -> DataFrame:
+        return energy.energy_compare(self.energy_differences)
 
     @cached_property
     def energy_summary(self) -> DataFrame:
@@ -275,7 +293,7 @@ class AuditSteps:
 
     @cached_property
     def energy_results(self) -> DataFrame:
-        return energy.energy_results(self.energy_summary, self.energy_lines)
+        return energy.energy_results(self.energy_summary, self.energy_differences)
 
     @cached_property
     def energy_verdict(self) -> DataFrame:

@@ -3,3 +3,22 @@
 Each takes a session and a folder that holds the input tables as ``<name>.parquet``, and returns a
 DataFrame. For other places or settings, use ``Inputs`` with ``AuditSteps`` or with the jobs.
 """
+
+from __future__ import annotations
+
+import inspect
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+
+from gastally.queries import capacity, energy, invoices, jobs, reports, settlement, trading_fee
+
+
+def catalog() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """All ready-made queries by name."""
+    return {
+        name: function
+        for module in (jobs, invoices, capacity, settlement, trading_fee, energy, reports)
+        for name, function in vars(module).items()
+        if inspect.isfunction(function) and function.__module__ == module.__name__ and not name.startswith("_")
+    }

@@ -127,3 +127,14 @@ def capacity_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every capacity issue, in the order of each bill's report."""
     flags = _parsed_once(spark, data_dir).capacity_flags
     return flags.repartition("invoice_id").sortWithinPartitions(*capacity.FLAG_ORDER)
+
+
+def top_priced_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The profile that counts for each deal and start day, with the invoice months in which it does."""
+    return deal_book.top_priced_profiles(steps_of(spark, data_dir).eligible_profiles)
+
+
+def misattributed_premiums(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Billed premiums that the capacity check leaves out or counts more than once."""
+    steps = _parsed_once(spark, data_dir)
+    return tariffs.misattributed_premiums(tariffs.auction_summary(steps.capacity_scope), steps.premium_links)

@@ -9,6 +9,11 @@ from gastally.operators import energy
 from gastally.queries.common import steps_of
 
 
+def dispatch_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Nominations and allocations in the audited country, summed per contract, location and day."""
+    return steps_of(spark, data_dir).dispatch_days
+
+
 def daily_flows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each account's daily flow to domestic sites and through interconnection points."""
     return steps_of(spark, data_dir).daily_flows
@@ -29,6 +34,11 @@ def energy_compare(spark: SparkSession, data_dir: str) -> DataFrame:
     return as_reported(steps_of(spark, data_dir).energy_compare.drop("check_month", "invoice_qty", "invoice_eur"))
 
 
+def energy_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each bill's energy verdict per compared category, without saving anything."""
+    return as_reported(steps_of(spark, data_dir).energy_summary)
+
+
 def energy_verdict(spark: SparkSession, data_dir: str) -> DataFrame:
     """One energy verdict per bill across its categories."""
     return as_reported(steps_of(spark, data_dir).energy_verdict)

@@ -52,3 +52,9 @@ def dedupe_selfbills(spark: SparkSession, data_dir: str) -> DataFrame:
 def pair_selfbills(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each bill with the self-bill that settles the same month."""
     return steps_of(spark, data_dir).keep("files").selfbill_pairs.drop("settle_start")
+
+
+def unused_selfbills(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The self-bills that no settlement check looks at, and why: a reissue can hide among them."""
+    steps = steps_of(spark, data_dir).keep("files")
+    return selfbills.unused_selfbills(steps.files, steps.selfbill_pairs)

@@ -2,15 +2,29 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 
 from gastally.functions.components import connected_components
 from gastally.functions.exact import as_reported
-from gastally.operators import anomalies, auctions, estimates, gaps, readiness, stray_charges
+from gastally.operators import accruals, anomalies, auctions, documents, estimates, gaps, readiness, stray_charges
+from gastally.operators.status import STATUS_COLUMNS
+from gastally.plans.checks import CHECKS, SETTLEMENT, Check, run_checks
 from gastally.plans.steps import AuditSteps
 from gastally.queries.common import steps_of
 
 
+def invoice_status(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each bill's status in the four checks: a dry run of the audit that saves nothing."""
+
+    def status_of(check: Check, steps: AuditSteps) -> DataFrame:
+        return steps.stage(check.status(steps).select(*STATUS_COLUMNS))
+
+    steps = steps_of(spark, data_dir).keep("items", "files")
+    return reduce(DataFrame.union, run_checks(dict.fromkeys(CHECKS, steps), status_of))
+
+
 def charge_exceptions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The flagged trading fee and energy days in one layout."""
     steps = steps_of(spark, data_dir).keep("arrears_lines")
@@ -18,15 +32,12 @@ def charge_exceptions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _bill_gaps(steps: AuditSteps) -> DataFrame:
-    steps.keep("items").keep("capacity_results", "settlement_summary", "fee_results", "energy_results")
-    return gaps.bill_gaps(
-        {
-            "capacity": steps.capacity_results,
-            "settlement": gaps.settlement_payable(steps.settlement_summary),
-            "trading_fee": steps.fee_results,
-            "energy": steps.energy_results,
-        }
-    )
+    def gaps_of(check: Check, steps: AuditSteps) -> DataFrame:
+        results = getattr(steps, check.tables[0])
+        payable = gaps.settlement_payable(results) if check is SETTLEMENT else results
+        return steps.stage(gaps.bill_gaps(payable, check.name))
+
+    return reduce(DataFrame.union, run_checks(dict.fromkeys(CHECKS, steps.keep("items")), gaps_of))
 
 
 def bill_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,6 +80,33 @@ def double_billed_days(spark: SparkSession, data_dir: str) -> DataFrame:
     return stray_charges.double_billed_days(steps.charge_lines, steps.inputs["invoice_files"])
 
 
+def duplicate_bills(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bills that are copies of an earlier file, and so count twice in every total."""
+    steps = steps_of(spark, data_dir)
+    digests = stray_charges.text_digests(documents.bill_files(steps.inputs["invoice_files"]))
+    return stray_charges.duplicate_bills(steps.stage(digests))
+
+
+def unchecked_charges(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each bill charges for products that none of the checks covers."""
+    return stray_charges.unchecked_charges(steps_of(spark, data_dir).quantities)
+
+
+def unbilled_months(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Settlement, fees and energy that are due for months without a bill, as amounts to accrue."""
+    steps = steps_of(spark, data_dir).keep("dispatch_days")
+    dues = accruals.daily_dues(
+        steps.settlement_expected, steps.net_sell_volume, steps.daily_flows, steps.spot_prices, steps.rates
+    )
+    return accruals.unbilled_months(dues, documents.bill_files(steps.files))
+
+
+def price_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The days on which a bill is checked against a missing, repeated or conflicting spot price."""
+    steps = steps_of(spark, data_dir)
+    return readiness.price_gaps(documents.bill_files(steps.files), steps.spot_prices)
+
+
 def audit_readiness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether dispatch, finals and prices are complete for each account and month."""
     steps = steps_of(spark, data_dir)

@@ -59,3 +59,8 @@ def settlement_compare(spark: SparkSession, data_dir: str) -> DataFrame:
 def settlement_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     """The days on which the settlement disagrees with the allocations or the spot price, and why."""
     return as_reported(_parsed_once(spark, data_dir).settlement_flags)
+
+
+def settlement_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each bill's purchases, sales, net and price check for the month, without saving anything."""
+    return as_reported(_parsed_once(spark, data_dir).settlement_summary)

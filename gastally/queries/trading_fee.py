@@ -60,6 +60,11 @@ def fee_compare(spark: SparkSession, data_dir: str) -> DataFrame:
     return as_reported(steps_of(spark, data_dir).fee_compare.drop("check_month"))
 
 
+def fee_verdict(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each bill's verdict on its trading fee, without saving anything."""
+    return as_reported(steps_of(spark, data_dir).fee_results)
+
+
 def fee_blind_spots(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the fee verdict cannot see: unbilled sales, one-sided days and a rate not agreed."""
     steps = steps_of(spark, data_dir)

@@ -35,7 +35,7 @@ def build_session(
     return builder.config(map={**RECOMMENDED_SETTINGS, **(settings or {})}).getOrCreate()
 
 
-def run_together(spark: SparkSession, tasks: Iterable[Callable[[], T]]) -> list[T]:
+def run_together(tasks: Iterable[Callable[[], T]]) -> list[T]:
     """Run tasks that do not depend on each other at the same time, and return their results.
 
     The tasks inherit the caller's job group, so cancelling the caller cancels them. A failure is
@@ -44,6 +44,7 @@ def run_together(spark: SparkSession, tasks: Iterable[Callable[[], T]]) -> list[
     tasks = list(tasks)
     if len(tasks) < 2:
         return [task() for task in tasks]
+    inherit = inheritable_thread_target(SparkSession.active())
     with ThreadPoolExecutor(len(tasks)) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(task)) for task in tasks]
+        futures = [pool.submit(inherit(task)) for task in tasks]
     return [future.result() for future in futures]

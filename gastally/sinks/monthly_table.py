@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Collection, Sequence
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from gastally.functions.joins import join_with_nulls
+from gastally.session import run_together
 from gastally.storage import Folder, FreshFolder
 
 _NO_MONTH = "__HIVE_DEFAULT_PARTITION__"
@@ -38,9 +39,10 @@ class MonthlyTable:
         self._folder = Folder(spark, path)
         self._layouts = self._folder.child(f"{month_column}={_NO_MONTH}")
         self._staged = self._folder.child("_staged")
+        self._schemas: dict[tuple[str, ...], StructType] = {}
 
     def exists(self) -> bool:
-        return any(name.endswith(".parquet") for name in self._layouts.names())
+        return bool(self._layout_files())
 
     def read(self, months: Collection[str] | None = None) -> DataFrame:
         """The stored rows, optionally of some months only. Columns added later are null on old rows."""
@@ -58,10 +60,11 @@ class MonthlyTable:
         Provided that the scopes cover ``rows``, a save may be repeated or stopped at any point:
         running it again gives the same table.
         """
+        if not self._folder.exists():
+            run_together([partial(self._declare, rows), partial(self._write, rows, self._folder)])
+            return
         if not self.exists():
             self._declare(rows)
-            self._write(rows, self._folder)
-            return
         self.recover()
         stored = self._scan(self._widened_schema(rows), months)
         stale, filled = self._months_concerned(stored, rows, scopes)
@@ -81,11 +84,17 @@ class MonthlyTable:
                 self._publish(staged, self._stored_schema())
                 staged.mark(_PUBLISHED)
 
+    def _layout_files(self) -> tuple[str, ...]:
+        return tuple(name for name in self._layouts.names() if name.endswith(".parquet"))
+
     def _stored_schema(self) -> StructType:
-        return self._spark.read.parquet(self._layouts.path, mergeSchema=True).schema
+        files = self._layout_files()
+        if files not in self._schemas:
+            self._schemas[files] = self._spark.read.parquet(self._layouts.path, mergeSchema=True).schema
+        return self._schemas[files]
 
     def _scan(self, schema: StructType, months: Collection[str] | None = None) -> DataFrame:
-        stored = self._spark.read.schema(schema).parquet(self._folder.path).select(schema.names)
+        stored = self._spark.read.schema(schema).parquet(self._folder.path).selectExpr(*map("`{}`".format, schema.names))
         return stored if months is None else stored.where(F.col(self._month).isin(list(months)))
 
     def _declare(self, rows: DataFrame) -> None:

@@ -51,12 +51,15 @@ class Store:
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.spark = spark
         self.path = str(path)
+        self._tables: dict[str, MonthlyTable] = {}
 
     def table(self, name: str) -> MonthlyTable:
-        month_column = RECEIVED_MONTH if name in _BY_RECEIPT else "check_month"
-        # The billed quantities are far too many to shuffle merely for tidier files.
-        order = () if name == "billed_quantities" else ("account_id", *RESULT_TABLES.get(name, ()))
-        return MonthlyTable(self.spark, f"{self.path}/{name}", month_column, order)
+        if name not in self._tables:
+            month_column = RECEIVED_MONTH if name in _BY_RECEIPT else "check_month"
+            # The billed quantities are far too many to shuffle merely for tidier files.
+            order = () if name == "billed_quantities" else ("account_id", *RESULT_TABLES.get(name, ()))
+            self._tables[name] = MonthlyTable(self.spark, f"{self.path}/{name}", month_column, order)
+        return self._tables[name]
 
     def read(self, name: str, months: Collection[str] | None = None) -> DataFrame:
         return self.table(name).read(months)
@@ -74,5 +77,5 @@ class Store:
         def keys_of(name: str) -> DataFrame:
             return self.read(name).withColumn("table_name", F.lit(name)).select(*key, "invoice_id")
 
-        stored = reduce(DataFrame.union, run_together(self.spark, [partial(keys_of, n) for n in RESULT_TABLES]))
+        stored = reduce(DataFrame.union, run_together(partial(keys_of, name) for name in RESULT_TABLES))
         return stored.groupBy(*key).agg(F.count("*").alias("saved_rows"), F.count_distinct("invoice_id").alias("bills"))

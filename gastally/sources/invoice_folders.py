@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,17 +24,27 @@ def read_invoice_folders(spark: SparkSession, root: str) -> DataFrame:
     ``invoice_id`` is a hash of account, folder and file name, so it stays the same from run to run
     and when the root moves. ``received_at`` is the time at which the file was last modified.
     """
-    reader = spark.read.format("binaryFile").schema(_FILE_SCHEMA)
-    return _as_invoice_files(reader.load(root, recursiveFileLookup=True))
+    files = spark.read.format("binaryFile").schema(_FILE_SCHEMA).load(root, recursiveFileLookup=True)
+    return _as_invoice_files(files.unionByName(_empty_files(files), allowMissingColumns=True))
 
 
 def watch_invoice_folders(spark: SparkSession, root: str, files_per_batch: int) -> DataFrame:
-    """``read_invoice_folders`` as a stream of the files that appear."""
+    """``read_invoice_folders`` as a stream of the files that appear, except those of zero bytes."""
     reader = spark.readStream.format("binaryFile").schema(_FILE_SCHEMA)
     files = reader.load(root, recursiveFileLookup=True, maxFilesPerTrigger=files_per_batch)
     return _as_invoice_files(files)
 
 
+def _empty_files(files: DataFrame) -> DataFrame:
+    """Spark lists files of zero bytes but reads no row for them. A failed transfer must still show."""
+    listed = files.sparkSession.createDataFrame(pa.table({"uri": pa.array(files.inputFiles(), pa.string())}))
+    # In a URI, unlike in the web forms that url_decode is meant for, a plus sign is not a blank.
+    paths = listed.select(F.url_decode(F.replace("uri", F.lit("+"), F.lit("%2B"))).alias("path"))
+    below_root = F.regexp_substr("path", F.lit(_LAYOUT)).alias("path")
+    unread = paths.select(below_root).join(files.select(below_root), "path", "left_anti")
+    return unread.withColumns({"modificationTime": F.current_timestamp(), "content": F.lit(b"")})
+
+
 def _as_invoice_files(files: DataFrame) -> DataFrame:
     account, folder, name = (F.regexp_extract("path", _LAYOUT, part) for part in (1, 2, 3))
     return files.where(F.col("path").rlike(_LAYOUT)).select(

@@ -10,6 +10,7 @@ In the decoded column, null means that an element is absent and '' that it holds
 
 from __future__ import annotations
 
+import gc
 import itertools
 import sys
 from collections.abc import Iterator
@@ -93,9 +94,13 @@ def _spread_over_cores(files: DataFrame) -> DataFrame:
 
 def _decode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        decoded = [_decode(text.as_py()) for text in batch["xml_text"]]
-        others = batch.drop_columns("xml_text")
-        yield others.append_column("products", pa.array(decoded, _PRODUCTS))
+        # Element trees hold no reference cycles, and searching them for any costs a quarter of the time.
+        gc.disable()
+        try:
+            products = pa.array([_decode(text.as_py()) for text in batch["xml_text"]], _PRODUCTS)
+        finally:
+            gc.enable()
+        yield batch.drop_columns("xml_text").append_column("products", products)
 
 
 def _decode(document: bytes | None) -> list[tuple] | None:

@@ -1,9 +1,11 @@
 """Statuses, and the reports across checks, bills and months."""
 
 from collections import Counter
+from fractions import Fraction
 from functools import cached_property
 
 from tests.brute_force.capacity import auctions_in
+from tests.brute_force.invoices import is_xml_in
 from tests.brute_force.rows import (
     BILL, by_invoice, distinct, groups, index, month_number, month_start, month_text, rest_of_month,
     rounded, times, total, values,
@@ -255,3 +257,107 @@ class Reports:
                 basis, count, slope = fit or ("none", 0, 1)
                 rows.append(day.plus(basis=basis, training_days=count, slope=slope, estimated_final_kwh=slope * day.prelim_kwh))
         return rows
+
+    @cached_property
+    def duplicate_bills(self):
+        bills = [file for file in self.documents if is_xml_in(file, "bill") and file.xml_text]
+        bills.sort(key=lambda file: file.key("received_at invoice_id"))
+        return [
+            copy.plus(original_id=original.invoice_id, original_file=original.file_name)
+            for _, (original, *copies) in groups(bills, "account_id xml_text")
+            for copy in copies
+        ]
+
+    @cached_property
+    def unchecked_charges(self):
+        covered = index(self.capacity_scope + self.settlement_lines + self.fee_and_energy_lines, "invoice_id line_ord")
+        others = [
+            line.plus(**{name: (line[name] or "").strip() or None for name in ("product_name", "category", "line_type")})
+            for line in self.charge_lines
+            if line.key("invoice_id line_ord") not in covered
+        ]
+        return [
+            key.plus(line_count=len(lines), amount_eur=total(lines, "amount"))
+            for key, lines in groups(others, f"{BILL} product_name category line_type")
+        ]
+
+    @cached_property
+    def unused_selfbills(self):
+        kept, periods = by_invoice(self.dedupe_selfbills), by_invoice(self.settlement_periods)
+        used, billed = values(self.pair_selfbills, "selfbill_id"), index(self.pair_selfbills, "account_id check_month")
+        rows = []
+        for file in (f for f in self.documents if is_xml_in(f, "selfbill") and f.invoice_id not in used):
+            month = periods[file.invoice_id].check_month if file.invoice_id in periods else None
+            reasons = {
+                "copy": file.invoice_id not in kept,
+                "unreadable": file.status == "unreadable",
+                "no period": month is None,
+                "no bill": (file.account_id, month) not in billed,
+                "second for its month": True,
+            }
+            rows.append(file.plus(check_month=month, reason=next(filter(reasons.get, reasons))))
+        return rows
+
+    @cached_property
+    def misattributed_premiums(self):
+        uses = Counter(id(premium) for group in self.attach_premiums for premium in group.premiums)
+        return [row.plus(tariff_groups=uses[id(row)]) for row in self.auction_summary if uses[id(row)] != 1]
+
+    @cached_property
+    def price_gaps(self):
+        rows = []
+        for check, checked in (("settlement", self.settlement_grid), ("energy", self.energy_expected)):
+            for day, _ in groups(checked, f"{BILL} gas_day"):
+                prices = self.prices_on(day.gas_day)
+                different = len(set(prices) - {None})
+                if (different, len(prices)) != (1, 1):
+                    problem = {0: "missing", 1: "repeated"}.get(different, "conflicting")
+                    rows.append(day.plus(check_name=check, problem=problem, price_rows=len(prices)))
+        return rows
+
+    def _sole_price(self, day):
+        prices = set(self.prices_on(day)) - {None}
+        return prices.pop() if len(prices) == 1 else None
+
+    @cached_property
+    def unbilled_months(self):
+        charges = [
+            (day, "settlement", day.expected_purchase_kwh - day.expected_sale_kwh, self._sole_price(day.gas_day))
+            for day in self.settlement_expected
+            if day.has_final
+        ]
+        charges += [(day, "trading_fee", day.sell_kwh, Fraction("0.0039") / 1000) for day in self.net_sell_volume]
+        for day in self.daily_flows:
+            moved = abs(day.domestic_kwh) + day.entry_ic_kwh - day.exit_ic_kwh
+            charges.append((day, "energy", moved * Fraction("0.0008"), self._sole_price(day.gas_day)))
+        dues = [
+            day.plus(check_name=check, check_month=month_text(day.gas_day), eur=times(kwh, price))
+            for day, check, kwh, price in charges
+            if kwh
+        ]
+        names = "account_id check_name check_month"
+        billed = index(self.invoice_audit, names)
+        return [
+            key.plus(
+                days=len(days), unpriced_days=sum(day.eur is None for day in days),
+                accrued_eur=rounded(total(days, "eur"), 2),
+            )
+            for key, days in groups(dues, names)
+            if key.key(names) not in billed
+        ]
+
+    @property
+    def invoice_status(self):
+        return self.invoice_audit
+
+    @property
+    def settlement_summary(self):
+        return self.settlement_check
+
+    @property
+    def fee_verdict(self):
+        return self.trading_fee_check
+
+    @property
+    def energy_summary(self):
+        return [row for row in self.energy_check if row.verdict != "No comparison"]
