@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from gastally.config import Tolerances
 from gastally.functions.calendar import month_number
-from gastally.functions.exact import MONEY_TOTAL, fine, or_zero, ratio, total
+from gastally.functions.exact import MONEY_TOTAL, or_zero, ratio, total
 from gastally.operators.lines import BILL_KEY
 
 
@@ -26,7 +26,11 @@ def bill_gaps(results: DataFrame, check_name: str) -> DataFrame:
     def in_cents(amount: Column) -> Column:
         return F.bround(or_zero(F.sum(amount)), 2).cast(MONEY_TOTAL)
 
-    invoiced, expected = fine("invoice_eur"), fine("expected_eur")
+    # Amounts held as doubles are already rounded to cents. All are added up as decimals.
+    invoiced, expected = (
+        F.col(name).cast(MONEY_TOTAL) if (name, "double") in results.dtypes else F.col(name)
+        for name in ("invoice_eur", "expected_eur")
+    )
     totals = results.groupBy(*BILL_KEY, F.lit(check_name).alias("check_name"), "check_month").agg(
         in_cents(F.when(expected.isNotNull(), invoiced)).alias("invoice_eur"),
         in_cents(expected).alias("expected_eur"),

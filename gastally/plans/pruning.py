@@ -6,12 +6,11 @@ all. The joins would drop the rest anyway; literal filters let the scans skip it
 
 from __future__ import annotations
 
-from datetime import date, datetime, time
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gastally.functions.calendar import month_of
+from gastally.session import run_together
 from gastally.sources.invoice_xml import BILL
 from gastally.sources.tables import Inputs
 
@@ -22,27 +21,28 @@ _MOST_LISTED_ACCOUNTS = 100
 def prune_records(inputs: Inputs, files: DataFrame) -> Inputs:
     """``inputs`` with dispatch, trade feed and deals cut to the accounts and months of the bills."""
     bills = files.where(F.col("folder") == BILL)
-    reach = bills.agg(
-        F.count_distinct("account_id").alias("accounts"),
+    starts = ("settle_start", "fee_month", "energy_month")
+    bounds = bills.agg(
         F.min("account_id").alias("lowest"),
         F.max("account_id").alias("highest"),
-        month_of(F.min(F.least("settle_start", "arrears_start"))).alias("first_day"),
-        F.last_day(F.max(F.greatest("settle_start", "arrears_start"))).alias("last_day"),
-    ).first()
-    account = F.col("account_id")
-    if reach.accounts <= _MOST_LISTED_ACCOUNTS:
-        of_accounts = account.isin([row.account_id for row in bills.select(account).distinct().collect()])
+        month_of(F.min(F.least(*starts))).cast("string").alias("first_day"),
+        F.add_months(month_of(F.max(F.greatest(*starts))), 1).cast("string").alias("day_after"),
+    )
+    some_accounts = bills.select("account_id").distinct().limit(_MOST_LISTED_ACCOUNTS + 1)
+    reach, accounts = run_together([bounds.first, some_accounts.collect])
+
+    if len(accounts) <= _MOST_LISTED_ACCOUNTS:
+        of_accounts = F.col("account_id").isin([row.account_id for row in accounts])
     else:
-        of_accounts = account.between(reach.lowest, reach.highest)
-    first_day, last_day = reach.first_day or date.max, reach.last_day or date.min
+        of_accounts = F.col("account_id").between(reach.lowest, reach.highest)
+
+    def in_months(name: str, data_type: str) -> Column:
+        start, end = (F.lit(day).cast(data_type) for day in (reach.first_day, reach.day_after))
+        return (F.col(name) >= start) & (F.col(name) < end)
+
     return inputs.where(
         deals=of_accounts,
         shipper_mapping=of_accounts,
-        dispatch=of_accounts & F.col("gas_day").between(first_day, last_day),
-        trade_feed=of_accounts
-        & F.col("delivery_time").between(_moment(first_day, time.min), _moment(last_day, time.max)),
+        dispatch=of_accounts & in_months("gas_day", "date"),
+        trade_feed=of_accounts & in_months("delivery_time", "timestamp_ntz"),
     )
-
-
-def _moment(day: date, clock: time) -> Column:
-    return F.lit(datetime.combine(day, clock).isoformat()).cast("timestamp_ntz")

@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
+import secrets
 from collections.abc import Collection, Sequence
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -67,6 +68,7 @@ class MonthlyTable:
             self._declare(rows)
         self.recover()
         stored = self._scan(self._widened_schema(rows), months)
+        scopes = [scope.distinct() for scope in scopes]
         stale, filled = self._months_concerned(stored, rows, scopes)
         if stale:
             kept = stored.where(F.col(self._month).isin(stale | filled))
@@ -98,7 +100,7 @@ class MonthlyTable:
         return stored if months is None else stored.where(F.col(self._month).isin(list(months)))
 
     def _declare(self, rows: DataFrame) -> None:
-        rows.limit(0).write.parquet(self._layouts.path, mode="append")
+        _appending(rows.limit(0)).parquet(self._layouts.path)
 
     def _widened_schema(self, rows: DataFrame) -> StructType:
         schema = self._stored_schema()
@@ -128,7 +130,7 @@ class MonthlyTable:
         if self._order_by:
             # Unlike repartition, rebalance splits a large month over many tasks.
             rows = rows.hint("rebalance", self._month).sortWithinPartitions(self._month, *self._order_by)
-        rows.write.parquet(folder.path, mode="append", partitionBy=self._month)
+        _appending(rows).parquet(folder.path, partitionBy=self._month)
 
     def _rewrite(self, content: DataFrame, stale: set[str]) -> None:
         """Give whole months new content.
@@ -161,3 +163,12 @@ class MonthlyTable:
             table=reader.parquet(self._folder.path),
             nothing=self._spark.createDataFrame([], schema).limit(0),
         )
+
+
+def _appending(rows: DataFrame) -> DataFrameWriter:
+    """A writer with a work folder of its own.
+
+    By default all appends to a path share one, and the next append would commit the task files that
+    a killed run has left in it.
+    """
+    return rows.write.mode("append").option("mapreduce.job.application.attempt.id", secrets.randbits(31))

@@ -42,7 +42,7 @@ def with_check_month(rows: DataFrame) -> DataFrame:
 
 def distinct_months(rows: DataFrame, column: str) -> list[str]:
     """The months that ``rows`` touch, to confine a read or a save to their partitions."""
-    return [month for (month,) in rows.select(column).distinct().collect()]
+    return [month for (month,) in rows.select(column).distinct().collect() if month]
 
 
 class Store:

@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from gastally.config import AuditConfig
 from gastally.functions.calendar import month_of
 from gastally.operators.selfbills import document_number
-from gastally.plans.audit import AuditRun
+from gastally.plans.audit import AuditRun, Replacing
 from gastally.plans.checks import CHECKS, SETTLEMENT
 from gastally.plans.ingest import land_new_files
 from gastally.plans.pruning import prune_records
@@ -25,7 +25,7 @@ def start_invoice_ingest(invoice_files: DataFrame, store: Store, every: str | No
     """Land each file of the stream exactly once, in the tables of ``ingest_invoices``."""
 
     def land(batch: DataFrame, _batch_id: int, scratch: Scratch) -> None:
-        land_new_files(batch, store, scratch)
+        land_new_files(_each_file_once(batch), store, scratch)
 
     return start_stream("invoice_ingest", invoice_files, store, land, every)
 
@@ -44,10 +44,11 @@ def start_invoice_audit(
     """
 
     def audit(batch: DataFrame, _batch_id: int, scratch: Scratch) -> None:
-        land_new_files(batch, store, scratch)
+        land_new_files(_each_file_once(batch), store, scratch)
         files = scratch.stage(_files_to_check(store.read("ingest_log"), batch), "files")
-        landed = store.read("billed_quantities", distinct_months(files, RECEIVED_MONTH))
-        quantities = scratch.stage(landed.join(files.select("invoice_id", "arrived"), "invoice_id"), "quantities")
+        needed = files.where("needed")
+        landed = store.read("billed_quantities", distinct_months(needed, RECEIVED_MONTH))
+        quantities = scratch.stage(landed.join(needed.select("invoice_id", "arrived"), "invoice_id"), "quantities")
         records = prune_records(inputs, files)
 
         def steps_for(condition: str) -> AuditSteps:
@@ -56,33 +57,38 @@ def start_invoice_audit(
             return steps
 
         work = dict.fromkeys(CHECKS, steps_for("arrived")) | {SETTLEMENT: steps_for("true")}
-        AuditRun(store, whole_months=False).check_and_save(work)
+        AuditRun(store, Replacing.OWN_ROWS_IN_PLACE).check_and_save(work)
 
     return start_stream("invoice_audit", invoice_files, store, audit, every)
 
 
+def _each_file_once(batch: DataFrame) -> DataFrame:
+    """A file that is sent twice can fall into one batch. Only then is the XML shuffled to drop it."""
+    resent = batch.groupBy("invoice_id").count().where("count > 1")
+    return batch if resent.isEmpty() else batch.dropDuplicates(["invoice_id"])
+
+
 def _files_to_check(log: DataFrame, batch: DataFrame) -> DataFrame:
     """The bills that ``arrived`` in the batch or that it affects, and their accounts' self-bills.
 
     A new self-bill affects the month it settles, and also the months of the files with the same
-    document number, since it may displace them as the copy that counts.
+    document number, since it may displace them as the copy that counts. Pairing takes the names of
+    all self-bills, but quantities are ``needed`` only from those that settle one of the bills' months.
     """
-    arrivals = batch.select("invoice_id", F.lit(True).alias("arrived"))
+    account_month = ["account_id", "settle_month"]
     files = (
         log.where(F.col("status") != "ignored")
-        .join(arrivals, "invoice_id", "left")
+        .join(batch.select("account_id").distinct(), "account_id", "left_semi")
+        .join(batch.select("invoice_id", F.lit(True).alias("arrived")).distinct(), "invoice_id", "left")
         .withColumns({"document_number": document_number(), "settle_month": month_of("settle_start")})
     )
+
+    def mark_months(rows: DataFrame, mark: str, of: DataFrame) -> DataFrame:
+        return rows.join(of.select(*account_month, F.lit(True).alias(mark)).distinct(), account_month, "left")
+
     selfbills = files.where(F.col("folder") == SELFBILL)
-    affected_months = (
-        selfbills.join(selfbills.where("arrived"), ["account_id", "document_number"], "left_semi")
-        .select("account_id", "settle_month", F.lit(True).alias("affected"))
-        .distinct()
-    )
-    bills = (
-        files.where(F.col("folder") == BILL)
-        .join(affected_months, ["account_id", "settle_month"], "left")
-        .where("arrived OR affected")
+    rivals = selfbills.join(selfbills.where("arrived"), ["account_id", "document_number"], "left_semi")
+    bills = mark_months(files.where(F.col("folder") == BILL), "affected", of=rivals).where("arrived OR affected")
+    return bills.selectExpr(*log.columns, "arrived", "true AS needed").union(
+        mark_months(selfbills, "needed", of=bills).selectExpr(*log.columns, "arrived", "needed")
     )
-    of_same_accounts = selfbills.join(batch.select("account_id").distinct(), "account_id", "left_semi")
-    return bills.drop("affected").unionByName(of_same_accounts).select(*log.columns, "arrived")

@@ -351,3 +351,14 @@ class Arrears:
     @cached_property
     def charge_exceptions(self):
         return self.fee_flags + self.energy_flags
+
+    @cached_property
+    def fee_unmapped_contracts(self):
+        problems = index(self.mapping_problems, DAY)
+        affected = [
+            problem.plus(**bill.pick(MONTH), invoice_file=self.bills[bill.invoice_id].file_name)
+            for bill in self.fee_monthly
+            for day in self._arrears_days(bill)
+            for problem in problems[bill.account_id, day]
+        ]
+        return problem_totals(affected, f"{MONTH} invoice_file contract_id problem")

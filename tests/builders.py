@@ -1,6 +1,6 @@
 """Build invoices and input tables for tests. All names and figures in them are made up."""
 
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 from decimal import Decimal
 from pathlib import Path
 from xml.sax.saxutils import escape, quoteattr
@@ -88,6 +88,17 @@ def invoice_file(invoice_id, *products, **columns):
     return named | {"xml_text": node("Invoice", *products)} | columns
 
 
+def settlement_file(invoice_id, folder, *quantities, start="2024-01-01", **columns):
+    settled = product("Allocation Settlement", line(*quantities, start=start))
+    return invoice_file(invoice_id, settled, folder=folder, **columns)
+
+
+def flat_prices(eur_mwh):
+    """The same spot price for every gas day of January 2024."""
+    days = (date(2023, 12, 31) + timedelta(days) for days in range(31))
+    return [{"publication_date": day, "publisher_column_value": eur_mwh} for day in days]
+
+
 def _typed(value, data_type):
     if value is None:
         return None

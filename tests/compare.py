@@ -36,3 +36,18 @@ def _close(actual, expected):
     if actual is None or expected is None:
         return actual is expected
     return isclose(actual, expected, rel_tol=1e-12, abs_tol=1e-13)
+
+
+def tuples(rows, columns):
+    """The named columns of a DataFrame or of collected rows, as tuples in a stable order."""
+    collected = rows if isinstance(rows, list) else rows.collect()
+    found = [tuple(row[name] for name in columns.split()) for row in collected]
+    return sorted(found, key=lambda values: [(value is not None, value) for value in values])
+
+
+def by_account(rows):
+    """A DataFrame's rows per account, for tests that give each case an account of its own."""
+    found = defaultdict(list)
+    for row in rows.collect():
+        found[row.account_id].append(row)
+    return found

@@ -202,6 +202,8 @@ class MessyData:
 
     def tables(self):
         documents = self.rows(5, lambda a: self.document(a, "bill")) + self.rows(5, lambda a: self.document(a, "selfbill"))
+        without_own_records = max(self.accounts) + 1
+        documents += [self.document(without_own_records, "bill") for _ in range(4)]
         deals = [self.deal(number, account) for number, account in enumerate(self.accounts * 40, 1)]
         starts = [(deal, self.any_day()) for deal in deals for _ in range(2)]
         countries = [(1, "BE"), (1, "BE"), (2, "BE"), (2, "DE"), (3, "BE"), (4, "BE"), (5, "be"), (6, None), (7, "BE")]
