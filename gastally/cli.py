@@ -58,7 +58,7 @@ def _ingest(arguments: argparse.Namespace) -> None:
 
 def _watch(arguments: argparse.Namespace) -> None:
     config, inputs, every = _config(arguments), _inputs(arguments), arguments.every
-    store, table = Store(inputs.spark, arguments.output), _STREAM_TABLES[arguments.stream]
+    store, table = Store(inputs.spark, arguments.output, arguments.feed_by_day), _STREAM_TABLES[arguments.stream]
     if not arguments.xml:
         source = watch_table(inputs.spark, table, arguments.inbox, arguments.files_per_batch)
     elif table == "invoice_files":
@@ -161,6 +161,7 @@ def _parser() -> argparse.ArgumentParser:
     watch.add_argument("--xml", action="store_true", help="the inbox holds account folders of XML files instead")
     watch.add_argument("--every", metavar="INTERVAL", help="keep running, as in '5 minutes'; else stop when done")
     watch.add_argument("--files-per-batch", type=int, default=1000, metavar="N")
+    watch.add_argument("--feed-by-day", action="store_true", help="partition latest_feed by day, for large feeds")
     watch.set_defaults(command=_watch)
 
     query = commands.add_parser("query", help="show or write the result of a ready-made query")

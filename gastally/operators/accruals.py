@@ -15,7 +15,9 @@ from gastally.operators.readiness import price_days
 _BILLED_MONTHS = {"settlement": "settle_start", "trading_fee": "fee_month", "energy": "energy_month"}
 
 
-def daily_dues(settlement: DataFrame, net_sales: DataFrame, flows: DataFrame, spot: DataFrame, rates: Rates) -> DataFrame:
+def daily_dues(
+    settlement: DataFrame, net_sales: DataFrame, flows: DataFrame, spot: DataFrame, rates: Rates
+) -> DataFrame:
     """What each account owes per day and check, on the days with something to charge.
 
     ``due_eur`` is negative for gas sold, and null if the day has no price or conflicting ones.

@@ -80,10 +80,15 @@ def unmapped_contracts(problems: DataFrame, *by: Column | str) -> DataFrame:
     )
 
 
+def _gas_day() -> Column:
+    """The feed's hours count on their calendar date, without the shift to the start of the gas day."""
+    return F.col("delivery_time").cast("date").alias("gas_day")
+
+
 def hub_trades(trade_feed: DataFrame, market: Market) -> DataFrame:
     """All versions of the hours traded at the hub."""
     at_hub = (F.col("location_name") == market.hub_feed_name) & F.isnotnull("delivery_time")
-    return trade_feed.where(at_hub).select(*TRADED_HOUR, *VERSION)
+    return trade_feed.where(at_hub).select(*TRADED_HOUR, _gas_day(), *VERSION)
 
 
 def latest_feed(versions: DataFrame) -> DataFrame:
@@ -95,7 +100,7 @@ def latest_feed(versions: DataFrame) -> DataFrame:
     newest = versions.groupBy(*TRADED_HOUR).agg(F.max(F.struct(*VERSION)).alias("newest"))
     return newest.select(
         *TRADED_HOUR,
-        F.col("delivery_time").cast("date").alias("gas_day"),
+        _gas_day(),
         "newest.enqueued_time",
         "newest.quantity_unit",
         "newest.quantity",

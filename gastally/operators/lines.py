@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -13,7 +16,13 @@ from gastally.sources.invoice_xml import BILL
 BILL_KEY = ("invoice_id", "account_id")
 
 # How the grid operator names its products, line groups and charges.
-CAPACITY_PRODUCTS = r"^(Entry|Exit) at Interconnection Point \((Firm|Interruptible)\)|Auction|Premium"
+TARIFF_PRODUCTS = (
+    "Entry at Interconnection Point (Firm)",
+    "Entry at Interconnection Point (Interruptible)",
+    "Exit at Interconnection Point (Firm)",
+    "Exit at Interconnection Point (Interruptible)",
+)
+PREMIUM_WORDS = ("Auction", "Premium")
 CAPACITY_GROUPS = (
     "Entry at Interconnection Point - Firm",
     "Entry at Interconnection Point - Interruptible",
@@ -33,7 +42,8 @@ ENERGY = "energy"
 
 
 def is_capacity_product(name: Column) -> Column:
-    return strip(name).rlike(CAPACITY_PRODUCTS)
+    """Whether a product is a tariff, perhaps with a suffix such as the gas quality, or a premium."""
+    return reduce(or_, [*map(strip(name).startswith, TARIFF_PRODUCTS), *map(name.contains, PREMIUM_WORDS)])
 
 
 def is_settlement_product(name: Column, folder: Column) -> Column:
@@ -117,7 +127,7 @@ def capacity_scope(lines: DataFrame) -> DataFrame:
         *BILL_KEY,
         "line_ord",
         month_of("billing_start").alias("billing_month"),
-        mentions("detail", "auction", "premium").alias("is_auction"),
+        mentions("detail", *PREMIUM_WORDS).alias("is_auction"),
         "capacity_type", "direction", "location", "detail", "service_rate_type", "contract_ref",
         "gas_day", "billed_amount", "qty", "volume_kwh", "up", "up_unit",
     )

@@ -36,7 +36,7 @@ def revision_steps(trades: DataFrame, bills: DataFrame) -> DataFrame:
     after_all = F.col("last_receipt") + F.expr("INTERVAL 1 MICROSECOND")
     moment = F.when(enqueued > F.col("first_receipt"), F.least(enqueued, after_all))
     versions = (
-        trades.withColumn("month", month_of(F.col("delivery_time").cast("date")))
+        trades.withColumn("month", month_of("gas_day"))
         .join(receipts, _ACCOUNT_MONTH)
         .groupBy(*TRADED_HOUR, "month", moment.alias("moment"))
         .agg(or_zero(F.max(F.struct(*VERSION))["quantity"]).alias("kwh"))

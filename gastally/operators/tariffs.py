@@ -129,5 +129,7 @@ def capacity_line_counts(scope: DataFrame) -> DataFrame:
 def misattributed_premiums(premiums: DataFrame, links: DataFrame) -> DataFrame:
     """The premium totals that the check loses, having no tariff group, or counts for several."""
     uses = links.groupBy(*BILL_KEY, "billing_month", "direction", F.col("auction_location").alias("location")).count()
-    counted = premiums.join(uses, list(POINT_KEY), "left").select(*premiums.columns, or_zero("count").alias("tariff_groups"))
+    counted = premiums.join(uses, list(POINT_KEY), "left").select(
+        *premiums.columns, or_zero("count").alias("tariff_groups")
+    )
     return counted.where("tariff_groups != 1")

@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame
 from gastally.errors import NoBillsError
 from gastally.operators import documents
 from gastally.session import run_together
-from gastally.sinks.store import RECEIVED_MONTH, Store, distinct_months, with_received_month
+from gastally.sinks.period_table import distinct_periods
+from gastally.sinks.store import RECEIVED_MONTH, Store, with_period
 from gastally.sources.invoice_xml import decode_invoices
 from gastally.storage import Scratch
 
@@ -42,11 +43,11 @@ def land_new_files(invoice_files: DataFrame, store: Store, scratch: Scratch) ->
         unlogged = invoice_files.select("invoice_id").join(store.read("ingest_log"), "invoice_id", "left_anti")
         invoice_files = invoice_files.join(scratch.stage(unlogged, "new"), "invoice_id", "left_semi")
     items = scratch.stage(documents.flatten_invoices(decode_invoices(invoice_files)), "items")
-    log = scratch.stage(with_received_month(documents.files_of(items)), "log")
-    new_ids, months = log.select("invoice_id"), distinct_months(log, RECEIVED_MONTH)
+    log = scratch.stage(with_period(documents.files_of(items), RECEIVED_MONTH), "log")
+    new_ids, months = log.select("invoice_id"), distinct_periods(log, RECEIVED_MONTH)
     contents = {
-        "billed_quantities": documents.quantities_of(with_received_month(items), RECEIVED_MONTH),
-        "quarantine": with_received_month(documents.quarantine(items)),
+        "billed_quantities": documents.quantities_of(with_period(items, RECEIVED_MONTH), RECEIVED_MONTH),
+        "quarantine": with_period(documents.quarantine(items), RECEIVED_MONTH),
     }
-    run_together(partial(store.save, name, rows, new_ids, months=months) for name, rows in contents.items())
-    store.save("ingest_log", log, months=months)
+    run_together(partial(store.table(name).replace, rows, new_ids, periods=months) for name, rows in contents.items())
+    store.table("ingest_log").replace(log, new_ids, periods=months)

@@ -125,8 +125,7 @@ def uninvoiced_routes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def capacity_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every capacity issue, in the order of each bill's report."""
-    flags = _parsed_once(spark, data_dir).capacity_flags
-    return flags.repartition("invoice_id").sortWithinPartitions(*capacity.FLAG_ORDER)
+    return _parsed_once(spark, data_dir).capacity_flags.orderBy(*capacity.FLAG_ORDER)
 
 
 def top_priced_profiles(spark: SparkSession, data_dir: str) -> DataFrame:

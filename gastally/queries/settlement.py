@@ -3,15 +3,20 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from gastally.functions.exact import as_reported
 from gastally.operators import settlement
 from gastally.plans.steps import AuditSteps
 from gastally.queries.common import steps_of
+from gastally.sources.invoice_xml import SELFBILL
 
 
 def _parsed_once(spark: SparkSession, data_dir: str) -> AuditSteps:
-    return steps_of(spark, data_dir).keep("items")
+    """Of a bill only the settlement matters here. Every self-bill counts, as it can displace a copy."""
+    steps = steps_of(spark, data_dir)
+    steps.items = steps.items.where(F.col("is_settlement") | (F.col("folder") == SELFBILL))
+    return steps.keep("items")
 
 
 def spot_prices(spark: SparkSession, data_dir: str) -> DataFrame:

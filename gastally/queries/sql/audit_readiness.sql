@@ -8,7 +8,9 @@ WITH months AS (
     FROM site_allocations
     GROUP BY ALL
 ), price_months AS (
-    SELECT last_day(gas_day) AS month_end, count(*) FILTER (given > 0) AS priced, count(*) FILTER (listed > 1) AS repeats
+    SELECT last_day(gas_day) AS month_end,
+           count(*) FILTER (given > 0) AS priced,
+           count(*) FILTER (listed > 1) AS repeats
     FROM (SELECT gas_day, count(*) AS listed, count(spot_eur_kwh) AS given FROM spot_prices GROUP BY ALL)
     GROUP BY ALL
 )

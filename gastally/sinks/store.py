@@ -11,9 +11,11 @@ from pyspark.sql import functions as F
 from gastally.functions.calendar import month_key
 from gastally.operators.capacity import FLAG_ORDER
 from gastally.session import run_together
-from gastally.sinks.monthly_table import MonthlyTable
+from gastally.sinks.period_table import PeriodTable
 
+CHECK_MONTH = "check_month"
 RECEIVED_MONTH = "received_month"
+DELIVERY_DAY = "delivery_day"
 
 # The nine result tables, each with the order of its rows within an account.
 RESULT_TABLES = {
@@ -32,47 +34,43 @@ RESULT_TABLES = {
 _BY_RECEIPT = ("ingest_log", "billed_quantities", "quarantine", "invoice_status")
 
 
-def with_received_month(rows: DataFrame) -> DataFrame:
-    return rows.withColumn(RECEIVED_MONTH, month_key(F.col("received_at").cast("date")))
-
-
-def with_check_month(rows: DataFrame) -> DataFrame:
-    return rows.withColumn("check_month", month_key("gas_day"))
-
-
-def distinct_months(rows: DataFrame, column: str) -> list[str]:
-    """The months that ``rows`` touch, to confine a read or a save to their partitions."""
-    return [month for (month,) in rows.select(column).distinct().collect() if month]
+def with_period(rows: DataFrame, column: str) -> DataFrame:
+    """Add one of the partition columns, from ``received_at`` or from ``gas_day``."""
+    if column == DELIVERY_DAY:
+        return rows.withColumn(column, F.col("gas_day").cast("string"))
+    day = F.col("received_at").cast("date") if column == RECEIVED_MONTH else F.col("gas_day")
+    return rows.withColumn(column, month_key(day))
 
 
 class Store:
-    """An output folder, in which each table is a ``MonthlyTable`` in a subfolder of its name."""
+    """An output folder, in which each table is a ``PeriodTable`` in a subfolder of its name.
+
+    An upsert rewrites every partition that it touches. For a large trade feed, create the store
+    with ``feed_by_day``, so that a late revision costs a day of ``latest_feed`` rather than a month.
+    """
 
-    def __init__(self, spark: SparkSession, path: str) -> None:
+    def __init__(self, spark: SparkSession, path: str, feed_by_day: bool = False) -> None:
         self.spark = spark
         self.path = str(path)
-        self._tables: dict[str, MonthlyTable] = {}
+        self._period_columns = dict.fromkeys(_BY_RECEIPT, RECEIVED_MONTH)
+        if feed_by_day:
+            self._period_columns["latest_feed"] = DELIVERY_DAY
+        self._tables: dict[str, PeriodTable] = {}
 
-    def table(self, name: str) -> MonthlyTable:
+    def table(self, name: str) -> PeriodTable:
         if name not in self._tables:
-            month_column = RECEIVED_MONTH if name in _BY_RECEIPT else "check_month"
+            period_column = self._period_columns.get(name, CHECK_MONTH)
             # The billed quantities are far too many to shuffle merely for tidier files.
             order = () if name == "billed_quantities" else ("account_id", *RESULT_TABLES.get(name, ()))
-            self._tables[name] = MonthlyTable(self.spark, f"{self.path}/{name}", month_column, order)
+            self._tables[name] = PeriodTable(self.spark, f"{self.path}/{name}", period_column, order)
         return self._tables[name]
 
-    def read(self, name: str, months: Collection[str] | None = None) -> DataFrame:
-        return self.table(name).read(months)
-
-    def save(
-        self, name: str, rows: DataFrame, *scopes: DataFrame, months: Collection[str] | None = None
-    ) -> None:
-        """See ``MonthlyTable.replace``."""
-        self.table(name).replace(rows, *scopes, months=months)
+    def read(self, name: str, periods: Collection[str] | None = None) -> DataFrame:
+        return self.table(name).read(periods)
 
     def result_counts(self) -> DataFrame:
         """How many rows and bills each of the nine result tables holds per account and month."""
-        key = ("table_name", "account_id", "check_month")
+        key = ("table_name", "account_id", CHECK_MONTH)
 
         def keys_of(name: str) -> DataFrame:
             return self.read(name).withColumn("table_name", F.lit(name)).select(*key, "invoice_id")

@@ -9,7 +9,8 @@ from pyspark.sql.streaming import StreamingQuery
 from gastally.config import AuditConfig
 from gastally.operators.dispatch import SITE_DAY, home_dispatch, site_totals
 from gastally.operators.readiness import final_allocation_status
-from gastally.sinks.store import Store, distinct_months, with_check_month
+from gastally.sinks.period_table import distinct_periods
+from gastally.sinks.store import CHECK_MONTH, Store, with_period
 from gastally.sources.tables import Inputs
 from gastally.storage import Scratch
 from gastally.streaming.runner import start_stream
@@ -27,22 +28,23 @@ def start_final_allocations(
     Adding a batch to running sums would count it twice if it were repeated. Its sums per site and
     day are instead stored under the batch's number, in ``site_day_parts``, and totalled from there.
     """
-    market = (config or AuditConfig()).market
+    # Filters and column choices reach the scan only from here, not from inside a batch.
+    home = home_dispatch(dispatch, (config or AuditConfig()).market)
+    allocations = home.select(*SITE_DAY, "preliminary_allocation", "final_allocation")
 
     def update(batch: DataFrame, batch_id: int, scratch: Scratch) -> None:
-        sums = with_check_month(site_totals(home_dispatch(batch, market), inputs["sites"]))
+        sums = with_period(site_totals(batch, inputs["sites"]), CHECK_MONTH)
         parts = scratch.stage(sums.withColumn("batch_id", F.lit(batch_id).cast("long")), "parts")
-        months = distinct_months(parts, "check_month")
-        store.save("site_day_parts", parts, parts.select("batch_id").distinct(), months=months)
+        months = distinct_periods(parts, CHECK_MONTH)
+        store.table("site_day_parts").replace(parts, parts.select("batch_id"), periods=months)
 
-        touched = parts.select("account_id", "check_month").distinct()
+        touched = parts.select("account_id", CHECK_MONTH).distinct()
         site_days = (
             store.read("site_day_parts", months)
             .join(touched, touched.columns, "left_semi")
             .groupBy(*SITE_DAY)
             .agg(*[F.sum(name).alias(name) for name in ("prelim_kwh", "final_kwh")])
         )
-        status = scratch.stage(final_allocation_status(site_days), "status")
-        store.save("final_allocations", status, touched, months=months)
+        store.table("final_allocations").rewrite(months, final_allocation_status(site_days), touched)
 
-    return start_stream("final_allocations", dispatch, store, update, every)
+    return start_stream("final_allocations", allocations, store, update, every)

@@ -14,7 +14,8 @@ from gastally.plans.checks import CHECKS, SETTLEMENT
 from gastally.plans.ingest import land_new_files
 from gastally.plans.pruning import prune_records
 from gastally.plans.steps import AuditSteps
-from gastally.sinks.store import RECEIVED_MONTH, Store, distinct_months
+from gastally.sinks.period_table import distinct_periods
+from gastally.sinks.store import RECEIVED_MONTH, Store
 from gastally.sources.invoice_xml import BILL, SELFBILL
 from gastally.sources.tables import Inputs
 from gastally.storage import Scratch
@@ -47,7 +48,7 @@ def start_invoice_audit(
         land_new_files(_each_file_once(batch), store, scratch)
         files = scratch.stage(_files_to_check(store.read("ingest_log"), batch), "files")
         needed = files.where("needed")
-        landed = store.read("billed_quantities", distinct_months(needed, RECEIVED_MONTH))
+        landed = store.read("billed_quantities", distinct_periods(needed, RECEIVED_MONTH))
         quantities = scratch.stage(landed.join(needed.select("invoice_id", "arrived"), "invoice_id"), "quantities")
         records = prune_records(inputs, files)
 

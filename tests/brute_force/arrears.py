@@ -97,7 +97,9 @@ class Arrears:
             row.plus(problem=problem)
             for row, codes in self._nominations_with_shippers
             for problem, applies in (
-                ("unmapped", None in codes), ("out_of_range", not codes), ("overlap", len(codes) - codes.count(None) > 1),
+                ("unmapped", None in codes),
+                ("out_of_range", not codes),
+                ("overlap", len(codes) - codes.count(None) > 1),
             )
             if applies
         ]
@@ -109,7 +111,9 @@ class Arrears:
     @cached_property
     def latest_feed(self):
         trades = [t for t in self.table("trade_feed") if t.location_name == "ZTPH Hub (H-Zone)" and t.delivery_time]
-        return [newest(rows).plus(gas_day=key.delivery_time.date(), versions=rows) for key, rows in groups(trades, HOUR)]
+        return [
+            newest(rows).plus(gas_day=key.delivery_time.date(), versions=rows) for key, rows in groups(trades, HOUR)
+        ]
 
     @cached_property
     def net_positions(self):
@@ -233,7 +237,9 @@ class Arrears:
             for key, own in groups(hours, "shippercode"):
                 if revised := sum(hour.then != hour.now for hour in own):
                     then, now = total(own, "then"), total(own, "now")
-                    rows.append(bill.plus(**key, revised_hours=revised, known_kwh=then, current_kwh=now, change_kwh=now - then))
+                    rows.append(
+                        bill.plus(**key, revised_hours=revised, known_kwh=then, current_kwh=now, change_kwh=now - then)
+                    )
         return rows
 
     @cached_property
@@ -242,7 +248,11 @@ class Arrears:
         for key, hours in groups((r for r in self.home_rows if r.location_id is not None), DAY):
             kinds = [self.site_kinds.get(hour.location_id) for hour in hours]
             domestic = [hour for hour, kind in zip(hours, kinds) if kind == "domestic"]
-            border = [h for h, kind in zip(hours, kinds) if h.contract_type == "Flow" and kind not in ("domestic", "hub_internal")]
+            border = [
+                h
+                for h, kind in zip(hours, kinds)
+                if h.contract_type == "Flow" and kind not in ("domestic", "hub_internal")
+            ]
             nets = [total(point, "preliminary_allocation") for _, point in groups(border, "location_id")]
             if domestic or border:
                 rows.append(
@@ -262,7 +272,13 @@ class Arrears:
     def energy_expected(self):
         flows = index(self.daily_flows, DAY)
         return [
-            bill.plus(gas_day=day, category=category, flow_kwh=kwh, expected_qty=abs(kwh) * Fraction("0.0008"), expected_price=price)
+            bill.plus(
+                gas_day=day,
+                category=category,
+                flow_kwh=kwh,
+                expected_qty=abs(kwh) * Fraction("0.0008"),
+                expected_price=price,
+            )
             for bill, _ in groups(self.energy_lines, MONTH)
             for day in self._arrears_days(bill)
             for category, column in FLOWS.items()
@@ -310,13 +326,17 @@ class Arrears:
         rows = []
         for key, lines in groups(self.energy_lines, f"{MONTH} category"):
             qty, eur = total(lines, "qty"), total(lines, "amount")
-            row = key.plus(invoice_file=self.bills[key.invoice_id].file_name, line_type="Energy in Cash", invoice_qty=qty)
+            row = key.plus(
+                invoice_file=self.bills[key.invoice_id].file_name, line_type="Energy in Cash", invoice_qty=qty
+            )
             if days := compared[key.key("invoice_id category")]:
                 due = total(days, "expected_qty")
                 rows.append(
                     row.plus(
                         **energy_outcome(eur, total(days, "expected_amount"), all(values(days, "price_match"))),
-                        expected_qty=due, qty_diff_pct=pct(due - qty, qty), days_flagged=sum(bool(d.flag) for d in days),
+                        expected_qty=due,
+                        qty_diff_pct=pct(due - qty, qty),
+                        days_flagged=sum(bool(d.flag) for d in days),
                     )
                 )
             elif key.invoice_id not in comparable and key.category is not None:
@@ -327,7 +347,9 @@ class Arrears:
     def energy_verdict(self):
         return [
             key.plus(
-                **energy_outcome(total(rows, "invoice_eur"), total(rows, "expected_eur"), all(values(rows, "price_match"))),
+                **energy_outcome(
+                    total(rows, "invoice_eur"), total(rows, "expected_eur"), all(values(rows, "price_match"))
+                ),
                 days_flagged=total(rows, "days_flagged"),
             )
             for key, rows in groups((r for r in self.energy_check if r.verdict != "No comparison"), BILL)

@@ -12,11 +12,23 @@ from tests.brute_force.rows import (
 
 POINT = f"{BILL} billing_month direction location"
 GROUP = f"{POINT} service_rate_type capacity_type"
-WAYS, TYPES = ("Entry", "Exit"), ("Firm", "Interruptible")
-PRODUCTS = tuple(f"{way} at Interconnection Point ({kind})" for way, kind in product(WAYS, TYPES))
-LINE_GROUPS = [f"{way} at Interconnection Point - {kind}" for way, kind in product(WAYS, TYPES)] + [
-    f"Auction Premium on {way} at Interconnection Point - Firm" for way in WAYS
-]
+TYPES = ("Firm", "Interruptible")
+
+# The operator's names for capacity products and for their line groups.
+PRODUCTS = (
+    "Entry at Interconnection Point (Firm)",
+    "Entry at Interconnection Point (Interruptible)",
+    "Exit at Interconnection Point (Firm)",
+    "Exit at Interconnection Point (Interruptible)",
+)
+LINE_GROUPS = (
+    "Entry at Interconnection Point - Firm",
+    "Entry at Interconnection Point - Interruptible",
+    "Exit at Interconnection Point - Firm",
+    "Exit at Interconnection Point - Interruptible",
+    "Auction Premium on Entry at Interconnection Point - Firm",
+    "Auction Premium on Exit at Interconnection Point - Firm",
+)
 
 
 def auctions_in(text):
@@ -281,7 +293,9 @@ class Capacity:
         return index(self.deal_pools, "invoice_id billing_month capacity_type pool")
 
     def _on_route(self, route, *pool_key):
-        return [p for p in self._pools[pool_key] if p.location_name is not None and p.location_name in route.book_locations]
+        return [
+            p for p in self._pools[pool_key] if p.location_name is not None and p.location_name in route.book_locations
+        ]
 
     def _support(self, group):
         pool = "longterm" if group.long_term else "seasonal"
@@ -372,9 +386,17 @@ class Capacity:
         rows = []
         for bill in self.seasonal_window:
             for month, route, kind in product(bill.months, self.table("routes"), TYPES):
-                row = bill.pick(BILL, billing_month=month, direction=route.direction, location=route.invoice_location, capacity_type=kind)
+                row = bill.pick(
+                    BILL,
+                    billing_month=month,
+                    direction=route.direction,
+                    location=route.invoice_location,
+                    capacity_type=kind,
+                )
                 if route.route_type == "longterm":
-                    due = self._on_route(route, bill.invoice_id, month, kind, "longterm") if month == bill.invoice_month else []
+                    due = self._on_route(
+                        route, bill.invoice_id, month, kind, "longterm"
+                    ) if month == bill.invoice_month else []
                     flag_type, kwh_h = "LongTerm", abs(total(due, "capacity_kwh_h"))
                 else:
                     due = self._on_route(route, bill.invoice_id, month, kind, "seasonal")

@@ -235,7 +235,9 @@ class Invoices:
             )
             start = typed("billing_start", written)
             if document.status == "read":
-                rows.append(document.plus(settle_start=start, settle_end=month_end(start), check_month=month_text(start)))
+                rows.append(
+                    document.plus(settle_start=start, settle_end=month_end(start), check_month=month_text(start))
+                )
         return rows
 
     @cached_property

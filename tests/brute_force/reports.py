@@ -59,7 +59,13 @@ class Reports:
                 for check in ("capacity", "settlement", "trading_fee", "energy"):
                     month, status, issues = self._outcomes.get((file.invoice_id, check), unchecked)
                     rows.append(
-                        file.plus(invoice_file=file.file_name, check_name=check, check_month=month_text(month), status=status, issues=issues)
+                        file.plus(
+                            invoice_file=file.file_name,
+                            check_name=check,
+                            check_month=month_text(month),
+                            status=status,
+                            issues=issues,
+                        )
                     )
         return rows
 
@@ -96,7 +102,12 @@ class Reports:
             for row in self.settlement_check
             if row.line == "Net"
         ]
-        results = {"capacity": self.capacity_check, "settlement": payable, "trading_fee": self.trading_fee_check, "energy": self.energy_check}
+        results = {
+            "capacity": self.capacity_check,
+            "settlement": payable,
+            "trading_fee": self.trading_fee_check,
+            "energy": self.energy_check,
+        }
         rows = []
         for check, result in results.items():
             for key, parts in groups(result, f"{BILL} check_month"):
@@ -105,7 +116,8 @@ class Reports:
                 rows.append(
                     key.plus(
                         check_name=check, invoice_eur=invoiced, expected_eur=expected,
-                        unverified_eur=rounded(total(parts, "invoice_eur") - verified, 2), overcharge_eur=invoiced - expected,
+                        unverified_eur=rounded(total(parts, "invoice_eur") - verified, 2),
+                        overcharge_eur=invoiced - expected,
                     )
                 )
         return rows
@@ -146,7 +158,11 @@ class Reports:
                 while month_start(run[-1], 1) in seen:
                     run.append(month_start(run[-1], 1))
                 if len(run) > 1:
-                    rows.append(issue.plus(first_month=start, last_month=run[-1], months=len(run), flags=sum(map(seen.get, run))))
+                    rows.append(
+                        issue.plus(
+                            first_month=start, last_month=run[-1], months=len(run), flags=sum(map(seen.get, run))
+                        )
+                    )
         return rows
 
     @cached_property
@@ -224,7 +240,14 @@ class Reports:
                 "unpriced_days": sum(day.count(None) == len(day) for day in prices),
                 "repeated_price_days": sum(len(day) > 1 for day in prices),
             }
-            rows.append(key.plus(**faults, dispatch_rows=len(own), site_days=total(sites, "site_days"), ready=not any(faults.values())))
+            rows.append(
+                key.plus(
+                    **faults,
+                    dispatch_rows=len(own),
+                    site_days=total(sites, "site_days"),
+                    ready=not any(faults.values()),
+                )
+            )
         return rows
 
     @cached_property
@@ -255,7 +278,9 @@ class Reports:
             if not day.has_final and day.prelim_kwh is not None:
                 fit = fits.get(day.key("account_id location_id")) or fits.get(day.key("location_id"))
                 basis, count, slope = fit or ("none", 0, 1)
-                rows.append(day.plus(basis=basis, training_days=count, slope=slope, estimated_final_kwh=slope * day.prelim_kwh))
+                rows.append(
+                    day.plus(basis=basis, training_days=count, slope=slope, estimated_final_kwh=slope * day.prelim_kwh)
+                )
         return rows
 
     @cached_property
@@ -272,7 +297,9 @@ class Reports:
     def unchecked_charges(self):
         covered = index(self.capacity_scope + self.settlement_lines + self.fee_and_energy_lines, "invoice_id line_ord")
         others = [
-            line.plus(**{name: (line[name] or "").strip() or None for name in ("product_name", "category", "line_type")})
+            line.plus(
+                **{name: (line[name] or "").strip() or None for name in ("product_name", "category", "line_type")}
+            )
             for line in self.charge_lines
             if line.key("invoice_id line_ord") not in covered
         ]

@@ -106,14 +106,18 @@ class Settlement:
     @cached_property
     def settlement_overview(self):
         return [
-            key.plus(days=distinct(lines, "gas_day"), total_kwh=total(lines, "qty_kwh"), total_eur=total(lines, "amount_eur"))
+            key.plus(
+                days=distinct(lines, "gas_day"), total_kwh=total(lines, "qty_kwh"), total_eur=total(lines, "amount_eur")
+            )
             for key, lines in groups(self.settlement_sides, f"{BILL} side source_file")
         ]
 
     @cached_property
     def settlement_daily(self):
         return [
-            key.plus(qty_kwh=total(lines, "qty_kwh"), up_eur_kwh=lines[0].up_eur_kwh, amount_eur=total(lines, "amount_eur"))
+            key.plus(
+                qty_kwh=total(lines, "qty_kwh"), up_eur_kwh=lines[0].up_eur_kwh, amount_eur=total(lines, "amount_eur")
+            )
             for key, lines in groups(self.settlement_sides, f"{BILL} side gas_day")
         ]
 
@@ -163,14 +167,18 @@ class Settlement:
         rows = []
         for key, days in groups(self.settlement_compare, "invoice_id has_final"):
             bill = bills[key.invoice_id]
-            bought = [total(days, n) for n in "bill_qty_kwh bill_eur expected_purchase_kwh expected_purchase_eur".split()]
+            bought = [
+                total(days, n) for n in "bill_qty_kwh bill_eur expected_purchase_kwh expected_purchase_eur".split()
+            ]
             sold = [total(days, n) for n in "sb_qty_kwh sb_eur expected_sale_kwh expected_sale_eur".split()]
             off = any(exceeds(diff, "0.0001") for day in days for diff in day.key("bill_price_diff sb_price_diff"))
             lines = {
                 "Purchases": summary_line(bought, key.has_final),
                 "Sales": summary_line(sold, key.has_final),
                 "Net": summary_line([s - b for s, b in zip(sold, bought)], key.has_final),
-                "ZTP Price Check": Row(dict.fromkeys(FIGURES), diff_eur=None, status="Mismatch found" if off else "All match"),
+                "ZTP Price Check": Row(
+                    dict.fromkeys(FIGURES), diff_eur=None, status="Mismatch found" if off else "All match"
+                ),
             }
             stamps = {"invoice_file": bill.file_name, "invoice_month": f"{month_start(bill.settle_start, 3):%B %Y}"}
             rows += [bill.plus(**stamps, **line, line=name) for name, line in lines.items()]

@@ -101,11 +101,19 @@ class MessyData:
 
         def energy():
             prices = ("0.03", "0.03", "0.030001", "0.0299995")
-            return self.billed(month, ("0.024", "12"), ("0.8", "0.4", "0.792", "0.64"), prices, direction=self.mostly("Exit", None))
+            return self.billed(
+                month, ("0.024", "12"), ("0.8", "0.4", "0.792", "0.64"), prices, direction=self.mostly("Exit", None)
+            )
 
-        fees = [self.line(self.some(14, fee), month, group=self.mostly("ZTP Trading", "ZTP Trading "), name="Variable Fee")]
+        fees = [
+            self.line(self.some(14, fee), month, group=self.mostly("ZTP Trading", "ZTP Trading "), name="Variable Fee")
+        ]
         categories = self.one(ENERGY_CATEGORIES, ENERGY_CATEGORIES[1:] + ["Storage"], ["Storage", None], [])
-        return product("Services", *fees, *(self.line(self.some(6, energy), month, group=c, name="Energy in Cash") for c in categories))
+        return product(
+            "Services",
+            *fees,
+            *(self.line(self.some(6, energy), month, group=c, name="Energy in Cash") for c in categories),
+        )
 
     def document(self, account, folder):
         month, earlier = self.one(*MONTHS), self.mostly(self.one(*MONTHS), date(2023, 6, 1))
@@ -171,7 +179,9 @@ class MessyData:
         return {
             "deal_number": number * 40_000,
             "account_id": account,
-            "deal_reference": self.one("PRI-A-7", "PRI-A-", "PRI-", "PRI_SEC_1", "PRI-SEC-1", "PRI_SEC", "a CONVERSION", "", None),
+            "deal_reference": self.one(
+                "PRI-A-7", "PRI-A-", "PRI-", "PRI_SEC_1", "PRI-SEC-1", "PRI_SEC", "a CONVERSION", "", None
+            ),
             "instrument_type_name": self.mostly(self.one("COMM-CAP-ENTRY", "COMM-CAP-EXIT"), "COMM-PHYS", None),
             "buy_sell_name": self.mostly(self.one("Buy", "Sell"), "sell", None),
             "service_type": self.mostly("Firm", "Interruptible", "Interruptible", "Backhaul", None),
@@ -181,14 +191,21 @@ class MessyData:
         }
 
     def profile(self, deal, start):
-        end = self.one(start, month_end(start), start + timedelta(self.one(2, 40)), self.mostly(start, start - timedelta(1), self.any_day()))
+        end = self.one(
+            start,
+            month_end(start),
+            start + timedelta(self.one(2, 40)),
+            self.mostly(start, start - timedelta(1), self.any_day()),
+        )
         hours = 24 * ((end - start).days + 1)
         return {
             "deal_number": self.mostly(deal["deal_number"], 1),
             "location_id": self.mostly(self.one(1, 2, 3), 4, 5, 6, 7, None),
             "start_date": self.mostly(start, None),
             "end_date": self.mostly(end, None),
-            "calculated_profile_volume_kwh": self.mostly(self.one(1000 * hours, -1000 * hours, 1000, -1000, 3, 0), None),
+            "calculated_profile_volume_kwh": self.mostly(
+                self.one(1000 * hours, -1000 * hours, 1000, -1000, 3, 0), None
+            ),
             "price": self.mostly(self.one("0.0001", "0.0001", "0.1", "0.01", "0.000000125", "0"), None, "-0.0001"),
             "settlement_type_id": self.mostly(1, 2, None),
         }
@@ -201,7 +218,9 @@ class MessyData:
         }
 
     def tables(self):
-        documents = self.rows(5, lambda a: self.document(a, "bill")) + self.rows(5, lambda a: self.document(a, "selfbill"))
+        documents = self.rows(5, lambda a: self.document(a, "bill")) + self.rows(
+            5, lambda a: self.document(a, "selfbill")
+        )
         without_own_records = max(self.accounts) + 1
         documents += [self.document(without_own_records, "bill") for _ in range(4)]
         deals = [self.deal(number, account) for number, account in enumerate(self.accounts * 40, 1)]

@@ -1,6 +1,8 @@
 """Assertions on what a store holds, and a way to make its saves fail."""
 
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
+from functools import partial
+from itertools import product
 from unittest.mock import patch
 
 from gastally.operators.documents import billed_quantities, ingest_report
@@ -25,20 +27,24 @@ def assert_landed(store, truth):
 
 
 def assert_quarantined(store, truth):
-    unreadable = [file.plus(line_ord=None, reason=file.status) for file in truth.documents if file.status == "unreadable"]
-    assert_rows(store.read("quarantine").select("invoice_id", "line_ord", "reason"), truth.rejected_quantities + unreadable)
+    unreadable = [
+        file.plus(line_ord=None, reason=file.status) for file in truth.documents if file.status == "unreadable"
+    ]
+    assert_rows(
+        store.read("quarantine").select("invoice_id", "line_ord", "reason"), truth.rejected_quantities + unreadable
+    )
 
 
 @contextmanager
-def failing_saves(store, *tables, after_writing=False):
-    """Within the block, saves to ``tables`` raise ``OSError``, before or after doing their work."""
-    save = store.save
+def failing_saves(store, *names, after_writing=False):
+    """Within the block, saves to the named tables raise ``OSError``, before or after their work."""
 
-    def save_or_fail(name, *arguments, **options):
-        if after_writing or name not in tables:
-            save(name, *arguments, **options)
-        if name in tables:
-            raise OSError("storage went away")
+    def fail(save, *arguments, **options):
+        if after_writing:
+            save(*arguments, **options)
+        raise OSError("storage went away")
 
-    with patch.object(store, "save", save_or_fail):
+    with ExitStack() as patches:
+        for table, method in product(map(store.table, names), ("replace", "rewrite")):
+            patches.enter_context(patch.object(table, method, partial(fail, getattr(table, method))))
         yield

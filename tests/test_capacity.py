@@ -26,7 +26,9 @@ class Case(IntEnum):
 
 def tariff(quantities, way="Exit", start="2024-04-01"):
     group = f"{way} at Interconnection Point"
-    return product(f"{group} (Firm)", line(*quantities, group=f"{group} - Firm", name="Gate", detail="Term", start=start))
+    return product(
+        f"{group} (Firm)", line(*quantities, group=f"{group} - Firm", name="Gate", detail="Term", start=start)
+    )
 
 
 def april():

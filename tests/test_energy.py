@@ -46,14 +46,18 @@ def steps(steps_from):
     def bill(case):
         billed = [quantity(day, *correct) for day in JANUARY[1:]]
         billed += [quantity(JANUARY[0], *first_days[case])] if case in first_days else []
-        return invoice_file(case, energy("Storage" if case is Case.UNKNOWN_CATEGORY else ENTRY, *billed), account_id=case)
+        return invoice_file(
+            case, energy("Storage" if case is Case.UNKNOWN_CATEGORY else ENTRY, *billed), account_id=case
+        )
 
     flows = [
         flow("EAST", 1_000_000, day, account_id=case)
         for case in Case
         for day in (JANUARY[1:] if case is Case.NEITHER_FLOW_NOR_LINE else JANUARY)
     ]
-    return steps_from(invoice_files=list(map(bill, Case)), dispatch=flows, prices=flat_prices(30)).keep("energy_differences")
+    return steps_from(
+        invoice_files=list(map(bill, Case)), dispatch=flows, prices=flat_prices(30)
+    ).keep("energy_differences")
 
 
 def test_flags(steps):

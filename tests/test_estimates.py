@@ -35,13 +35,19 @@ def test_quantiles_of_messy_changes(spark, messy_dir, messy_truth):
 
 
 def test_quantiles_of_more_days_than_a_sketch_holds(spark):
-    days = spark.range(200_000).selectExpr("'MILL' AS location_id", "true AS has_final", "0 AS prelim_kwh", "id * id AS final_kwh")
-    assert_within_rank_error(estimates.approx_delta_quantiles(days, Tolerances()).first(), [n * n for n in range(200_000)])
+    days = spark.range(200_000).selectExpr(
+        "'MILL' AS location_id", "true AS has_final", "0 AS prelim_kwh", "id * id AS final_kwh"
+    )
+    assert_within_rank_error(
+        estimates.approx_delta_quantiles(days, Tolerances()).first(), [n * n for n in range(200_000)]
+    )
 
 
 def test_contracts_of_messy_dispatch(spark, messy_dir, messy_truth):
     hours = [row for row in messy_truth.home_rows if None not in row.key("location_id contract_id")]
-    exact = index((row.plus(month=month) for row in hours for month in (month_text(row.gas_day), "ALL")), "location_id month")
+    exact = index(
+        (row.plus(month=month) for row in hours for month in (month_text(row.gas_day), "ALL")), "location_id month"
+    )
     found = reports.approx_active_contracts(spark, messy_dir).collect()
     assert len(found) == len(exact)
     for row in found:
@@ -63,7 +69,9 @@ def test_many_contracts_count_once_over_all_their_months(spark):
 
 def test_held_out_finals_are_estimated_on_the_best_basis_available(spark):
     def days(account, site, slope, known):
-        return [(account, site, date(2024, 1, day + 1), -100.0 * (day + 1), slope, day < known) for day in range(known + 1)]
+        return [
+            (account, site, date(2024, 1, day + 1), -100.0 * (day + 1), slope, day < known) for day in range(known + 1)
+        ]
 
     rows = days(1, "MILL", 1.25, 10) + days(2, "MILL", 1.25, 9) + days(2, "KILN", 1.0, 0)
     actual = spark.createDataFrame(rows, ["account_id", "location_id", "gas_day", "prelim_kwh", "factor", "has_final"])

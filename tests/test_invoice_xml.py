@@ -53,7 +53,12 @@ def test_quantities_are_found_at_any_depth_and_numbered_in_document_order(steps_
     first = product("A", line(billed(1), deep, billed(3)), line(), line(billed(3), sequence=None))
     outside_any_line = node("CustomerProduct", billed(9))
     steps = steps_from(invoice_files=[invoice_file(1, node("X", node("Y", first)), outside_any_line, billed(9))])
-    assert tuples(steps.quantities, "line_ord amount sequenced") == [(1, 1, True), (2, 2, True), (3, 3, True), (4, 3, False)]
+    assert tuples(steps.quantities, "line_ord amount sequenced") == [
+        (1, 1, True),
+        (2, 2, True),
+        (3, 3, True),
+        (4, 3, False),
+    ]
     assert tuples(steps.files, "products invoice_lines empty_lines quantities") == [(2, 3, 1, 4)]
 
 
@@ -67,7 +72,9 @@ def test_text_is_kept_as_written_and_only_the_first_direct_child_counts(steps_fr
         nested,
     )
     steps = steps_from(invoice_files=[invoice_file(1, product("", element))])
-    found = tuples(documents.billed_quantities(steps.quantities), "product_name line_group line_name billing_start direction")
+    found = tuples(
+        documents.billed_quantities(steps.quantities), "product_name line_group line_name billing_start direction"
+    )
     assert found == [(None, "\tA & Bé<c> ", None, None, " ")]
 
 

@@ -44,7 +44,9 @@ def test_folders_are_read_whatever_the_encoding(spark, tmp_path):
 
 def test_a_file_keeps_its_id_when_the_root_moves(spark, tmp_path):
     contents = {"7/bill/a.xml": b"<a/>", "7/selfbill/a.xml": b"<a/>", "8/bill/a.xml": b""}
-    here, there = (tuples(read_invoice_folders(spark, write_files(tmp_path / root, contents)), "invoice_id") for root in "xy")
+    here, there = (
+        tuples(read_invoice_folders(spark, write_files(tmp_path / root, contents)), "invoice_id") for root in "xy"
+    )
     assert here == there
     assert len(set(here)) == 3
 

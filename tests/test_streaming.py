@@ -5,7 +5,7 @@ from itertools import count
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from gastally import Inputs
+from gastally import Inputs, Store
 from gastally.sources.invoice_folders import watch_invoice_folders
 from gastally.sources.tables import watch_table
 from gastally.streaming.feed import start_feed_upsert, start_net_sell_volume
@@ -92,8 +92,8 @@ def test_streamed_net_sales_equal_the_batch_ones(spark, inbox, messy_dir, messy_
     assert_rows(store.read("net_sell_volume").drop("check_month"), messy_truth.net_sell_volume)
 
 
-def test_a_revision_can_turn_a_seller_into_a_buyer_or_remove_the_day(inbox, inputs_from, store):
-    inputs = inputs_from()
+def test_a_revision_can_turn_a_seller_into_a_buyer_or_remove_the_day(spark, inbox, inputs_from, tmp_path):
+    inputs, store = inputs_from(), Store(spark, tmp_path / "results", feed_by_day=True)
     deliver = inbox("trade_feed", lambda feed: start_net_sell_volume(feed, inputs, store))
     versions = [
         ({"enqueued_time": "2024-01-06", "quantity": -5}, [(5,)]),

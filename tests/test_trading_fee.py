@@ -44,7 +44,9 @@ def steps(steps_from):
     extra_sale = trade(-20_000, None, shippercode="S3", account_id=Case.ONE_PERCENT_OFF)
     return steps_from(
         invoice_files=[invoice_file(case, billed, account_id=case) for case, billed in bills.items()],
-        dispatch=[{"account_id": case, "gas_day": DAY, "location_id": "ZTPH", "nomination": -3_000_000} for case in Case],
+        dispatch=[
+            {"account_id": case, "gas_day": DAY, "location_id": "ZTPH", "nomination": -3_000_000} for case in Case
+        ],
         shipper_mapping=[{"account_id": case} for case in Case],
         trade_feed=[row | {"account_id": case} for case in Case for row in trades] + [extra_sale],
     ).keep("fee_grid")
