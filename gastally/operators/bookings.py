@@ -45,8 +45,19 @@ def _bill_covers_profile() -> Column:
     return wins & (start >= F.col("scan_start")) & due
 
 
-def pool_bookings(book: DataFrame, periods: DataFrame) -> DataFrame:
-    """Each bill with each row of the book that it covers.
+def _shared_periods(periods: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The distinct periods of each account under a ``period_key``, and each bill with its key.
+
+    Bills with the same periods cover the same part of the book. Totalling it once per key keeps an
+    account with masses of bills, or of copies of one bill, from multiplying that work in one task.
+    """
+    dates = periods.drop("invoice_id").columns
+    keyed = periods.withColumn("period_key", F.sha2(F.to_json(F.struct(*dates)), 256))
+    return keyed.drop("invoice_id").distinct(), keyed.select(*BILL_KEY, "period_key")
+
+
+def pool_bookings(book: DataFrame, periods: DataFrame, key: str = "invoice_id") -> DataFrame:
+    """Each bill, or other ``key`` of ``periods``, with each row of the book that it covers.
 
     The join is on account and month, so a bill never meets its account's whole history. A profile
     that ends in a month before it starts can belong to any bill, and gets a slot that all bills try.
@@ -56,7 +67,7 @@ def pool_bookings(book: DataFrame, periods: DataFrame) -> DataFrame:
     scanned = F.sequence(month_number("scan_start"), month_number("invoice_month"))
     bills = periods.withColumn("slot", F.explode(F.array_append(scanned, _ANY_MONTH)))
     pairs = book.withColumn("slot", slot).join(bills, ["account_id", "slot"])
-    return pairs.where(_bill_covers_profile()).select("invoice_id", *book.columns)
+    return pairs.where(_bill_covers_profile()).select(key, *book.columns)
 
 
 def deal_pools(pooled: DataFrame) -> DataFrame:
@@ -78,21 +89,23 @@ def deal_counts(book: DataFrame, periods: DataFrame) -> DataFrame:
         "seasonal_profiles": ~longterm,
     }
     overall = F.lit(None).cast("date")
-    found = pool_bookings(book.groupBy(*_COVERAGE, "capacity_type").count(), periods).withColumn(
+    shared, bills = _shared_periods(periods)
+    found = pool_bookings(book.groupBy(*_COVERAGE, "capacity_type").count(), shared, "period_key").withColumn(
         "billing_month", F.explode(F.array("billing_month", overall))
     )
-    wanted = periods.select(
-        *BILL_KEY,
+    wanted = shared.select(
+        "period_key",
         F.explode(F.array_append("billing_months", overall)).alias("billing_month"),
         F.lit(True).alias("wanted"),
     )
     counts = [total(F.when(c, F.col("count")), "long").alias(n) for n, c in conditions.items()]
     return (
         found.unionByName(wanted, allowMissingColumns=True)
-        .groupBy(*BILL_KEY, "billing_month")
+        .groupBy("period_key", "billing_month")
         .agg(*counts, F.bool_or("wanted").alias("wanted"))
         .where("wanted")
-        .drop("wanted")
+        .join(bills, "period_key")
+        .select(*BILL_KEY, "billing_month", *conditions)
     )
 
 
@@ -174,11 +187,14 @@ def booked_capacity(book: DataFrame, periods: DataFrame, routes: DataFrame) -> D
         .agg(*[F.sum(term).alias(name) for name, term in terms.items()])
         .join(_route_points(routes), "location_name")
     )
-    months = periods.withColumn("billing_month", F.explode("billing_months"))
+    shared, bills = _shared_periods(periods)
+    months = shared.withColumn("billing_month", F.explode("billing_months"))
     covered = months.join(days, ["account_id", "billing_month"]).where(_bill_covers_profile())
-    return covered.groupBy(*BOOKING_KEY, "route_type", "invoice_month").agg(
+    route = ("direction", "location", "route_type")
+    totals = covered.groupBy("period_key", "invoice_month", "billing_month", *route, "capacity_type").agg(
         _longterm_expectation().alias(LONGTERM), _seasonal_expectation().alias(SEASONAL)
     )
+    return bills.join(totals, "period_key").drop("period_key")
 
 
 def _in_pool(pool: str, name: str) -> Column:

@@ -39,9 +39,18 @@ def _mapping_is_valid() -> Column:
     return midnight.between(F.coalesce("valid_from", midnight), F.coalesce("valid_to", midnight))
 
 
-def _without_copies(mapping: DataFrame) -> DataFrame:
-    """Repeated mapping rows count repeatedly; a weight has that effect without multiplying rows."""
-    return mapping.groupBy(*mapping.columns).agg(F.count("*").alias("copies"))
+def _weighted(mapping: DataFrame) -> DataFrame:
+    """Merge the rows that name the same shipper for the same gas days, counting them as ``copies``.
+
+    Each copy repeats the volume; a weight has that effect without multiplying the joined rows.
+    """
+
+    def midnight(moment: Column, days_later: int) -> Column:
+        return F.date_add(moment.cast("date"), days_later).cast("timestamp_ntz")
+
+    first = midnight(F.col("valid_from") - F.expr("INTERVAL 1 MICROSECOND"), 1).alias("valid_from")
+    last = midnight(F.col("valid_to"), 0).alias("valid_to")
+    return mapping.groupBy(*CONTRACT_KEY, "shipper_code", first, last).agg(F.count("*").alias("copies"))
 
 
 def map_shippers(nominations: DataFrame, mapping: DataFrame) -> DataFrame:
@@ -62,7 +71,7 @@ def mapping_problems(nominations: DataFrame, mapping: DataFrame) -> DataFrame:
         F.when(F.sum(F.when(valid & named, F.col("copies"))) > 1, "overlap"),
     )
     return (
-        nominations.join(_without_copies(mapping), list(CONTRACT_KEY), "left")
+        nominations.join(_weighted(mapping), list(CONTRACT_KEY), "left")
         .groupBy(*NOMINATION_KEY, "volume_kwh")
         .agg(problems.alias("problems"))
         .select(*NOMINATION_KEY, "volume_kwh", F.explode("problems").alias("problem"))
@@ -109,7 +118,7 @@ def latest_feed(versions: DataFrame) -> DataFrame:
 
 def dispatched_volumes(nominations: DataFrame, mapping: DataFrame) -> DataFrame:
     """The nominated volumes that have a shipper, as ``dispatch_kwh``."""
-    named = _without_copies(mapping.where(F.isnotnull("shipper_code")))
+    named = _weighted(mapping.where(F.isnotnull("shipper_code")))
     mapped = nominations.join(named, list(CONTRACT_KEY)).where(_mapping_is_valid())
     return mapped.select(*POSITION_KEY, (F.col("volume_kwh") * F.col("copies")).alias("dispatch_kwh"))
 

@@ -110,7 +110,7 @@ def capacity_periods(capacity_lines: DataFrame) -> DataFrame:
     """
     is_season = in_capacity_scope() & (F.col("service_rate_type") == SEASON)
     bills = capacity_lines.groupBy(*BILL_KEY).agg(
-        F.collect_set(month_of("billing_start")).alias("billing_months"),
+        F.sort_array(F.collect_set(month_of("billing_start"))).alias("billing_months"),
         month_of(F.max("billing_start")).alias("invoice_month"),
         F.collect_set(F.when(is_season, F.col("gas_day"))).alias("season_days"),
     )
