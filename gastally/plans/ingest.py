@@ -5,11 +5,12 @@ from __future__ import annotations
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from gastally.errors import NoBillsError
 from gastally.operators import documents
 from gastally.session import run_together
-from gastally.sinks.period_table import distinct_periods
+from gastally.sinks.period_table import PeriodTable, distinct_periods
 from gastally.sinks.store import RECEIVED_MONTH, Store, with_period
 from gastally.sources.invoice_xml import decode_invoices
 from gastally.storage import Scratch
@@ -38,11 +39,8 @@ def land_new_files(invoice_files: DataFrame, store: Store, scratch: Scratch) ->
     The log is written last. Rows that a stopped run left in the other tables belong to files that
     are still unlogged, and are replaced when those are landed again.
     """
-    if store.table("ingest_log").exists():
-        # Compare ids alone first. The new ones are usually few, and the XML need not be shuffled.
-        unlogged = invoice_files.select("invoice_id").join(store.read("ingest_log"), "invoice_id", "left_anti")
-        invoice_files = invoice_files.join(scratch.stage(unlogged, "new"), "invoice_id", "left_semi")
-    items = scratch.stage(documents.flatten_invoices(decode_invoices(invoice_files)), "items")
+    new_files = _unlogged_files(invoice_files, store.table("ingest_log"), scratch)
+    items = scratch.stage(documents.flatten_invoices(decode_invoices(new_files)), "items")
     log = scratch.stage(with_period(documents.files_of(items), RECEIVED_MONTH), "log")
     new_ids, months = log.select("invoice_id"), distinct_periods(log, RECEIVED_MONTH)
     contents = {
@@ -51,3 +49,19 @@ def land_new_files(invoice_files: DataFrame, store: Store, scratch: Scratch) ->
     }
     run_together(partial(store.table(name).replace, rows, new_ids, periods=months) for name, rows in contents.items())
     store.table("ingest_log").replace(log, new_ids, periods=months)
+
+
+def _unlogged_files(files: DataFrame, log: PeriodTable, scratch: Scratch) -> DataFrame:
+    """The files that are not in the log, each once.
+
+    Ids and times are looked at first, without the XML. The scan can then skip all that was received
+    before the first new file, and XML is shuffled for repeats only if a file really came twice.
+    """
+    received = F.col("received_at")
+    new = files.groupBy("invoice_id").agg(F.count("*").alias("copies"), F.min(received).alias("received_at"))
+    if log.exists():
+        new = scratch.stage(new.join(log.read(), "invoice_id", "left_anti"), "new")
+        files = files.join(new, "invoice_id", "left_semi")
+    earliest, has_repeats = new.agg(F.min(received).cast("string"), F.max("copies") > 1).first()
+    files = files.where(received >= F.lit(earliest).cast("timestamp_ntz"))
+    return files.dropDuplicates(["invoice_id"]) if has_repeats else files
