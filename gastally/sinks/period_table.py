@@ -92,6 +92,11 @@ class PeriodTable:
             kept = _matching(kept, scope, "left_anti")
         self._exchange(periods, kept.unionByName(rows, allowMissingColumns=True))
 
+    def compact(self, periods: Collection[str]) -> None:
+        """Gather the many small files that frequent appends leave in ``periods`` into few."""
+        self.recover()
+        self._exchange(periods, self.read(periods))
+
     def recover(self) -> None:
         """Finish a save that was stopped while it exchanged partitions. Every save starts with this."""
         for name in self._staged.names():
