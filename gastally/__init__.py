@@ -2,7 +2,7 @@
 
 from gastally.config import AuditConfig, Market, Rates, Tolerances
 from gastally.errors import AuditInputError, NoBillsError, UnknownBillError
-from gastally.plans.audit import audit_invoices, audit_selected
+from gastally.plans.audit import audit_invoices, audit_recent, audit_selected
 from gastally.plans.ingest import ingest_invoices
 from gastally.plans.steps import AuditSteps
 from gastally.session import build_session
@@ -22,6 +22,7 @@ __all__ = [
     "Tolerances",
     "UnknownBillError",
     "audit_invoices",
+    "audit_recent",
     "audit_selected",
     "build_session",
     "ingest_invoices",

@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import argparse
+import logging
 from collections.abc import Sequence
 from dataclasses import fields
+from datetime import date
 
 from gastally.config import AuditConfig, Market, Rates, Tolerances
 from gastally.errors import AuditInputError
-from gastally.plans.audit import audit_invoices, audit_selected
+from gastally.plans.audit import audit_invoices, audit_recent, audit_selected
 from gastally.plans.checks import CHECKS
 from gastally.plans.ingest import ingest_invoices
 from gastally.queries import catalog
@@ -20,6 +22,8 @@ from gastally.streaming.feed import start_feed_upsert, start_net_sell_volume
 from gastally.streaming.finals import start_final_allocations
 from gastally.streaming.invoices import start_invoice_audit, start_invoice_ingest
 
+_MOST_SHOWN_ROWS = 100
+
 # Each stream with the input table that arrives in its inbox.
 _STREAM_TABLES = {
     "ingest": "invoice_files",
@@ -33,6 +37,8 @@ _STREAM_TABLES = {
 def main(argv: Sequence[str] | None = None) -> None:
     parser = _parser()
     arguments = parser.parse_args(argv)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger("gastally").setLevel(logging.INFO)
     try:
         arguments.command(arguments)
     except AuditInputError as error:
@@ -45,9 +51,12 @@ def _audit(arguments: argparse.Namespace) -> None:
     checks = [check for check in CHECKS if not arguments.check or check.name in arguments.check]
     if arguments.bill or arguments.first_bills:
         status = audit_selected(inputs, store, dict(arguments.bill) or None, config, checks)
+    elif arguments.since:
+        status = audit_recent(inputs, store, arguments.since, config, checks)
     else:
         status = audit_invoices(inputs, store, config, checks)
-    status.groupBy("check_name", "status").count().orderBy("check_name", "status").show(100, truncate=False)
+    overview = status.drop("invoice_id") if arguments.bill else status.groupBy("check_name", "status").count()
+    overview.orderBy(overview.columns).show(_MOST_SHOWN_ROWS, truncate=False)
 
 
 def _ingest(arguments: argparse.Namespace) -> None:
@@ -150,6 +159,7 @@ def _parser() -> argparse.ArgumentParser:
     choice = audit.add_mutually_exclusive_group()
     _repeatable(choice, "--bill", "ACCOUNT=FILE", "audit only this bill of the account", type=_bill_choice)
     choice.add_argument("--first-bills", action="store_true", help="audit only each account's first bill by name")
+    choice.add_argument("--since", type=date.fromisoformat, metavar="DAY", help="audit only bills received from DAY on")
     audit.set_defaults(command=_audit)
 
     ingest = commands.add_parser("ingest", parents=job, help="land the billed quantities of new invoice files")

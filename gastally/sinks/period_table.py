@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 import secrets
 from collections.abc import Collection, Sequence
 from functools import partial, reduce
@@ -14,6 +15,8 @@ from gastally.functions.joins import join_with_nulls
 from gastally.session import run_together
 from gastally.storage import Folder, FreshFolder
 
+_log = logging.getLogger(__name__)
+
 _NO_PERIOD = "__HIVE_DEFAULT_PARTITION__"
 _READY = "_READY"
 _PUBLISHED = "_PUBLISHED"
@@ -77,6 +80,7 @@ class PeriodTable:
             self.rewrite({*stale, *filled}, rows, *scopes)
         else:
             self._append(rows, self._folder)
+            _log.info("Appended to %s", self._folder.path)
 
     def rewrite(self, periods: Collection[str], rows: DataFrame, *scopes: DataFrame) -> None:
         """``replace`` for a caller that expects to displace rows, all of them within ``periods``.
@@ -104,6 +108,7 @@ class PeriodTable:
             if staged.is_marked(_READY) and not staged.is_marked(_PUBLISHED):
                 self._publish(staged, self._stored_schema())
                 staged.mark(_PUBLISHED)
+                _log.warning("Finished an interrupted save; %s is no longer needed", staged.path)
 
     def _layout_files(self) -> tuple[str, ...]:
         return tuple(name for name in self._layouts.names() if name.endswith(".parquet"))
@@ -128,6 +133,7 @@ class PeriodTable:
 
     def _create(self, rows: DataFrame) -> None:
         run_together([partial(self._declare, rows), partial(self._append, rows, self._folder)])
+        _log.info("Created %s", self._folder.path)
 
     def _prepare_for(self, rows: DataFrame) -> StructType:
         """Finish what an earlier save left undone, add the new columns of ``rows``, and return all."""
@@ -178,6 +184,7 @@ class PeriodTable:
         staged.discard()
         for period in sorted(set(periods) - filled):
             self._clear(period, content.schema)
+        _log.info("Rewrote %d periods of %s", len(periods), self._folder.path)
 
     def _publish(self, staged: Folder, schema: StructType) -> None:
         writer = self._spark.read.schema(schema).parquet(staged.path).write

@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+import logging
 import tempfile
+import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+_log = logging.getLogger(__name__)
+
 
 class Folder:
     """A folder on any file system that Spark can read."""
@@ -74,7 +78,9 @@ class Scratch(FreshFolder):
     def stage(self, rows: DataFrame, name: str) -> DataFrame:
         """Write ``rows`` now and return them as read back from the written table."""
         path = f"{self.path}/{name}-{uuid.uuid4().hex[:8]}"
+        started = time.monotonic()
         rows.write.parquet(path)
+        _log.info("Computed %s in %.1f s", name, time.monotonic() - started)
         return self.spark.read.schema(rows.schema).parquet(path)
 
 
