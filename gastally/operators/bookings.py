@@ -164,14 +164,10 @@ def match_routes(groups: DataFrame, book: DataFrame, periods: DataFrame, routes:
     )
 
 
-def booked_capacity(book: DataFrame, periods: DataFrame, routes: DataFrame) -> DataFrame:
-    """What the book holds for each bill, billing month, route and capacity type.
+def daily_bookings(book: DataFrame) -> DataFrame:
+    """The book's totals per account, point and start day, from which all expected figures follow.
 
-    The structs ``longterm`` and ``seasonal`` give each pool's ``profiles``, ``booked_days``,
-    ``expected_kwh_h``, ``expected_price`` and ``book_eur``.
-
-    The book is totalled per point and day before it meets the bills. A bill thus joins a number of
-    rows that the calendar and the routes bound, however many deals its account has.
+    Their number is bounded by the calendar and the points, however many deals an account has.
     """
     capacity = F.col("capacity_kwh_h")
     terms = {
@@ -182,11 +178,17 @@ def booked_capacity(book: DataFrame, periods: DataFrame, routes: DataFrame) -> D
         "gross_kwh": F.abs("volume_kwh"),
         "gross_eur": F.abs("value_eur"),
     }
-    days = (
-        book.groupBy(*_COVERAGE, "capacity_type", "location_name")
-        .agg(*[F.sum(term).alias(name) for name, term in terms.items()])
-        .join(_route_points(routes), "location_name")
-    )
+    sums = [F.sum(term).alias(name) for name, term in terms.items()]
+    return book.groupBy(*_COVERAGE, "capacity_type", "location_name").agg(*sums)
+
+
+def booked_capacity(daily: DataFrame, periods: DataFrame, routes: DataFrame) -> DataFrame:
+    """What ``daily_bookings`` hold for each bill, billing month, route and capacity type.
+
+    The structs ``longterm`` and ``seasonal`` give each pool's ``profiles``, ``booked_days``,
+    ``expected_kwh_h``, ``expected_price`` and ``book_eur``.
+    """
+    days = daily.join(_route_points(routes), "location_name")
     shared, bills = _shared_periods(periods)
     months = shared.withColumn("billing_month", F.explode("billing_months"))
     covered = months.join(days, ["account_id", "billing_month"]).where(_bill_covers_profile())

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gastally.config import Market
-from gastally.functions.exact import QUANTITY_TOTAL, or_zero, total
+from gastally.functions.exact import QUANTITY_TOTAL, bulk_quantity_sum, or_zero, total
 from gastally.operators.dispatch import ACCOUNT_DAY, NOMINATION_KEY
 
 CONTRACT_KEY = ("account_id", "contract_id")
@@ -123,11 +123,14 @@ def dispatched_volumes(nominations: DataFrame, mapping: DataFrame) -> DataFrame:
     return mapped.select(*POSITION_KEY, (F.col("volume_kwh") * F.col("copies")).alias("dispatch_kwh"))
 
 
-def net_positions(dispatched: DataFrame, latest: DataFrame) -> DataFrame:
+def traded_volumes(latest: DataFrame) -> DataFrame:
+    """The feed's volumes that have a shipper and a unit, per day, as ``feed_kwh``."""
+    usable = latest.dropna(subset=["shippercode", "quantity_unit"]).withColumnRenamed("shippercode", "shipper_code")
+    return usable.groupBy(*POSITION_KEY).agg(bulk_quantity_sum(latest, "quantity").alias("feed_kwh"))
+
+
+def net_positions(dispatched: DataFrame, traded: DataFrame) -> DataFrame:
     """Each account's net volume per day and shipper over both sources. Units are not converted."""
-    traded = latest.dropna(subset=["shippercode", "quantity_unit"]).select(
-        *ACCOUNT_DAY, F.col("shippercode").alias("shipper_code"), F.col("quantity").alias("feed_kwh")
-    )
     positions = (
         dispatched.unionByName(traded, allowMissingColumns=True)
         .groupBy(*POSITION_KEY)

@@ -25,6 +25,7 @@ class Check:
         name: What the check is called in the status table.
         month: The column of the file log that holds the month checked.
         sources: Costly steps that it starts from, and that other checks may need as well.
+        prepared: Independent steps of its own that are computed first, side by side.
         comparison: The step that sets invoiced against expected, from which all the rest follows.
         tables: The steps that are saved. The first holds the invoiced and expected amounts.
         outcomes: Gives the outcome of each bill that has findings.
@@ -34,6 +35,7 @@ class Check:
     name: str
     month: str
     sources: tuple[str, ...]
+    prepared: tuple[str, ...]
     comparison: str
     tables: tuple[str, ...]
     outcomes: Callable[[AuditSteps], DataFrame]
@@ -47,6 +49,7 @@ CAPACITY = Check(
     name="capacity",
     month="invoice_month",
     sources=(),
+    prepared=("capacity_lines", "daily_bookings"),
     comparison="reconciled_capacity",
     tables=("capacity_results", "capacity_flags"),
     outcomes=lambda steps: status.capacity_outcomes(steps.capacity_flags),
@@ -55,6 +58,7 @@ SETTLEMENT = Check(
     name="settlement",
     month="settle_start",
     sources=("dispatch_days",),
+    prepared=(),
     comparison="settlement_days",
     tables=("settlement_summary", "settlement_days", "settlement_flags"),
     outcomes=lambda steps: status.settlement_outcomes(steps.settlement_days),
@@ -62,8 +66,8 @@ SETTLEMENT = Check(
 TRADING_FEE = Check(
     name="trading_fee",
     month="fee_month",
-    # Both the positions and the report on unmapped contracts start from the nominations.
-    sources=("dispatch_days", "hub_nominations", "hub_nominations", "arrears_lines"),
+    sources=("dispatch_days", "arrears_lines"),
+    prepared=("hub_nominations", "traded_volumes"),
     comparison="fee_grid",
     tables=("fee_results", "fee_flags", "fee_unmapped_contracts"),
     outcomes=lambda steps: status.verdict_outcomes(steps.fee_results),
@@ -73,6 +77,7 @@ ENERGY = Check(
     name="energy",
     month="energy_month",
     sources=("arrears_lines", "dispatch_days"),
+    prepared=(),
     comparison="energy_differences",
     tables=("energy_results", "energy_flags"),
     outcomes=lambda steps: status.verdict_outcomes(steps.energy_verdict),
@@ -83,10 +88,11 @@ CHECKS = (CAPACITY, SETTLEMENT, TRADING_FEE, ENERGY)
 
 
 def run_checks(work: Mapping[Check, AuditSteps], finish: Callable[[Check, AuditSteps], T]) -> list[T]:
-    """Call ``finish`` for all checks at once, after keeping the sources that are used repeatedly."""
+    """Call ``finish`` for all checks at once, after keeping their shared sources and prepared steps."""
     uses = Counter((steps, source) for check, steps in work.items() for source in check.sources)
 
     def run(check: Check, steps: AuditSteps) -> T:
-        return finish(check, steps.keep(*[name for name in check.sources if uses[steps, name] > 1]))
+        shared = [name for name in check.sources if uses[steps, name] > 1]
+        return finish(check, steps.keep(*shared).keep_together(*check.prepared))
 
     return run_together(partial(run, check, steps) for check, steps in work.items())

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from functools import cached_property
+from functools import cached_property, partial
 from threading import Lock
 
 from pyspark.sql import DataFrame
@@ -24,6 +24,7 @@ from gastally.operators import (
     tariffs,
     trading_fee,
 )
+from gastally.session import run_together
 from gastally.sources.invoice_xml import decode_invoices
 from gastally.sources.tables import Inputs
 from gastally.storage import Scratch
@@ -64,6 +65,11 @@ class AuditSteps:
                     self._kept.add(name)
         return self
 
+    def keep_together(self, *steps: str) -> AuditSteps:
+        """``keep`` for steps that do not depend on each other, which are computed side by side."""
+        run_together(partial(self.keep, name) for name in steps)
+        return self
+
     # Invoices
 
     @cached_property
@@ -145,9 +151,13 @@ class AuditSteps:
     def pooled_bookings(self) -> DataFrame:
         return bookings.pool_bookings(self.book, self.capacity_periods)
 
+    @cached_property
+    def daily_bookings(self) -> DataFrame:
+        return bookings.daily_bookings(self.book)
+
     @cached_property
     def booked_capacity(self) -> DataFrame:
-        return bookings.booked_capacity(self.book, self.capacity_periods, self.inputs["routes"])
+        return bookings.booked_capacity(self.daily_bookings, self.capacity_periods, self.inputs["routes"])
 
     @cached_property
     def reconciled_capacity(self) -> DataFrame:
@@ -232,9 +242,13 @@ class AuditSteps:
     def latest_feed(self) -> DataFrame:
         return hub.latest_feed(self.hub_trades)
 
+    @cached_property
+    def traded_volumes(self) -> DataFrame:
+        return hub.traded_volumes(self.latest_feed)
+
     @cached_property
     def net_positions(self) -> DataFrame:
-        return hub.net_positions(self.dispatched_volumes, self.latest_feed)
+        return hub.net_positions(self.dispatched_volumes, self.traded_volumes)
 
     @cached_property
     def net_sell_volume(self) -> DataFrame:

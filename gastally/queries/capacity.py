@@ -10,8 +10,8 @@ from gastally.queries.common import steps_of
 from gastally.sources.tables import Inputs
 
 
-def _parsed_once(spark: SparkSession, data_dir: str) -> AuditSteps:
-    return steps_of(spark, data_dir).keep("capacity_lines")
+def _both_sides(spark: SparkSession, data_dir: str) -> AuditSteps:
+    return steps_of(spark, data_dir).keep_together("capacity_lines", "daily_bookings")
 
 
 def capacity_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,7 +46,7 @@ def tariff_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def attach_premiums(spark: SparkSession, data_dir: str) -> DataFrame:
     """The premiums that belong to each tariff group because they name the same auctions."""
-    groups = _parsed_once(spark, data_dir).groups_with_premiums
+    groups = steps_of(spark, data_dir).keep("capacity_lines").groups_with_premiums
     return groups.select(*tariffs.GROUP_KEY, "auction_groups", "premium_eur")
 
 
@@ -78,7 +78,7 @@ def deal_pools(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def deal_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Control totals of the deal volumes behind each bill, by billing month and overall."""
-    steps = steps_of(spark, data_dir).keep("capacity_periods")
+    steps = steps_of(spark, data_dir).keep_together("capacity_periods", "book")
     return bookings.deal_counts(steps.book, steps.capacity_periods)
 
 
@@ -89,12 +89,12 @@ def deal_listing(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def match_routes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The booked deal volumes that support each invoiced tariff group."""
-    steps = _parsed_once(spark, data_dir)
+    steps = steps_of(spark, data_dir).keep_together("capacity_lines", "book")
     return bookings.match_routes(steps.tariff_groups, steps.book, steps.capacity_periods, steps.inputs["routes"])
 
 
 def _expected_capacity(spark: SparkSession, data_dir: str) -> DataFrame:
-    steps = _parsed_once(spark, data_dir)
+    steps = _both_sides(spark, data_dir)
     return bookings.expected_capacity(steps.tariff_groups, steps.booked_capacity)
 
 
@@ -110,22 +110,22 @@ def seasonal_expected(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def capacity_compare(spark: SparkSession, data_dir: str) -> DataFrame:
     """Invoiced against booked capacity, amount and price for every tariff group."""
-    return capacity.capacity_compare(_parsed_once(spark, data_dir).reconciled_capacity)
+    return capacity.capacity_compare(_both_sides(spark, data_dir).reconciled_capacity)
 
 
 def premium_compare(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each billed premium against what the deals cost above the base tariff."""
-    return capacity.premium_compare(_parsed_once(spark, data_dir).reconciled_capacity)
+    return capacity.premium_compare(_both_sides(spark, data_dir).reconciled_capacity)
 
 
 def uninvoiced_routes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Booked capacity that a bill does not charge for."""
-    return capacity.uninvoiced_routes(_parsed_once(spark, data_dir).reconciled_capacity)
+    return capacity.uninvoiced_routes(_both_sides(spark, data_dir).reconciled_capacity)
 
 
 def capacity_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every capacity issue, in the order of each bill's report."""
-    return _parsed_once(spark, data_dir).capacity_flags.orderBy(*capacity.FLAG_ORDER)
+    return _both_sides(spark, data_dir).capacity_flags.orderBy(*capacity.FLAG_ORDER)
 
 
 def top_priced_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -135,5 +135,5 @@ def top_priced_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def misattributed_premiums(spark: SparkSession, data_dir: str) -> DataFrame:
     """Billed premiums that the capacity check leaves out or counts more than once."""
-    steps = _parsed_once(spark, data_dir)
+    steps = steps_of(spark, data_dir).keep("capacity_lines")
     return tariffs.misattributed_premiums(tariffs.auction_summary(steps.capacity_scope), steps.premium_links)

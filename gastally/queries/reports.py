@@ -27,7 +27,7 @@ def invoice_status(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def charge_exceptions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The flagged trading fee and energy days in one layout."""
-    steps = steps_of(spark, data_dir).keep("arrears_lines")
+    steps = steps_of(spark, data_dir).keep_together("arrears_lines", "net_sell_volume", "daily_flows")
     return as_reported(steps.fee_flags.unionByName(steps.energy_flags))
 
 
@@ -58,7 +58,7 @@ def top_overcharges(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def recurring_capacity_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     """Capacity issues that return month after month, and so point to a standing error."""
-    steps = steps_of(spark, data_dir).keep("capacity_lines")
+    steps = steps_of(spark, data_dir).keep_together("capacity_lines", "daily_bookings")
     return gaps.recurring_capacity_flags(steps.capacity_flags, steps.capacity_periods)
 
 
@@ -94,7 +94,7 @@ def unchecked_charges(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def unbilled_months(spark: SparkSession, data_dir: str) -> DataFrame:
     """Settlement, fees and energy that are due for months without a bill, as amounts to accrue."""
-    steps = steps_of(spark, data_dir).keep("dispatch_days")
+    steps = steps_of(spark, data_dir).keep_together("files", "dispatch_days", "traded_volumes")
     dues = accruals.daily_dues(
         steps.settlement_expected, steps.net_sell_volume, steps.daily_flows, steps.spot_prices, steps.rates
     )

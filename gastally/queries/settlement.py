@@ -12,11 +12,11 @@ from gastally.queries.common import steps_of
 from gastally.sources.invoice_xml import SELFBILL
 
 
-def _parsed_once(spark: SparkSession, data_dir: str) -> AuditSteps:
+def _parsed_once(spark: SparkSession, data_dir: str, *meanwhile: str) -> AuditSteps:
     """Of a bill only the settlement matters here. Every self-bill counts, as it can displace a copy."""
     steps = steps_of(spark, data_dir)
     steps.items = steps.items.where(F.col("is_settlement") | (F.col("folder") == SELFBILL))
-    return steps.keep("items")
+    return steps.keep_together("items", *meanwhile)
 
 
 def spot_prices(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,19 +53,19 @@ def settlement_daily(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def settlement_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bill, self-bill, spot price and expected quantities for every day of each period."""
-    return _parsed_once(spark, data_dir).settlement_grid
+    return _parsed_once(spark, data_dir, "settlement_expected").settlement_grid
 
 
 def settlement_compare(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily differences in price, quantity and amount."""
-    return as_reported(_parsed_once(spark, data_dir).settlement_days.drop("flag"))
+    return as_reported(_parsed_once(spark, data_dir, "settlement_expected").settlement_days.drop("flag"))
 
 
 def settlement_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     """The days on which the settlement disagrees with the allocations or the spot price, and why."""
-    return as_reported(_parsed_once(spark, data_dir).settlement_flags)
+    return as_reported(_parsed_once(spark, data_dir, "settlement_expected").settlement_flags)
 
 
 def settlement_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each bill's purchases, sales, net and price check for the month, without saving anything."""
-    return as_reported(_parsed_once(spark, data_dir).settlement_summary)
+    return as_reported(_parsed_once(spark, data_dir, "settlement_expected").settlement_summary)
