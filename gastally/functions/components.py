@@ -12,6 +12,8 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gastally.functions.joins import join_skewed
+
 
 def connected_components(
     edges: DataFrame, graph: str, stage: Callable[[DataFrame], DataFrame]
@@ -35,7 +37,7 @@ def _lowest_neighbours(edges: DataFrame, graph: str) -> DataFrame:
 def _large_star(edges: DataFrame, graph: str) -> DataFrame:
     """Move the lower end of each edge down to that end's own lowest neighbour."""
     steps = _lowest_neighbours(edges, graph).withColumnRenamed("node", "lower")
-    moved = edges.join(steps, [graph, "lower"], "left")
+    moved = join_skewed(edges, steps, [graph, "lower"], "left")
     return moved.select(graph, "node", F.coalesce("lowest", "lower").alias("lower"))
 
 
@@ -43,7 +45,7 @@ def _small_star(edges: DataFrame, graph: str) -> DataFrame:
     """Link each node and all its lower neighbours to the lowest of them."""
     lower, lowest = F.col("lower"), F.col("lowest")
     linked = F.when(lower == lowest, F.col("node")).otherwise(lower)
-    with_lowest = edges.join(_lowest_neighbours(edges, graph), [graph, "node"])
+    with_lowest = join_skewed(edges, _lowest_neighbours(edges, graph), [graph, "node"])
     return with_lowest.select(graph, linked.alias("node"), lowest.alias("lower")).distinct()
 
 

@@ -1,4 +1,4 @@
-"""Joins in which null is a value like any other."""
+"""Joins on keys that may be null, and on keys that may hold a large share of all rows."""
 
 from __future__ import annotations
 
@@ -15,3 +15,14 @@ def join_with_nulls(
     renamed = {key: f"_right_{key}" for key in keys}
     equal = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]
     return left.join(right.withColumnsRenamed(renamed), equal, how).drop(*renamed.values())
+
+
+def join_skewed(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """An ordinary inner, left or semi join, in the form whose hot keys Spark can split over many tasks.
+
+    Adaptive execution splits a skewed partition only if both sides come straight from a shuffle and
+    nothing later relies on the partitioning. A plain join fails that test whenever one side is an
+    aggregate on the same keys, because Spark reuses its partitioning. Null-safe keys are hashed
+    differently, so both sides get a shuffle of their own.
+    """
+    return join_with_nulls(left, right.dropna(subset=list(keys)), keys, how)

@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from gastally.functions.joins import join_skewed
 from gastally.functions.text import strip
 from gastally.operators.lines import BILL_KEY
 
@@ -116,4 +117,4 @@ def rank_charges(scored: DataFrame) -> DataFrame:
     highest_first = Window.partitionBy("account_id").orderBy(F.desc("score"))
     rank = F.sum("count").over(highest_first) - F.col("count") + 1
     ranks = scored.groupBy("account_id", "score").count().select("account_id", "score", rank.alias("anomaly_rank"))
-    return scored.join(ranks, ["account_id", "score"]).select(*scored.columns, "anomaly_rank")
+    return join_skewed(scored, ranks, ["account_id", "score"])

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gastally.functions.exact import MONEY_TOTAL, total
+from gastally.functions.joins import join_skewed
 from gastally.functions.text import auction_ids
 
 
@@ -33,7 +34,7 @@ def auction_families(contracts: DataFrame, components: DataFrame) -> DataFrame:
     """Each contract with its family's lowest contract, size and billed totals."""
     members = (
         contracts.withColumn("node", F.array_min("auctions"))
-        .join(components, ["account_id", "node"], "left")
+        .transform(join_skewed, components, ["account_id", "node"], "left")
         .withColumn("family", F.coalesce("lower", "node"))
     )
     families = members.groupBy("account_id", "family").agg(
@@ -43,4 +44,4 @@ def auction_families(contracts: DataFrame, components: DataFrame) -> DataFrame:
         F.sum("premium_eur").alias("family_premium_eur"),
     )
     named = members.select("account_id", "contract_ref", "family")
-    return named.join(families, ["account_id", "family"]).drop("family")
+    return join_skewed(named, families, ["account_id", "family"]).drop("family")

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from gastally.functions.calendar import month_of
 from gastally.functions.exact import THOUSANDTH
+from gastally.functions.joins import join_skewed
 from gastally.functions.text import mentions
 
 # The deal book's codes for capacity that is invoiced.
@@ -46,7 +47,7 @@ def _capacity_profiles(deals: DataFrame, profiles: DataFrame) -> DataFrame:
     return (
         profiles.where(F.col("settlement_type_id") == INVOICED_SETTLEMENT_TYPE)
         .withColumnRenamed("calculated_profile_volume_kwh", "volume_kwh")
-        .join(capacity_deals, "deal_number")
+        .transform(join_skewed, capacity_deals, ["deal_number"])
     )
 
 
@@ -77,9 +78,9 @@ def eligible_profiles(deals: DataFrame, profiles: DataFrame, locations: DataFram
     price = F.col("price")
     # Each underscore stands for any character: desks write PRI_SEC_1 as well as PRI-SEC-1.
     is_secondary = F.col("deal_reference").like("PRI_SEC_%")
-    free_resales = at_home.where((price.isNull() | (price == 0)) & _is_sale() & is_secondary).join(
-        net_billed_locations(deals, profiles), ["account_id", "location_id"], "left_semi"
-    )
+    unpriced = at_home.where((price.isNull() | (price == 0)) & _is_sale() & is_secondary)
+    net_billed = net_billed_locations(deals, profiles)
+    free_resales = join_skewed(unpriced, net_billed, ["account_id", "location_id"], "left_semi")
     # Two branches, so that only the rare free resales are shuffled by account and point.
     return at_home.where(price != 0).select(*_PROFILE).union(free_resales.select(*_PROFILE))
 

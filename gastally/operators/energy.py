@@ -18,6 +18,7 @@ from gastally.functions.exact import (
     total,
     worth,
 )
+from gastally.functions.joins import join_skewed
 from gastally.operators.dispatch import ACCOUNT_DAY
 from gastally.operators.lines import BILL_KEY, ENERGY, ENERGY_LINE
 from gastally.operators.verdicts import (
@@ -50,7 +51,7 @@ def _with_expectation(days: DataFrame, flows: DataFrame, spot: DataFrame, rates:
     flow = F.coalesce(*[F.when(category == c, F.col(kwh)) for c, kwh in CATEGORY_FLOWS.items()])
     share = F.abs("flow_kwh").cast("decimal(22,6)") * rates.energy_share
     return (
-        days.join(flows, list(ACCOUNT_DAY), "left")
+        join_skewed(days, flows, ACCOUNT_DAY, "left")
         .join(spot.withColumnRenamed("spot_eur_kwh", "expected_price"), "gas_day", "left")
         .withColumn("flow_kwh", or_zero(flow))
         .withColumn("expected_qty", fine(share))

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from gastally.functions.calendar import month_of
 from gastally.functions.exact import QUANTITY_TOTAL, or_zero, total
+from gastally.functions.joins import join_skewed
 from gastally.functions.ranking import running_sums_by_blocks
 from gastally.operators.hub import TRADED_HOUR, VERSION
 from gastally.operators.lines import BILL_KEY
@@ -37,7 +38,7 @@ def revision_steps(trades: DataFrame, bills: DataFrame) -> DataFrame:
     moment = F.when(enqueued > F.col("first_receipt"), F.least(enqueued, after_all))
     versions = (
         trades.withColumn("month", month_of("gas_day"))
-        .join(receipts, _ACCOUNT_MONTH)
+        .transform(join_skewed, receipts, _ACCOUNT_MONTH)
         .groupBy(*TRADED_HOUR, "month", moment.alias("moment"))
         .agg(or_zero(F.max(F.struct(*VERSION))["quantity"]).alias("kwh"))
     )
@@ -59,7 +60,7 @@ def feed_revisions_after_billing(steps: DataFrame, bills: DataFrame) -> DataFram
     ends = steps.groupBy(*_TIMELINE).agg(
         F.sum("kwh").alias("current_kwh"), F.sum("settled_hours").alias("hours")
     )
-    readings = bills.withColumnRenamed("received_at", "moment").join(ends, _ACCOUNT_MONTH)
+    readings = join_skewed(bills.withColumnRenamed("received_at", "moment"), ends, _ACCOUNT_MONTH)
     timeline = steps.unionByName(readings, allowMissingColumns=True)
     # Steps have no invoice_id and sort first, so a version is known to a bill of the same moment.
     running = running_sums_by_blocks(

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from gastally.functions.calendar import month_key
 from gastally.functions.exact import or_zero
+from gastally.functions.joins import join_skewed
 from gastally.operators.lines import BILL_KEY
 from gastally.sources.invoice_xml import BILL, SELFBILL, is_invoice_file
 
@@ -41,7 +42,7 @@ def pair_selfbills(files: DataFrame) -> DataFrame:
     bills = files.where((F.col("folder") == BILL) & F.isnotnull("settle_start"))
     return (
         bills.select(*BILL_KEY, "settle_start", check_month)
-        .join(candidates, ["account_id", "check_month"], "left")
+        .transform(join_skewed, candidates, ["account_id", "check_month"], "left")
         .select(
             *BILL_KEY,
             "check_month",
@@ -68,7 +69,7 @@ def unused_selfbills(files: DataFrame, pairs: DataFrame) -> DataFrame:
         files.where((F.col("folder") == SELFBILL) & is_invoice_file())
         .withColumn("check_month", month_key("settle_start"))
         .join(kept, "invoice_id", "left")
-        .join(chosen, ["account_id", "check_month"], "left")
+        .transform(join_skewed, chosen, ["account_id", "check_month"], "left")
         .select(*BILL_KEY, "file_name", "check_month", reason.alias("reason"))
         .where(F.isnotnull("reason"))
     )

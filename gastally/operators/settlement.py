@@ -17,6 +17,7 @@ from gastally.functions.exact import (
     total,
     worth,
 )
+from gastally.functions.joins import join_skewed
 from gastally.operators.dispatch import ACCOUNT_DAY
 from gastally.operators.lines import BILL_KEY
 
@@ -54,7 +55,7 @@ def document_days(lines: DataFrame) -> DataFrame:
 
 def settlement_daily(pairs: DataFrame, days: DataFrame) -> DataFrame:
     """Daily purchases and sales under each bill, days outside its period included."""
-    both = settlement_sides(pairs).join(days, "document_id")
+    both = join_skewed(settlement_sides(pairs), days, ["document_id"])
     return both.select(*BILL_KEY, "side", "gas_day", "qty_kwh", "up_eur_kwh", "amount_eur")
 
 
@@ -66,7 +67,7 @@ def settlement_overview(pairs: DataFrame, days: DataFrame, files: DataFrame) ->
         F.sum("amount_eur").alias("total_eur"),
     )
     names = files.selectExpr("invoice_id AS document_id", "file_name AS source_file")
-    both = settlement_sides(pairs).join(totals.join(names, "document_id"), "document_id")
+    both = join_skewed(settlement_sides(pairs), totals.join(names, "document_id"), ["document_id"])
     return both.select(*BILL_KEY, "side", "source_file", "days", "total_kwh", "total_eur")
 
 
@@ -90,8 +91,8 @@ def settlement_grid(
     grid = (
         pairs.withColumn("gas_day", days_to_month_end("settle_start"))
         .join(side("invoice_id", "bill"), ["invoice_id", "gas_day"], "left")
-        .join(side("selfbill_id", "sb"), ["selfbill_id", "gas_day"], "left")
-        .join(expected, list(ACCOUNT_DAY), "left")
+        .transform(join_skewed, side("selfbill_id", "sb"), ["selfbill_id", "gas_day"], "left")
+        .transform(join_skewed, expected, ACCOUNT_DAY, "left")
         .join(spot, "gas_day", "left")
     )
     has_final = F.bool_or("has_final").over(Window.partitionBy("invoice_id")).eqNullSafe(True)

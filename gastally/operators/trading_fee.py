@@ -23,6 +23,7 @@ from gastally.functions.exact import (
     total,
     worth,
 )
+from gastally.functions.joins import join_skewed
 from gastally.operators.dispatch import ACCOUNT_DAY
 from gastally.operators.hub import unmapped_contracts
 from gastally.operators.lines import BILL_KEY, FEE, FEE_CATEGORY, is_entry_or_exit
@@ -67,7 +68,7 @@ def fee_grid(daily: DataFrame, net_sales: DataFrame) -> DataFrame:
     days = fill_month(daily, BILL_MONTH, _DAILY_SUMS, _billed_rate())
     has_positions = F.count("sell_kwh").over(Window.partitionBy("invoice_id")) > 0
     one_side = F.when(F.isnull("total_amount_eur"), F.coalesce("entry_amount_eur", "exit_amount_eur"))
-    return days.join(net_sales, list(ACCOUNT_DAY), "left").select(
+    return join_skewed(days, net_sales, ACCOUNT_DAY, "left").select(
         *BILL_MONTH,
         "gas_day",
         *[or_zero(name).alias(name) for name in (*_DAILY_SUMS, "sell_kwh")],
@@ -170,5 +171,4 @@ def fee_blind_spots(grid: DataFrame, rates: Rates) -> DataFrame:
 def fee_unmapped_contracts(grid: DataFrame, mapping_problems: DataFrame) -> DataFrame:
     """Per bill, the hub contracts whose volume in its month is lost or doubled by the mapping."""
     months = unmapped_contracts(mapping_problems, month_key("gas_day").alias("check_month"))
-    found = grid.select(*BILL_MONTH).distinct().join(months, ["account_id", "check_month"])
-    return found.select(*BILL_MONTH, *found.drop(*BILL_MONTH).columns)
+    return join_skewed(grid.select(*BILL_MONTH).distinct(), months, ["account_id", "check_month"])

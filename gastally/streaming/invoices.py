@@ -8,6 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from gastally.config import AuditConfig
 from gastally.functions.calendar import month_of
+from gastally.functions.joins import join_skewed
 from gastally.operators.selfbills import document_number
 from gastally.plans.audit import AuditRun, Replacing
 from gastally.plans.checks import CHECKS, SETTLEMENT
@@ -73,16 +74,17 @@ def _files_to_check(log: DataFrame, batch: DataFrame) -> DataFrame:
     account_month = ["account_id", "settle_month"]
     files = (
         log.where(F.col("status") != "ignored")
-        .join(batch.select("account_id").distinct(), "account_id", "left_semi")
+        .transform(join_skewed, batch.select("account_id").distinct(), ["account_id"], "left_semi")
         .join(batch.select("invoice_id", F.lit(True).alias("arrived")).distinct(), "invoice_id", "left")
         .withColumns({"document_number": document_number(), "settle_month": month_of("settle_start")})
     )
 
     def mark_months(rows: DataFrame, mark: str, of: DataFrame) -> DataFrame:
-        return rows.join(of.select(*account_month, F.lit(True).alias(mark)).distinct(), account_month, "left")
+        return join_skewed(rows, of.select(*account_month, F.lit(True).alias(mark)).distinct(), account_month, "left")
 
     selfbills = files.where(F.col("folder") == SELFBILL)
-    rivals = selfbills.join(selfbills.where("arrived"), ["account_id", "document_number"], "left_semi")
+    new_documents = selfbills.where("arrived").select("account_id", "document_number").distinct()
+    rivals = join_skewed(selfbills, new_documents, new_documents.columns, "left_semi")
     bills = mark_months(files.where(F.col("folder") == BILL), "affected", of=rivals).where("arrived OR affected")
     return bills.selectExpr(*log.columns, "arrived", "true AS needed").union(
         mark_months(selfbills, "needed", of=bills).selectExpr(*log.columns, "arrived", "needed")
