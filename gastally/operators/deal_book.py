@@ -74,7 +74,7 @@ def eligible_profiles(deals: DataFrame, profiles: DataFrame, locations: DataFram
     Those are the priced ones and, at points that are billed net, free resales on the secondary
     market, since they reduce the billed capacity.
     """
-    at_home = _capacity_profiles(deals, profiles).join(locations, "location_id")
+    at_home = join_skewed(_capacity_profiles(deals, profiles), locations, ["location_id"])
     price = F.col("price")
     # Each underscore stands for any character: desks write PRI_SEC_1 as well as PRI-SEC-1.
     is_secondary = F.col("deal_reference").like("PRI_SEC_%")
