@@ -122,7 +122,7 @@ def auction_families(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_delta_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Quantiles of the daily allocation changes at each site, to judge the settlement threshold."""
+    """Quantiles of the daily allocation changes at each site, to tune the settlement threshold."""
     steps = steps_of(spark, data_dir)
     return estimates.approx_delta_quantiles(steps.site_allocations, steps.tolerances)
 
