@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import logging
-import tempfile
 import time
 import uuid
 
@@ -34,6 +33,12 @@ class Folder:
     def child(self, name: str) -> Folder:
         return Folder(self.spark, f"{self.path}/{name}")
 
+    def rename(self, name: str, new_name: str) -> None:
+        """Give one of the folder's entries a name that is not yet taken."""
+        source, target = self._location.suffix(f"/{name}"), self._location.suffix(f"/{new_name}")
+        if self._file_system.exists(target) or not self._file_system.rename(source, target):
+            raise OSError(f"Cannot rename {name} to {new_name} in {self.path}.")
+
     def mark(self, marker: str) -> None:
         """Record that a step is complete by creating an empty file."""
         self._file_system.create(self._location.suffix(f"/{marker}")).close()
@@ -57,7 +62,7 @@ class FreshFolder(Folder):
 
 
 class Scratch(FreshFolder):
-    """Space for intermediate tables, inside the folder named by ``spark.checkpoint.dir``.
+    """Space for intermediate tables, inside ``spark.checkpoint.dir`` or, without it, the warehouse.
 
     A staged table is computed once however many branches read it, outlives the executors that
     wrote it, and has a known size, from which Spark decides whether it is safe to broadcast.
@@ -85,10 +90,6 @@ class Scratch(FreshFolder):
 
 
 def _shared_root(spark: SparkSession) -> str:
-    context = spark.sparkContext
-    configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if configured:
-        return configured
-    if context.master.startswith("local"):
-        return f"file://{tempfile.gettempdir()}"
-    raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors can reach.")
+    """The cluster's checkpoint folder, or else the warehouse, which all executors must reach as well."""
+    configured = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    return configured or f"{spark.conf.get('spark.sql.warehouse.dir')}/scratch"
