@@ -1,13 +1,31 @@
-"""Read invoices straight from folders laid out as ``<root>/<account_id>/<bill|selfbill>/<file>``."""
+"""Read invoices straight from folders laid out as ``<root>/<account_id>/<bill|selfbill>/<file>``.
+
+Spark's file sources skip empty files and names that start with ``_`` or ``.``, and hold the list of all
+files in one process. An audit must not lose a bill to either, so tasks list and read the folders
+themselves, through Arrow's file systems: local or mounted folders, HDFS, S3, Google Cloud and Azure.
+"""
 
 from __future__ import annotations
 
+import re
+import sys
+from collections.abc import Iterable, Iterator
+
 import pyarrow as pa
+from pyarrow.fs import FileSelector, FileSystem, FileType
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
+
+from gastally.errors import AuditInputError
+from gastally.storage import Folder, Scratch
 
-_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
-_LAYOUT = r"(?s)/([0-9]{1,18})/([^/]+)/([^/]+)\z"
+# Ship this module's code with the tasks, so that executors need not have the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+_LISTING = "path string, modified timestamp"
+_LAYOUT = r"(?s)\A(-?[0-9]+)/([^/]+)/[^/]+\z"
 
 # Patterns on a file's bytes. Decoding broken UTF-16 would fail the task, so it is checked first:
 # a byte order mark, then only whole code units, with surrogates in pairs.
@@ -19,41 +37,106 @@ _VALID_UTF16 = (
 
 
 def read_invoice_folders(spark: SparkSession, root: str) -> DataFrame:
-    """All files under ``root``, in the layout of the ``invoice_files`` table.
+    """One row for every file under ``root``, as listed now, in the layout of the ``invoice_files`` table.
 
-    ``invoice_id`` is a hash of account, folder and file name, so it stays the same from run to run
-    and when the root moves. ``received_at`` is the time at which the file was last modified.
+    ``invoice_id`` is a hash of the path below the root, so it stays the same from run to run and when
+    the root moves. ``received_at`` is the time at which the file was last modified. A file outside the
+    layout has no account, and ``./`` and its place as its folder; jobs report it in their quarantine.
     """
-    files = spark.read.format("binaryFile").schema(_FILE_SCHEMA).load(root, recursiveFileLookup=True)
-    return _as_invoice_files(files.unionByName(_empty_files(files), allowMissingColumns=True))
-
-
-def watch_invoice_folders(spark: SparkSession, root: str, files_per_batch: int) -> DataFrame:
-    """``read_invoice_folders`` as a stream of the files that appear, except those of zero bytes."""
-    reader = spark.readStream.format("binaryFile").schema(_FILE_SCHEMA)
-    files = reader.load(root, recursiveFileLookup=True, maxFilesPerTrigger=files_per_batch)
-    return _as_invoice_files(files)
-
-
-def _empty_files(files: DataFrame) -> DataFrame:
-    """Spark lists files of zero bytes but reads no row for them. A failed transfer must still show."""
-    listed = files.sparkSession.createDataFrame(pa.table({"uri": pa.array(files.inputFiles(), pa.string())}))
-    # In a URI, unlike in the web forms that url_decode is meant for, a plus sign is not a blank.
-    paths = listed.select(F.url_decode(F.replace("uri", F.lit("+"), F.lit("%2B"))).alias("path"))
-    below_root = F.regexp_substr("path", F.lit(_LAYOUT)).alias("path")
-    unread = paths.select(below_root).join(files.select(below_root), "path", "left_anti")
-    return unread.withColumns({"modificationTime": F.current_timestamp(), "content": F.lit(b"")})
-
-
-def _as_invoice_files(files: DataFrame) -> DataFrame:
-    account, folder, name = (F.regexp_extract("path", _LAYOUT, part) for part in (1, 2, 3))
-    return files.where(F.col("path").rlike(_LAYOUT)).select(
-        F.xxhash64(account, folder, name).alias("invoice_id"),
-        account.try_cast("long").alias("account_id"),
-        folder.alias("folder"),
-        name.alias("file_name"),
-        F.col("modificationTime").cast("timestamp_ntz").alias("received_at"),
-        _as_text(F.col("content")).alias("xml_text"),
+    uri = _existing_uri(spark, root)
+    listing = Scratch(spark).stage(_list_files(spark, uri), "listing")
+    return _as_invoice_files(listing, uri)
+
+
+def start_folder_listing(
+    spark: SparkSession, root: str, manifest: str, files_per_batch: int, every: str | None = None
+) -> StreamingQuery | None:
+    """Add the files under ``root`` that are new to the Parquet table ``manifest``: now, and then ``every`` so often."""
+    uri = _existing_uri(spark, root)
+
+    def add_new_files(*_tick: object) -> None:
+        files = _list_files(spark, uri)
+        if Folder(spark, manifest).exists():
+            files = files.join(spark.read.schema(_LISTING).parquet(manifest), "path", "left_anti")
+        with Scratch(spark) as scratch:
+            new = scratch.stage(files, "listing")
+            if not (new.isEmpty() and Folder(spark, manifest).exists()):
+                new.hint("rebalance").write.option(
+                    "maxRecordsPerFile", files_per_batch
+                ).parquet(manifest, mode="append")
+
+    add_new_files()
+    if every is None:
+        return None
+    ticks = spark.readStream.format("rate-micro-batch").option("rowsPerBatch", 1).load()
+    writer = ticks.writeStream.foreachBatch(add_new_files).trigger(processingTime=every)
+    return writer.option("checkpointLocation", Scratch(spark).path).start()
+
+
+def watch_invoice_folders(spark: SparkSession, root: str, manifest: str) -> DataFrame:
+    """``read_invoice_folders`` as a stream of the files that ``start_folder_listing`` adds to ``manifest``."""
+    listing = spark.readStream.schema(_LISTING).option("maxFilesPerTrigger", 1).parquet(manifest)
+    return _as_invoice_files(listing, _existing_uri(spark, root))
+
+
+def arrow_uri(folder: Folder) -> str:
+    """The folder's full address, with the scheme under which Arrow knows its file system."""
+    return re.sub(r"\As3[an]:", "s3:", folder.uri)
+
+
+def _existing_uri(spark: SparkSession, root: str) -> str:
+    folder = Folder(spark, root)
+    if not folder.exists():
+        raise AuditInputError(f"The invoice folder {root} does not exist")
+    return arrow_uri(folder)
+
+
+def _spread(paths: DataFrame) -> DataFrame:
+    """A few bytes of paths stand for much work, so Spark must not merge their partitions."""
+    return paths.repartition(int(paths.sparkSession.conf.get("spark.sql.shuffle.partitions")), "path")
+
+
+def _list_files(spark: SparkSession, uri: str) -> DataFrame:
+    """List the root, then its account folders side by side, and then all that lies below their folders."""
+
+    def descend(entries: DataFrame, recursive: bool) -> DataFrame:
+        def list_folders(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            file_system, base = FileSystem.from_uri(uri)
+            for batch in batches:
+                yield batch.filter(batch["modified"].is_valid())
+                for folder in batch["path"].filter(batch["modified"].is_null()).to_pylist():
+                    found = file_system.get_file_info(FileSelector(f"{base}/{folder}".rstrip("/"), recursive=recursive))
+                    # A folder is marked by having no time.
+                    times = [None if one.type == FileType.Directory else (one.mtime_ns or 0) // 1000 for one in found]
+                    yield pa.record_batch([[one.path[len(base) + 1 :] for one in found], times], schema=batch.schema)
+
+        return entries.mapInArrow(list_folders, _LISTING)
+
+    root = spark.range(1, numPartitions=1).selectExpr("'' AS path", "timestamp(NULL) AS modified")
+    account_folders = _spread(descend(root, recursive=False))
+    inboxes = _spread(descend(account_folders, recursive=False))
+    return descend(inboxes, recursive=True).where(F.isnotnull("modified"))
+
+
+def _as_invoice_files(listing: DataFrame, uri: str) -> DataFrame:
+    @F.arrow_udf("binary")
+    def read_files(paths: pa.Array) -> pa.Array:
+        file_system, base = FileSystem.from_uri(uri)
+        contents = []
+        for path in paths.to_pylist():
+            with file_system.open_input_file(f"{base}/{path}") as file:
+                contents.append(file.read())
+        return pa.array(contents, pa.binary())
+
+    account, folder = F.regexp_extract("path", _LAYOUT, 1).try_cast("long"), F.regexp_extract("path", _LAYOUT, 2)
+    elsewhere = F.concat(F.lit("./"), F.regexp_extract("path", r"(?s)\A(.*)/", 1))
+    return _spread(listing).select(
+        F.xxhash64("path").alias("invoice_id"),
+        account.alias("account_id"),
+        F.when(account.isNotNull(), folder).otherwise(elsewhere).alias("folder"),
+        F.substring_index("path", "/", -1).alias("file_name"),
+        F.col("modified").cast("timestamp_ntz").alias("received_at"),
+        _as_text(read_files("path")).alias("xml_text"),
     )
 
 

@@ -20,6 +20,11 @@ class Folder:
         self._location = spark._jvm.org.apache.hadoop.fs.Path(self.path)
         self._file_system = self._location.getFileSystem(spark._jsc.hadoopConfiguration())
 
+    @property
+    def uri(self) -> str:
+        """The full address, in which a path without a scheme lies on the cluster's default file system."""
+        return self._file_system.makeQualified(self._location).toUri().toASCIIString()
+
     def exists(self) -> bool:
         return self._file_system.exists(self._location)
 
@@ -70,7 +75,7 @@ class Scratch(FreshFolder):
     """
 
     def __init__(self, spark: SparkSession) -> None:
-        super().__init__(spark, _shared_root(spark), "gastally")
+        super().__init__(spark, shared_root(spark), "gastally")
         self._file_system.deleteOnExit(self._location)
 
     def __enter__(self) -> Scratch:
@@ -89,7 +94,12 @@ class Scratch(FreshFolder):
         return self.spark.read.schema(rows.schema).parquet(path)
 
 
-def _shared_root(spark: SparkSession) -> str:
-    """The cluster's checkpoint folder, or else the warehouse, which all executors must reach as well."""
-    configured = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    return configured or f"{spark.conf.get('spark.sql.warehouse.dir')}/scratch"
+def shared_root(spark: SparkSession) -> str:
+    """The cluster's checkpoint folder, or else the warehouse, unless that is on one machine of a cluster."""
+    context = spark.sparkContext
+    if configured := spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir():
+        return configured
+    warehouse = spark.conf.get("spark.sql.warehouse.dir")
+    if warehouse.startswith("file:") and not context.master.startswith("local"):
+        raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors can reach.")
+    return f"{warehouse}/scratch"

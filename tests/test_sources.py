@@ -6,6 +6,7 @@ import pytest
 from pyspark.errors import PySparkException
 
 from gastally import AuditInputError, AuditSteps, Inputs, read_invoice_folders
+from gastally.cli import main
 from tests.builders import line, node, product, quantity
 from tests.compare import assert_rows, tuples
 
@@ -32,6 +33,7 @@ def test_folders_are_read_whatever_the_encoding(spark, tmp_path):
     files = read_invoice_folders(spark, write_files(tmp_path, contents))
     steps = AuditSteps(Inputs(spark, places={"invoice_files": files})).keep("items")
     assert tuples(steps.files, "account_id folder file_name status") == [
+        (None, "./", "notes.xml", "ignored"),
         (7, "bill", "latin.xml", "read"),
         (7, "bill", "utf8 é+1 100%.XML", "read"),
         (7, "selfbill", "utf16.xml", "read"),
@@ -42,6 +44,30 @@ def test_folders_are_read_whatever_the_encoding(spark, tmp_path):
     assert tuples(steps.quantities, "product_name") == [("Débit",)] * 3
 
 
+@pytest.mark.parametrize("job", [["ingest", "--invoice-folders"], ["watch", "ingest", "--xml", "--inbox"]])
+def test_no_file_goes_unreported_in_a_batch_or_a_stream(store, tmp_path, job):
+    readable = ["7/bill/a.xml", "7/bill/_b.xml", "7/bill/.c.xml", "-7/bill/a.xml", f"{2**63 - 1}/selfbill/a:[1].xml"]
+    misplaced = ["7/a.xml", "7/bill/old/a.xml", f"{2**63}/bill/a.xml", "_seven/bill/a.xml", "bill/a.xml"]
+    contents = dict.fromkeys(readable + misplaced, DOCUMENT.encode()) | {"7/bill/empty.xml": b""}
+    main([*job, write_files(tmp_path / "the é+ 100% accounts", contents), f"--output={store.path}"])
+
+    def paths(rows):
+        parts = tuples(rows, "account_id folder file_name")
+        return sorted(
+            f"{account}/{folder}/{name}" if account else f"{folder[2:]}/{name}" for account, folder, name in parts
+        )
+
+    assert paths(store.read("ingest_log")) == sorted(contents)
+    assert paths(store.read("ingest_log").where("quantities = 1")) == sorted(readable)
+    assert paths(store.read("quarantine").where("reason = 'misplaced'")) == misplaced
+    assert paths(store.read("quarantine").where("reason = 'unreadable'")) == ["7/bill/empty.xml"]
+
+
+def test_a_missing_root_is_named_in_the_error(spark, tmp_path):
+    with pytest.raises(AuditInputError, match="nowhere"):
+        read_invoice_folders(spark, str(tmp_path / "nowhere"))
+
+
 def test_a_file_keeps_its_id_when_the_root_moves(spark, tmp_path):
     contents = {"7/bill/a.xml": b"<a/>", "7/selfbill/a.xml": b"<a/>", "8/bill/a.xml": b""}
     here, there = (
