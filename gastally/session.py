@@ -18,6 +18,10 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # A row can hold a megabyte of XML, and the default batch of 4096 rows would not fit a task.
     "spark.sql.parquet.columnarReaderBatchSize": "512",
+    # XML compresses so well that a small file holds much work, which the default would leave in one split.
+    "spark.sql.files.openCostInBytes": "192k",
+    # Listing a few dozen partitions takes less time than starting a job for it.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "128",
     # Recording the Python call site of every expression doubles the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # An audit has more stages than the default cache holds, and streams repeat them all.

@@ -83,13 +83,7 @@ def decode_invoices(invoice_files: DataFrame) -> DataFrame:
     )
     kept = [column for column in files.schema if column.name != "xml_text"]
     schema = StructType([*kept, StructField("products", from_arrow_type(_PRODUCTS))])
-    return _spread_over_cores(files).mapInArrow(_decode_batches, schema)
-
-
-def _spread_over_cores(files: DataFrame) -> DataFrame:
-    """XML compresses so well that a few splits can hide much work. Large inputs are not shuffled."""
-    cores = files.sparkSession.sparkContext.defaultParallelism
-    return files if files.rdd.getNumPartitions() >= cores else files.repartition(cores, "invoice_id")
+    return files.mapInArrow(_decode_batches, schema)
 
 
 def _decode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -111,21 +105,19 @@ def _decode(document: bytes | None) -> list[tuple] | None:
         root = parser.close()
     except ParseError:
         return None
-    line_numbers, quantity_numbers = itertools.count(1), itertools.count(1)
+    products = {product: product.findall("InvoiceLines/InvoiceLine") for product in root.iter("CustomerProduct")}
+    quantities = {line: [] for lines in products.values() for line in lines}
+    # Products may nest, so numbers follow the document, and a quantity belongs to the innermost line around it.
+    line_numbers = dict(zip(filter(quantities.__contains__, root.iter("InvoiceLine")), itertools.count(1)))
+    owners = {element: line for line in line_numbers for element in line.iter("BilledQuantity")}
+    for number, (element, owner) in enumerate(owners.items(), 1):
+        quantities[owner].append(_quantity(element, number))
 
     def line(element: Element) -> tuple:
-        return (
-            next(line_numbers),
-            "InvoiceLineSequence" in element.attrib,
-            *map(element.findtext, _LINE_TEXTS.values()),
-            list(map(_quantity, element.iter("BilledQuantity"), quantity_numbers)),
-        )
-
-    def product(element: Element) -> tuple:
-        lines = element.iterfind("InvoiceLines/InvoiceLine")
-        return element.findtext("ProductName"), list(map(line, lines))
-
-    return list(map(product, root.iter("CustomerProduct")))
+        sequenced = "InvoiceLineSequence" in element.attrib
+        return line_numbers[element], sequenced, *map(element.findtext, _LINE_TEXTS.values()), quantities[element]
+
+    return [(product.findtext("ProductName"), list(map(line, lines))) for product, lines in products.items()]
 
 
 def _quantity(element: Element, number: int) -> tuple:

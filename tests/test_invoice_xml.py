@@ -127,3 +127,15 @@ def test_service_hours_wrap_around_the_gas_day(spark):
     cases = [(1, 24, 24), (7, 12, 6), (22, 3, 6), (5, 4, 24), (0, 5, 24), (None, 5, 24), (1, 2**31 - 1, 2**31 - 1)]
     hours = spark.createDataFrame(cases, "first int, last int, expected int")
     assert hours.where(~lines.service_hours(hours["first"], hours["last"]).eqNullSafe(hours.expected)).isEmpty()
+
+
+def test_nested_products_are_numbered_in_document_order(steps_from):
+    first, second, third, fourth = (quantity("2024-01-02", amount, 1, 1) for amount in (1, 2, 3, 4))
+    own_lines = node("InvoiceLines", line(second, product("Within", line(third)), fourth))
+    outer = node("CustomerProduct", leaf("ProductName", "Outer"), product("Before", line(first)), own_lines)
+    assert tuples(steps_from(invoice_files=[invoice_file(1, outer)]).quantities, "line_ord amount product_name") == [
+        (1, 1, "Before"),
+        (2, 2, "Outer"),
+        (3, 3, "Within"),
+        (4, 4, "Outer"),
+    ]
