@@ -90,6 +90,24 @@ def round_half_even(value: Column, places: int, magnitude: Column | None = None)
     return F.rint(settled) / unit + 0.0
 
 
+def rounded_percent(part: Column, whole: Column, places: int) -> Column:
+    """``part`` as a percentage of ``whole``, rounded half to even by exact division with remainder; null at 0.
+
+    Both are decimals with up to 12 whole digits and 9 places.
+    """
+    scaled, divisor = F.abs(part).cast("decimal(21,9)") * 10 ** (places + 2), F.nullif(F.abs(whole), F.lit(0))
+    rest = scaled % divisor
+    units = F.round((scaled - rest) / divisor)
+    is_up = (2 * rest > divisor) | ((2 * rest == divisor) & (units % 2 == 1))
+    return F.signum(part) * F.signum(whole) * (units + is_up.cast("int")) / 10**places + 0.0
+
+
+def is_close_call(value: str, places: int, magnitude: str) -> str:
+    """SQL: whether a double, computed from numbers of ``magnitude``, is too near a half to be rounded safely."""
+    scaled = f"abs({value}) * 1e{places}"
+    return f"abs({scaled} % 1 - 0.5) <= ({magnitude}) * {10**places * 32 * _DOUBLE_NOISE:e} + 1e-6"
+
+
 def rounded_gap(expected: Column, invoiced: Column, places: int) -> Column:
     """``expected - invoiced``, rounded half to even."""
     return round_half_even(expected - invoiced, places, F.abs(expected) + F.abs(invoiced))

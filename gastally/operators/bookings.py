@@ -12,14 +12,15 @@ from pyspark.sql import functions as F
 
 from gastally.functions.calendar import days_in_month, distinct_days_of_month, month_number
 from gastally.functions.exact import or_zero, ratio, total
+from gastally.functions.joins import join_skewed
 from gastally.functions.ranking import row_number_by_blocks
 from gastally.operators import deal_book
+from gastally.operators.close_calls import DAYS_PER_YEAR
 from gastally.operators.lines import BILL_KEY
 from gastally.operators.tariffs import GROUP_KEY, POINT_KEY, is_long_term
 
 LONGTERM = "longterm"
 SEASONAL = "seasonal"
-DAYS_PER_YEAR = 365
 
 BOOKING_KEY = (*POINT_KEY, "capacity_type")
 
@@ -164,37 +165,60 @@ def match_routes(groups: DataFrame, book: DataFrame, periods: DataFrame, routes:
     )
 
 
-def daily_bookings(book: DataFrame) -> DataFrame:
-    """The book's totals per account, point and start day, from which all expected figures follow.
+def daily_bookings(book: DataFrame, *by: str) -> DataFrame:
+    """The book's totals per account, point, start day and length, from which all expected figures follow.
 
     Their number is bounded by the calendar and the points, however many deals an account has.
+    The sums of kWh are exact, and give exact capacities when divided by ``hours``.
     """
-    capacity = F.col("capacity_kwh_h")
+    capacity, kwh = F.col("capacity_kwh_h"), F.col("volume_kwh")
     terms = {
         "profiles": F.lit(1),
         "net_kwh_h": capacity,
         "gross_kwh_h": F.abs(capacity),
         "yearly_eur": F.abs(capacity) * F.col("annual_price"),
-        "gross_kwh": F.abs("volume_kwh"),
+        "net_kwh": F.when(F.col("hours") < 0, -kwh).otherwise(kwh),
+        "gross_kwh": F.abs(kwh),
+        "priced_kwh": F.abs(kwh) * deal_book.price_per_kwh(F.col("price")),
         "gross_eur": F.abs("value_eur"),
     }
     sums = [F.sum(term).alias(name) for name, term in terms.items()]
-    return book.groupBy(*_COVERAGE, "capacity_type", "location_name").agg(*sums)
+    return book.groupBy(*_COVERAGE, "capacity_type", "location_name", F.abs("hours").alias("hours"), *by).agg(*sums)
+
+
+def capacity_commitments(book: DataFrame, bills: DataFrame) -> DataFrame:
+    """What the whole book costs per account, month, point and pool, billed or not.
+
+    ``months_ahead`` counts from the account's latest invoice month, and is null without one.
+    """
+    key = ("account_id", "billing_month", "location_name", "direction", "capacity_type", "pool")
+    # The profile that no better one ever displaces is the best of its deal and start day.
+    pools = daily_bookings(book.where(F.isnull("until_month")), "direction").groupBy(*key).agg(
+        F.when(F.col("pool") == LONGTERM, _longterm_expectation()).otherwise(_seasonal_expectation()).alias("booked")
+    )
+    latest = bills.groupBy("account_id").agg(F.max("invoice_month").alias("invoice_month"))
+    return join_skewed(pools, latest, ["account_id"], "left").select(
+        *key, "booked.profiles", "booked.expected_kwh_h", "booked.book_eur",
+        (month_number("billing_month") - month_number("invoice_month")).alias("months_ahead"),
+    )
 
 
 def booked_capacity(daily: DataFrame, periods: DataFrame, routes: DataFrame) -> DataFrame:
     """What ``daily_bookings`` hold for each bill, billing month, route and capacity type.
 
     The structs ``longterm`` and ``seasonal`` give each pool's ``profiles``, ``booked_days``,
-    ``expected_kwh_h``, ``expected_price`` and ``book_eur``.
+    ``expected_kwh_h``, ``expected_price`` and ``book_eur``. ``bookings`` keeps the exact sums of the month's days.
     """
     days = daily.join(_route_points(routes), "location_name")
     shared, bills = _shared_periods(periods)
     months = shared.withColumn("billing_month", F.explode("billing_months"))
     covered = months.join(days, ["account_id", "billing_month"]).where(_bill_covers_profile())
     route = ("direction", "location", "route_type")
+    sums = F.struct("pool", "hours", "net_kwh", "gross_kwh", "priced_kwh", "gross_eur")
     totals = covered.groupBy("period_key", "invoice_month", "billing_month", *route, "capacity_type").agg(
-        _longterm_expectation().alias(LONGTERM), _seasonal_expectation().alias(SEASONAL)
+        _longterm_expectation().alias(LONGTERM), _seasonal_expectation().alias(SEASONAL), F.collect_list(sums).alias(
+            "bookings"
+        )
     )
     return bills.join(totals, "period_key").drop("period_key")
 

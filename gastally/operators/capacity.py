@@ -6,8 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gastally.config import Tolerances
-from gastally.functions.calendar import month_key
-from gastally.functions.exact import percent, round_half_even, rounded_gap, rounded_gap_pct
+from gastally.functions.calendar import days_in_month, month_key
+from gastally.functions.exact import is_close_call, percent, round_half_even, rounded_gap, rounded_gap_pct
 from gastally.operators.bookings import (
     BOOKING_KEY,
     LONGTERM,
@@ -15,6 +15,7 @@ from gastally.operators.bookings import (
     monthly_charge,
     with_expectation,
 )
+from gastally.operators.close_calls import PLACES, exactly_rounded
 from gastally.operators.lines import BILL_KEY, LONG_TERM, SEASON
 from gastally.operators.tariffs import GROUP_KEY, is_long_term
 
@@ -26,7 +27,12 @@ _COMPARISON = (
     "price_gap", "price_gap_pct", "price_unit", "tariff", "tariff_unit",
 )
 _PREMIUM = "Auction Premium"
-_AMOUNT_PLACES, _PRICE_PLACES, _PERCENT_PLACES = 2, 9, 3
+_GAPS = {
+    "gap_eur": ("expected_eur", "invoice_eur"),
+    "price_gap": ("expected_price", "invoice_price"),
+    "premium_gap_eur": ("premium_expected_eur", "premium_invoice_eur"),
+}
+_AMOUNT_PLACES, _PERCENT_PLACES = 2, 3
 
 
 def reconcile_capacity(groups: DataFrame, booked: DataFrame) -> DataFrame:
@@ -46,48 +52,49 @@ def reconcile_capacity(groups: DataFrame, booked: DataFrame) -> DataFrame:
     as_billed = is_long_term() & has_premium
     sides = sides.withColumns(
         {
+            "invoice_eur": F.col("tariff_eur").cast("double"),
             "expected_eur": F.when(as_billed, base_tariff).otherwise(F.col("book_eur")),
             "expected_price": F.when(as_billed, invoice_price).otherwise(F.col("expected_price")),
-            "expected_premium": F.col("book_eur") - base_tariff,
-            "price_as_billed": as_billed & invoice_price.isNotNull(),
-            "tariff_eur": F.col("tariff_eur").cast("double"),
-            "premium_eur": F.col("premium_eur").cast("double"),
+            "premium_invoice_eur": F.when(has_premium, F.col("premium_eur").cast("double")),
+            "premium_expected_eur": F.when(has_premium, F.col("book_eur") - base_tariff),
         }
     )
+    figures = {name: F.col(f"rounded.{name}") for name in PLACES}
+    figures["price_gap_pct"] = F.when(as_billed & invoice_price.isNotNull(), 0.0).otherwise(figures["price_gap_pct"])
+    comparison = F.struct(*[figures[name].alias(name) if name in figures else name for name in _COMPARISON])
+    premium = F.struct(*[figures[f"premium_{name}"].alias(name) for name in _AMOUNTS])
     is_invoiced = F.isnotnull("service_rate_type")
-    premium = F.struct(*_amounts(F.col("premium_eur"), F.col("expected_premium")))
-    return sides.select(
+    return _with_rounded_figures(sides).select(
         *GROUP_KEY,
-        F.when(is_invoiced, _comparison()).alias("compared"),
+        F.when(is_invoiced, comparison).alias("compared"),
         F.when(has_premium, premium).alias("premium"),
         F.when(~is_invoiced, _uninvoiced()).alias("uninvoiced"),
     )
 
 
-def _amounts(invoiced: Column, expected: Column) -> list[Column]:
-    return [
-        round_half_even(invoiced, _AMOUNT_PLACES).alias("invoice_eur"),
-        round_half_even(expected, _AMOUNT_PLACES).alias("expected_eur"),
-        rounded_gap(expected, invoiced, _AMOUNT_PLACES).alias("gap_eur"),
-    ]
-
+def _with_rounded_figures(sides: DataFrame) -> DataFrame:
+    """Add ``rounded``: each figure as its exact value rounds, halves to even. Doubles decide all but close calls."""
+    values = {name: (name, f"abs({name})") for name in PLACES}
+    for name, (expected, invoiced) in _GAPS.items():
+        values[name] = f"({expected} - {invoiced})", f"(abs({expected}) + abs({invoiced}))"
+    gap, magnitude = values["price_gap"]
+    values[
+        "price_gap_pct"
+    ] = f"try_divide({gap} * 100, invoice_price)", f"try_divide({magnitude} * 100, abs(invoice_price))"
 
-def _comparison() -> Column:
-    invoiced, expected = F.col("invoice_price"), F.col("expected_price")
-    gap_pct = rounded_gap_pct(expected, invoiced, _PERCENT_PLACES)
-    return F.struct(
-        "detail",
-        round_half_even(F.col("invoice_kwh_h"), _AMOUNT_PLACES).alias("invoice_kwh_h"),
-        round_half_even(F.col("expected_kwh_h"), _AMOUNT_PLACES).alias("expected_kwh_h"),
-        *_amounts(F.col("tariff_eur"), F.col("expected_eur")),
-        round_half_even(invoiced, _PRICE_PLACES).alias("invoice_price"),
-        round_half_even(expected, _PRICE_PLACES).alias("expected_price"),
-        rounded_gap(expected, invoiced, _PRICE_PLACES).alias("price_gap"),
-        F.when(F.col("price_as_billed"), 0.0).otherwise(gap_pct).alias("price_gap_pct"),
-        "price_unit",
-        "tariff",
-        "tariff_unit",
+    plain = [
+        f"rint({value} * 1e{PLACES[name]}) / 1e{PLACES[name]} + 0D AS {name}" for name, (value, _) in values.items()
+    ]
+    close = " OR ".join(is_close_call(value, PLACES[name], size) for name, (value, size) in values.items())
+    pool = F.when(is_long_term(), LONGTERM).otherwise(SEASONAL)
+    terms = F.struct(
+        is_long_term().alias("is_long_term"),
+        days_in_month("billing_month").alias("month_days"),
+        "tariff", "tariff_eur", "premium_eur", "total_qty", "num_days", "volume_kwh", "booked_days",
+        F.filter("bookings", lambda booking: booking["pool"] == pool).alias("bookings"),
     )
+    exact = exactly_rounded(F.when(F.isnotnull("service_rate_type") & F.expr(close), terms))
+    return sides.withColumn("rounded", F.coalesce(exact, F.expr(f"struct({', '.join(plain)})")))
 
 
 def _uninvoiced() -> Column:

@@ -68,21 +68,26 @@ def home_locations(locations: DataFrame, location_countries: DataFrame, country:
     return locations.join(in_country, "location_id", "left_semi")
 
 
-def eligible_profiles(deals: DataFrame, profiles: DataFrame, locations: DataFrame) -> DataFrame:
-    """The capacity volumes at ``locations`` that bear on a bill.
+def eligible_profiles(
+    deals: DataFrame, profiles: DataFrame, locations: DataFrame, dated: Column | None = None
+) -> DataFrame:
+    """The capacity volumes at ``locations`` that bear on a bill, optionally only the ``dated`` ones.
 
     Those are the priced ones and, at points that are billed net, free resales on the secondary
-    market, since they reduce the billed capacity.
+    market, since they reduce the billed capacity. A resale of any date makes a point net-billed.
     """
-    at_home = join_skewed(_capacity_profiles(deals, profiles), locations, ["location_id"])
-    price = F.col("price")
+    wanted = profiles if dated is None else profiles.where(dated)
+    is_priced = (F.col("price") != 0).eqNullSafe(True)
     # Each underscore stands for any character: desks write PRI_SEC_1 as well as PRI-SEC-1.
     is_secondary = F.col("deal_reference").like("PRI_SEC_%")
-    unpriced = at_home.where((price.isNull() | (price == 0)) & _is_sale() & is_secondary)
-    net_billed = net_billed_locations(deals, profiles)
-    free_resales = join_skewed(unpriced, net_billed, ["account_id", "location_id"], "left_semi")
-    # Two branches, so that only the rare free resales are shuffled by account and point.
-    return at_home.where(price != 0).select(*_PROFILE).union(free_resales.select(*_PROFILE))
+    candidates = _capacity_profiles(deals, wanted).where(is_priced | (_is_sale() & is_secondary))
+    net_billed = net_billed_locations(deals, profiles).withColumn("is_net_billed", F.lit(True))
+    return (
+        join_skewed(candidates, locations, ["location_id"])
+        .transform(join_skewed, net_billed, ["account_id", "location_id"], "left")
+        .where(is_priced | F.col("is_net_billed"))
+        .select(*_PROFILE)
+    )
 
 
 def booking_tenor(deal_start: Column, deal_end: Column) -> Column:
@@ -90,11 +95,15 @@ def booking_tenor(deal_start: Column, deal_end: Column) -> Column:
     return F.coalesce(*[F.when(days >= least, name) for name, least in TENORS.items()], F.lit(DAILY))
 
 
+def price_per_kwh(price: Column) -> Column:
+    """The price without its sign, whichever unit it was entered in."""
+    size = F.abs(price)
+    return F.when(size >= LEAST_PRICE_PER_MWH, size * THOUSANDTH).otherwise(size).cast("decimal(18,12)")
+
+
 def annualized_price(price: Column) -> Column:
     """The price of holding 1 kWh/h for a year of 365 days."""
-    size = F.abs(price)
-    per_kwh = F.when(size >= LEAST_PRICE_PER_MWH, size * THOUSANDTH).otherwise(size)
-    return (per_kwh * HOURS_PER_YEAR).cast("decimal(21,11)")
+    return (price_per_kwh(price) * HOURS_PER_YEAR).cast("decimal(21,11)")
 
 
 def with_measures(profiles: DataFrame) -> DataFrame:
@@ -111,6 +120,7 @@ def with_measures(profiles: DataFrame) -> DataFrame:
             "capacity_type": F.col("service_type"),
             "allocation_id": F.when(reference.startswith("PRI-"), F.get(F.split(reference, "-"), 2)),
             "billing_month": month_of("start_date"),
+            "hours": hours,
             "capacity_kwh_h": F.try_divide(volume.cast("decimal(32,20)"), hours).cast("decimal(31,20)"),
             "value_eur": volume * price,
             "booking_type": booking_tenor(F.col("deal_start_date"), F.col("deal_end_date")),

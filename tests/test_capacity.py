@@ -176,3 +176,20 @@ def test_tenors_and_yearly_prices_at_their_boundaries(spark):
     prices = {"0.1": 0.876, "-0.0001": 0.876, "0.01": 0.0876, "0.009": 78.84}
     yearly = [deal_book.annualized_price(F.lit(price).cast("decimal(18,9)")).cast("double") for price in prices]
     assert list(spark.range(1).select(yearly).first()) == list(prices.values())
+
+
+def test_each_profile_wins_from_its_end_until_a_better_one_ends(steps_from):
+    offers = [
+        ("0.1", "2024-04-30"),
+        ("0.2", "2024-04-10"),
+        ("0.2", "2024-04-10"),
+        ("0.15", "2024-05-31"),
+        ("0.3", "2024-06-30"),
+        ("0.9", None),
+    ]
+    profiles = [profile(1, price, end=end) | {"deal_number": 1} for price, end in offers]
+    steps = steps_from(deals=[{"deal_number": 1}], deal_profiles=profiles, **GATE)
+    assert tuples(deal_book.top_priced_profiles(steps.eligible_profiles), "end_date from_month until_month") == [
+        (date(2024, 4, 10), date(2024, 4, 1), date(2024, 6, 1)),
+        (date(2024, 6, 30), date(2024, 6, 1), None),
+    ]
