@@ -6,7 +6,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gastally.config import Market
+from gastally.functions.calendar import month_number
 from gastally.functions.exact import QUANTITY_TOTAL, bulk_quantity_sum, or_zero, total
+from gastally.functions.joins import join_skewed
 from gastally.operators.dispatch import ACCOUNT_DAY, NOMINATION_KEY
 
 CONTRACT_KEY = ("account_id", "contract_id")
@@ -16,6 +18,8 @@ POSITION_KEY = (*ACCOUNT_DAY, "shipper_code")
 # Versions of a traded hour compare in this order, so that a tie in time has one winner too.
 VERSION = ("enqueued_time", "quantity", "quantity_unit")
 
+_MONTH_SLOTS = 24
+
 
 def hub_mapping(shipper_mapping: DataFrame, market: Market) -> DataFrame:
     """The rows of the contract-to-shipper sheet that concern the hub."""
@@ -36,7 +40,28 @@ def hub_mapping_summary(mapping: DataFrame) -> DataFrame:
 def _mapping_is_valid() -> Column:
     """Whether the validity includes the midnight that starts the gas day. Null bounds are open."""
     midnight = F.col("gas_day").cast("timestamp_ntz")
-    return midnight.between(F.coalesce("valid_from", midnight), F.coalesce("valid_to", midnight))
+    return F.isnull("is_marker") & midnight.between(
+        F.coalesce("valid_from", midnight), F.coalesce("valid_to", midnight)
+    )
+
+
+def _join_by_month(nominations: DataFrame, mapping: DataFrame, how: str) -> DataFrame:
+    """Join on contract and month, so that a contract's days and mapping rows do not all meet in one task.
+
+    Months are taken in a cycle of two years, which bounds the copies of an open-ended row. For an outer join,
+    a known contract also gets a marker that is never valid in each month, so that it cannot pass for unknown.
+    """
+    first, last = month_number("valid_from"), month_number("valid_to")
+    every_slot = F.sequence(F.lit(0), F.lit(_MONTH_SLOTS - 1))
+    months = F.when(F.abs(last - first) < _MONTH_SLOTS, F.sequence(first, last)).otherwise(every_slot)
+    markers = mapping.select(*CONTRACT_KEY, F.lit(True).alias("is_marker")).distinct().where(F.lit(how != "inner"))
+    rows = mapping.unionByName(markers, allowMissingColumns=True).withColumn("slot", F.explode(months))
+    return join_skewed(
+        nominations.withColumn("slot", month_number("gas_day") % _MONTH_SLOTS),
+        rows.withColumn("slot", F.col("slot") % _MONTH_SLOTS),
+        [*CONTRACT_KEY, "slot"],
+        how,
+    )
 
 
 def _weighted(mapping: DataFrame) -> DataFrame:
@@ -58,7 +83,7 @@ def map_shippers(nominations: DataFrame, mapping: DataFrame) -> DataFrame:
 
     A contract that the sheet does not know keeps its rows, with a null shipper.
     """
-    mapped = nominations.join(mapping, list(CONTRACT_KEY), "left").where(_mapping_is_valid())
+    mapped = _join_by_month(nominations, mapping, "left").where(_mapping_is_valid())
     return mapped.select(*NOMINATION_KEY, "volume_kwh", "shipper_code")
 
 
@@ -71,7 +96,7 @@ def mapping_problems(nominations: DataFrame, mapping: DataFrame) -> DataFrame:
         F.when(F.sum(F.when(valid & named, F.col("copies"))) > 1, "overlap"),
     )
     return (
-        nominations.join(_weighted(mapping), list(CONTRACT_KEY), "left")
+        _join_by_month(nominations, _weighted(mapping), "left")
         .groupBy(*NOMINATION_KEY, "volume_kwh")
         .agg(problems.alias("problems"))
         .select(*NOMINATION_KEY, "volume_kwh", F.explode("problems").alias("problem"))
@@ -119,7 +144,7 @@ def latest_feed(versions: DataFrame) -> DataFrame:
 def dispatched_volumes(nominations: DataFrame, mapping: DataFrame) -> DataFrame:
     """The nominated volumes that have a shipper, as ``dispatch_kwh``."""
     named = _weighted(mapping.where(F.isnotnull("shipper_code")))
-    mapped = nominations.join(named, list(CONTRACT_KEY)).where(_mapping_is_valid())
+    mapped = _join_by_month(nominations, named, "inner").where(_mapping_is_valid())
     return mapped.select(*POSITION_KEY, (F.col("volume_kwh") * F.col("copies")).alias("dispatch_kwh"))
 
 

@@ -6,7 +6,7 @@ step on its shipper's timeline, and a bill reads the running totals at the momen
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gastally.functions.calendar import month_of
@@ -26,19 +26,30 @@ def fee_bills(fee_daily: DataFrame, files: DataFrame) -> DataFrame:
     return months.join(files.select("invoice_id", "received_at"), "invoice_id")
 
 
+def _minute(moment: Column) -> Column:
+    """The start of the minute. ``date_trunc`` would take the moment through the session's time zone."""
+    return moment - F.make_dt_interval(secs=F.extract(F.lit("SECOND"), moment))
+
+
 def revision_steps(trades: DataFrame, bills: DataFrame) -> DataFrame:
     """Per shipper, billed month and moment: the change in kWh, and in hours at their final quantity."""
     receipts = bills.groupBy(*_ACCOUNT_MONTH).agg(
         F.min("received_at").alias("first_receipt"), F.max("received_at").alias("last_receipt")
     )
-    # No bill can tell apart the versions before the first receipt, nor those after the last. Each
-    # lot is merged into one, so a month with a single bill keeps two versions per hour at most.
+    close_receipts = bills.groupBy(*_ACCOUNT_MONTH, _minute(F.col("received_at")).alias("minute")).agg(
+        F.collect_set("received_at").alias("receipts")
+    )
+    # No bill can tell apart the versions between two receipts. Each version is therefore dated at the next
+    # receipt in its minute, or else at the minute's end, and all before the first bill and all after the last
+    # are merged. However many versions an hour has, the calendar and the bills bound those that are sorted.
     enqueued = F.col("enqueued_time")
-    after_all = F.col("last_receipt") + F.expr("INTERVAL 1 MICROSECOND")
-    moment = F.when(enqueued > F.col("first_receipt"), F.least(enqueued, after_all))
+    next_receipt = F.array_min(F.filter("receipts", lambda receipt: receipt >= enqueued))
+    after_minute = _minute(F.least(enqueued, "last_receipt")) + F.expr("INTERVAL 1 MINUTE")
+    moment = F.when(enqueued > F.col("first_receipt"), F.coalesce(next_receipt, after_minute))
     versions = (
-        trades.withColumn("month", month_of("gas_day"))
+        trades.withColumns({"month": month_of("gas_day"), "minute": _minute(enqueued)})
         .transform(join_skewed, receipts, _ACCOUNT_MONTH)
+        .transform(join_skewed, close_receipts, [*_ACCOUNT_MONTH, "minute"], "left")
         .groupBy(*TRADED_HOUR, "month", moment.alias("moment"))
         .agg(or_zero(F.max(F.struct(*VERSION))["quantity"]).alias("kwh"))
     )
