@@ -10,18 +10,20 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gastally.functions.joins import join_skewed
+from gastally.functions.ranking import running_sums_by_blocks
 from gastally.functions.text import strip
 from gastally.operators.lines import BILL_KEY
 
 # Each feature with its least spread. Tariffs are often constant, and without a floor any deviation
-# would be infinitely unusual. 'formula' is the amount relative to quantity times price.
-_LEAST_SPREAD = {"quantity": 0.25, "amount": 0.25, "price": 0.01, "formula": 0.02}
+# would be infinitely unusual. 'formula' is the amount relative to quantity times price, and 'sign'
+# is 1 where the two have opposite signs.
+_LEAST_SPREAD = {"quantity": 0.25, "amount": 0.25, "price": 0.01, "formula": 0.02, "sign": 0.1}
 # Volumes depend on the size of the account, whereas all accounts face the same tariffs.
 _PER_ACCOUNT = ("quantity", "amount")
 
 _BIN_WIDTH = 0.005
 _QUARTILE_SPAN_OF_NORMAL = 1.349
-_HIGHEST_SCORE = 1000.0
+_HALF_CENT = 0.005
 
 
 def charge_features(charges: DataFrame) -> DataFrame:
@@ -31,9 +33,15 @@ def charge_features(charges: DataFrame) -> DataFrame:
         return F.log(F.greatest(F.abs(name).cast("double"), F.lit(resolution)))
 
     quantity, price, amount = size("qty", 1e-6), size("up", 1e-9), size("amount", 1e-2)
-    # Below one euro, rounding to cents would pass for a wrong formula.
-    formula = F.when(F.abs("amount") >= 1, amount - quantity - price)
-    features = {"quantity": quantity, "amount": amount, "price": price, "formula": formula}
+    product = F.col("qty").cast("double") * F.col("up").cast("double")
+    # Up to half a cent of the difference is rounding, however small the amount.
+    excess = F.abs("amount").cast("double") - F.abs(product)
+    unexplained = F.signum(excess) * F.greatest(F.abs(excess) - _HALF_CENT, F.lit(0))
+    formula = F.log(
+        F.greatest(F.abs(product) + unexplained, F.lit(0)) + _HALF_CENT
+    ) - F.log(F.abs(product) + _HALF_CENT)
+    sign = (F.signum("amount") * F.signum(product) < 0).cast("double")
+    features = {"quantity": quantity, "amount": amount, "price": price, "formula": formula, "sign": sign}
     side = F.when(F.col("amount") < 0, "credit").otherwise("charge")
     kind = F.concat_ws(" / ", strip("category"), strip("line_type"), "up_unit", side)
     return charges.select(
@@ -42,40 +50,40 @@ def charge_features(charges: DataFrame) -> DataFrame:
     )
 
 
-def learn_usual_charges(featured: DataFrame, least_lines: int = 8) -> DataFrame:
-    """The ``usual`` median and spread of each feature per kind, by account and (as null) overall.
+def learn_usual_charges(featured: DataFrame) -> DataFrame:
+    """The number of ``lines`` and each feature's ``usual`` median and spread, at three levels.
 
+    These are an account's lines of a kind, all lines of a kind (null account), and all lines (null kind).
     Quartiles come from a histogram, which merges on the map side, bounds the size of every window,
     and gives the same model however the lines are partitioned.
     """
     key = ("account_id", "kind", "feature")
-    everyone = F.lit(None).cast("long")
-    owners = F.when(F.col("feature").isin(*_PER_ACCOUNT), F.array("account_id", everyone))
-    bins = (
-        featured.select("account_id", "kind", "features.*")
-        .unpivot(["account_id", "kind"], list(_LEAST_SPREAD), "feature", "value")
-        .where(F.isnotnull("value"))
-        .withColumn("account_id", F.explode(owners.otherwise(F.array(everyone))))
-        .groupBy(*key, (F.rint(F.col("value") / _BIN_WIDTH) * _BIN_WIDTH).alias("bin"))
-        .count()
+    values = featured.select("account_id", "kind", "features.*").unpivot(
+        key[:2], list(_LEAST_SPREAD), "feature", "value"
+    )
+    own = values.groupBy(*key, (F.rint(F.col("value") / _BIN_WIDTH) * _BIN_WIDTH).alias("bin")).count()
+    bins = own.groupingSets([(*key[level:], "bin") for level in range(3)], *key, "bin").agg(
+        F.sum("count").alias("count")
     )
     ascending = Window.partitionBy(*key).orderBy("bin")
     whole = ascending.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     cumulative = bins.withColumns({"seen": F.sum("count").over(ascending), "lines": F.sum("count").over(whole)})
 
-    def quantile(share: float) -> Column:
-        return F.min(F.when(F.col("seen") >= F.col("lines") * share, F.col("bin")))
+    def value_at(place: Column) -> Column:
+        return F.min(F.when(F.col("seen") >= place, F.col("bin")))
 
-    spread = (quantile(0.75) - quantile(0.25)) / _QUARTILE_SPAN_OF_NORMAL
+    # Quartiles are taken from the inside, so that even among three lines a wrong one widens nothing.
+    lines = F.col("lines")
+    quarter = F.ceil((lines + 3) / 4)
+    spread = F.abs(value_at(lines + 1 - quarter) - value_at(quarter)) / _QUARTILE_SPAN_OF_NORMAL
     usual = [
         F.first(F.when(F.col("feature") == feature, F.col("norm")), ignorenulls=True).alias(feature)
         for feature in _LEAST_SPREAD
     ]
     return (
-        cumulative.where(F.col("lines") >= least_lines)
-        .groupBy(*key)
-        .agg(F.struct(quantile(0.5).alias("median"), spread.alias("spread")).alias("norm"))
-        .groupBy("account_id", "kind")
+        cumulative.groupBy(*key, "lines")
+        .agg(F.struct(value_at(lines / 2).alias("median"), spread.alias("spread")).alias("norm"))
+        .groupBy("account_id", "kind", "lines")
         .agg(F.struct(*usual).alias("usual"))
     )
 
@@ -83,28 +91,34 @@ def learn_usual_charges(featured: DataFrame, least_lines: int = 8) -> DataFrame:
 def score_charges(featured: DataFrame, model: DataFrame, threshold: float = 5.0) -> DataFrame:
     """Score each charge by its most deviant feature, in spreads from the usual value.
 
-    An account with too few lines of a kind is held against all accounts. A kind too rare to learn
-    from is unusual in itself, and scores the ``threshold`` from which lines are marked.
+    An account's norm is shrunk toward its kind's, and a kind's toward that of all charges. A lone line
+    cannot vouch for itself and is held wholly against the wider norm, whose weight halves with every further
+    line. A kind's rarity adds to the score in the same measure, up to the ``threshold`` for marking a line.
     """
     account = F.col("account_id")
-    own = model.where(account.isNotNull()).withColumnRenamed("usual", "own")
-    known = featured.join(own, ["account_id", "kind"], "left").join(
-        model.where(account.isNull()).drop(account), "kind", "left"
+    pooled = model.where(F.isnull("kind")).first()
+    own = model.where(account.isNotNull()).selectExpr(
+        "account_id", "kind", "usual AS own", "pow(0.5, lines - 1) AS own_doubt"
     )
+    kinds = model.where(account.isNull()).selectExpr("kind", "usual", "pow(0.5, lines - 1) AS doubt")
+    known = join_skewed(join_skewed(featured, own, ["account_id", "kind"]), kinds, ["kind"])
+
+    def norm(feature: str, part: str) -> str:
+        shared = f"(doubt * {pooled.usual[feature][part] if pooled else 0:e} + (1 - doubt) * usual.{feature}.{part})"
+        return f"(own_doubt * {shared} + (1 - own_doubt) * own.{feature}.{part})" if feature in _PER_ACCOUNT else shared
 
     def deviation(feature: str) -> Column:
-        norm = F.coalesce(F.col("own")[feature], F.col("usual")[feature])
-        distance = F.abs(F.col("features")[feature] - norm["median"])
-        return distance / F.greatest(norm["spread"], F.lit(_LEAST_SPREAD[feature]))
-
-    columns = {feature: f"{feature}_deviation" for feature in _LEAST_SPREAD}
-    is_rare, worst = F.isnull("usual"), F.greatest(*columns.values())
-    score = F.when(is_rare, threshold).otherwise(F.rint(F.least(worst, F.lit(_HIGHEST_SCORE)) * 100) / 100)
-    reasons = [F.when(F.col(column) == worst, feature) for feature, column in columns.items()]
-    return known.withColumns({column: deviation(feature) for feature, column in columns.items()}).select(
+        distance = F.abs(F.col("features")[feature] - F.expr(norm(feature, "median")))
+        return distance / F.greatest(F.expr(norm(feature, "spread")), F.lit(_LEAST_SPREAD[feature]))
+
+    deviations = {f"{feature}_deviation": deviation(feature) for feature in _LEAST_SPREAD}
+    rarity, worst = F.col("doubt") * threshold, F.greatest(*deviations)
+    score = F.round(rarity + worst, 4)
+    reasons = [F.when(F.col(column) == worst, feature) for feature, column in zip(_LEAST_SPREAD, deviations)]
+    return known.withColumns(deviations).select(
         *featured.drop("features").columns,
         score.alias("score"),
-        F.coalesce(F.when(is_rare, "rare kind"), *reasons).alias("reason"),
+        F.coalesce(F.when(rarity > worst, "rare kind"), *reasons).alias("reason"),
         (score >= threshold).alias("is_unusual"),
     )
 
@@ -112,9 +126,11 @@ def score_charges(featured: DataFrame, model: DataFrame, threshold: float = 5.0)
 def rank_charges(scored: DataFrame) -> DataFrame:
     """Add each line's ``anomaly_rank`` in its account, from 1 for the highest score; ties share it.
 
-    Ranks follow from the number of lines per score, so no account's lines are sorted in one task.
+    Ranks follow from the number of lines per score, summed in blocks, so no account is sorted in one task.
     """
-    highest_first = Window.partitionBy("account_id").orderBy(F.desc("score"))
-    rank = F.sum("count").over(highest_first) - F.col("count") + 1
-    ranks = scored.groupBy("account_id", "score").count().select("account_id", "score", rank.alias("anomaly_rank"))
+    counts = scored.groupBy("account_id", "score").count().selectExpr(
+        "*", "count AS so_far", "-score AS place", "floor(-100 * log1p(score)) AS block"
+    )
+    running = running_sums_by_blocks(counts, ["account_id"], ["block"], ["place"], ["so_far"])
+    ranks = running.selectExpr("account_id", "score", "so_far - count + 1 AS anomaly_rank")
     return join_skewed(scored, ranks, ["account_id", "score"])
