@@ -9,10 +9,9 @@ from gastally.config import Rates
 from gastally.functions.calendar import month_key
 from gastally.functions.exact import MONEY_TOTAL, THOUSANDTH, or_zero, worth
 from gastally.operators.dispatch import ACCOUNT_DAY
+from gastally.operators.lines import ENERGY, FEE, arrears_charge
 from gastally.operators.readiness import price_days
-
-# Each check that is billed in arrears, with the column of the file log that holds its month.
-_BILLED_MONTHS = {"settlement": "settle_start", "trading_fee": "fee_month", "energy": "energy_month"}
+from gastally.sources.invoice_xml import BILL
 
 
 def daily_dues(
@@ -39,17 +38,26 @@ def daily_dues(
     )
 
 
-def unbilled_months(dues: DataFrame, bills: DataFrame) -> DataFrame:
-    """Per account, check and month that no bill covers: the amount to accrue, to the cent."""
-    billed = bills.unpivot(
-        "account_id",
-        [month_key(month).alias(check_name) for check_name, month in _BILLED_MONTHS.items()],
-        "check_name",
-        "check_month",
+def billed_days(quantities: DataFrame) -> DataFrame:
+    """Each account, check and gas day that a numbered line charges or credits.
+
+    A line counts whether or not it lies in the period that its document is checked for, and even if it
+    fails validation: the day has been billed all the same.
+    """
+    charge = F.when(F.col("folder") == BILL, arrears_charge("line_group", "line_name"))
+    checks = F.array(
+        F.when(
+            F.col("is_settlement"), "settlement"
+        ), F.when(charge == FEE, "trading_fee").when(charge == ENERGY, "energy")
     )
-    months = dues.groupBy("account_id", "check_name", month_key("gas_day").alias("check_month")).agg(
+    return quantities.where("sequenced").select(*ACCOUNT_DAY, F.explode(checks).alias("check_name")).dropna().distinct()
+
+
+def unbilled_months(dues: DataFrame, billed: DataFrame) -> DataFrame:
+    """Per account, check and month: the days that are due but not ``billed``, and their amount to the cent."""
+    unbilled = dues.join(billed, billed.columns, "left_anti")
+    return unbilled.groupBy("account_id", "check_name", month_key("gas_day").alias("check_month")).agg(
         F.count("*").alias("days"),
         F.count_if(F.isnull("due_eur")).alias("unpriced_days"),
         F.bround(or_zero(F.sum("due_eur")), 2).cast(MONEY_TOTAL).alias("accrued_eur"),
     )
-    return months.join(billed.distinct(), billed.columns, "left_anti")

@@ -41,8 +41,8 @@ def energy_lines(arrears: DataFrame) -> DataFrame:
     return arrears.where(F.col("charge") == ENERGY)
 
 
-def _is_known_category() -> Column:
-    return F.col("category").isin(*CATEGORY_FLOWS)
+def is_known_category(category: str = "category") -> Column:
+    return F.col(category).isin(*CATEGORY_FLOWS)
 
 
 def _with_expectation(days: DataFrame, flows: DataFrame, spot: DataFrame, rates: Rates) -> DataFrame:
@@ -128,7 +128,7 @@ def energy_differences(grid: DataFrame, tolerances: Tolerances) -> DataFrame:
 
 def energy_compare(differences: DataFrame) -> DataFrame:
     """The days of the categories that follow a flow. Other categories have nothing to go by."""
-    return differences.where(_is_known_category())
+    return differences.where(is_known_category())
 
 
 def _eur_diff() -> Column:
@@ -167,7 +167,7 @@ def energy_summary(compared: DataFrame, tolerances: Tolerances) -> DataFrame:
 
 def energy_results(summary: DataFrame, grid: DataFrame) -> DataFrame:
     """The verdicts, plus the plain totals of bills none of whose categories can be compared."""
-    comparable = F.bool_or(_is_known_category()).over(Window.partitionBy("invoice_id"))
+    comparable = F.bool_or(is_known_category()).over(Window.partitionBy("invoice_id"))
     uncompared = (
         grid.select(*BILL_MONTH, "category", "invoice_qty", "invoice_eur")
         .distinct()

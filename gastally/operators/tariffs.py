@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gastally.functions.exact import MONEY_TOTAL, QUANTITY_TOTAL, or_zero, ratio, total
@@ -19,7 +19,8 @@ def is_long_term() -> Column:
     return F.col("service_rate_type") == LONG_TERM
 
 
-def _tariff_lines(scope: DataFrame) -> DataFrame:
+def tariff_lines(scope: DataFrame) -> DataFrame:
+    """The tariff lines that are complete enough to be grouped."""
     return scope.where(~F.col("is_auction")).dropna(subset=list(GROUP_KEY))
 
 
@@ -29,7 +30,7 @@ def _first_given(name: str) -> Column:
 
 
 def _tariff_totals(scope: DataFrame, key: Sequence[str], *more: Column) -> DataFrame:
-    return _tariff_lines(scope).groupBy(*key).agg(
+    return tariff_lines(scope).groupBy(*key).agg(
         total("billed_amount", MONEY_TOTAL).alias("tariff_eur"),
         total("qty", QUANTITY_TOTAL).alias("total_qty"),
         total("volume_kwh", QUANTITY_TOTAL).alias("volume_kwh"),
@@ -63,22 +64,25 @@ def tariff_groups(scope: DataFrame) -> DataFrame:
     ).withColumnsRenamed({"capacity_kwh_h": "invoice_kwh_h", "up": "tariff", "up_unit": "tariff_unit"})
 
 
-def auction_summary(scope: DataFrame) -> DataFrame:
-    """Auction premiums per bill, month, direction and point."""
-    premiums = scope.where("is_auction").dropna(subset=list(POINT_KEY))
-    return premiums.groupBy(*POINT_KEY).agg(
+def _premium_totals(scope: DataFrame) -> DataFrame:
+    return scope.where("is_auction").groupBy(*POINT_KEY).agg(
         total("billed_amount", MONEY_TOTAL).alias("auction_eur"),
         distinct_list("contract_ref", ", ").alias("contracts"),
     )
 
 
+def auction_summary(scope: DataFrame) -> DataFrame:
+    """Auction premiums per bill, month, direction and point."""
+    return _premium_totals(scope.dropna(subset=list(POINT_KEY)))
+
+
 def premium_links(scope: DataFrame) -> DataFrame:
     """Each tariff group with each premium total of its month and direction that shares an auction.
 
     The auction id is part of the join key, so only real matches are ever formed. A pair that
     shares several auctions appears once.
     """
-    named = _tariff_lines(scope).select(
+    named = tariff_lines(scope).select(
         *GROUP_KEY, F.explode(auction_ids("contract_ref")).alias("auction_id")
     )
     premiums = auction_summary(scope).select(
@@ -126,10 +130,26 @@ def capacity_line_counts(scope: DataFrame) -> DataFrame:
     )
 
 
-def misattributed_premiums(premiums: DataFrame, links: DataFrame) -> DataFrame:
-    """The premium totals that the check loses, having no tariff group, or counts for several."""
-    uses = links.groupBy(*BILL_KEY, "billing_month", "direction", F.col("auction_location").alias("location")).count()
-    counted = premiums.join(uses, list(POINT_KEY), "left").select(
-        *premiums.columns, or_zero("count").alias("tariff_groups")
+def premium_uses(links: DataFrame) -> DataFrame:
+    """For each linked premium total: its ``tariff_groups``, and the ``compared_groups`` among them.
+
+    A group's premiums are compared only if together they are above 0.
+    """
+    is_compared = F.sum("auction_eur").over(Window.partitionBy(*GROUP_KEY)) > 0
+    point = (*BILL_KEY, "billing_month", "direction", F.col("auction_location").alias("location"))
+    return links.withColumn("is_compared", is_compared).groupBy(*point).agg(
+        F.count("*").alias("tariff_groups"), F.count_if("is_compared").alias("compared_groups")
+    )
+
+
+def misattributed_premiums(scope: DataFrame, links: DataFrame) -> DataFrame:
+    """The billed premiums that the check does not compare exactly once, with the ``reason``."""
+    reason = (
+        F.when(F.isnull("billing_month") | F.isnull("direction"), "no key")
+        .when(F.col("tariff_groups") == 0, "no group")
+        .when(F.col("compared_groups") == 0, "not positive")
+        .when(F.col("tariff_groups") > 1, "several groups")
     )
-    return counted.where("tariff_groups != 1")
+    premiums = _premium_totals(scope).join(premium_uses(links), list(POINT_KEY), "left")
+    premiums = premiums.fillna(0, ["tariff_groups"]).withColumn("reason", reason)
+    return premiums.where(F.isnotnull("reason")).drop("compared_groups")

@@ -34,12 +34,15 @@ LINE_TYPE = "Variable Trading Fee"
 _DAILY_SUMS = ("entry_qty_mwh", "exit_qty_mwh", "entry_amount_eur", "exit_amount_eur", "total_amount_eur")
 
 
+def fee_lines(arrears: DataFrame) -> DataFrame:
+    return arrears.where((F.col("charge") == FEE) & is_entry_or_exit())
+
+
 def fee_daily(arrears: DataFrame) -> DataFrame:
     """Each bill's entry and exit fee side by side per day. A one-sided day has no total."""
     is_entry, is_exit = F.col("direction") == "Entry", F.col("direction") == "Exit"
     qty, amount = F.col("qty"), F.col("amount")
-    fees = arrears.where((F.col("charge") == FEE) & is_entry_or_exit())
-    days = fees.groupBy(*BILL_MONTH, "gas_day").agg(
+    days = fee_lines(arrears).groupBy(*BILL_MONTH, "gas_day").agg(
         F.sum(F.when(is_entry, qty)).cast(QUANTITY_TOTAL).alias("entry_qty_mwh"),
         F.min_by("up", F.when(is_entry, F.col("line_ord"))).alias("up_eur_mwh"),
         F.sum(F.when(is_entry, amount)).cast(MONEY_TOTAL).alias("entry_amount_eur"),
@@ -172,3 +175,9 @@ def fee_unmapped_contracts(grid: DataFrame, mapping_problems: DataFrame) -> Data
     """Per bill, the hub contracts whose volume in its month is lost or doubled by the mapping."""
     months = unmapped_contracts(mapping_problems, month_key("gas_day").alias("check_month"))
     return join_skewed(grid.select(*BILL_MONTH).distinct(), months, ["account_id", "check_month"])
+
+
+def billed_positions(grid: DataFrame, positions: DataFrame) -> DataFrame:
+    """Per bill, its account's net positions in the month for which it charges a fee."""
+    dated = positions.withColumn("check_month", month_key("gas_day"))
+    return join_skewed(grid.select(*BILL_MONTH).distinct(), dated, ["account_id", "check_month"])
