@@ -59,6 +59,23 @@ class Tolerances(_ExactSettings):
     dispute_eur: Decimal = Decimal("1")
 
 
+@dataclass(frozen=True)
+class Sites:
+    """The end-user sites of each check, if they are not the domestic ones of the sites table.
+
+    A list may also be given as one text with commas between the codes.
+    """
+
+    settlement_sites: tuple[str, ...] | None = None
+    energy_sites: tuple[str, ...] | None = None
+
+    def __post_init__(self) -> None:
+        for setting in fields(self):
+            if (given := getattr(self, setting.name)) is not None:
+                codes = filter(None, given.split(",")) if isinstance(given, str) else given
+                object.__setattr__(self, setting.name, tuple(sorted(set(codes))))
+
+
 @dataclass(frozen=True)
 class AuditConfig:
     """Everything that an audit needs to know besides its input tables."""
@@ -66,3 +83,4 @@ class AuditConfig:
     market: Market = field(default_factory=Market)
     rates: Rates = field(default_factory=Rates)
     tolerances: Tolerances = field(default_factory=Tolerances)
+    sites: Sites = field(default_factory=Sites)

@@ -118,9 +118,9 @@ def quantities_of(items: DataFrame, *carried: str) -> DataFrame:
     )
 
 
-def files_of(items: DataFrame) -> DataFrame:
+def files_of(items: DataFrame, *carried: str) -> DataFrame:
     """One row per file: its status, what it yielded, and the periods it covers."""
-    return items.groupBy(*FILE_COLUMNS, "status").agg(
+    return items.groupBy(*FILE_COLUMNS, "status", *carried).agg(
         F.coalesce(F.max("product_count"), F.lit(0)).cast("long").alias("products"),
         F.coalesce(F.max("line_no"), F.lit(0)).alias("invoice_lines"),
         F.count_if(F.isnotnull("line_no") & F.isnull("line_ord")).alias("empty_lines"),
@@ -142,6 +142,24 @@ def billed_quantities(quantities: DataFrame) -> DataFrame:
     )
 
 
+def stored_form(items: DataFrame) -> DataFrame:
+    """The items for landing: first the columns of ``billed_quantities``, then the rest, then which texts were empty."""
+    empty = ", ".join(f"if({name} = '', '{name}', NULL)" for name in _TEXTS)
+    return items.selectExpr(
+        *[f"nullif({name}, '') AS {name}" if name in _TEXTS else name for name in _BILLED_QUANTITY],
+        *[name for name in items.columns if name not in _BILLED_QUANTITY],
+        f"concat_ws(',', {empty}) AS empty_texts",
+    )
+
+
+def from_stored_form(stored: DataFrame) -> DataFrame:
+    """Undo ``stored_form``."""
+    restored = {
+        name: F.expr(f"coalesce({name}, if(find_in_set({name!r}, empty_texts) > 0, '', NULL))") for name in _TEXTS
+    }
+    return stored.withColumns(restored).drop("empty_texts")
+
+
 def rejected_quantities(quantities: DataFrame, *carried: str) -> DataFrame:
     """The quantities that fail validation, with the reason and the required fields they lack."""
     missing = [F.when(F.isnull(name), name) for name in _REQUIRED]
@@ -158,9 +176,8 @@ def rejected_quantities(quantities: DataFrame, *carried: str) -> DataFrame:
 
 
 def quarantine(items: DataFrame) -> DataFrame:
-    """All that was set aside: rejected quantities and, without a ``line_ord``, unreadable files."""
-    unreadable = items.where(F.col("status") == "unreadable").select(
-        *FILE_COLUMNS, F.col("status").alias("reason")
-    )
+    """All that was set aside: rejected quantities and, without a ``line_ord``, unreadable and misplaced files."""
+    reason = F.when(F.isnull("account_id"), "misplaced").when(F.col("status") == "unreadable", "unreadable")
+    files = items.where(reason.isNotNull()).select(*FILE_COLUMNS, reason.alias("reason"))
     rejected = rejected_quantities(items, "file_name", "received_at")
-    return rejected.unionByName(unreadable, allowMissingColumns=True)
+    return rejected.unionByName(files, allowMissingColumns=True)

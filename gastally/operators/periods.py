@@ -34,11 +34,14 @@ def period_aggregates() -> list[Column]:
 
     The invoice month is the latest month of capacity, and the arrears month the earliest month of
     fees or energy. ``fee_month`` and ``energy_month`` repeat it if that charge occurs in it.
+    No deal profile that starts before ``book_start`` can bear on the bill.
 
     The first dated settlement line starts the settlement period, even if it holds no quantity. If
     its date is unusable there is no period: a later line may be a correction for another month.
     """
-    billing_month = F.when(F.isnotnull("line_ord") & is_capacity_line(), month_of("billing_start"))
+    is_capacity = F.isnotnull("line_ord") & is_capacity_line()
+    billing_month = F.when(is_capacity, month_of("billing_start"))
+    first_capacity_day = F.min(F.when(is_capacity, F.col("gas_day")))
     charge = F.when(is_complete_charge(), arrears_charge("line_group", "line_name"))
     dated_settlement = is_settlement_line() & F.col("has_billing_start")
 
@@ -52,6 +55,7 @@ def period_aggregates() -> list[Column]:
         F.size(F.collect_set(billing_month)).cast("long").alias("billing_months"),
         F.max(billing_month).alias("invoice_month"),
         F.min(billing_month).alias("earliest_month"),
+        F.least(F.min(billing_month), F.add_months(F.max(billing_month), -1), first_capacity_day).alias("book_start"),
         F.coalesce(arrears_month, F.max(billing_month)).alias("arrears_start"),
         F.when(has_fee, arrears_month).alias("fee_month"),
         F.when(has_energy, arrears_month).alias("energy_month"),

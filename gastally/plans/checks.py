@@ -10,7 +10,7 @@ from typing import TypeVar
 
 from pyspark.sql import DataFrame
 
-from gastally.operators import status
+from gastally.operators import gaps, status
 from gastally.plans.steps import AuditSteps
 from gastally.session import run_together
 
@@ -29,6 +29,7 @@ class Check:
         comparison: The step that sets invoiced against expected, from which all the rest follows.
         tables: The steps that are saved. The first holds the invoiced and expected amounts.
         outcomes: Gives the outcome of each bill that has findings.
+        payable: Picks from the first table the amounts that add up to what the account pays.
         without_findings: The status of a bill that was checked but has none.
     """
 
@@ -39,8 +40,13 @@ class Check:
     comparison: str
     tables: tuple[str, ...]
     outcomes: Callable[[AuditSteps], DataFrame]
+    payable: Callable[[DataFrame], DataFrame] | None = None
     without_findings: str = status.PASS
 
+    def gaps(self, results: DataFrame) -> DataFrame:
+        """The money at stake per bill, from rows of the first table."""
+        return gaps.bill_gaps(self.payable(results) if self.payable else results, self.name)
+
     def status(self, steps: AuditSteps) -> DataFrame:
         return status.check_status(steps.files, self.outcomes(steps), self.name, self.month, self.without_findings)
 
@@ -62,6 +68,7 @@ SETTLEMENT = Check(
     comparison="settlement_days",
     tables=("settlement_summary", "settlement_days", "settlement_flags"),
     outcomes=lambda steps: status.settlement_outcomes(steps.settlement_days),
+    payable=gaps.settlement_payable,
 )
 TRADING_FEE = Check(
     name="trading_fee",

@@ -2,19 +2,21 @@
 
 from __future__ import annotations
 
-from functools import partial
+from functools import partial, reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gastally.errors import NoBillsError
 from gastally.operators import documents
 from gastally.session import run_together
-from gastally.sinks.period_table import PeriodTable, distinct_periods
-from gastally.sinks.store import RECEIVED_MONTH, Store, with_period
+from gastally.sinks.period_table import PeriodTable
+from gastally.sinks.store import ITEM_KIND, ITEM_TABLES, RECEIVED_MONTH, Store, with_period
 from gastally.sources.invoice_xml import decode_invoices
 from gastally.storage import Scratch
 
+_PLACE = ("invoice_id", "account_id", RECEIVED_MONTH)
+
 
 def require_bills(invoice_files: DataFrame) -> None:
     if documents.bill_files(invoice_files).isEmpty():
@@ -22,46 +24,110 @@ def require_bills(invoice_files: DataFrame) -> None:
 
 
 def ingest_invoices(invoice_files: DataFrame, store: Store) -> DataFrame:
-    """Land the files that ``store`` does not have yet, and return its whole ingest log.
+    """Land the files whose ids ``store`` does not have yet, and return its whole ingest log.
 
     The tables are ``billed_quantities``, ``quarantine`` (unreadable files and rejected quantities,
     with the reason) and ``ingest_log`` (one row per file, with its counts and periods).
     """
     require_bills(invoice_files)
     with Scratch(store.spark) as scratch:
-        land_new_files(invoice_files, store, scratch)
+        Landing(invoice_files, store, scratch).commit()
     return store.read("ingest_log")
 
 
-def land_new_files(invoice_files: DataFrame, store: Store, scratch: Scratch) -> None:
-    """Parse and store the files that are not in the log.
+def landed_quantities(store: Store, files: DataFrame, with_neighbours: bool = False) -> DataFrame:
+    """The stored quantities of some rows of the ingest log, in the form that the checks start from.
 
-    The log is written last. Rows that a stopped run left in the other tables belong to files that
-    are still unlogged, and are replaced when those are landed again.
+    ``with_neighbours`` leaves in those of other files in the same partitions. That spares a join of all
+    quantities when nearly all are wanted; results are only ever saved for the files of a run.
     """
-    new_files = _unlogged_files(invoice_files, store.table("ingest_log"), scratch)
-    items = scratch.stage(documents.flatten_invoices(decode_invoices(new_files)), "items")
-    log = scratch.stage(with_period(documents.files_of(items), RECEIVED_MONTH), "log")
-    new_ids, months = log.select("invoice_id"), distinct_periods(log, RECEIVED_MONTH)
-    contents = {
-        "billed_quantities": documents.quantities_of(with_period(items, RECEIVED_MONTH), RECEIVED_MONTH),
-        "quarantine": with_period(documents.quarantine(items), RECEIVED_MONTH),
-    }
-    run_together(partial(store.table(name).replace, rows, new_ids, periods=months) for name, rows in contents.items())
-    store.table("ingest_log").replace(log, new_ids, periods=months)
-
-
-def _unlogged_files(files: DataFrame, log: PeriodTable, scratch: Scratch) -> DataFrame:
-    """The files that are not in the log, each once.
-
-    Ids and times are looked at first, without the XML. The scan can then skip all that was received
-    before the first new file, and XML is shuffled for repeats only if a file really came twice.
+    table = store.table("billed_quantities")
+    stored = table.read_partitions(table.partitions_of(files))
+    wanted = stored if with_neighbours else stored.join(files, "invoice_id", "left_semi")
+    return documents.quantities_of(documents.from_stored_form(wanted))
+
+
+class Landing:
+    """Parses the files that are not in the log, and writes their items, once, into the store.
+
+    With ``changed_too``, files that differ from their logged form are landed again, at the price of
+    reading all texts. ``files`` then holds the log rows of all given files, old or new.
+
+    The files count as landed only after ``commit``. Rows that a stopped run left in the other tables
+    belong to files that are not logged as they are, and are replaced when those are landed again.
     """
-    received = F.col("received_at")
-    new = files.groupBy("invoice_id").agg(F.count("*").alias("copies"), F.min(received).alias("received_at"))
-    if log.exists():
-        new = scratch.stage(new.join(log.read(), "invoice_id", "left_anti"), "new")
-        files = files.join(new, "invoice_id", "left_semi")
-    earliest, has_repeats = new.agg(F.min(received).cast("string"), F.max("copies") > 1).first()
-    files = files.where(received >= F.lit(earliest).cast("timestamp_ntz"))
-    return files.dropDuplicates(["invoice_id"]) if has_repeats else files
+
+    def __init__(self, invoice_files: DataFrame, store: Store, scratch: Scratch, changed_too: bool = False) -> None:
+        self._store, log = store, store.table("ingest_log")
+        tables = [store.table(name) for name in ITEM_TABLES]
+        invoice_files = invoice_files.withColumn("fingerprint", _fingerprint())
+        given = scratch.stage(_with_log_rows(invoice_files, log, changed_too), "given")
+        self._new = new = given.where("is_new")
+        places = new.select(*_PLACE)
+        if log.exists():
+            places = places.union(new.select(*[f"logged.{name}" for name in _PLACE]))
+        selecting = partial(_files_to_parse, invoice_files, given)
+        self._partitions, to_parse = run_together([partial(log.partitions_of, places), selecting])
+
+        parsed = documents.flatten_invoices(decode_invoices(to_parse))
+        items = with_period(documents.stored_form(parsed), RECEIVED_MONTH)
+        is_first = not any(table.exists() for table in tables)
+        run_together(partial(table.make_room, items, new.select("invoice_id"), self._partitions) for table in tables)
+        kind = F.when(F.isnotnull("line_ord"), ITEM_TABLES[0]).otherwise(ITEM_TABLES[1])
+        tables[0].append_to_siblings(items.withColumn(ITEM_KIND, kind))
+
+        # Files that were landed before share these partitions, and are dropped after aggregating or filtering.
+        stored = reduce(
+            DataFrame.unionByName, run_together(partial(t.read_partitions, self._partitions) for t in tables)
+        )
+        new_log, self._quarantine = (
+            with_period(rows if is_first else rows.join(new, "invoice_id", "left_semi"), RECEIVED_MONTH)
+            for rows in (documents.files_of(stored, "fingerprint"), documents.quarantine(stored))
+        )
+        self.files = self._log = scratch.stage(new_log, "log")
+        if log.exists():
+            self.files = self._log.unionByName(given.where("NOT is_new").select("logged.*"))
+
+    def commit(self) -> None:
+        """Save the quarantine, and last of all the log."""
+        for name, rows in (("quarantine", self._quarantine), ("ingest_log", self._log)):
+            self._store.table(name).replace(rows, self._new.select("invoice_id"), within=self._partitions)
+
+
+def _fingerprint() -> Column:
+    return F.xxhash64(*documents.FILE_COLUMNS, "xml_text")
+
+
+def _with_log_rows(files: DataFrame, log: PeriodTable, changed_too: bool) -> DataFrame:
+    """Each file's place and number of ``copies``, whether it ``is_new``, and its ``logged`` row if there is a log."""
+    described = [F.min(name).alias(name) for name in ("account_id", "received_at")]
+    texts = [F.collect_set("fingerprint").alias("fingerprints")] if changed_too and log.exists() else []
+    given = with_period(
+        files.groupBy("invoice_id").agg(F.count("*").alias("copies"), *described, *texts), RECEIVED_MONTH
+    )
+    if not log.exists():
+        return given.withColumn("is_new", F.lit(True))
+    log.recover()
+    # A changed file may have come from any account.
+    rows = log.read() if changed_too else log.read_accounts(files)
+    known = F.array_contains("fingerprints", F.col("logged.fingerprint")) if changed_too else F.isnotnull("logged")
+    logged = rows.select("invoice_id", F.struct("*").alias("logged"))
+    return given.join(logged, "invoice_id", "left").withColumn("is_new", ~known.eqNullSafe(True))
+
+
+def _files_to_parse(files: DataFrame, given: DataFrame) -> DataFrame:
+    """The new files, each once.
+
+    The scan skips all that was received before the first of them. XML meets a join only if some files
+    are to be left out, and is shuffled for repeats only where a file really came twice.
+    """
+    earliest, repeats, others = given.selectExpr(
+        "string(min(received_at) FILTER (WHERE is_new))", "count_if(is_new AND copies > 1)", "count_if(NOT is_new)"
+    ).first()
+    files = files.where(F.col("received_at") >= F.lit(earliest).cast("timestamp_ntz"))
+
+    def those(condition: str) -> DataFrame:
+        return files.join(given.where(condition), ["invoice_id", "received_at"], "left_semi")
+
+    single = those("is_new AND copies = 1") if repeats or others else files
+    return single.unionByName(those("is_new AND copies > 1").dropDuplicates(["invoice_id"])) if repeats else single

@@ -1,11 +1,14 @@
-"""Confine the scans of an account's own records to what the bills in a run can need.
+"""Confine the work on an account's own records to what the bills in a run can need.
 
 A monthly run audits one month against years of records, and an on-demand run one account against
-all. The joins would drop the rest anyway; literal filters let the scans skip it unread.
+all. The joins would drop the rest anyway. Literal ranges let the scans skip most of it unread, and a
+semi-join on account and month drops what lies between the ranges before it is worked on.
 """
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -14,35 +17,59 @@ from gastally.session import run_together
 from gastally.sources.invoice_xml import BILL
 from gastally.sources.tables import Inputs
 
-# Beyond this many accounts a list no longer helps a scan, and only their range is applied.
-_MOST_LISTED_ACCOUNTS = 100
 
+@dataclass(frozen=True)
+class Reach:
+    """What some bills can need of the own records."""
+
+    inputs: Inputs
+    """The inputs with range filters on dispatch, the trade feed, the mapping and the deals."""
+    months: DataFrame
+    """Each ``billed_account`` with each ``billed_month`` of settlement, fees or energy."""
+    profiles: Column
+    """The condition on the dates of deal profiles. Net billing is decided without it."""
+
+    def billed(self, days: DataFrame) -> DataFrame:
+        """Those of the daily totals that lie in a billed month.
+
+        Spark moves the join below the aggregate exactly when the months are few enough to broadcast,
+        so hourly rows are never shuffled for it.
+        """
+        same = (F.col("account_id") == F.col("billed_account")) & (month_of("gas_day") == F.col("billed_month"))
+        return days.join(self.months, same, "left_semi")
 
-def prune_records(inputs: Inputs, files: DataFrame) -> Inputs:
-    """``inputs`` with dispatch, trade feed and deals cut to the accounts and months of the bills."""
+
+def reach_of(inputs: Inputs, files: DataFrame) -> Reach:
+    """The reach of the bills among ``files``, a stored part of the file log."""
     bills = files.where(F.col("folder") == BILL)
-    starts = ("settle_start", "fee_month", "energy_month")
-    bounds = bills.agg(
-        F.min("account_id").alias("lowest"),
-        F.max("account_id").alias("highest"),
-        month_of(F.min(F.least(*starts))).cast("string").alias("first_day"),
-        F.add_months(month_of(F.max(F.greatest(*starts))), 1).cast("string").alias("day_after"),
+    starts = F.explode(F.array(month_of("settle_start"), "fee_month", "energy_month"))
+    months = bills.select(F.col("account_id").alias("billed_account"), starts.alias("billed_month")).dropna()
+    # One row per calendar month, so one old line costs one more month of its account and no more.
+    by_month = months.groupBy("billed_month").agg(
+        F.min("billed_account").alias("low"), F.max("billed_account").alias("high")
     )
-    some_accounts = bills.select("account_id").distinct().limit(_MOST_LISTED_ACCOUNTS + 1)
-    reach, accounts = run_together([bounds.first, some_accounts.collect])
-
-    if len(accounts) <= _MOST_LISTED_ACCOUNTS:
-        of_accounts = F.col("account_id").isin([row.account_id for row in accounts])
-    else:
-        of_accounts = F.col("account_id").between(reach.lowest, reach.highest)
+    by_month = by_month.selectExpr(
+        "string(billed_month) AS start", "string(add_months(billed_month, 1)) AS stop", "low", "high"
+    )
+    overall = bills.selectExpr(
+        "min(account_id)", "max(account_id)", "string(min(book_start))", "string(last_day(max(invoice_month)))"
+    )
+    ranges, (lowest, highest, first_day, last_day) = run_together([by_month.collect, overall.first])
 
-    def in_months(name: str, data_type: str) -> Column:
-        start, end = (F.lit(day).cast(data_type) for day in (reach.first_day, reach.day_after))
-        return (F.col(name) >= start) & (F.col(name) < end)
+    def in_billed_months(column: str, data_type: str) -> Column:
+        terms = [
+            f"account_id >= {low} AND account_id <= {high} "
+            f"AND {column} >= {data_type} '{start}' AND {column} < {data_type} '{stop}'"
+            for start, stop, low, high in sorted(ranges)
+        ]
+        return F.expr(" OR ".join(terms) or "false")
 
-    return inputs.where(
+    of_accounts = F.col("account_id").between(lowest, highest)
+    pruned = inputs.where(
         deals=of_accounts,
         shipper_mapping=of_accounts,
-        dispatch=of_accounts & in_months("gas_day", "date"),
-        trade_feed=of_accounts & in_months("delivery_time", "timestamp_ntz"),
+        dispatch=in_billed_months("gas_day", "DATE"),
+        trade_feed=in_billed_months("delivery_time", "TIMESTAMP_NTZ"),
     )
+    dated = (F.col("start_date") >= F.lit(first_day).cast("date")) & (F.col("end_date") <= F.lit(last_day).cast("date"))
+    return Reach(pruned, months, dated)

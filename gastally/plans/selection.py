@@ -10,23 +10,26 @@ from pyspark.sql import functions as F
 from gastally.errors import UnknownBillError
 from gastally.operators.documents import bill_files
 from gastally.sources.invoice_xml import SELFBILL
+from gastally.sources.tables import ACCOUNT_TABLES, Inputs
 from gastally.storage import Scratch
 
 
-def select_files(files: DataFrame, file_names: Mapping[int, str] | None, scratch: Scratch) -> DataFrame:
-    """One bill per account, and all self-bills of those accounts, since any of them may pair with it.
+def select_bills(inputs: Inputs, file_names: Mapping[int, str] | None, scratch: Scratch) -> Inputs:
+    """``inputs`` with one bill per account, and all self-bills of those accounts, since any may pair with it.
 
-    Without ``file_names``, each account's first bill by name is taken.
+    Without ``file_names``, each account's first bill by name is taken. With them, other accounts' records go too.
     """
     if file_names is None:
+        files = inputs["invoice_files"]
         chosen = scratch.stage(_first_per_account(bill_files(files)), "chosen")
     else:
-        files = files.where(F.col("account_id").isin(list(file_names)))
+        inputs = inputs.where(**dict.fromkeys(ACCOUNT_TABLES, F.col("account_id").isin(list(file_names))))
+        files = inputs["invoice_files"]
         chosen = _named_bills(files, file_names, scratch)
     # Bills are joined on their own id, which spreads them evenly if the join has to shuffle.
     bills = bill_files(files).join(chosen, "invoice_id", "left_semi")
     selfbills = files.where(F.col("folder") == SELFBILL).join(chosen, "account_id", "left_semi")
-    return bills.unionByName(selfbills)
+    return inputs.with_tables(invoice_files=bills.unionByName(selfbills))
 
 
 def _first_per_account(bills: DataFrame) -> DataFrame:

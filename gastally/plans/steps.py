@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import cached_property, partial
 from threading import Lock
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from gastally.config import AuditConfig
 from gastally.operators import (
@@ -24,8 +26,9 @@ from gastally.operators import (
     tariffs,
     trading_fee,
 )
+from gastally.plans.pruning import Reach, reach_of
 from gastally.session import run_together
-from gastally.sources.invoice_xml import decode_invoices
+from gastally.sources.invoice_xml import BILL, decode_invoices
 from gastally.sources.tables import Inputs
 from gastally.storage import Scratch
 
@@ -42,7 +45,9 @@ class AuditSteps:
         config = config or AuditConfig()
         self.inputs = inputs
         self.market, self.rates, self.tolerances = config.market, config.rates, config.tolerances
+        self.sites = config.sites
         self._scratch = scratch
+        self._reach: Reach | None = None
         self._kept: set[str] = set()
         self._locks: dict[str, Lock] = {}
 
@@ -70,6 +75,21 @@ class AuditSteps:
         run_together(partial(self.keep, name) for name in steps)
         return self
 
+    def from_landed(self, files: DataFrame, quantities: DataFrame) -> AuditSteps:
+        """Start from stored rows of the file log and their quantities, and read only the records that they need."""
+        self.files, self.quantities = files, quantities
+        self._kept |= {"files", "quantities"}
+        return self.only_billed()
+
+    def only_billed(self) -> AuditSteps:
+        """Confine the steps on own records that are built from now on to the bills' accounts and months."""
+        self._reach = reach_of(self.inputs, self.keep("files").files)
+        self.inputs = self._reach.inputs
+        return self
+
+    def _billed(self, days: DataFrame) -> DataFrame:
+        return self._reach.billed(days) if self._reach else days
+
     # Invoices
 
     @cached_property
@@ -84,9 +104,24 @@ class AuditSteps:
     def quantities(self) -> DataFrame:
         return documents.quantities_of(self.items)
 
+    @cached_property
+    def bill_items(self) -> DataFrame:
+        """``items`` for steps that have no use for self-bills: unless they are kept anyway, none is parsed."""
+        if "items" in self._kept:
+            return self.items
+        return documents.flatten_invoices(decode_invoices(self.inputs["invoice_files"].where(F.col("folder") == BILL)))
+
+    @cached_property
+    def bill_quantities(self) -> DataFrame:
+        return self.quantities if "quantities" in self._kept else documents.quantities_of(self.bill_items)
+
+    @cached_property
+    def bills(self) -> DataFrame:
+        return documents.bill_files(self.files if "files" in self._kept else documents.files_of(self.bill_items))
+
     @cached_property
     def charge_lines(self) -> DataFrame:
-        return lines.charge_lines(self.quantities)
+        return lines.charge_lines(self.bill_quantities)
 
     @cached_property
     def arrears_lines(self) -> DataFrame:
@@ -100,12 +135,20 @@ class AuditSteps:
 
     @cached_property
     def dispatch_days(self) -> DataFrame:
-        return dispatch.dispatch_days(self.home_dispatch)
+        return self._billed(dispatch.dispatch_days(self.home_dispatch))
 
-    @property
-    def _dispatch(self) -> DataFrame:
+    def _from_dispatch(self, totals: Callable[..., DataFrame], *arguments: object) -> DataFrame:
         """One reader is best served by its own narrow scan, and several by the kept daily totals."""
-        return self.dispatch_days if "dispatch_days" in self._kept else self.home_dispatch
+        if "dispatch_days" in self._kept:
+            return totals(self.dispatch_days, *arguments)
+        return self._billed(totals(self.home_dispatch, *arguments))
+
+    def _sites_with(self, domestic: tuple[str, ...] | None) -> DataFrame:
+        """The sites table, with a check's own list of end-user sites if it has one."""
+        if domestic is None:
+            return self.inputs["sites"]
+        others = (F.col("site_kind") != dispatch.DOMESTIC) & ~F.col("site_code").isin(*domestic)
+        return self.inputs["sites"].where(others).union(self.inputs.with_sites(domestic)["sites"])
 
     @cached_property
     def spot_prices(self) -> DataFrame:
@@ -115,7 +158,7 @@ class AuditSteps:
 
     @cached_property
     def capacity_lines(self) -> DataFrame:
-        return lines.capacity_lines(self.quantities)
+        return lines.capacity_lines(self.bill_quantities)
 
     @cached_property
     def capacity_scope(self) -> DataFrame:
@@ -141,7 +184,8 @@ class AuditSteps:
     def eligible_profiles(self) -> DataFrame:
         tables = self.inputs
         at_home = deal_book.home_locations(tables["locations"], tables["location_countries"], self.market.country)
-        return deal_book.eligible_profiles(tables["deals"], tables["deal_profiles"], at_home)
+        dated = self._reach.profiles if self._reach else None
+        return deal_book.eligible_profiles(tables["deals"], tables["deal_profiles"], at_home, dated)
 
     @cached_property
     def book(self) -> DataFrame:
@@ -165,7 +209,7 @@ class AuditSteps:
 
     @cached_property
     def capacity_results(self) -> DataFrame:
-        return capacity.capacity_results(self.reconciled_capacity, self.files)
+        return capacity.capacity_results(self.reconciled_capacity, self.bills)
 
     @cached_property
     def capacity_flags(self) -> DataFrame:
@@ -187,7 +231,7 @@ class AuditSteps:
 
     @cached_property
     def site_totals(self) -> DataFrame:
-        return dispatch.site_totals(self._dispatch, self.inputs["sites"])
+        return self._from_dispatch(dispatch.site_totals, self._sites_with(self.sites.settlement_sites))
 
     @cached_property
     def site_allocations(self) -> DataFrame:
@@ -224,7 +268,7 @@ class AuditSteps:
 
     @cached_property
     def hub_nominations(self) -> DataFrame:
-        return dispatch.hub_nominations(self._dispatch, self.market)
+        return self._from_dispatch(dispatch.hub_nominations, self.market)
 
     @cached_property
     def mapping_problems(self) -> DataFrame:
@@ -244,7 +288,7 @@ class AuditSteps:
 
     @cached_property
     def traded_volumes(self) -> DataFrame:
-        return hub.traded_volumes(self.latest_feed)
+        return self._billed(hub.traded_volumes(self.latest_feed))
 
     @cached_property
     def net_positions(self) -> DataFrame:
@@ -282,7 +326,7 @@ class AuditSteps:
 
     @cached_property
     def daily_flows(self) -> DataFrame:
-        return dispatch.daily_flows(self._dispatch, self.inputs["sites"])
+        return self._from_dispatch(dispatch.daily_flows, self._sites_with(self.sites.energy_sites))
 
     @cached_property
     def energy_lines(self) -> DataFrame:

@@ -1,4 +1,4 @@
-"""A Parquet table, partitioned by month or day, in which a re-run replaces its own earlier rows."""
+"""A Parquet table, partitioned by period and account bucket, in which a re-run replaces its own rows."""
 
 from __future__ import annotations
 
@@ -7,33 +7,37 @@ import secrets
 from collections.abc import Collection, Sequence
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from gastally.functions.joins import join_with_nulls
 from gastally.session import run_together
+from gastally.sinks.catalog import register_table
 from gastally.storage import Folder, FreshFolder
 
 _log = logging.getLogger(__name__)
 
-_NO_PERIOD = "__HIVE_DEFAULT_PARTITION__"
-_READY = "_READY"
-_PUBLISHED = "_PUBLISHED"
+ACCOUNTS_PER_BUCKET = 64
 
+# A period, and the lowest account id that a bucket can hold.
+Partition = tuple[str, int]
 
-def distinct_periods(rows: DataFrame, column: str) -> list[str]:
-    """The months or days that ``rows`` touch, to confine a read or a save to their partitions."""
-    return [period for (period,) in rows.select(column).distinct().collect() if period]
+_NO_VALUE = "__HIVE_DEFAULT_PARTITION__"
+_READY = "_READY"
+_PUBLISHED = "_PUBLISHED"
 
 
 class PeriodTable:
-    """Plain Parquet that any tool can read, with one partition per value of ``period_column``.
+    """Plain Parquet that any tool can read, with one partition per period and range of account ids.
 
-    The partition for "no period" holds files without rows that carry the table's columns, so the
-    table has its full schema even while it is empty. With ``order_by``, rows are gathered into
-    evenly sized files and sorted, which lets readers skip by account; without it, they are written
-    without a shuffle. A table takes one writer at a time.
+    A save rewrites only the partitions in which it displaces rows. A bucket is a fixed range of ids, so
+    that cost does not grow with the number of accounts. The partition for "no period" holds files
+    without rows that carry the table's columns, so the table has its full schema even while it is empty.
+
+    With ``order_by``, rows are gathered into evenly sized files and sorted; without it, they are written
+    without a shuffle. With ``catalog_name``, every save also brings that catalog table up to date.
+    A table takes one writer at a time.
     """
 
     def __init__(
@@ -42,64 +46,90 @@ class PeriodTable:
         path: str,
         period_column: str = "check_month",
         order_by: Sequence[str] = ("account_id",),
+        accounts_per_bucket: int = ACCOUNTS_PER_BUCKET,
+        catalog_name: str | None = None,
     ) -> None:
         self.period_column = period_column
+        # The width is part of the name, so a table cannot be continued with another one by mistake.
+        self._keys = (period_column, f"accounts_by_{accounts_per_bucket}")
+        self._bucket_width = accounts_per_bucket
         self._spark = spark
         self._order_by = order_by
+        self._catalog_name = catalog_name
         self._folder = Folder(spark, path)
-        self._layouts = self._folder.child(f"{period_column}={_NO_PERIOD}")
+        self._layouts = self._folder.child(self._subfolder((_NO_VALUE, _NO_VALUE)))
         self._staged = self._folder.child("_staged")
         self._schemas: dict[tuple[str, ...], StructType] = {}
 
     def exists(self) -> bool:
         return bool(self._layout_files())
 
+    def partitions_of(self, keys: DataFrame) -> set[Partition]:
+        """The partitions that rows with these accounts and periods lie in, to confine a read or a save."""
+        found = keys.select(self.period_column, self._bucket()).distinct().collect()
+        return {(period, bucket) for period, bucket in found if period}
+
     def read(self, periods: Collection[str] | None = None) -> DataFrame:
         """The stored rows, optionally of some periods only. Columns added later are null on old rows."""
-        return self._scan(self._stored_schema(), periods)
+        return self._scan(self._stored_schema(), None if periods is None else self._list(self._folder, periods))
+
+    def read_partitions(self, partitions: Collection[Partition]) -> DataFrame:
+        return self._scan(self._stored_schema(), partitions)
+
+    def read_accounts(self, accounts: DataFrame) -> DataFrame:
+        """All periods of the buckets that hold these accounts."""
+        buckets = {bucket for (bucket,) in accounts.select(self._bucket()).distinct().collect()}
+        return self.read_partitions([(period, bucket) for period in self._periods(self._folder) for bucket in buckets])
 
-    def replace(self, rows: DataFrame, *scopes: DataFrame, periods: Collection[str] | None = None) -> None:
+    def replace(self, rows: DataFrame, *scopes: DataFrame, within: Collection[Partition] | None = None) -> None:
         """Store ``rows`` in place of the stored rows that match a row of any of the ``scopes``.
 
         A scope holds key columns of the table, such as account and month. Keys without new rows
         are cleared. If no stored row matches, ``rows`` are simply appended. The table is created if
-        it is missing and widened if ``rows`` has new columns. A caller that knows all ``periods``
-        concerned spares the search through the others.
+        it is missing and widened if ``rows`` has new columns. A caller that knows ``within`` which
+        partitions the old rows lie spares the search through the others.
 
         Provided that the scopes cover ``rows``, a save may be repeated or stopped at any point:
         running it again gives the same table.
         """
         if not self._folder.exists():
             self._create(rows)
-            return
-        stored = self._scan(self._prepare_for(rows), periods)
-        matches = [_matching(stored, scope, "left_semi").select(self.period_column) for scope in scopes]
-        stale = distinct_periods(reduce(DataFrame.union, matches), self.period_column) if scopes else []
-        if stale:
-            filled = distinct_periods(rows, self.period_column) if periods is None else periods
-            self.rewrite({*stale, *filled}, rows, *scopes)
+        elif stale := self._stale_partitions(self._prepare_for(rows), scopes, within):
+            self._displace(stale | self.partitions_of(rows), rows, scopes)
         else:
-            self._append(rows, self._folder)
+            self._append(rows, self._folder.path)
             _log.info("Appended to %s", self._folder.path)
+        self.register()
 
-    def rewrite(self, periods: Collection[str], rows: DataFrame, *scopes: DataFrame) -> None:
-        """``replace`` for a caller that expects to displace rows, all of them within ``periods``.
+    def rewrite(self, within: Collection[Partition], rows: DataFrame, *scopes: DataFrame) -> None:
+        """``replace`` for a caller that expects to displace rows, and whose old and new rows lie ``within``.
 
         It does not look first whether appending would do, and it evaluates ``rows`` only once,
         before the table changes. They may therefore be derived from the table itself.
         """
-        if not self._folder.exists():
+        if self._folder.exists():
+            self._displace(within, rows, scopes)
+        else:
             self._create(rows)
-            return
-        kept = self._scan(self._prepare_for(rows), periods)
-        for scope in scopes:
-            kept = _matching(kept, scope, "left_anti")
-        self._exchange(periods, kept.unionByName(rows, allowMissingColumns=True))
+        self.register()
+
+    def make_room(self, rows: DataFrame, scope: DataFrame, within: Collection[Partition]) -> None:
+        """All of ``replace`` but evaluating and storing ``rows``, which ``append_to_siblings`` then does."""
+        if not self._folder.exists():
+            self._declare(rows)
+        elif stale := self._stale_partitions(self._prepare_for(rows), [scope], within):
+            self._displace(stale, rows.limit(0), [scope])
+
+    def append_to_siblings(self, rows: DataFrame) -> None:
+        """Append, in one pass, to all tables in folders named ``column=value`` like this one, by that column."""
+        parent, _, name = self._folder.path.rpartition("/")
+        self._append(rows, parent, name.partition("=")[0])
 
     def compact(self, periods: Collection[str]) -> None:
         """Gather the many small files that frequent appends leave in ``periods`` into few."""
         self.recover()
-        self._exchange(periods, self.read(periods))
+        self._exchange(self._list(self._folder, periods), self.read(periods))
+        self.register()
 
     def recover(self) -> None:
         """Finish a save that was stopped while it exchanged partitions. Every save starts with this."""
@@ -110,37 +140,76 @@ class PeriodTable:
                 staged.mark(_PUBLISHED)
                 _log.warning("Finished an interrupted save; %s is no longer needed", staged.path)
 
+    def register(self) -> None:
+        """Bring the catalog table, if there is to be one, up to date. Every save ends with this."""
+        if self._catalog_name:
+            columns = self._with_bucket(self._stored_schema())
+            register_table(self._spark, self._catalog_name, self._folder.uri, columns, self._keys)
+
+    def _with_bucket(self, schema: StructType) -> StructType:
+        return StructType(list(schema)).add(self._keys[1], "long")
+
+    def _bucket(self) -> Column:
+        width = self._bucket_width
+        return F.expr(f"coalesce(try_subtract(bigint(account_id), pmod(account_id, {width})), 0)")
+
+    def _subfolder(self, partition: tuple[str, object]) -> str:
+        return "/".join(f"{key}={value}" for key, value in zip(self._keys, partition))
+
+    def _periods(self, folder: Folder) -> list[str]:
+        return _partition_values(folder, self.period_column)
+
+    def _list(self, folder: Folder, periods: Collection[str]) -> set[Partition]:
+        return {
+            (period, int(bucket))
+            for period in periods
+            for bucket in _partition_values(folder.child(f"{self.period_column}={period}"), self._keys[1])
+        }
+
     def _layout_files(self) -> tuple[str, ...]:
         return tuple(name for name in self._layouts.names() if name.endswith(".parquet"))
 
+    def _require_own_partitioning(self) -> None:
+        folder = self._folder
+        for key in self._keys:
+            names = [name for name in folder.names() if name[0] not in "._"]
+            if others := {name.partition("=")[0] if "=" in name else "nothing" for name in names} - {key}:
+                raise ValueError(f"{folder.path} is partitioned by {min(others)}, not {key}")
+            folder = folder.child(f"{key}={_NO_VALUE}")
+
     def _stored_schema(self) -> StructType:
         files = self._layout_files()
         if not files:
+            self._require_own_partitioning()
             raise FileNotFoundError(f"No table has been saved in {self._folder.path}")
         if files not in self._schemas:
             self._schemas[files] = self._spark.read.parquet(self._layouts.path, mergeSchema=True).schema
         return self._schemas[files]
 
-    def _scan(self, schema: StructType, periods: Collection[str] | None = None) -> DataFrame:
-        stored = self._spark.read.schema(schema).parquet(self._folder.path)
-        if periods is not None:
-            stored = stored.where(F.col(self.period_column).isin(list(periods)))
-        # Spark moves the partition column to the end.
-        return stored.selectExpr(*[f"`{name}`" for name in schema.names])
+    def _load(self, root: str, schema: StructType, *paths: str) -> DataFrame:
+        return self._spark.read.schema(self._with_bucket(schema)).option("basePath", root).parquet(*(paths or [root]))
+
+    def _scan(self, schema: StructType, partitions: Collection[Partition] | None) -> DataFrame:
+        """With ``partitions``, no other folder is even listed."""
+        paths = []
+        if partitions is not None:
+            present = self._list(self._folder, {period for period, _ in partitions}).intersection(partitions)
+            paths = [f"{self._folder.path}/{self._subfolder(one)}" for one in sorted(present)] or [self._layouts.path]
+        # Spark moves the partition columns to the end.
+        return self._load(self._folder.path, schema, *paths).selectExpr(*[f"`{name}`" for name in schema.names])
 
     def _declare(self, rows: DataFrame) -> None:
         _appending(rows.limit(0)).parquet(self._layouts.path)
+        self._schemas[self._layout_files()] = rows.schema.toNullable()
 
     def _create(self, rows: DataFrame) -> None:
-        run_together([partial(self._declare, rows), partial(self._append, rows, self._folder)])
+        run_together([partial(self._declare, rows), partial(self._append, rows, self._folder.path)])
         _log.info("Created %s", self._folder.path)
 
     def _prepare_for(self, rows: DataFrame) -> StructType:
         """Finish what an earlier save left undone, add the new columns of ``rows``, and return all."""
         if not self.exists():
-            others = {name.partition("=")[0] for name in self._folder.names() if "=" in name} - {self.period_column}
-            if others:
-                raise ValueError(f"{self._folder.path} is partitioned by {min(others)}, not {self.period_column}")
+            self._require_own_partitioning()
             self._declare(rows)
         self.recover()
         schema = self._stored_schema()
@@ -149,32 +218,44 @@ class PeriodTable:
             if stored.get(name, data_type) != data_type:
                 raise TypeError(f"{self._folder.path} holds {name} as {stored[name]}, not {data_type}")
         if not stored.keys() >= set(rows.columns):
-            self._declare(self._scan(schema).unionByName(rows, allowMissingColumns=True))
+            self._declare(self._scan(schema, []).unionByName(rows, allowMissingColumns=True))
             schema = self._stored_schema()
         return schema
 
-    def _append(self, rows: DataFrame, folder: Folder) -> None:
-        period = self.period_column
+    def _stale_partitions(
+        self, schema: StructType, scopes: Sequence[DataFrame], within: Collection[Partition] | None
+    ) -> set[Partition]:
+        stored = self._scan(schema, within)
+        matches = [_matching(stored, scope, "left_semi") for scope in scopes]
+        return self.partitions_of(reduce(DataFrame.union, matches)) if scopes else set()
+
+    def _append(self, rows: DataFrame, path: str, *outer_keys: str) -> None:
+        period, bucket = self._keys
         missing = F.raise_error(f"A row for {self._folder.path} has no {period}")
-        rows = rows.withColumn(period, F.coalesce(period, missing))
+        rows = rows.withColumns({period: F.coalesce(period, missing), bucket: self._bucket()})
         if self._order_by:
-            # Unlike repartition, rebalance splits a large period over many tasks.
-            rows = rows.hint("rebalance", period).sortWithinPartitions(period, *self._order_by)
-        _appending(rows).parquet(folder.path, partitionBy=period)
+            # Unlike repartition, rebalance splits a large partition over many tasks.
+            rows = rows.hint("rebalance", *self._keys).sortWithinPartitions(*self._keys, *self._order_by)
+        _appending(rows).parquet(path, partitionBy=[*outer_keys, *self._keys])
 
-    def _exchange(self, periods: Collection[str], content: DataFrame) -> None:
-        """Give whole periods new content.
+    def _displace(self, partitions: Collection[Partition], rows: DataFrame, scopes: Sequence[DataFrame]) -> None:
+        kept = self._scan(self._prepare_for(rows), partitions)
+        for scope in scopes:
+            kept = _matching(kept, scope, "left_anti")
+        self._exchange(partitions, kept.unionByName(rows, allowMissingColumns=True))
 
-        Spark removes a partition before it moves the new one in. The periods also hold rows that
+    def _exchange(self, partitions: Collection[Partition], content: DataFrame) -> None:
+        """Give whole partitions new content.
+
+        Spark removes a partition before it moves the new one in. The partitions also hold rows that
         this run cannot recompute, so their content is staged first, where ``recover`` can find it.
         """
         staged = FreshFolder(self._spark, self._staged.path, "save")
-        prefix = f"{self.period_column}="
         try:
-            self._append(content, staged)
-            filled = {name.removeprefix(prefix) for name in staged.names() if name.startswith(prefix)}
-            if strays := sorted(filled.difference(periods)):
-                raise ValueError(f"Rows for {strays} lie outside the periods to rewrite in {self._folder.path}")
+            self._append(content, staged.path)
+            filled = self._list(staged, self._periods(staged))
+            if strays := sorted(filled.difference(partitions)):
+                raise ValueError(f"Rows for {strays} lie outside the partitions to rewrite in {self._folder.path}")
         except Exception:
             staged.discard()
             raise
@@ -182,26 +263,31 @@ class PeriodTable:
         self._publish(staged, content.schema)
         staged.unmark(_READY)
         staged.discard()
-        for period in sorted(set(periods) - filled):
-            self._clear(period, content.schema)
-        _log.info("Rewrote %d periods of %s", len(periods), self._folder.path)
+        for partition in sorted(set(partitions) - filled):
+            self._clear(partition, content.schema)
+        _log.info("Rewrote %d partitions of %s", len(partitions), self._folder.path)
 
     def _publish(self, staged: Folder, schema: StructType) -> None:
-        writer = self._spark.read.schema(schema).parquet(staged.path).write
-        writer = writer.option("partitionOverwriteMode", "dynamic")
-        writer.parquet(self._folder.path, mode="overwrite", partitionBy=self.period_column)
+        writer = self._load(staged.path, schema).write.option("partitionOverwriteMode", "dynamic")
+        writer.parquet(self._folder.path, mode="overwrite", partitionBy=self._keys)
 
-    def _clear(self, period: str, schema: StructType) -> None:
+    def _clear(self, partition: Partition, schema: StructType) -> None:
         """A dynamic overwrite only touches partitions that get rows, so an empty one is named."""
-        reader = self._spark.read.schema(schema).option("partitionOverwriteMode", "static")
+        reader = self._spark.read.schema(self._with_bucket(schema)).option("partitionOverwriteMode", "static")
+        named = ", ".join(f"{key} = :{key}" for key in self._keys)
         self._spark.sql(
-            f"INSERT OVERWRITE {{table}} PARTITION ({self.period_column} = :period) SELECT * FROM {{nothing}}",
-            args={"period": period},
+            f"INSERT OVERWRITE {{table}} PARTITION ({named}) SELECT * FROM {{nothing}}",
+            args=dict(zip(self._keys, map(str, partition))),
             table=reader.parquet(self._folder.path),
-            nothing=self._spark.createDataFrame([], schema).drop(self.period_column).limit(0),
+            nothing=self._scan(schema, []).drop(self.period_column).limit(0),
         )
 
 
+def _partition_values(folder: Folder, key: str) -> list[str]:
+    values = [name.removeprefix(f"{key}=") for name in folder.names() if name.startswith(f"{key}=")]
+    return [value for value in values if value != _NO_VALUE]
+
+
 def _matching(stored: DataFrame, scope: DataFrame, how: str) -> DataFrame:
     return join_with_nulls(stored, scope.distinct(), scope.columns, how)
 

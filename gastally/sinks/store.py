@@ -8,10 +8,11 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gastally.errors import AuditInputError
 from gastally.functions.calendar import month_key
 from gastally.operators.capacity import FLAG_ORDER
 from gastally.session import run_together
-from gastally.sinks.period_table import PeriodTable
+from gastally.sinks.period_table import ACCOUNTS_PER_BUCKET, PeriodTable
 
 CHECK_MONTH = "check_month"
 RECEIVED_MONTH = "received_month"
@@ -30,8 +31,16 @@ RESULT_TABLES = {
     "energy_flags": ("invoice_id", "category", "gas_day"),
 }
 
+# The landed items: quantities, and the lines, products and files that have none. They are the two
+# partitions of one folder, so that a single pass over the XML writes both.
+ITEM_TABLES = ("billed_quantities", "other_items")
+ITEM_KIND = "items"
+
 # A file that could not be read or checked has no check month, so these go by its month of receipt.
-_BY_RECEIPT = ("ingest_log", "billed_quantities", "quarantine", "invoice_status")
+_BY_RECEIPT = ("ingest_log", *ITEM_TABLES, "quarantine", "invoice_status", "audit_changes")
+WORKPAPERS = "workpapers"
+
+_PUBLISHED = (*RESULT_TABLES, "invoice_status", "quarantine")
 
 
 def with_period(rows: DataFrame, column: str) -> DataFrame:
@@ -45,29 +54,57 @@ def with_period(rows: DataFrame, column: str) -> DataFrame:
 class Store:
     """An output folder, in which each table is a ``PeriodTable`` in a subfolder of its name.
 
-    An upsert rewrites every partition that it touches. For a large trade feed, create the store
-    with ``feed_by_day``, so that a late revision costs a day of ``latest_feed`` rather than a month.
+    A save rewrites every partition in which it displaces rows. Choose ``accounts_per_bucket`` once, so
+    that a month of that range of account ids is a comfortable amount to rewrite. For a large trade feed,
+    add ``feed_by_day``, so that a late revision costs a day of ``latest_feed`` rather than a month.
+
+    With ``schema``, the result, status and quarantine tables are also published under their names in that
+    schema of the session's catalog, which is created if it is missing.
     """
 
-    def __init__(self, spark: SparkSession, path: str, feed_by_day: bool = False) -> None:
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        feed_by_day: bool = False,
+        accounts_per_bucket: int = ACCOUNTS_PER_BUCKET,
+        schema: str | None = None,
+    ) -> None:
+        if accounts_per_bucket < 1:
+            raise AuditInputError("A bucket must hold at least one account")
+        if schema is not None:
+            if not all(map(str.isidentifier, schema.split("."))):
+                raise AuditInputError(f"{schema!r} is not a plain schema name")
+            spark.sql(f"CREATE SCHEMA IF NOT EXISTS {schema}")
         self.spark = spark
         self.path = str(path)
-        self._period_columns = dict.fromkeys(_BY_RECEIPT, RECEIVED_MONTH)
+        self.schema = schema
+        self._accounts_per_bucket = accounts_per_bucket
+        self._period_columns = dict.fromkeys([*_BY_RECEIPT, WORKPAPERS], RECEIVED_MONTH)
         if feed_by_day:
             self._period_columns["latest_feed"] = DELIVERY_DAY
         self._tables: dict[str, PeriodTable] = {}
 
     def table(self, name: str) -> PeriodTable:
         if name not in self._tables:
-            period_column = self._period_columns.get(name, CHECK_MONTH)
-            # The billed quantities are far too many to shuffle merely for tidier files.
-            order = () if name == "billed_quantities" else ("account_id", *RESULT_TABLES.get(name, ()))
-            self._tables[name] = PeriodTable(self.spark, f"{self.path}/{name}", period_column, order)
+            self._tables[name] = PeriodTable(
+                self.spark,
+                f"{self.path}/landed/{ITEM_KIND}={name}" if name in ITEM_TABLES else f"{self.path}/{name}",
+                self._period_columns.get(name.partition("/")[0], CHECK_MONTH),
+                # The items are far too many to shuffle merely for tidier files.
+                () if name in ITEM_TABLES else ("account_id", *RESULT_TABLES.get(name, ())),
+                self._accounts_per_bucket,
+                f"{self.schema}.{name}" if self.schema and name in _PUBLISHED else None,
+            )
         return self._tables[name]
 
     def read(self, name: str, periods: Collection[str] | None = None) -> DataFrame:
         return self.table(name).read(periods)
 
+    def publish(self) -> None:
+        """Publish what is saved already, as in a new session or after saves without ``schema``."""
+        run_together(table.register for table in map(self.table, _PUBLISHED) if table.exists())
+
     def result_counts(self) -> DataFrame:
         """How many rows and bills each of the nine result tables holds per account and month."""
         key = ("table_name", "account_id", CHECK_MONTH)

@@ -45,6 +45,8 @@ SCHEMAS = {
     "sites": "site_code string, site_kind string",
 }
 
+ACCOUNT_TABLES = tuple(name for name, columns in SCHEMAS.items() if "account_id" in columns)
+
 CATALOG_PREFIX = "table:"
 
 

@@ -9,7 +9,6 @@ from pyspark.sql.streaming import StreamingQuery
 from gastally.config import AuditConfig
 from gastally.operators.dispatch import SITE_DAY, home_dispatch, site_totals
 from gastally.operators.readiness import final_allocation_status
-from gastally.sinks.period_table import distinct_periods
 from gastally.sinks.store import CHECK_MONTH, Store, with_period
 from gastally.sources.tables import Inputs
 from gastally.storage import Scratch
@@ -35,12 +34,13 @@ def start_final_allocations(
     def update(batch: DataFrame, batch_id: int, scratch: Scratch) -> None:
         sums = with_period(site_totals(batch, inputs["sites"]), CHECK_MONTH)
         parts = scratch.stage(sums.withColumn("batch_id", F.lit(batch_id).cast("long")), "parts")
-        months = distinct_periods(parts, CHECK_MONTH)
-        store.table("site_day_parts").replace(parts, parts.select("batch_id"), periods=months)
+        months = store.table("site_day_parts").partitions_of(parts)
+        store.table("site_day_parts").replace(parts, parts.select("batch_id"), within=months)
 
         touched = parts.select("account_id", CHECK_MONTH).distinct()
         site_days = (
-            store.read("site_day_parts", months)
+            store.table("site_day_parts")
+            .read_partitions(months)
             .join(touched, touched.columns, "left_semi")
             .groupBy(*SITE_DAY)
             .agg(*[F.sum(name).alias(name) for name in ("prelim_kwh", "final_kwh")])

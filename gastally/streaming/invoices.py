@@ -12,11 +12,9 @@ from gastally.functions.joins import join_skewed
 from gastally.operators.selfbills import document_number
 from gastally.plans.audit import AuditRun, Replacing
 from gastally.plans.checks import CHECKS, SETTLEMENT
-from gastally.plans.ingest import land_new_files
-from gastally.plans.pruning import prune_records
+from gastally.plans.ingest import Landing, landed_quantities
 from gastally.plans.steps import AuditSteps
-from gastally.sinks.period_table import distinct_periods
-from gastally.sinks.store import RECEIVED_MONTH, Store
+from gastally.sinks.store import Store
 from gastally.sources.invoice_xml import BILL, SELFBILL
 from gastally.sources.tables import Inputs
 from gastally.storage import Scratch
@@ -27,7 +25,7 @@ def start_invoice_ingest(invoice_files: DataFrame, store: Store, every: str | No
     """Land each file of the stream exactly once, in the tables of ``ingest_invoices``."""
 
     def land(batch: DataFrame, _batch_id: int, scratch: Scratch) -> None:
-        land_new_files(batch, store, scratch)
+        Landing(batch, store, scratch).commit()
 
     return start_stream("invoice_ingest", invoice_files, store, land, every)
 
@@ -46,17 +44,12 @@ def start_invoice_audit(
     """
 
     def audit(batch: DataFrame, _batch_id: int, scratch: Scratch) -> None:
-        land_new_files(batch, store, scratch)
-        files = scratch.stage(_files_to_check(store.read("ingest_log"), batch), "files")
-        needed = files.where("needed")
-        landed = store.read("billed_quantities", distinct_periods(needed, RECEIVED_MONTH))
-        quantities = scratch.stage(landed.join(needed.select("invoice_id", "arrived"), "invoice_id"), "quantities")
-        records = prune_records(inputs, files)
+        Landing(batch, store, scratch).commit()
+        files = scratch.stage(_files_to_check(store.table("ingest_log").read_accounts(batch), batch), "files")
 
         def steps_for(condition: str) -> AuditSteps:
-            steps = AuditSteps(records, config, scratch)
-            steps.files, steps.quantities = files.where(condition), quantities.where(condition)
-            return steps
+            own = files.where(condition)
+            return AuditSteps(inputs, config, scratch).from_landed(own, landed_quantities(store, own.where("needed")))
 
         work = dict.fromkeys(CHECKS, steps_for("arrived")) | {SETTLEMENT: steps_for("true")}
         AuditRun(store, Replacing.OWN_ROWS_IN_PLACE).check_and_save(work)

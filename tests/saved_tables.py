@@ -3,6 +3,7 @@
 from contextlib import ExitStack, contextmanager
 from functools import partial
 from itertools import product
+from pathlib import Path
 from unittest.mock import patch
 
 from gastally.operators.documents import billed_quantities, ingest_report
@@ -22,7 +23,8 @@ def assert_audited(store, truth):
 
 def assert_landed(store, truth):
     assert_rows(ingest_report(store.read("ingest_log")), truth.invoice_ingest)
-    assert_rows(billed_quantities(store.read("billed_quantities")), truth.billed_quantities)
+    landed = store.read("billed_quantities")
+    assert_rows(landed.select(billed_quantities(landed).columns), truth.billed_quantities)
     assert_quarantined(store, truth)
 
 
@@ -48,3 +50,11 @@ def failing_saves(store, *names, after_writing=False):
         for table, method in product(map(store.table, names), ("replace", "rewrite")):
             patches.enter_context(patch.object(table, method, partial(fail, getattr(table, method))))
         yield
+
+
+@contextmanager
+def changed_partitions(folder):
+    """After the block, the set holds each period and bucket in which a file came or went."""
+    changed, before = set(), set(Path(folder).rglob("*.parquet"))
+    yield changed
+    changed.update("/".join(file.parts[-3:-1]) for file in before ^ set(Path(folder).rglob("*.parquet")))

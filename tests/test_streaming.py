@@ -6,14 +6,14 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from gastally import Inputs, Store
-from gastally.sources.invoice_folders import watch_invoice_folders
+from gastally.sources.invoice_folders import start_folder_listing, watch_invoice_folders
 from gastally.sources.tables import watch_table
 from gastally.streaming.feed import start_feed_upsert, start_net_sell_volume
 from gastally.streaming.finals import start_final_allocations
 from gastally.streaming.invoices import start_invoice_audit, start_invoice_ingest
 from tests.builders import flat_prices, quantity, settlement_file, write_table
 from tests.compare import assert_rows, tuples
-from tests.saved_tables import assert_audited, assert_landed, failing_saves
+from tests.saved_tables import assert_audited, assert_landed, changed_partitions, failing_saves
 
 
 @pytest.fixture
@@ -75,10 +75,37 @@ def test_xml_files_are_picked_up_from_account_folders(spark, tmp_path, store):
         folder = tmp_path / "accounts" / str(account) / "bill"
         folder.mkdir(parents=True)
         (folder / "a.xml").write_text(settlement_file(0, "bill", quantity("2024-01-05", 1, 1, 1))["xml_text"])
-        start_invoice_ingest(watch_invoice_folders(spark, str(tmp_path / "accounts"), 10), store).awaitTermination()
+        places = str(tmp_path / "accounts"), str(tmp_path / "manifest")
+        start_folder_listing(spark, *places, files_per_batch=10)
+        start_invoice_ingest(watch_invoice_folders(spark, *places), store).awaitTermination()
     assert tuples(store.read("ingest_log"), "account_id status quantities") == [(1, "read", 1), (2, "read", 1)]
 
 
+def test_a_running_listing_adds_each_later_file_once(spark, tmp_path):
+    root, manifest = tmp_path / "accounts", str(tmp_path / "manifest")
+    root.mkdir()
+    listing = start_folder_listing(spark, str(root), manifest, 10, every="1 second")
+    (root / "late.xml").touch()
+    while len(listing.recentProgress) < 2:
+        assert not listing.awaitTermination(1)
+    listing.stop()
+    assert tuples(spark.read.parquet(manifest), "path") == [("late.xml",)]
+
+
+def test_one_trade_version_rewrites_one_partition(inbox, store):
+    deliver = inbox("trade_feed", lambda feed: start_feed_upsert(feed, store))
+    hours = [
+        {"account_id": account, "delivery_time": f"2024-0{month}-05", "quantity": 1}
+        for account in (1, 100)
+        for month in (1, 2)
+    ]
+    deliver(hours)
+    with changed_partitions(store.path) as changed:
+        deliver([hours[-1] | {"enqueued_time": "2024-06-01", "quantity": 2}])
+    assert changed == {"check_month=2024-02/accounts_by_64=64"}
+    assert tuples(store.read("latest_feed"), "quantity") == [(1,), (1,), (1,), (2,)]
+
+
 def test_upserted_feed_equals_the_latest_feed(inbox, messy_tables, messy_truth, store):
     deliver = inbox("trade_feed", lambda feed: start_feed_upsert(feed, store))
     deliver([])
