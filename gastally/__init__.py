@@ -1,10 +1,13 @@
 """Audit gas transmission invoices against an account's own records, on Spark."""
 
-from gastally.config import AuditConfig, Market, Rates, Tolerances
+from gastally.config import AuditConfig, Market, Rates, Sites, Tolerances
 from gastally.errors import AuditInputError, NoBillsError, UnknownBillError
 from gastally.plans.audit import audit_invoices, audit_recent, audit_selected
 from gastally.plans.ingest import ingest_invoices
+from gastally.plans.refresh import refresh_audit
 from gastally.plans.steps import AuditSteps
+from gastally.plans.workpapers import save_workpapers
+from gastally.queries.common import Subject
 from gastally.session import build_session
 from gastally.sinks.store import Store
 from gastally.sources.invoice_folders import read_invoice_folders
@@ -18,7 +21,9 @@ __all__ = [
     "Market",
     "NoBillsError",
     "Rates",
+    "Sites",
     "Store",
+    "Subject",
     "Tolerances",
     "UnknownBillError",
     "audit_invoices",
@@ -27,4 +32,6 @@ __all__ = [
     "build_session",
     "ingest_invoices",
     "read_invoice_folders",
+    "refresh_audit",
+    "save_workpapers",
 ]

@@ -1,4 +1,4 @@
-"""The command line: ``audit``, ``ingest``, ``watch`` and ``query``."""
+"""The command line: ``audit``, ``refresh``, ``workpapers``, ``ingest``, ``watch`` and ``query``."""
 
 from __future__ import annotations
 
@@ -8,15 +8,19 @@ from collections.abc import Sequence
 from dataclasses import fields
 from datetime import date
 
-from gastally.config import AuditConfig, Market, Rates, Tolerances
+from gastally.config import AuditConfig, Market, Rates, Sites, Tolerances
 from gastally.errors import AuditInputError
 from gastally.plans.audit import audit_invoices, audit_recent, audit_selected
 from gastally.plans.checks import CHECKS
 from gastally.plans.ingest import ingest_invoices
+from gastally.plans.refresh import refresh_audit
+from gastally.plans.workpapers import save_workpapers
 from gastally.queries import catalog
+from gastally.queries.common import Subject
 from gastally.session import build_session
+from gastally.sinks.period_table import ACCOUNTS_PER_BUCKET
 from gastally.sinks.store import Store
-from gastally.sources.invoice_folders import read_invoice_folders, watch_invoice_folders
+from gastally.sources.invoice_folders import read_invoice_folders, start_folder_listing, watch_invoice_folders
 from gastally.sources.tables import Inputs, watch_table
 from gastally.streaming.feed import start_feed_upsert, start_net_sell_volume
 from gastally.streaming.finals import start_final_allocations
@@ -47,7 +51,7 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 def _audit(arguments: argparse.Namespace) -> None:
     config, inputs = _config(arguments), _inputs(arguments)
-    store = Store(inputs.spark, arguments.output)
+    store = _store(inputs, arguments)
     checks = [check for check in CHECKS if not arguments.check or check.name in arguments.check]
     if arguments.bill or arguments.first_bills:
         status = audit_selected(inputs, store, dict(arguments.bill) or None, config, checks)
@@ -59,19 +63,33 @@ def _audit(arguments: argparse.Namespace) -> None:
     overview.orderBy(overview.columns).show(_MOST_SHOWN_ROWS, truncate=False)
 
 
+def _refresh(arguments: argparse.Namespace) -> None:
+    config, inputs = _config(arguments), _inputs(arguments)
+    counts = refresh_audit(inputs, _store(inputs, arguments), config).groupBy("check_name", "change").count()
+    counts.orderBy(counts.columns).show()
+
+
+def _workpapers(arguments: argparse.Namespace) -> None:
+    config, inputs = _config(arguments), _inputs(arguments)
+    sheets = save_workpapers(inputs, _store(inputs, arguments), dict(arguments.bill) or None, config)
+    sheets.orderBy("account_id", "sheet").show(_MOST_SHOWN_ROWS, truncate=False)
+
+
 def _ingest(arguments: argparse.Namespace) -> None:
     inputs = _inputs(arguments)
-    log = ingest_invoices(inputs["invoice_files"], Store(inputs.spark, arguments.output))
+    log = ingest_invoices(inputs["invoice_files"], _store(inputs, arguments))
     log.groupBy("status").count().orderBy("status").show()
 
 
 def _watch(arguments: argparse.Namespace) -> None:
     config, inputs, every = _config(arguments), _inputs(arguments), arguments.every
-    store, table = Store(inputs.spark, arguments.output, arguments.feed_by_day), _STREAM_TABLES[arguments.stream]
+    store, table = _store(inputs, arguments), _STREAM_TABLES[arguments.stream]
     if not arguments.xml:
         source = watch_table(inputs.spark, table, arguments.inbox, arguments.files_per_batch)
     elif table == "invoice_files":
-        source = watch_invoice_folders(inputs.spark, arguments.inbox, arguments.files_per_batch)
+        manifest = f"{store.path}/_progress/manifest"
+        start_folder_listing(inputs.spark, arguments.inbox, manifest, arguments.files_per_batch, every)
+        source = watch_invoice_folders(inputs.spark, arguments.inbox, manifest)
     else:
         raise AuditInputError("--xml only applies to the streams 'ingest' and 'audit'")
     match arguments.stream:
@@ -85,11 +103,16 @@ def _watch(arguments: argparse.Namespace) -> None:
             query = start_net_sell_volume(source, inputs, store, config, every)
         case _:
             query = start_final_allocations(source, inputs, store, config, every)
-    query.awaitTermination()
+    if every:
+        # The listing of XML folders is a stream of its own, whose failure must end the command too.
+        inputs.spark.streams.awaitAnyTermination()
+    else:
+        query.awaitTermination()
 
 
 def _query(arguments: argparse.Namespace) -> None:
-    rows = catalog()[arguments.name](build_session(), arguments.input)
+    config, inputs = _config(arguments), _inputs(arguments)
+    rows = catalog()[arguments.name](inputs.spark, Subject(inputs, config, dict(arguments.bill) or None))
     if arguments.output:
         rows.write.parquet(arguments.output)
     else:
@@ -110,11 +133,15 @@ def _inputs(arguments: argparse.Namespace) -> Inputs:
     return inputs
 
 
+def _store(inputs: Inputs, arguments: argparse.Namespace) -> Store:
+    return Store(inputs.spark, arguments.output, arguments.feed_by_day, arguments.accounts_per_bucket, arguments.schema)
+
+
 def _config(arguments: argparse.Namespace) -> AuditConfig:
     settings = dict(arguments.set)
     parts = [
         part(**{field.name: settings.pop(field.name) for field in fields(part) if field.name in settings})
-        for part in (Market, Rates, Tolerances)
+        for part in (Market, Rates, Tolerances, Sites)
     ]
     if settings:
         raise AuditInputError(f"Unknown settings {sorted(settings)}")
@@ -137,15 +164,28 @@ def _repeatable(parser, flag: str, metavar: str, help_text: str, **options) -> N
     parser.add_argument(flag, action="append", default=[], metavar=metavar, help=f"{help_text}; repeatable", **options)
 
 
+def _bill_option(parser) -> None:
+    _repeatable(parser, "--bill", "ACCOUNT=FILE", "take only this bill of the account", type=_bill_choice)
+
+
+def _source_options() -> argparse.ArgumentParser:
+    run = argparse.ArgumentParser(add_help=False)
+    run.add_argument("--input", metavar="FOLDER", help="folder that holds the input tables as NAME.parquet")
+    run.add_argument("--invoice-folders", metavar="ROOT", help="read invoices from ROOT/ACCOUNT/{bill,selfbill}/")
+    _repeatable(run, "--table", "NAME=PLACE", "take one table from a path or from table:CATALOG_NAME", type=_assignment)
+    _repeatable(run, "--domestic-site", "CODE", "an end-user site, instead of the sites table")
+    _repeatable(run, "--hub-internal-site", "CODE", "a site inside the hub, instead of the sites table")
+    _repeatable(run, "--set", "NAME=VALUE", "a setting, as in capacity_pct=2 or settlement_sites=A,B", type=_assignment)
+    return run
+
+
 def _job_options() -> argparse.ArgumentParser:
-    job = argparse.ArgumentParser(add_help=False)
-    job.add_argument("--input", metavar="FOLDER", help="folder that holds the input tables as NAME.parquet")
+    job = argparse.ArgumentParser(add_help=False, parents=[_source_options()])
     job.add_argument("--output", metavar="FOLDER", required=True, help="folder for the saved tables")
-    job.add_argument("--invoice-folders", metavar="ROOT", help="read invoices from ROOT/ACCOUNT/{bill,selfbill}/")
-    _repeatable(job, "--table", "NAME=PLACE", "take one table from a path or from table:CATALOG_NAME", type=_assignment)
-    _repeatable(job, "--domestic-site", "CODE", "an end-user site, instead of the sites table")
-    _repeatable(job, "--hub-internal-site", "CODE", "a site inside the hub, instead of the sites table")
-    _repeatable(job, "--set", "NAME=VALUE", "a tolerance, rate or market code, as in capacity_pct=2", type=_assignment)
+    job.add_argument("--schema", metavar="NAME", help="also publish the results as tables of this catalog schema")
+    bucket = "range of account ids per partition; keep it the same for an output folder"
+    job.add_argument("--accounts-per-bucket", type=int, default=ACCOUNTS_PER_BUCKET, metavar="N", help=bucket)
+    job.set_defaults(feed_by_day=False)
     return job
 
 
@@ -157,11 +197,18 @@ def _parser() -> argparse.ArgumentParser:
     names = [check.name for check in CHECKS]
     _repeatable(audit, "--check", "NAME", f"run only this check ({', '.join(names)})", choices=names)
     choice = audit.add_mutually_exclusive_group()
-    _repeatable(choice, "--bill", "ACCOUNT=FILE", "audit only this bill of the account", type=_bill_choice)
+    _bill_option(choice)
     choice.add_argument("--first-bills", action="store_true", help="audit only each account's first bill by name")
     choice.add_argument("--since", type=date.fromisoformat, metavar="DAY", help="audit only bills received from DAY on")
     audit.set_defaults(command=_audit)
 
+    refresh = commands.add_parser("refresh", parents=job, help="recheck only what new files or late records touch")
+    refresh.set_defaults(command=_refresh)
+
+    workpapers = commands.add_parser("workpapers", parents=job, help="save all working tables behind chosen bills")
+    _bill_option(workpapers)
+    workpapers.set_defaults(command=_workpapers)
+
     ingest = commands.add_parser("ingest", parents=job, help="land the billed quantities of new invoice files")
     ingest.set_defaults(command=_ingest)
 
@@ -174,9 +221,9 @@ def _parser() -> argparse.ArgumentParser:
     watch.add_argument("--feed-by-day", action="store_true", help="partition latest_feed by day, for large feeds")
     watch.set_defaults(command=_watch)
 
-    query = commands.add_parser("query", help="show or write the result of a ready-made query")
+    query = commands.add_parser("query", parents=[_source_options()], help="show or write a ready-made query")
     query.add_argument("name", choices=catalog(), metavar="NAME")
-    query.add_argument("--input", metavar="FOLDER", required=True, help="folder that holds the input tables")
+    _bill_option(query)
     query.add_argument("--output", metavar="FOLDER", help="new folder to write the result to, as Parquet")
     query.add_argument("--rows", type=int, default=20, metavar="N", help="rows to show without --output")
     query.set_defaults(command=_query)

@@ -1,7 +1,7 @@
-"""Ready-made queries with the default configuration.
+"""Ready-made queries.
 
-Each takes a session and a folder that holds the input tables as ``<name>.parquet``, and returns a
-DataFrame. For other places or settings, use ``Inputs`` with ``AuditSteps`` or with the jobs.
+Each takes a session and a source, and returns a DataFrame. The source is a folder that holds the input
+tables as ``<name>.parquet``, or a ``Subject`` with other places, settings or chosen bills.
 """
 
 from __future__ import annotations

@@ -4,136 +4,148 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gastally.operators import bookings, capacity, deal_book, periods, tariffs
+from gastally.operators import bookings, capacity, deal_book, peers, periods, tariffs
 from gastally.plans.steps import AuditSteps
-from gastally.queries.common import steps_of
-from gastally.sources.tables import Inputs
+from gastally.queries.common import Source, steps_of
 
 
-def _both_sides(spark: SparkSession, data_dir: str) -> AuditSteps:
-    return steps_of(spark, data_dir).keep_together("capacity_lines", "daily_bookings")
+def _both_sides(spark: SparkSession, source: Source) -> AuditSteps:
+    return steps_of(spark, source).keep_together("capacity_lines", "daily_bookings")
 
 
-def capacity_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+def capacity_lines(spark: SparkSession, source: Source) -> DataFrame:
     """The tariff and auction premium quantities on bills, with hours of service and volume."""
-    return steps_of(spark, data_dir).capacity_lines
+    return steps_of(spark, source).capacity_lines
 
 
-def capacity_scope(spark: SparkSession, data_dir: str) -> DataFrame:
+def capacity_scope(spark: SparkSession, source: Source) -> DataFrame:
     """The capacity lines at interconnection points, marked as tariff or premium."""
-    return steps_of(spark, data_dir).capacity_scope
+    return steps_of(spark, source).capacity_scope
 
 
-def seasonal_window(spark: SparkSession, data_dir: str) -> DataFrame:
+def seasonal_window(spark: SparkSession, source: Source) -> DataFrame:
     """The regular and the corrected days of short-term capacity on each bill."""
-    return periods.seasonal_window(steps_of(spark, data_dir).capacity_periods)
+    return periods.seasonal_window(steps_of(spark, source).capacity_periods)
 
 
-def tariff_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def tariff_summary(spark: SparkSession, source: Source) -> DataFrame:
     """Each bill's tariffs by month, point, type and detail."""
-    return tariffs.tariff_summary(steps_of(spark, data_dir).capacity_scope)
+    return tariffs.tariff_summary(steps_of(spark, source).capacity_scope)
 
 
-def auction_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def auction_summary(spark: SparkSession, source: Source) -> DataFrame:
     """Each bill's auction premiums by month, direction and point."""
-    return tariffs.auction_summary(steps_of(spark, data_dir).capacity_scope)
+    return tariffs.auction_summary(steps_of(spark, source).capacity_scope)
 
 
-def tariff_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+def tariff_groups(spark: SparkSession, source: Source) -> DataFrame:
     """Invoiced capacity, amount and price, in the groups that are compared with the deal book."""
-    return steps_of(spark, data_dir).tariff_groups
+    return steps_of(spark, source).tariff_groups
 
 
-def attach_premiums(spark: SparkSession, data_dir: str) -> DataFrame:
+def attach_premiums(spark: SparkSession, source: Source) -> DataFrame:
     """The premiums that belong to each tariff group because they name the same auctions."""
-    groups = steps_of(spark, data_dir).keep("capacity_lines").groups_with_premiums
+    groups = steps_of(spark, source).keep("capacity_lines").groups_with_premiums
     return groups.select(*tariffs.GROUP_KEY, "auction_groups", "premium_eur")
 
 
-def capacity_line_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def capacity_line_counts(spark: SparkSession, source: Source) -> DataFrame:
     """Control totals per bill: capacity lines read and dropped, and groups formed."""
-    return tariffs.capacity_line_counts(steps_of(spark, data_dir).capacity_scope)
+    return tariffs.capacity_line_counts(steps_of(spark, source).capacity_scope)
 
 
-def net_billed_locations(spark: SparkSession, data_dir: str) -> DataFrame:
+def net_billed_locations(spark: SparkSession, source: Source) -> DataFrame:
     """The points where an account's resales are netted against its purchases."""
-    inputs = Inputs(spark, data_dir)
+    inputs = steps_of(spark, source).inputs
     return deal_book.net_billed_locations(inputs["deals"], inputs["deal_profiles"])
 
 
-def eligible_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def eligible_profiles(spark: SparkSession, source: Source) -> DataFrame:
     """The deal volumes that the grid operator may bill as capacity."""
-    return steps_of(spark, data_dir).eligible_profiles
+    return steps_of(spark, source).eligible_profiles
 
 
-def deal_measures(spark: SparkSession, data_dir: str) -> DataFrame:
+def deal_measures(spark: SparkSession, source: Source) -> DataFrame:
     """Direction, hourly capacity, value, tenor and yearly price of each billable deal volume."""
-    return deal_book.deal_measures(steps_of(spark, data_dir).eligible_profiles)
+    return deal_book.deal_measures(steps_of(spark, source).eligible_profiles)
 
 
-def deal_pools(spark: SparkSession, data_dir: str) -> DataFrame:
+def deal_pools(spark: SparkSession, source: Source) -> DataFrame:
     """The long-term and seasonal deal volumes that each bill should cover."""
-    return bookings.deal_pools(steps_of(spark, data_dir).pooled_bookings)
+    return bookings.deal_pools(steps_of(spark, source).pooled_bookings)
 
 
-def deal_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def deal_counts(spark: SparkSession, source: Source) -> DataFrame:
     """Control totals of the deal volumes behind each bill, by billing month and overall."""
-    steps = steps_of(spark, data_dir).keep_together("capacity_periods", "book")
+    steps = steps_of(spark, source).keep_together("capacity_periods", "book")
     return bookings.deal_counts(steps.book, steps.capacity_periods)
 
 
-def deal_listing(spark: SparkSession, data_dir: str) -> DataFrame:
+def deal_listing(spark: SparkSession, source: Source) -> DataFrame:
     """A numbered list per bill of all its long-term and its first 20 seasonal deal volumes."""
-    return bookings.deal_listing(steps_of(spark, data_dir).keep("pooled_bookings").pooled_bookings)
+    return bookings.deal_listing(steps_of(spark, source).keep("pooled_bookings").pooled_bookings)
 
 
-def match_routes(spark: SparkSession, data_dir: str) -> DataFrame:
+def match_routes(spark: SparkSession, source: Source) -> DataFrame:
     """The booked deal volumes that support each invoiced tariff group."""
-    steps = steps_of(spark, data_dir).keep_together("capacity_lines", "book")
+    steps = steps_of(spark, source).keep_together("capacity_lines", "book")
     return bookings.match_routes(steps.tariff_groups, steps.book, steps.capacity_periods, steps.inputs["routes"])
 
 
-def _expected_capacity(spark: SparkSession, data_dir: str) -> DataFrame:
-    steps = _both_sides(spark, data_dir)
+def _expected_capacity(spark: SparkSession, source: Source) -> DataFrame:
+    steps = _both_sides(spark, source)
     return bookings.expected_capacity(steps.tariff_groups, steps.booked_capacity)
 
 
-def longterm_expected(spark: SparkSession, data_dir: str) -> DataFrame:
+def longterm_expected(spark: SparkSession, source: Source) -> DataFrame:
     """Net capacity, yearly price and monthly cost of each long-term group, by the deal book."""
-    return _expected_capacity(spark, data_dir).where(tariffs.is_long_term()).drop("booked_days")
+    return _expected_capacity(spark, source).where(tariffs.is_long_term()).drop("booked_days")
 
 
-def seasonal_expected(spark: SparkSession, data_dir: str) -> DataFrame:
+def seasonal_expected(spark: SparkSession, source: Source) -> DataFrame:
     """Mean capacity, price per kWh and cost of each short-term group, by the deal book."""
-    return _expected_capacity(spark, data_dir).where(~tariffs.is_long_term())
+    return _expected_capacity(spark, source).where(~tariffs.is_long_term())
 
 
-def capacity_compare(spark: SparkSession, data_dir: str) -> DataFrame:
+def capacity_compare(spark: SparkSession, source: Source) -> DataFrame:
     """Invoiced against booked capacity, amount and price for every tariff group."""
-    return capacity.capacity_compare(_both_sides(spark, data_dir).reconciled_capacity)
+    return capacity.capacity_compare(_both_sides(spark, source).reconciled_capacity)
 
 
-def premium_compare(spark: SparkSession, data_dir: str) -> DataFrame:
+def premium_compare(spark: SparkSession, source: Source) -> DataFrame:
     """Each billed premium against what the deals cost above the base tariff."""
-    return capacity.premium_compare(_both_sides(spark, data_dir).reconciled_capacity)
+    return capacity.premium_compare(_both_sides(spark, source).reconciled_capacity)
 
 
-def uninvoiced_routes(spark: SparkSession, data_dir: str) -> DataFrame:
+def uninvoiced_routes(spark: SparkSession, source: Source) -> DataFrame:
     """Booked capacity that a bill does not charge for."""
-    return capacity.uninvoiced_routes(_both_sides(spark, data_dir).reconciled_capacity)
+    return capacity.uninvoiced_routes(_both_sides(spark, source).reconciled_capacity)
 
 
-def capacity_flags(spark: SparkSession, data_dir: str) -> DataFrame:
+def capacity_flags(spark: SparkSession, source: Source) -> DataFrame:
     """Every capacity issue, in the order of each bill's report."""
-    return _both_sides(spark, data_dir).capacity_flags.orderBy(*capacity.FLAG_ORDER)
+    flags = _both_sides(spark, source).capacity_flags
+    return flags.repartition("invoice_id").sortWithinPartitions(*capacity.FLAG_ORDER)
 
 
-def top_priced_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_priced_profiles(spark: SparkSession, source: Source) -> DataFrame:
     """The profile that counts for each deal and start day, with the invoice months in which it does."""
-    return deal_book.top_priced_profiles(steps_of(spark, data_dir).eligible_profiles)
+    return deal_book.top_priced_profiles(steps_of(spark, source).eligible_profiles)
 
 
-def misattributed_premiums(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Billed premiums that the capacity check leaves out or counts more than once."""
-    steps = steps_of(spark, data_dir).keep("capacity_lines")
-    return tariffs.misattributed_premiums(tariffs.auction_summary(steps.capacity_scope), steps.premium_links)
+def misattributed_premiums(spark: SparkSession, source: Source) -> DataFrame:
+    """Billed premiums that the capacity check leaves out or counts more than once, and why."""
+    steps = steps_of(spark, source).keep("capacity_lines")
+    return tariffs.misattributed_premiums(steps.capacity_scope, steps.premium_links)
+
+
+def tariff_peer_check(spark: SparkSession, source: Source) -> DataFrame:
+    """Each long-term tariff, with or without a premium, against what most accounts pay at that point."""
+    steps = steps_of(spark, source).keep("capacity_lines", "groups_with_premiums")
+    return peers.tariff_peer_check(steps.groups_with_premiums, steps.tolerances)
+
+
+def capacity_commitments(spark: SparkSession, source: Source) -> DataFrame:
+    """What booked capacity costs per month and point, including months that no bill has reached."""
+    steps = steps_of(spark, source)
+    return bookings.capacity_commitments(steps.book, steps.bills)

@@ -2,16 +2,44 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+from dataclasses import dataclass, field
+
 from pyspark.sql import SparkSession
 
+from gastally.config import AuditConfig
+from gastally.plans.selection import select_bills
 from gastally.plans.steps import AuditSteps
 from gastally.sinks.store import Store
 from gastally.sources.tables import Inputs
 from gastally.storage import Scratch
 
 
-def steps_of(spark: SparkSession, data_dir: str) -> AuditSteps:
-    return AuditSteps(Inputs(spark, data_dir))
+@dataclass(frozen=True)
+class Subject:
+    """What a query is about: the user's own sources and settings, and optionally one bill per account.
+
+    With ``bills``, a file name per account, other bills and the records of other accounts are left out.
+    """
+
+    inputs: Inputs
+    config: AuditConfig = field(default_factory=AuditConfig)
+    bills: Mapping[int, str] | None = None
+
+
+# A plain text names a folder that holds the input tables as ``<name>.parquet``.
+Source = Subject | str
+
+
+def subject_of(spark: SparkSession, source: Source) -> Subject:
+    return source if isinstance(source, Subject) else Subject(Inputs(spark, source))
+
+
+def steps_of(spark: SparkSession, source: Source) -> AuditSteps:
+    subject = subject_of(spark, source)
+    if subject.bills is None:
+        return AuditSteps(subject.inputs, subject.config)
+    return AuditSteps(select_bills(subject.inputs, subject.bills, Scratch(spark)), subject.config)
 
 
 def scratch_store(spark: SparkSession) -> Store:

@@ -6,39 +6,39 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gastally.functions.exact import as_reported
 from gastally.operators import energy
-from gastally.queries.common import steps_of
+from gastally.queries.common import Source, steps_of
 
 
-def dispatch_days(spark: SparkSession, data_dir: str) -> DataFrame:
+def dispatch_days(spark: SparkSession, source: Source) -> DataFrame:
     """Nominations and allocations in the audited country, summed per contract, location and day."""
-    return steps_of(spark, data_dir).dispatch_days
+    return steps_of(spark, source).dispatch_days
 
 
-def daily_flows(spark: SparkSession, data_dir: str) -> DataFrame:
+def daily_flows(spark: SparkSession, source: Source) -> DataFrame:
     """Each account's daily flow to domestic sites and through interconnection points."""
-    return steps_of(spark, data_dir).daily_flows
+    return steps_of(spark, source).daily_flows
 
 
-def energy_expected(spark: SparkSession, data_dir: str) -> DataFrame:
+def energy_expected(spark: SparkSession, source: Source) -> DataFrame:
     """The daily energy quantity and price that each bill should show per flow category."""
-    return as_reported(steps_of(spark, data_dir).energy_expected)
+    return as_reported(steps_of(spark, source).energy_expected)
 
 
-def energy_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+def energy_coverage(spark: SparkSession, source: Source) -> DataFrame:
     """How many days of each bill's energy month have a price, and how much gas flowed."""
-    return energy.energy_coverage(steps_of(spark, data_dir).energy_expected)
+    return energy.energy_coverage(steps_of(spark, source).energy_expected)
 
 
-def energy_compare(spark: SparkSession, data_dir: str) -> DataFrame:
+def energy_compare(spark: SparkSession, source: Source) -> DataFrame:
     """Invoiced against expected energy quantity, price and amount per category and day."""
-    return as_reported(steps_of(spark, data_dir).energy_compare.drop("check_month", "invoice_qty", "invoice_eur"))
+    return as_reported(steps_of(spark, source).energy_compare.drop("check_month", "invoice_qty", "invoice_eur"))
 
 
-def energy_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def energy_summary(spark: SparkSession, source: Source) -> DataFrame:
     """Each bill's energy verdict per compared category, without saving anything."""
-    return as_reported(steps_of(spark, data_dir).energy_summary)
+    return as_reported(steps_of(spark, source).energy_summary)
 
 
-def energy_verdict(spark: SparkSession, data_dir: str) -> DataFrame:
+def energy_verdict(spark: SparkSession, source: Source) -> DataFrame:
     """One energy verdict per bill across its categories."""
-    return as_reported(steps_of(spark, data_dir).energy_verdict)
+    return as_reported(steps_of(spark, source).energy_verdict)

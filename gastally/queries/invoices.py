@@ -5,56 +5,55 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from gastally.operators import documents, lines, periods, selfbills
-from gastally.queries.common import steps_of
-from gastally.sources.tables import Inputs
+from gastally.queries.common import Source, steps_of
 
 
-def billed_quantities(spark: SparkSession, data_dir: str) -> DataFrame:
+def billed_quantities(spark: SparkSession, source: Source) -> DataFrame:
     """One typed row per billed quantity of every readable file, numbered in document order."""
-    return documents.billed_quantities(steps_of(spark, data_dir).quantities)
+    return documents.billed_quantities(steps_of(spark, source).quantities)
 
 
-def rejected_quantities(spark: SparkSession, data_dir: str) -> DataFrame:
+def rejected_quantities(spark: SparkSession, source: Source) -> DataFrame:
     """The quantities that are malformed or incomplete, so that they do not vanish unseen."""
-    return documents.rejected_quantities(steps_of(spark, data_dir).quantities)
+    return documents.rejected_quantities(steps_of(spark, source).quantities)
 
 
-def charge_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+def charge_lines(spark: SparkSession, source: Source) -> DataFrame:
     """Every complete charge of every bill."""
-    return steps_of(spark, data_dir).charge_lines
+    return steps_of(spark, source).charge_lines
 
 
-def invoice_periods(spark: SparkSession, data_dir: str) -> DataFrame:
+def invoice_periods(spark: SparkSession, source: Source) -> DataFrame:
     """Each bill's invoice month and arrears month."""
-    return periods.invoice_periods(steps_of(spark, data_dir).files)
+    return periods.invoice_periods(steps_of(spark, source).bills)
 
 
-def arrears_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+def arrears_lines(spark: SparkSession, source: Source) -> DataFrame:
     """The trading fee and energy lines within each bill's arrears month."""
-    return steps_of(spark, data_dir).arrears_lines
+    return steps_of(spark, source).arrears_lines
 
 
-def charge_overview(spark: SparkSession, data_dir: str) -> DataFrame:
+def charge_overview(spark: SparkSession, source: Source) -> DataFrame:
     """Each bill's trading fee and energy totals by category and direction."""
-    return lines.charge_overview(steps_of(spark, data_dir).arrears_lines)
+    return lines.charge_overview(steps_of(spark, source).arrears_lines)
 
 
-def settlement_periods(spark: SparkSession, data_dir: str) -> DataFrame:
+def settlement_periods(spark: SparkSession, source: Source) -> DataFrame:
     """The period that each bill and self-bill settles."""
-    return periods.settlement_periods(steps_of(spark, data_dir).files)
+    return periods.settlement_periods(steps_of(spark, source).files)
 
 
-def dedupe_selfbills(spark: SparkSession, data_dir: str) -> DataFrame:
+def dedupe_selfbills(spark: SparkSession, source: Source) -> DataFrame:
     """The one file that counts for each self-bill document, and how many copies it has."""
-    return selfbills.dedupe_selfbills(Inputs(spark, data_dir)["invoice_files"])
+    return selfbills.dedupe_selfbills(steps_of(spark, source).inputs["invoice_files"])
 
 
-def pair_selfbills(spark: SparkSession, data_dir: str) -> DataFrame:
+def pair_selfbills(spark: SparkSession, source: Source) -> DataFrame:
     """Each bill with the self-bill that settles the same month."""
-    return steps_of(spark, data_dir).keep("files").selfbill_pairs.drop("settle_start")
+    return steps_of(spark, source).keep("files").selfbill_pairs.drop("settle_start")
 
 
-def unused_selfbills(spark: SparkSession, data_dir: str) -> DataFrame:
+def unused_selfbills(spark: SparkSession, source: Source) -> DataFrame:
     """The self-bills that no settlement check looks at, and why: a reissue can hide among them."""
-    steps = steps_of(spark, data_dir).keep("files")
+    steps = steps_of(spark, source).keep("files")
     return selfbills.unused_selfbills(steps.files, steps.selfbill_pairs)

@@ -8,138 +8,152 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gastally.functions.components import connected_components
 from gastally.functions.exact import as_reported
-from gastally.operators import accruals, anomalies, auctions, documents, estimates, gaps, readiness, stray_charges
+from gastally.operators import accruals, anomalies, auctions, estimates, gaps, ledger, lines, readiness, stray_charges
 from gastally.operators.status import STATUS_COLUMNS
-from gastally.plans.checks import CHECKS, SETTLEMENT, Check, run_checks
+from gastally.plans.checks import CHECKS, Check, run_checks
 from gastally.plans.steps import AuditSteps
-from gastally.queries.common import steps_of
+from gastally.queries.common import Source, steps_of
 
 
-def invoice_status(spark: SparkSession, data_dir: str) -> DataFrame:
+def invoice_status(spark: SparkSession, source: Source) -> DataFrame:
     """Each bill's status in the four checks: a dry run of the audit that saves nothing."""
 
     def status_of(check: Check, steps: AuditSteps) -> DataFrame:
         return steps.stage(check.status(steps).select(*STATUS_COLUMNS))
 
-    steps = steps_of(spark, data_dir).keep("items", "files")
+    steps = steps_of(spark, source).keep("items", "files")
     return reduce(DataFrame.union, run_checks(dict.fromkeys(CHECKS, steps), status_of))
 
 
-def charge_exceptions(spark: SparkSession, data_dir: str) -> DataFrame:
+def charge_exceptions(spark: SparkSession, source: Source) -> DataFrame:
     """The flagged trading fee and energy days in one layout."""
-    steps = steps_of(spark, data_dir).keep_together("arrears_lines", "net_sell_volume", "daily_flows")
+    steps = steps_of(spark, source).keep_together("arrears_lines", "net_sell_volume", "daily_flows")
     return as_reported(steps.fee_flags.unionByName(steps.energy_flags))
 
 
 def _bill_gaps(steps: AuditSteps) -> DataFrame:
     def gaps_of(check: Check, steps: AuditSteps) -> DataFrame:
-        results = getattr(steps, check.tables[0])
-        payable = gaps.settlement_payable(results) if check is SETTLEMENT else results
-        return steps.stage(gaps.bill_gaps(payable, check.name))
+        return steps.stage(check.gaps(getattr(steps, check.tables[0])))
 
     return reduce(DataFrame.union, run_checks(dict.fromkeys(CHECKS, steps.keep("items")), gaps_of))
 
 
-def bill_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+def bill_gaps(spark: SparkSession, source: Source) -> DataFrame:
     """Verified, unverified and overcharged euros per bill and check."""
-    return _bill_gaps(steps_of(spark, data_dir))
+    return _bill_gaps(steps_of(spark, source))
 
 
-def audit_gap_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+def audit_gap_rollup(spark: SparkSession, source: Source) -> DataFrame:
     """Invoiced, expected and overcharged euros by check, month and account, with subtotals."""
-    return gaps.audit_gap_rollup(bill_gaps(spark, data_dir))
+    return gaps.audit_gap_rollup(bill_gaps(spark, source))
 
 
-def top_overcharges(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_overcharges(spark: SparkSession, source: Source) -> DataFrame:
     """Each account's five largest overcharges, as a work list for disputes."""
-    steps = steps_of(spark, data_dir)
+    steps = steps_of(spark, source)
     return gaps.top_overcharges(_bill_gaps(steps), steps.tolerances)
 
 
-def recurring_capacity_flags(spark: SparkSession, data_dir: str) -> DataFrame:
+def recurring_capacity_flags(spark: SparkSession, source: Source) -> DataFrame:
     """Capacity issues that return month after month, and so point to a standing error."""
-    steps = steps_of(spark, data_dir).keep_together("capacity_lines", "daily_bookings")
+    steps = steps_of(spark, source).keep_together("capacity_lines", "daily_bookings")
     return gaps.recurring_capacity_flags(steps.capacity_flags, steps.capacity_periods)
 
 
-def out_of_period_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+def out_of_period_lines(spark: SparkSession, source: Source) -> DataFrame:
     """Billed amounts that escape the checks because their days lie outside the checked period."""
-    steps = steps_of(spark, data_dir).keep("items")
+    steps = steps_of(spark, source).keep("items")
     return stray_charges.out_of_period_lines(steps.charge_lines, steps.selfbill_pairs, steps.settled_days)
 
 
-def back_billed_capacity(spark: SparkSession, data_dir: str) -> DataFrame:
+def back_billed_capacity(spark: SparkSession, source: Source) -> DataFrame:
     """Capacity charged for past periods, and whether an earlier bill had charged it already."""
-    steps = steps_of(spark, data_dir).keep("capacity_lines")
+    steps = steps_of(spark, source).keep("capacity_lines")
     return stray_charges.back_billed_capacity(steps.capacity_scope, steps.capacity_periods)
 
 
-def double_billed_days(spark: SparkSession, data_dir: str) -> DataFrame:
+def double_billed_days(spark: SparkSession, source: Source) -> DataFrame:
     """Trading fee and energy days that more than one bill charges to the same account."""
-    steps = steps_of(spark, data_dir)
+    steps = steps_of(spark, source)
     return stray_charges.double_billed_days(steps.charge_lines, steps.inputs["invoice_files"])
 
 
-def duplicate_bills(spark: SparkSession, data_dir: str) -> DataFrame:
+def duplicate_bills(spark: SparkSession, source: Source) -> DataFrame:
     """Bills that are copies of an earlier file, and so count twice in every total."""
-    steps = steps_of(spark, data_dir)
+    steps = steps_of(spark, source)
     digests = stray_charges.text_digests(documents.bill_files(steps.inputs["invoice_files"]))
     return stray_charges.duplicate_bills(steps.stage(digests))
 
 
-def unchecked_charges(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What each bill charges for products that none of the checks covers."""
-    return stray_charges.unchecked_charges(steps_of(spark, data_dir).quantities)
+def unchecked_charges(spark: SparkSession, source: Source) -> DataFrame:
+    """What each bill charges that none of the checks compares, by kind of charge and reason."""
+    return stray_charges.unchecked_charges(steps_of(spark, source).bill_quantities)
 
 
-def unbilled_months(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Settlement, fees and energy that are due for months without a bill, as amounts to accrue."""
-    steps = steps_of(spark, data_dir).keep_together("files", "dispatch_days", "traded_volumes")
+def billed_euro_ledger(spark: SparkSession, source: Source) -> DataFrame:
+    """Every euro of every bill and self-bill, under the check that compares it or the reason why none does."""
+    steps = steps_of(spark, source).keep_together("items", "net_sell_volume").keep("arrears_lines")
+    quantities, scope, arrears = steps.quantities, steps.capacity_scope, steps.arrears_lines
+    outcomes = {
+        "capacity": [ledger.compared_capacity(scope, steps.premium_links)],
+        "settlement": [ledger.compared_settlement(steps.settlement_lines, steps.selfbill_pairs)],
+        "trading_fee": [ledger.compared_fees(arrears, steps.fee_grid)],
+        "energy": [ledger.compared_energy(arrears)],
+        "rejected": [quantities.where("reason IS NOT NULL")],
+        "dropped": [scope, steps.settlement_lines, lines.fee_and_energy_lines(steps.charge_lines)],
+        "memo": [quantities.where("NOT sequenced")],
+    }
+    return ledger.billed_euro_ledger(quantities, outcomes)
+
+
+def unbilled_months(spark: SparkSession, source: Source) -> DataFrame:
+    """Settlement, fees and energy that are due for days that no document bills, as amounts to accrue per month."""
+    steps = steps_of(spark, source).keep_together("dispatch_days", "traded_volumes")
     dues = accruals.daily_dues(
         steps.settlement_expected, steps.net_sell_volume, steps.daily_flows, steps.spot_prices, steps.rates
     )
-    return accruals.unbilled_months(dues, documents.bill_files(steps.files))
+    return accruals.unbilled_months(dues, steps.stage(accruals.billed_days(steps.quantities)))
 
 
-def price_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+def price_gaps(spark: SparkSession, source: Source) -> DataFrame:
     """The days on which a bill is checked against a missing, repeated or conflicting spot price."""
-    steps = steps_of(spark, data_dir)
-    return readiness.price_gaps(documents.bill_files(steps.files), steps.spot_prices)
+    steps = steps_of(spark, source)
+    return readiness.price_gaps(steps.bills, steps.spot_prices)
 
 
-def audit_readiness(spark: SparkSession, data_dir: str) -> DataFrame:
+def audit_readiness(spark: SparkSession, source: Source) -> DataFrame:
     """Whether dispatch, finals and prices are complete for each account and month."""
-    steps = steps_of(spark, data_dir)
+    steps = steps_of(spark, source)
     return readiness.audit_readiness(steps.home_dispatch, steps.inputs["sites"], steps.spot_prices)
 
 
-def auction_families(spark: SparkSession, data_dir: str) -> DataFrame:
+def auction_families(spark: SparkSession, source: Source) -> DataFrame:
     """Contracts grouped by chains of shared auctions, with each family's tariffs and premiums."""
-    steps = steps_of(spark, data_dir)
+    steps = steps_of(spark, source)
     contracts = steps.stage(auctions.auctioned_contracts(steps.capacity_scope))
     components = connected_components(auctions.auction_links(contracts), "account_id", steps.stage)
     return auctions.auction_families(contracts, components)
 
 
-def approx_delta_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_delta_quantiles(spark: SparkSession, source: Source) -> DataFrame:
     """Quantiles of the daily allocation changes at each site, to tune the settlement threshold."""
-    steps = steps_of(spark, data_dir)
+    steps = steps_of(spark, source)
     return estimates.approx_delta_quantiles(steps.site_allocations, steps.tolerances)
 
 
-def approx_active_contracts(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_active_contracts(spark: SparkSession, source: Source) -> DataFrame:
     """The estimated number of active contracts at each location, per month and overall."""
-    return estimates.approx_active_contracts(steps_of(spark, data_dir).home_dispatch)
+    return estimates.approx_active_contracts(steps_of(spark, source).home_dispatch)
 
 
-def estimate_pending_finals(spark: SparkSession, data_dir: str) -> DataFrame:
+def estimate_pending_finals(spark: SparkSession, source: Source) -> DataFrame:
     """Estimated finals for the site days that still await them, to accrue their settlement."""
-    return estimates.estimate_pending_finals(steps_of(spark, data_dir).keep("site_totals").site_allocations)
+    return estimates.estimate_pending_finals(steps_of(spark, source).keep("site_totals").site_allocations)
 
 
-def charge_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+def charge_anomaly_scores(spark: SparkSession, source: Source) -> DataFrame:
     """Every charge with a score for how unusual it is, the reason, and its rank in its account."""
-    steps = steps_of(spark, data_dir)
+    steps = steps_of(spark, source)
     featured = steps.stage(anomalies.charge_features(steps.charge_lines))
     model = steps.stage(anomalies.learn_usual_charges(featured))
-    return anomalies.rank_charges(anomalies.score_charges(featured, model))
+    return anomalies.rank_charges(steps.stage(anomalies.score_charges(featured, model)))

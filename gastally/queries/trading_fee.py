@@ -6,74 +6,74 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gastally.functions.exact import as_reported
 from gastally.operators import hub, revisions, trading_fee
-from gastally.queries.common import steps_of
+from gastally.queries.common import Source, steps_of
 
 
-def hub_mapping_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def hub_mapping_summary(spark: SparkSession, source: Source) -> DataFrame:
     """What each account's contract-to-shipper sheet holds for the hub."""
-    return hub.hub_mapping_summary(steps_of(spark, data_dir).hub_mapping)
+    return hub.hub_mapping_summary(steps_of(spark, source).hub_mapping)
 
 
-def hub_nominations(spark: SparkSession, data_dir: str) -> DataFrame:
+def hub_nominations(spark: SparkSession, source: Source) -> DataFrame:
     """Each trading contract's daily volume at the hub."""
-    return steps_of(spark, data_dir).hub_nominations
+    return steps_of(spark, source).hub_nominations
 
 
-def map_shippers(spark: SparkSession, data_dir: str) -> DataFrame:
+def map_shippers(spark: SparkSession, source: Source) -> DataFrame:
     """Each contract's daily hub volume with the shipper that the sheet names for that day."""
-    steps = steps_of(spark, data_dir)
+    steps = steps_of(spark, source)
     return hub.map_shippers(steps.hub_nominations, steps.hub_mapping)
 
 
-def unmapped_contracts(spark: SparkSession, data_dir: str) -> DataFrame:
+def unmapped_contracts(spark: SparkSession, source: Source) -> DataFrame:
     """The hub contracts whose volume is lost or doubled by gaps and overlaps in the sheet."""
-    return hub.unmapped_contracts(steps_of(spark, data_dir).mapping_problems)
+    return hub.unmapped_contracts(steps_of(spark, source).mapping_problems)
 
 
-def latest_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+def latest_feed(spark: SparkSession, source: Source) -> DataFrame:
     """The newest version of each hour traded at the hub."""
-    return steps_of(spark, data_dir).latest_feed
+    return steps_of(spark, source).latest_feed
 
 
-def net_positions(spark: SparkSession, data_dir: str) -> DataFrame:
+def net_positions(spark: SparkSession, source: Source) -> DataFrame:
     """Each account's net hub volume per day and shipper, over dispatch and the trade feed."""
-    return steps_of(spark, data_dir).net_positions
+    return steps_of(spark, source).net_positions
 
 
-def net_sell_volume(spark: SparkSession, data_dir: str) -> DataFrame:
+def net_sell_volume(spark: SparkSession, source: Source) -> DataFrame:
     """The daily net sales on which the trading fee is due."""
-    return steps_of(spark, data_dir).net_sell_volume
+    return steps_of(spark, source).net_sell_volume
 
 
-def fee_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+def fee_daily(spark: SparkSession, source: Source) -> DataFrame:
     """Each bill's entry and exit fee side by side per day."""
-    return steps_of(spark, data_dir).fee_daily.drop("check_month")
+    return steps_of(spark, source).fee_daily.drop("check_month")
 
 
-def fee_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
+def fee_monthly(spark: SparkSession, source: Source) -> DataFrame:
     """Each bill's fee totals and the rate it was billed at."""
-    return trading_fee.fee_monthly(steps_of(spark, data_dir).fee_daily)
+    return trading_fee.fee_monthly(steps_of(spark, source).fee_daily)
 
 
-def fee_compare(spark: SparkSession, data_dir: str) -> DataFrame:
+def fee_compare(spark: SparkSession, source: Source) -> DataFrame:
     """Invoiced against expected exit volume and cost for every day of the arrears month."""
-    return as_reported(steps_of(spark, data_dir).fee_compare.drop("check_month"))
+    return as_reported(steps_of(spark, source).fee_compare.drop("check_month"))
 
 
-def fee_verdict(spark: SparkSession, data_dir: str) -> DataFrame:
+def fee_verdict(spark: SparkSession, source: Source) -> DataFrame:
     """Each bill's verdict on its trading fee, without saving anything."""
-    return as_reported(steps_of(spark, data_dir).fee_results)
+    return as_reported(steps_of(spark, source).fee_results)
 
 
-def fee_blind_spots(spark: SparkSession, data_dir: str) -> DataFrame:
+def fee_blind_spots(spark: SparkSession, source: Source) -> DataFrame:
     """What the fee verdict cannot see: unbilled sales, one-sided days and a rate not agreed."""
-    steps = steps_of(spark, data_dir)
+    steps = steps_of(spark, source)
     return as_reported(trading_fee.fee_blind_spots(steps.fee_grid, steps.rates))
 
 
-def feed_revisions_after_billing(spark: SparkSession, data_dir: str) -> DataFrame:
+def feed_revisions_after_billing(spark: SparkSession, source: Source) -> DataFrame:
     """How revisions that came after a bill changed each shipper's volume in the month it charged."""
-    steps = steps_of(spark, data_dir)
+    steps = steps_of(spark, source)
     bills = steps.stage(revisions.fee_bills(steps.fee_daily, steps.inputs["invoice_files"]))
     timeline = steps.stage(revisions.revision_steps(steps.hub_trades, bills))
     return revisions.feed_revisions_after_billing(timeline, bills)

@@ -49,6 +49,8 @@ def problem_totals(problems, names):
 
 
 class Arrears:
+    fee_limit_pct = 1
+
     @cached_property
     def _hub_mapping(self):
         return [row for row in self.table("shipper_mapping") if row.node_id_delivery == "ZTPH"]
@@ -184,7 +186,7 @@ class Arrears:
                     row.plus(
                         expected_mwh=mwh, diff_mwh=mwh - row.exit_qty_mwh, diff_pct=diff_pct,
                         expected_cost_eur=cost, cost_diff_eur=minus(cost, row.exit_amount_eur),
-                        flag="EXIT" if exceeds(diff_pct, 1) else "",
+                        flag="EXIT" if exceeds(diff_pct, self.fee_limit_pct) else "",
                     )
                 )
         return rows

@@ -4,8 +4,9 @@ import pytest
 
 from gastally.cli import main
 from gastally.queries import catalog
-from tests.builders import flat_prices, quantity, settlement_file, write_table
+from tests.builders import flat_prices, invoice_file, quantity, settlement_file, write_table
 from tests.compare import tuples
+from tests.test_reports import fees
 
 PURCHASE = {"gas_day": "2024-01-05", "location_id": "MILL", "preliminary_allocation": -100, "final_allocation": -620}
 
@@ -17,6 +18,7 @@ def test_audit_takes_folders_site_codes_tolerances_and_a_chosen_bill(inputs_from
     command = [
         "audit",
         "--check=settlement",
+        "--schema=from_command_line",
         "--domestic-site=MILL",
         f"--input={inputs_from(dispatch=[PURCHASE], prices=flat_prices(30)).folder}",
         f"--invoice-folders={tmp_path / 'accounts'}",
@@ -25,12 +27,27 @@ def test_audit_takes_folders_site_codes_tolerances_and_a_chosen_bill(inputs_from
     main(command)
     assert "FLAGGED" in capsys.readouterr().out
     assert tuples(store.read("settlement_flags"), "invoice_file flag") == [("a.xml", "Qty mismatch")]
+    assert tuples(store.spark.table("from_command_line.settlement_flags"), "flag") == [("Qty mismatch",)]
 
     main([*command, "--set=settlement_kwh=20", "--bill=1=a.xml"])
     assert "PASS" in capsys.readouterr().out
     assert store.read("settlement_flags").isEmpty()
 
 
+def test_a_query_takes_folders_a_tolerance_and_a_chosen_bill(spark, inputs_from, tmp_path):
+    bills = tmp_path / "accounts" / "1" / "bill"
+    bills.mkdir(parents=True)
+    for name, day in (("a.xml", "2024-01-05"), ("b.xml", "2024-02-05")):
+        (bills / name).write_text(invoice_file(0, fees(day))["xml_text"])
+    trades = [{"delivery_time": f"2024-0{month}-05", "quantity": -1_030_000} for month in (1, 2)]
+    command = ["query", "fee_compare", "--bill=1=b.xml", f"--invoice-folders={tmp_path / 'accounts'}"]
+    command.append(f"--input={inputs_from(trade_feed=trades).folder}")
+    for limit, flag in ((2, "EXIT"), (5, "")):
+        main([*command, f"--set=fee_volume_pct={limit}", f"--output={tmp_path}/{limit}"])
+        days = spark.read.parquet(f"{tmp_path}/{limit}")
+        assert (days.count(), tuples(days.where("diff_pct IS NOT NULL"), "diff_pct flag")) == (29, [(3, flag)])
+
+
 def test_watch_works_off_an_inbox(store, tmp_path):
     write_table(tmp_path / "inbox" / "january.parquet", "dispatch", [PURCHASE])
     main(["watch", "finals", f"--inbox={tmp_path / 'inbox'}", "--domestic-site=MILL", f"--output={store.path}"])
