@@ -49,7 +49,9 @@ def find_contamination(
     """
     searched, name = _search(docs.select("doc_id", "text"), benchmark, window_words, shard_bytes, block_bytes)
     found = F.col(name)
-    hit = F.aggregate(found["spans"], F.lit(0).cast("bigint"), lambda sum_, span: sum_ + span.stop_word - span.start_word)
+    hit = F.aggregate(
+        found["spans"], F.lit(0).cast("bigint"), lambda sum_, span: sum_ + span.stop_word - span.start_word
+    )
     return searched.select("doc_id", f"{name}.n_words", hit.alias("n_hit"), f"{name}.items", f"{name}.spans")
 
 
@@ -110,7 +112,9 @@ def _windows(benchmark: DataFrame, width: int) -> DataFrame:
                 items, firsts = expand_ranges(words.bounds[:-1], words.bounds[1:] - widths + 1)
                 windows, places = expand_ranges(firsts, firsts + widths[items])
                 lists = lists_by_owner(words.vocabulary.cast(pa.binary()).take(words.ids[places]), windows, len(items))
-                yield pa.record_batch({"item_id": batch["item_id"][run].take(items), "phrase": pc.binary_join(lists, b" ")})
+                yield pa.record_batch(
+                    {"item_id": batch["item_id"][run].take(items), "phrase": pc.binary_join(lists, b" ")}
+                )
 
     items = benchmark.select("item_id", "text")
     return items.mapInArrow(cut, f"item_id {items.schema[0].dataType.simpleString()}, phrase binary").distinct()

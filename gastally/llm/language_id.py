@@ -83,15 +83,21 @@ class LanguageIdentifier:
         language was learned. Every row is judged on its own, so repeated rows and null ids come back as they
         are. Other columns are ignored, and no rows give no rows.
         """
-        return docs.select("doc_id", self._label(docs.sparkSession, switch_penalty).alias("it")).select("doc_id", "it.*")
+        return docs.select(
+            "doc_id", self._label(docs.sparkSession, switch_penalty).alias("it")
+        ).select("doc_id", "it.*")
 
     def keep_identified(
-        self, docs: DataFrame, wanted: Collection[str] | None = None, min_score: float = 0.25, switch_penalty: float = 12.0
+        self, docs: DataFrame, wanted: Collection[
+            str
+        ] | None = None, min_score: float = 0.25, switch_penalty: float = 12.0
     ) -> DataFrame:
         """The rows of ``docs``, unchanged, that have a ``wanted`` language (any learned one) and ``min_score``."""
         name = spare_name(docs, "language")
         found = F.col(name)
-        accepted = found["lang"].isin(list(self.languages if wanted is None else wanted)) & (found["score"] >= min_score)
+        accepted = found["lang"].isin(
+            list(self.languages if wanted is None else wanted)
+        ) & (found["score"] >= min_score)
         return docs.withColumn(name, self._label(docs.sparkSession, switch_penalty)).where(accepted).drop(name)
 
     def _label(self, spark: SparkSession, penalty: float) -> Column:
@@ -118,7 +124,9 @@ def train_language_identifier(docs: DataFrame, min_script_share: float = 0.05) -
         raise ValueError(f"A model holds at most {MAX_LANGUAGES} languages.")
     counted = examples.mapInArrow(_count_features, "lang string, feature bigint, count double")
     counted = counted.groupBy("lang", "feature").agg(F.sum("count").alias("count"))
-    rows = counted.groupBy("lang").agg(F.collect_list(F.struct("feature", "count")).alias("cells"), F.sum("count").alias("all"))
+    rows = counted.groupBy("lang").agg(
+        F.collect_list(F.struct("feature", "count")).alias("cells"), F.sum("count").alias("all")
+    )
     rows = rows.toArrow().sort_by([("all", "descending"), ("lang", "ascending")])
 
     # Without languages, one empty column keeps the arrays usable.
@@ -162,7 +170,9 @@ def _count_features(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatc
                 spelling = _Spelling.of(words.vocabulary)
                 uses = np.bincount(words.ids) * (spelling.letters > 0)
                 np.add.at(totals[language], spelling.scripts, uses * spelling.letters)
-                totals[language][_SCRIPTS:] += np.bincount(spelling.ngrams, uses.repeat(np.diff(spelling.bounds)), 1 << _BITS)
+                totals[language][_SCRIPTS:] += np.bincount(
+                    spelling.ngrams, uses.repeat(np.diff(spelling.bounds)), 1 << _BITS
+                )
     for language, counts in totals.items():
         seen = np.flatnonzero(counts)
         yield pa.record_batch({"lang": pa.repeat(language, len(seen)), "feature": seen, "count": counts[seen]})

@@ -63,7 +63,9 @@ def score_quality(docs: DataFrame, labels: DataFrame, penalty: float = 0.01) ->
     host, path = (F.regexp_extract(F.lower(F.coalesce("url", F.lit(""))), _URL, part) for part in (1, 2))
     sited = docs.select("doc_id", host.alias("host"), path.alias("path"), "text")
     described, width = _with_statistics(sited)
-    described = once_per_id(described, "doc_id", F.xxhash64("host", "path", "text"), "doc_id", "host", "path", "features")
+    described = once_per_id(
+        described, "doc_id", F.xxhash64("host", "path", "text"), "doc_id", "host", "path", "features"
+    )
     described = scratch.stage(described, "statistics")
 
     marks = labels.select("doc_id", F.col("quality").cast("int")).where("quality IN (0, 1)")
@@ -88,7 +90,9 @@ def with_site_priors(judged: DataFrame) -> DataFrame:
     """
     scratch = Scratch(judged.sparkSession)
     paths = judged.groupBy("host", "path").agg(
-        F.count("*").cast("double").alias("n"), F.avg("text_score").alias("mean"), F.var_pop("text_score").alias("variance")
+        F.count("*").cast("double").alias("n"), F.avg(
+            "text_score"
+        ).alias("mean"), F.var_pop("text_score").alias("variance")
     )
     paths = scratch.stage(paths, "paths")
     spread = estimate_spread(paths)
@@ -102,7 +106,9 @@ def with_site_priors(judged: DataFrame) -> DataFrame:
     sites = join_skewed(paths, hosts, ["host"])
     sites = sites.select("host", "path", "n", "mean", host_prior.alias("host_prior"), strength.alias("strength"))
     path_prior = F.expr("(strength * host_prior + n * mean - text_score) / (strength + n - 1)")
-    return join_skewed(judged, sites, ["host", "path"]).withColumn("path_prior", path_prior).drop("n", "mean", "strength")
+    return join_skewed(
+        judged, sites, ["host", "path"]
+    ).withColumn("path_prior", path_prior).drop("n", "mean", "strength")
 
 
 def estimate_spread(paths: DataFrame) -> Spread:
@@ -141,7 +147,9 @@ def _with_statistics(docs: DataFrame) -> tuple[DataFrame, int]:
     text = F.coalesce("text", F.lit(""))
     parts = {"words": r"\s+", "lines": r"\n"}
     docs = docs.withColumns({name: F.array_remove(F.split(text, gap), "") for name, gap in parts.items()})
-    characters, words, lines = (F.greatest(size, F.lit(1)) for size in (F.length(text), F.size("words"), F.size("lines")))
+    characters, words, lines = (
+        F.greatest(size, F.lit(1)) for size in (F.length(text), F.size("words"), F.size("lines"))
+    )
     shares = [
         *(F.regexp_count(text, F.lit(kind)) / characters for kind in _CHARACTER_KINDS.values()),
         *(F.regexp_count(text, F.lit(kind)) / words for kind in _WORD_KINDS.values()),

@@ -82,7 +82,9 @@ def group_fingerprints(rows: DataFrame, max_distance: int = 3, key_bands: int =
     trees = scratch.stage(_shard_trees(nodes, _key_masks(max_distance, key_bands), part_rows), "trees")
     links = _search_trees(trees, max_distance).withColumn("graph", F.lit(0))
     lowest = connected_components(links, "graph", lambda edges: scratch.stage(edges, "links"))
-    components = nodes.join(lowest, "node", "left").select("fingerprint", F.coalesce("lower", "node").alias("component_id"))
+    components = nodes.join(lowest, "node", "left").select(
+        "fingerprint", F.coalesce("lower", "node").alias("component_id")
+    )
     return join_skewed(rows, components, ["fingerprint"])
 
 

@@ -82,7 +82,9 @@ def is_finite_vector(vector: Column) -> Column:
 def _usable(rows: DataFrame, key: str, number: str) -> DataFrame:
     vector = F.col("vector")
     rows = rows.where(F.col(key).isNotNull() & is_finite_vector(vector))
-    return rows.groupBy(F.col(key).cast("bigint").alias(key)).agg(F.min(vector.cast(f"array<{number}>")).alias("vector"))
+    return rows.groupBy(F.col(key).cast("bigint").alias(key)).agg(
+        F.min(vector.cast(f"array<{number}>")).alias("vector")
+    )
 
 
 def _part(key: str, parts: int) -> Column:

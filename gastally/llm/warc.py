@@ -134,7 +134,9 @@ def read_warc(spark: SparkSession, folder: str) -> DataFrame:
 def _revisits(index: DataFrame, min_bytes: int) -> DataFrame:
     """page_id and ``original``, for each page that repeats the payload of one with a smaller id."""
     large = index.where(F.col("bytes") >= min_bytes)
-    firsts = large.groupBy("digest").agg(F.min(F.struct("page_id", "url")).alias("original"), F.count("*").alias("pages"))
+    firsts = large.groupBy("digest").agg(
+        F.min(F.struct("page_id", "url")).alias("original"), F.count("*").alias("pages")
+    )
     repeated = join_skewed(large.select("page_id", "digest"), firsts.where("pages > 1"), ["digest"])
     return repeated.where("page_id <> original.page_id").select("page_id", "original")
 

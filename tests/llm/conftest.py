@@ -13,4 +13,6 @@ def corpus_dir(sample_dir):
 @pytest.fixture(scope="session")
 def table(corpus_dir):
     """Read the given columns of a sample table as tuples."""
-    return lambda name, *columns: list(zip(*pq.read_table(f"{corpus_dir}/{name}.parquet", columns=list(columns)).to_pydict().values()))
+    return lambda name, *columns: list(
+        zip(*pq.read_table(f"{corpus_dir}/{name}.parquet", columns=list(columns)).to_pydict().values())
+    )

@@ -39,7 +39,9 @@ def prose(seed, words, language="ka"):
 
 def documents(spark, texts, langs=("ka",), sources=("web",)):
     """A documents table with ids from 0; languages and sources repeat in turn."""
-    rows = [(i, text, langs[i % len(langs)], sources[i % len(sources)], len(text or "")) for i, text in enumerate(texts)]
+    rows = [
+        (i, text, langs[i % len(langs)], sources[i % len(sources)], len(text or "")) for i, text in enumerate(texts)
+    ]
     return frame(spark, rows, DOCUMENTS)
 
 

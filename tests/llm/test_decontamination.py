@@ -44,20 +44,34 @@ def test_suffixes_of_repetitive_texts_are_sorted(period, repeats):
 
 
 @examples
-@given(st.lists(st.lists(st.integers(0, 2), max_size=70), max_size=4), st.lists(st.integers(-1, 2), min_size=1, max_size=4))
+@given(
+    st.lists(st.lists(st.integers(0, 2), max_size=70), max_size=4), st.lists(st.integers(-1, 2), min_size=1, max_size=4)
+)
 def test_the_index_locates_every_occurrence_within_a_document(texts, phrase):
     texts = [*texts, [0, 1, 2], *texts]
     bounds = offsets([len(text) for text in texts])
     index = FMIndex(np.array(sum(texts, []), np.int32), bounds, 3, sample_rate=5)
     (first,), (stop,) = index.search(np.array([phrase]), np.array([len(phrase)]))
-    expected = [start + at for start, text in zip(bounds, texts) for at in range(len(text)) if text[at : at + len(phrase)] == phrase]
+    expected = [
+        start + at
+        for start, text in zip(bounds, texts)
+        for at in range(len(text))
+        if text[at : at + len(phrase)] == phrase
+    ]
     assert sorted(index.locate(np.arange(first, stop))) == expected
 
 
 def test_the_sample_documents_match_brute_force(spark, corpus_dir, table):
     ids, texts = zip(*sorted(table("documents", "doc_id", "text")))
     expected = [
-        (i, words, len(hit), len(items), hashlib.sha256(",".join(sorted(map(str, items))).encode()).hexdigest(), bool(hit))
+        (
+            i,
+            words,
+            len(hit),
+            len(items),
+            hashlib.sha256(",".join(sorted(map(str, items))).encode()).hexdigest(),
+            bool(hit),
+        )
         for i, (words, hit, items) in zip(ids, brute_force(texts, table("benchmark", "item_id", "text"), 10))
     ]
     assert any(row[-1] for row in expected)
@@ -69,7 +83,9 @@ def test_odd_texts_and_items_match_brute_force_however_the_work_is_cut(spark, li
     draw = random.Random(4)
     texts = [*ODD_TEXTS, *(", ".join(draw.choices("abcdE", k=length)) for length in [30_000, *range(60)])]
     items = [(i, " ".join(draw.choices("abcde", k=7))) for i in range(8, 13)]
-    items += [items[0], (1, None), (2, "?!"), (3, "ONE"), (4, "école"), (None, "a a a"), (5, "words 12"), (6, "same same")]
+    items += [
+        items[0], (1, None), (2, "?!"), (3, "ONE"), (4, "école"), (None, "a a a"), (5, "words 12"), (6, "same same")
+    ]
     docs, benchmark = with_clashes(documents(spark, texts)), with_clashes(frame(spark, items, BENCHMARK))
     rows = find_contamination(docs, benchmark, 4, **limits).orderBy("doc_id").collect()
     hits = [[at for span in row.spans for at in range(span.start_word, span.stop_word)] for row in rows]
@@ -79,7 +95,9 @@ def test_odd_texts_and_items_match_brute_force_however_the_work_is_cut(spark, li
 
 
 def test_spans_are_cut_out_or_their_documents_dropped(spark):
-    rows = [(1, "Déjà: What is,\nthe ANSWER here? Süß. is the answer"), (None, "what is it"), (3, None), (3, None), (4, "")]
+    rows = [
+        (1, "Déjà: What is,\nthe ANSWER here? Süß. is the answer"), (None, "what is it"), (3, None), (3, None), (4, "")
+    ]
     docs = with_clashes(frame(spark, rows, "doc_id bigint, text string"))
     benchmark = frame(spark, [("q1", "what is the answer here")], "item_id string, text string")
     cut = cut_contamination(docs, benchmark, 3)

@@ -17,7 +17,10 @@ def identifier(spark):
 
 
 def test_held_out_sample_documents_are_identified(spark, corpus_dir, table):
-    truth = {i: lang if any(map(str.isalpha, text)) else "und" for i, text, lang in table("documents", "doc_id", "text", "lang")}
+    truth = {
+        i: lang if any(map(str.isalpha, text)) else "und"
+        for i, text, lang in table("documents", "doc_id", "text", "lang")
+    }
     rows = queries.document_languages(spark, corpus_dir).collect()
     assert sorted(row.doc_id for row in rows) == sorted(truth)
     assert all(0 <= row.score <= 1 and row.held_out == in_fold(row.doc_id, 5) for row in rows)
@@ -42,11 +45,15 @@ def test_viterbi_finds_the_best_of_all_labellings(penalty):
 
 
 def test_a_mixed_text_is_cut_into_spans_to_its_very_end(spark, identifier):
-    parts = [(language, prose(9, words, language)) for language, words in [("sv", 40), ("ka", 30_000), ("zh", 1), ("sv", 20)]]
+    parts = [
+        (language, prose(9, words, language)) for language, words in [("sv", 40), ("ka", 30_000), ("zh", 1), ("sv", 20)]
+    ]
     text = "; ".join(part for _, part in parts)
     row = identifier.identify(documents(spark, [text])).first()
     assert [(span.lang, text.encode()[span.start_byte : span.stop_byte].decode()) for span in row.spans] == parts
-    assert (row.lang, row.score) == ("ka", pytest.approx(sum(map(str.isalpha, parts[1][1])) / sum(map(str.isalpha, text))))
+    assert (row.lang, row.score) == (
+        "ka", pytest.approx(sum(map(str.isalpha, parts[1][1])) / sum(map(str.isalpha, text)))
+    )
 
 
 def test_the_penalty_keeps_a_borrowed_word_in_its_span(spark, identifier):
@@ -65,7 +72,15 @@ def test_only_texts_without_letters_are_undetermined(spark, identifier):
 
 
 def test_the_filter_rejects_unknown_scripts_and_unwanted_languages(spark, identifier):
-    rows = [(None, prose(1, 9)), (2, prose(2, 9)), (2, prose(2, 9)), (3, prose(3, 9, "sv")), (4, "ελληνικά"), (5, "7"), (6, None)]
+    rows = [
+        (None, prose(1, 9)),
+        (2, prose(2, 9)),
+        (2, prose(2, 9)),
+        (3, prose(3, 9, "sv")),
+        (4, "ελληνικά"),
+        (5, "7"),
+        (6, None),
+    ]
     docs = with_clashes(frame(spark, rows, "doc_id bigint, text string"))
     assert identifier.keep_identified(docs).collect() == docs.collect()[:4]
     assert identifier.keep_identified(docs, ["sv"]).collect() == docs.collect()[3:4]

@@ -57,7 +57,9 @@ def blocks(mix):
 
 
 def test_the_sample_documents_meet_their_targets(spark, corpus_dir, table):
-    assert_meets_targets(queries.source_mix(spark, corpus_dir).collect(), table("documents", "doc_id", "text", "source"))
+    assert_meets_targets(
+        queries.source_mix(spark, corpus_dir).collect(), table("documents", "doc_id", "text", "source")
+    )
 
 
 def test_odd_rows_meet_their_targets(spark):

@@ -17,7 +17,9 @@ def stage_by_stage(spark, docs, data_dir):
     outputs, scratch = [docs], Scratch(spark)
     for name, stage in corpus_pipeline.STAGES:
         outputs.append(scratch.stage(stage(spark, outputs[-1], data_dir), name))
-    assert [rows.dtypes for rows in outputs] == [docs.dtypes] * 5 + [[*docs.dtypes, ("shard", "int"), ("slot", "bigint")]]
+    assert [rows.dtypes for rows in outputs] == [docs.dtypes] * 5 + [
+        [*docs.dtypes, ("shard", "int"), ("slot", "bigint")]
+    ]
     return [rows.orderBy("doc_id").collect() for rows in outputs]
 
 
@@ -64,7 +66,9 @@ def test_a_run_applies_all_stages(spark, corpus_dir, outputs):
 
 def test_odd_rows_and_further_columns_pass_through(spark, corpus_dir, table):
     leak = table("benchmark", "text")[0][0]
-    texts = [(1, prose(1, 50_000)), (2, prose(2, 30)), (2, prose(2, 30)), (None, prose(3, 30)), (4, None), (5, ""), (6, leak)]
+    texts = [
+        (1, prose(1, 50_000)), (2, prose(2, 30)), (2, prose(2, 30)), (None, prose(3, 30)), (4, None), (5, ""), (6, leak)
+    ]
     rows = [(doc_id, text, "ka", None, None) for doc_id, text in texts] + [(7, prose(7, 30), None, "web", None)]
     outputs = stage_by_stage(spark, with_clashes(frame(spark, rows, DOCUMENTS)), corpus_dir)
     kept = [[row.doc_id for row in output] for output in outputs[1:]]

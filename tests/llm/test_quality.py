@@ -16,7 +16,9 @@ def test_held_out_sample_documents_are_classified_well(spark, corpus_dir, table)
     assert all(0 <= row.score <= 1 and row.held_out == in_fold(row.doc_id, 5) for row in rows)
     truth = dict(table("labels", "doc_id", "quality"))
     for label in (0, 1):
-        assert np.mean([row.predicted == label for row in rows if row.held_out and truth.get(row.doc_id) == label]) >= 0.9
+        assert np.mean(
+            [row.predicted == label for row in rows if row.held_out and truth.get(row.doc_id) == label]
+        ) >= 0.9
 
 
 def test_the_variances_of_an_unbalanced_hierarchy_are_recovered(spark):
@@ -26,17 +28,27 @@ def test_the_variances_of_an_unbalanced_hierarchy_are_recovered(spark):
             scores = draw.normal(path_mean, 0.2, draw.integers(1, 40))
             paths.append((host, path, float(len(scores)), float(scores.mean()), float(scores.var())))
     spread = estimate_spread(frame(spark, paths, PATHS))
-    assert (spread.mean, spread.hosts, spread.paths, spread.documents) == pytest.approx((0.6, 0.1**2, 0.05**2, 0.2**2), rel=0.12)
+    assert (spread.mean, spread.hosts, spread.paths, spread.documents) == pytest.approx(
+        (0.6, 0.1**2, 0.05**2, 0.2**2), rel=0.12
+    )
 
 
 def test_priors_equal_conditioning_on_all_other_documents(spark):
     draw = np.random.default_rng(7)
     hosts, paths = draw.integers(0, 6, 80), draw.integers(0, 3, 80)
-    scores = 0.5 + draw.normal(0, 0.15, 6)[hosts] + draw.normal(0, 0.08, (6, 3))[hosts, paths] + draw.normal(0, 0.05, 80)
-    judged = frame(spark, list(zip(range(80), hosts.tolist(), paths.tolist(), scores.tolist())), "id int, host int, path int, text_score double")
+    scores = 0.5 + draw.normal(0, 0.15, 6)[hosts] + draw.normal(
+        0, 0.08, (6, 3)
+    )[hosts, paths] + draw.normal(0, 0.05, 80)
+    judged = frame(
+        spark,
+        list(zip(range(80), hosts.tolist(), paths.tolist(), scores.tolist())),
+        "id int, host int, path int, text_score double",
+    )
     judged.createOrReplaceTempView("judged_documents")
     spread = estimate_spread(
-        spark.sql("SELECT host, path, count(*) n, avg(text_score) mean, var_pop(text_score) variance FROM judged_documents GROUP BY ALL")
+        spark.sql(
+            "SELECT host, path, count(*) n, avg(text_score) mean, var_pop(text_score) variance FROM judged_documents GROUP BY ALL"
+        )
     )
     assert min(spread.hosts, spread.paths) > 0
     covariance = (hosts[:, None] == hosts) * (spread.hosts + (paths[:, None] == paths) * spread.paths)
@@ -50,12 +62,20 @@ def test_the_site_decides_a_doubtful_text_and_a_sparse_site_counts_little(spark)
     sites = {"good.example/a": [1] * 30, "good.example/b": [1] * 30, "good.example/ads": [0] * 30}
     sites |= {"spam.example/a": [0] * 30, "spam.example/b": [0] * 27 + [1] * 3, "sparse.example/a": [0]}
     pages = [(site, good) for site, marks in sites.items() for good in marks]
-    rows = [(i, f"https://www.{site}/{i}?x=/y/", prose(i, 50).replace(" ", " " if good else "$$ ")) for i, (site, good) in enumerate(pages)]
+    rows = [
+        (i, f"https://www.{site}/{i}?x=/y/", prose(i, 50).replace(" ", " " if good else "$$ "))
+        for i, (site, good) in enumerate(pages)
+    ]
     marks = [(i, good) for i, (_, good) in enumerate(pages)]
     doubtful = ["good.example/a", "new.example/a", "sparse.example/a", "good.example/ads"]
-    rows += [(1_000 + i, f"HTTP://user@{site.upper().replace('/', ':80/')}/", "Who knows.") for i, site in enumerate(doubtful)]
+    rows += [
+        (1_000 + i, f"HTTP://user@{site.upper().replace('/', ':80/')}/", "Who knows.")
+        for i, site in enumerate(doubtful)
+    ]
     marks += [(1_000 + i, i % 2) for i in range(4)]
-    scored = score_quality(frame(spark, rows, DOCS), frame(spark, marks, LABELS)).where("doc_id >= 1000").orderBy("doc_id").collect()
+    scored = score_quality(
+        frame(spark, rows, DOCS), frame(spark, marks, LABELS)
+    ).where("doc_id >= 1000").orderBy("doc_id").collect()
     assert [f"{row.host}/{row.path}" for row in scored] == doubtful
     assert len({row.text_score for row in scored}) == 1
     assert scored[0].score > 0.9 > scored[1].score > scored[2].score > scored[3].score

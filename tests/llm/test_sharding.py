@@ -43,7 +43,10 @@ def test_the_sample_documents_are_placed_as_by_a_single_heap(spark, corpus_dir,
 
 def test_lanes_balance_the_rest_around_a_group_with_a_third_of_all_rows(spark):
     draw = random.Random(5)
-    given = [(i, 0, 900) if i % 3 == 0 else (i, draw.randrange(1, 3_000), int(draw.lognormvariate(5, 1.5))) for i in range(6_000)]
+    given = [
+        (i, 0, 900) if i % 3 == 0 else (i, draw.randrange(1, 3_000), int(draw.lognormvariate(5, 1.5)))
+        for i in range(6_000)
+    ]
     rows = frame(spark, given, "id int, family int, bytes int")
     placed = assign_shards(rows, 5, F.col("family"), F.col("bytes"), F.col("id"), lane_groups=200).collect()
     assert sorted(row[:3] for row in placed) == given

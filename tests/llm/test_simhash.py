@@ -66,14 +66,18 @@ def test_a_forest_finds_exactly_the_neighbours_in_the_same_bucket(radius):
 @pytest.mark.parametrize(("radius", "key_bands"), [(3, 2), (4, 1)])
 def test_split_shards_lose_no_link(spark, radius, key_bands):
     fingerprints = dict(zip(random.Random(3).sample(range(-200, 200), 400), drifting_fingerprints(400)))
-    rows = frame(spark, [(i, (v + 2**63) % 2**64 - 2**63) for i, v in fingerprints.items()], "doc_id bigint, fingerprint bigint")
+    rows = frame(
+        spark, [(i, (v + 2**63) % 2**64 - 2**63) for i, v in fingerprints.items()], "doc_id bigint, fingerprint bigint"
+    )
     grouped = group_fingerprints(rows, radius, key_bands, part_rows=24)
     assert dict(grouped.select("doc_id", "component_id").collect()) == components(fingerprints, radius)
 
 
 def test_one_row_of_each_group_stays_with_all_its_columns(spark):
     text = prose(1, 3_000)
-    texts = [(7, text), (7, text), (3, text + " ka"), (9, text.upper()), (5, None), (4, ""), (None, "lost"), (8, "apart")]
+    texts = [
+        (7, text), (7, text), (3, text + " ka"), (9, text.upper()), (5, None), (4, ""), (None, "lost"), (8, "apart")
+    ]
     docs = with_clashes(frame(spark, [(*row, None, None, None) for row in texts], DOCUMENTS))
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns

@@ -54,7 +54,9 @@ def test_odd_vectors_take_no_part_and_short_ones_are_padded(spark):
 
 def test_large_integers_stay_exact_and_then_saturate(spark):
     candidates = [(1, [2**30, 1]), (2, [2**30, 2]), (3, [2**60, 0])]
-    assert search(spark, [(0, [2**30, 1])], candidates, 3) == [(0, 1, 3, 2**63 - 1), (0, 2, 2, 2**60 + 2), (0, 3, 1, 2**60 + 1)]
+    assert search(spark, [(0, [2**30, 1])], candidates, 3) == [
+        (0, 1, 3, 2**63 - 1), (0, 2, 2, 2**60 + 2), (0, 3, 1, 2**60 + 1)
+    ]
 
 
 @pytest.mark.parametrize(("asked", "candidates"), [([], [(1, [1])]), ([(1, [1])], [])])

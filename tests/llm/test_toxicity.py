@@ -24,7 +24,9 @@ def test_held_out_sample_documents_are_classified_well(spark, sample_dir):
     data_dir = str(Path(sample_dir).with_name("sf0.1"))
     rows = queries.toxicity_scores(spark, data_dir).collect()
     assert len(rows) == queries.read_table(spark, data_dir, "documents").count()
-    assert all(0 <= r.score <= 1 and r.predicted == (r.score >= 0.5) and r.held_out == in_fold(r.doc_id, 5) for r in rows)
+    assert all(
+        0 <= r.score <= 1 and r.predicted == (r.score >= 0.5) and r.held_out == in_fold(r.doc_id, 5) for r in rows
+    )
     truth = dict(queries.read_table(spark, data_dir, "labels").select("doc_id", "toxic").collect())
     outcomes = Counter((truth[row.doc_id], row.predicted) for row in rows if row.held_out and row.doc_id in truth)
     assert outcomes[1, 1] >= 0.9 * (outcomes[1, 1] + outcomes[1, 0])
