@@ -112,7 +112,7 @@ def with_site_priors(judged: DataFrame) -> DataFrame:
 
 
 def estimate_spread(paths: DataFrame) -> Spread:
-    """Nested analysis of variance on each path's ``n``, ``mean`` and ``variance``; see Searle, "Variance Components"."""
+    """Nested analysis of variance on each path's ``n``, ``mean`` and ``variance``."""
     hosts = paths.groupBy("host").agg(
         F.expr("count(*) AS paths"),
         F.expr("sum(n) AS n"),

@@ -30,8 +30,8 @@ def text_size(text: Column) -> Column:
 
 
 def text_digest(text: Column) -> Column:
-    """A short key that equal texts share."""
-    return F.unhex(F.sha2(text, 256))
+    """A short key that equal texts share; null counts as empty."""
+    return F.unhex(F.sha2(F.coalesce(text, F.lit("")), 256))
 
 
 def assign_shards(

@@ -1,5 +1,6 @@
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from gastally.llm import queries
 from gastally.llm.quality import estimate_spread, score_quality, with_site_priors
@@ -44,12 +45,8 @@ def test_priors_equal_conditioning_on_all_other_documents(spark):
         list(zip(range(80), hosts.tolist(), paths.tolist(), scores.tolist())),
         "id int, host int, path int, text_score double",
     )
-    judged.createOrReplaceTempView("judged_documents")
-    spread = estimate_spread(
-        spark.sql(
-            "SELECT host, path, count(*) n, avg(text_score) mean, var_pop(text_score) variance FROM judged_documents GROUP BY ALL"
-        )
-    )
+    moments = ("count(*) AS n", "avg(text_score) AS mean", "var_pop(text_score) AS variance")
+    spread = estimate_spread(judged.groupBy("host", "path").agg(*map(F.expr, moments)))
     assert min(spread.hosts, spread.paths) > 0
     covariance = (hosts[:, None] == hosts) * (spread.hosts + (paths[:, None] == paths) * spread.paths)
     precision = np.linalg.inv(covariance + spread.documents * np.eye(80))
