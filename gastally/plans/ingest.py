@@ -15,8 +15,6 @@ from gastally.sinks.store import ITEM_KIND, ITEM_TABLES, RECEIVED_MONTH, Store,
 from gastally.sources.invoice_xml import decode_invoices
 from gastally.storage import Scratch
 
-_PLACE = ("invoice_id", "account_id", RECEIVED_MONTH)
-
 
 def require_bills(invoice_files: DataFrame) -> None:
     if documents.bill_files(invoice_files).isEmpty():
@@ -61,37 +59,43 @@ class Landing:
         self._store, log = store, store.table("ingest_log")
         tables = [store.table(name) for name in ITEM_TABLES]
         invoice_files = invoice_files.withColumn("fingerprint", _fingerprint())
-        given = scratch.stage(_with_log_rows(invoice_files, log, changed_too), "given")
-        self._new = new = given.where("is_new")
-        places = new.select(*_PLACE)
-        if log.exists():
-            places = places.union(new.select(*[f"logged.{name}" for name in _PLACE]))
-        selecting = partial(_files_to_parse, invoice_files, given)
-        self._partitions, to_parse = run_together([partial(log.partitions_of, places), selecting])
-
-        parsed = documents.flatten_invoices(decode_invoices(to_parse))
+        given = _with_log_rows(invoice_files, log, changed_too)
+        # In an empty store nothing has to be displaced, and all that it comes to hold is new.
+        self._partitions = None
+        if any(table.exists() for table in tables):
+            given = scratch.stage(given, "given")
+            self._partitions = log.partitions_of(_old_and_new_places(given.where("is_new")))
+        self._new_ids = given.where("is_new").select("invoice_id")
+
+        parsed = documents.flatten_invoices(decode_invoices(_files_to_parse(invoice_files, given)))
         items = with_period(documents.stored_form(parsed), RECEIVED_MONTH)
-        is_first = not any(table.exists() for table in tables)
-        run_together(partial(table.make_room, items, new.select("invoice_id"), self._partitions) for table in tables)
+        run_together(partial(table.make_room, items, self._new_ids, self._partitions) for table in tables)
         kind = F.when(F.isnotnull("line_ord"), ITEM_TABLES[0]).otherwise(ITEM_TABLES[1])
         tables[0].append_to_siblings(items.withColumn(ITEM_KIND, kind))
 
-        # Files that were landed before share these partitions, and are dropped after aggregating or filtering.
-        stored = reduce(
-            DataFrame.unionByName, run_together(partial(t.read_partitions, self._partitions) for t in tables)
-        )
-        new_log, self._quarantine = (
-            with_period(rows if is_first else rows.join(new, "invoice_id", "left_semi"), RECEIVED_MONTH)
-            for rows in (documents.files_of(stored, "fingerprint"), documents.quarantine(stored))
+        stored = run_together(partial(table.read_partitions, self._partitions) for table in tables)
+        self._items = reduce(DataFrame.union, stored)
+        self.files = self._log = scratch.stage(
+            self._of_new_files(documents.files_of(self._items, "fingerprint")), "log"
         )
-        self.files = self._log = scratch.stage(new_log, "log")
         if log.exists():
             self.files = self._log.unionByName(given.where("NOT is_new").select("logged.*"))
 
     def commit(self) -> None:
         """Save the quarantine, and last of all the log."""
-        for name, rows in (("quarantine", self._quarantine), ("ingest_log", self._log)):
-            self._store.table(name).replace(rows, self._new.select("invoice_id"), within=self._partitions)
+        saves = {"quarantine": self._of_new_files(documents.quarantine(self._items)), "ingest_log": self._log}
+        for name, rows in saves.items():
+            self._store.table(name).replace(rows, self._new_ids, within=self._partitions)
+
+    def _of_new_files(self, rows: DataFrame) -> DataFrame:
+        """Earlier files share the partitions. They are dropped from these few rows, not from all the items."""
+        own = rows if self._partitions is None else rows.join(self._new_ids, "invoice_id", "left_semi")
+        return with_period(own, RECEIVED_MONTH)
+
+
+def _old_and_new_places(new: DataFrame) -> DataFrame:
+    place = ("account_id", RECEIVED_MONTH)
+    return new.select(*place).union(new.select("logged.*").select(*place)) if "logged" in new.columns else new
 
 
 def _fingerprint() -> Column:

@@ -73,7 +73,8 @@ class PeriodTable:
         """The stored rows, optionally of some periods only. Columns added later are null on old rows."""
         return self._scan(self._stored_schema(), None if periods is None else self._list(self._folder, periods))
 
-    def read_partitions(self, partitions: Collection[Partition]) -> DataFrame:
+    def read_partitions(self, partitions: Collection[Partition] | None) -> DataFrame:
+        """The stored rows of some partitions, or with ``None`` of all."""
         return self._scan(self._stored_schema(), partitions)
 
     def read_accounts(self, accounts: DataFrame) -> DataFrame:
@@ -113,7 +114,7 @@ class PeriodTable:
             self._create(rows)
         self.register()
 
-    def make_room(self, rows: DataFrame, scope: DataFrame, within: Collection[Partition]) -> None:
+    def make_room(self, rows: DataFrame, scope: DataFrame, within: Collection[Partition] | None) -> None:
         """All of ``replace`` but evaluating and storing ``rows``, which ``append_to_siblings`` then does."""
         if not self._folder.exists():
             self._declare(rows)

@@ -10,6 +10,7 @@ from __future__ import annotations
 import re
 import sys
 from collections.abc import Iterable, Iterator
+from itertools import batched
 
 import pyarrow as pa
 from pyarrow.fs import FileSelector, FileSystem, FileType
@@ -24,6 +25,7 @@ from gastally.storage import Folder, Scratch
 # Ship this module's code with the tasks, so that executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+_FILES_AT_ONCE = 32
 _LISTING = "path string, modified timestamp"
 _LAYOUT = r"(?s)\A(-?[0-9]+)/([^/]+)/[^/]+\z"
 
@@ -120,13 +122,12 @@ def _list_files(spark: SparkSession, uri: str) -> DataFrame:
 
 def _as_invoice_files(listing: DataFrame, uri: str) -> DataFrame:
     @F.arrow_udf("binary")
-    def read_files(paths: pa.Array) -> pa.Array:
+    def read_files(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         file_system, base = FileSystem.from_uri(uri)
-        contents = []
-        for path in paths.to_pylist():
-            with file_system.open_input_file(f"{base}/{path}") as file:
-                contents.append(file.read())
-        return pa.array(contents, pa.binary())
+        for batch in batches:
+            # A batch of paths stands for far more text than a task should hold at once.
+            for paths in batched(batch.to_pylist(), _FILES_AT_ONCE):
+                yield pa.array([_content(file_system, f"{base}/{path}") for path in paths], pa.binary())
 
     account, folder = F.regexp_extract("path", _LAYOUT, 1).try_cast("long"), F.regexp_extract("path", _LAYOUT, 2)
     elsewhere = F.concat(F.lit("./"), F.regexp_extract("path", r"(?s)\A(.*)/", 1))
@@ -140,6 +141,15 @@ def _as_invoice_files(listing: DataFrame, uri: str) -> DataFrame:
     )
 
 
+def _content(file_system: FileSystem, path: str) -> bytes | None:
+    """A file that has gone since it was listed shows as unreadable; failing would stall a stream for good."""
+    try:
+        with file_system.open_input_file(path) as file:
+            return file.read()
+    except FileNotFoundError:
+        return None
+
+
 def _as_text(content: Column) -> Column:
     """Decode by byte order mark or XML prolog, by default as UTF-8; null if that is impossible."""
     latin = F.decode(content, "ISO-8859-1")

@@ -47,7 +47,7 @@ def failing_saves(store, *names, after_writing=False):
         raise OSError("storage went away")
 
     with ExitStack() as patches:
-        for table, method in product(map(store.table, names), ("replace", "rewrite")):
+        for table, method in product(map(store.table, names), ("replace", "rewrite", "append_to_siblings")):
             patches.enter_context(patch.object(table, method, partial(fail, getattr(table, method))))
         yield
 
