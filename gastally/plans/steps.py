@@ -229,9 +229,13 @@ class AuditSteps:
     def settled_days(self) -> DataFrame:
         return settlement.document_days(self.settlement_lines)
 
+    @cached_property
+    def settlement_sites(self) -> DataFrame:
+        return self._sites_with(self.sites.settlement_sites)
+
     @cached_property
     def site_totals(self) -> DataFrame:
-        return self._from_dispatch(dispatch.site_totals, self._sites_with(self.sites.settlement_sites))
+        return self._from_dispatch(dispatch.site_totals, self.settlement_sites)
 
     @cached_property
     def site_allocations(self) -> DataFrame:

@@ -124,7 +124,7 @@ def price_gaps(spark: SparkSession, source: Source) -> DataFrame:
 def audit_readiness(spark: SparkSession, source: Source) -> DataFrame:
     """Whether dispatch, finals and prices are complete for each account and month."""
     steps = steps_of(spark, source)
-    return readiness.audit_readiness(steps.home_dispatch, steps.inputs["sites"], steps.spot_prices)
+    return readiness.audit_readiness(steps.home_dispatch, steps.settlement_sites, steps.spot_prices)
 
 
 def auction_families(spark: SparkSession, source: Source) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from gastally.config import AuditConfig
 from gastally.operators.dispatch import SITE_DAY, home_dispatch, site_totals
 from gastally.operators.readiness import final_allocation_status
+from gastally.plans.steps import AuditSteps
 from gastally.sinks.store import CHECK_MONTH, Store, with_period
 from gastally.sources.tables import Inputs
 from gastally.storage import Scratch
@@ -32,7 +33,7 @@ def start_final_allocations(
     allocations = home.select(*SITE_DAY, "preliminary_allocation", "final_allocation")
 
     def update(batch: DataFrame, batch_id: int, scratch: Scratch) -> None:
-        sums = with_period(site_totals(batch, inputs["sites"]), CHECK_MONTH)
+        sums = with_period(site_totals(batch, AuditSteps(inputs, config).settlement_sites), CHECK_MONTH)
         parts = scratch.stage(sums.withColumn("batch_id", F.lit(batch_id).cast("long")), "parts")
         months = store.table("site_day_parts").partitions_of(parts)
         store.table("site_day_parts").replace(parts, parts.select("batch_id"), within=months)
