@@ -4,8 +4,8 @@ Equal fingerprints are collapsed first, so any number of exact copies costs one
 cut into ``max_distance + key_bands`` bands. Two close fingerprints agree on at least ``key_bands`` of
 them, so each choice of that many bands defines buckets, and every close pair shares one (Manku et al.,
 "Detecting Near-Duplicates for Web Crawling", 2007). Buckets are hashed into shards, and each shard's
-trees are built once and sent to the fingerprints that can have a neighbour in them. They travel as one
-side of a join: Spark broadcasts that side if it is small enough and shuffles it otherwise.
+trees are built once and sent to the fingerprints that can have a neighbour in them. Up to a checked
+size they are broadcast; beyond it each tree is shuffled to just those tasks, and no process holds them all.
 """
 
 from __future__ import annotations
@@ -68,11 +68,14 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance:
     return once_per_id(docs, "doc_id", F.xxhash64("text")).join(kept, "doc_id", "semi").to(docs.schema)
 
 
-def group_fingerprints(rows: DataFrame, max_distance: int = 3, key_bands: int = 2, part_rows: int = 8_192) -> DataFrame:
+def group_fingerprints(
+    rows: DataFrame, max_distance: int = 3, key_bands: int = 2, part_rows: int = 8_192, broadcast_bytes: int = 8 << 20
+) -> DataFrame:
     """Add ``component_id`` to rows of a unique ``doc_id`` and a non-null ``fingerprint``.
 
     More ``key_bands`` make more and smaller buckets. A shard of over ``part_rows`` entries, as a large
-    group of near copies makes, is split into parts that search each other's trees.
+    group of near copies makes, is split into parts that search each other's trees. The trees are
+    broadcast if together they take at most ``broadcast_bytes``.
     """
     if max_distance < 0 or key_bands < 1 or max_distance + key_bands > 64:
         raise ValueError("Need max_distance >= 0, key_bands >= 1, and a sum of at most 64.")
@@ -80,7 +83,7 @@ def group_fingerprints(rows: DataFrame, max_distance: int = 3, key_bands: int =
     rows = scratch.stage(rows.select(F.col("doc_id").cast("bigint"), "fingerprint"), "fingerprints")
     nodes = scratch.stage(rows.groupBy("fingerprint").agg(F.min("doc_id").alias("node")), "nodes")
     trees = scratch.stage(_shard_trees(nodes, _key_masks(max_distance, key_bands), part_rows), "trees")
-    links = _search_trees(trees, max_distance).withColumn("graph", F.lit(0))
+    links = _search_trees(trees, max_distance, broadcast_bytes).withColumn("graph", F.lit(0))
     lowest = connected_components(links, "graph", lambda edges: scratch.stage(edges, "links"))
     components = nodes.join(lowest, "node", "left").select(
         "fingerprint", F.coalesce("lower", "node").alias("component_id")
@@ -129,12 +132,14 @@ def _build_part(entries: pa.Table) -> pa.Table:
     return pa.table(place | {name: pa.array([values.view(np.int64)], pa.list_(pa.int64())) for name, values in arrays})
 
 
-def _search_trees(trees: DataFrame, radius: int) -> DataFrame:
+def _search_trees(trees: DataFrame, radius: int, broadcast_bytes: int) -> DataFrame:
     """Edges (node, lower) that connect what the links connect, at most one per node and searched tree."""
     trees = trees.where(F.size("ids") > 0)
     probes = trees.select("shard", "part", F.struct("ids", "buckets", "fingerprints").alias("probes"))
     receivers = F.explode(F.sequence(F.lit(0), "part")).alias("part")
     copies = trees.select("shard", receivers, F.struct(*_TREE_ARRAYS).alias("tree"))
+    nodes = copies.agg(F.sum(F.size("tree.ids"))).first()[0] or 0
+    copies = copies.hint("broadcast" if nodes * len(_TREE_ARRAYS) * 8 <= broadcast_bytes else "merge")
 
     def search(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
