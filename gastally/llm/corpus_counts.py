@@ -99,7 +99,7 @@ class _Merged:
         self._requests = requests
         parts = [np.cumsum(unpack(part).view(np.uint64)) for part in requests["keys"].to_pylist()]
         self._cuts = offsets([len(part) for part in parts])[1:-1]
-        self.keys, self._places = np.unique_inverse(np.concatenate(parts))
+        self.keys, self._places = np.unique(np.concatenate(parts), return_inverse=True)
         counts = np.hstack([unpack(part).reshape(kinds, -1) for part in requests["counts"].to_pylist()])
         self.counts = np.array([np.bincount(self._places, kind) for kind in counts], np.int64)
 

@@ -15,8 +15,9 @@ Tokens are the words between ASCII white space, with A to Z in lower case, and o
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
+from functools import reduce
 from itertools import count
 
 import numpy as np
@@ -85,37 +86,41 @@ def score_corpus(
     chunks = scratch.stage(texts.mapInArrow(lambda batches: _encode(batches, chunk_bytes), _CHUNKS), "chunks")
     tokens = dict.fromkeys(range(3), 0) | dict(chunks.groupBy("role").sum("tokens").collect())
 
-    counter = CorpusCounts(2, parts_for(order * sum(tokens.values()), bucket_keys).bit_length(), hop_bits)
-    requests = chunks.mapInArrow(lambda batches: _ask(batches, order, counter), REQUESTS)
+    counter = CorpusCounts(2, parts_for(sum(tokens.values()), bucket_keys).bit_length(), hop_bits)
+    # One order at a time, so that only one order's requests lie on the executors' disks.
     with releasing_shuffles(spark):
-        replies = scratch.stage(counter.answer(requests), "counts")
+        by_order = [scratch.stage(_corpus_counts(chunks, length, counter), "counts") for length in range(1, order + 1)]
+    replies = reduce(DataFrame.union, by_order)
     retained_words, vocabulary = _vocabulary_sizes(chunks)
 
     def with_counts(some: DataFrame, their_replies: DataFrame, function, schema: str) -> DataFrame:
         def apply(chunk: pa.Table, counts: pa.Table) -> pa.Table:
-            return function(_Chunk(chunk.to_pylist()[0], order), counter.totals(counts))
+            totals = (counter.totals(counts.filter(pc.field("length") == length)) for length in range(1, order + 1))
+            return function(_Chunk(chunk.to_pylist()[0]), totals)
 
         return some.groupBy("chunk").cogroup(their_replies.groupBy("asker")).applyInArrow(apply, schema)
 
-    def held_out_counts(chunk: _Chunk, totals: np.ndarray) -> pa.Table:
-        return pa.table({"events": [pack(chunk.events(totals[_RETAINED], tokens[_RETAINED]))]})
+    def held_out_counts(chunk: _Chunk, totals: Iterable[np.ndarray]) -> pa.Table:
+        events = chunk.events((by_role[_RETAINED] for by_role in totals), tokens[_RETAINED])
+        return pa.table({"events": [pack(np.array(list(events)))]})
 
     held_out = chunks.where(F.col("role") == _DELETED), replies.where(F.col("asker") % 3 == _DELETED)
     events = scratch.stage(with_counts(*held_out, held_out_counts, "events binary"), "events")
     weights = _fit_weights(events, order, retained_words)
     train_tokens = tokens[_RETAINED] + tokens[_DELETED]
 
-    def score(chunk: _Chunk, totals: np.ndarray) -> pa.Table:
-        counts, contexts = chunk.events(totals.sum(axis=0), train_tokens)
-        base = (counts[0] + base_smoothing) / (train_tokens + base_smoothing * (vocabulary + 1))
+    def score(chunk: _Chunk, totals: Iterable[np.ndarray]) -> pa.Table:
+        events = list(chunk.events((by_role.sum(axis=0) for by_role in totals), train_tokens))
+        counts, _ = events[0]
+        base = (counts + base_smoothing) / (train_tokens + base_smoothing * (vocabulary + 1))
         return pa.table(
             {
                 "doc_id": pa.array(chunk.doc_ids, pa.int64()),
                 "trained": np.full(len(chunk.doc_ids), chunk.role != _UNSEEN),
                 "n_tokens": np.diff(chunk.bounds),
-                "n_known": range_sums(counts[0] > 0, chunk.bounds).astype(np.int64),
+                "n_known": range_sums(counts > 0, chunk.bounds).astype(np.int64),
                 "base_score": range_sums(np.log10(base), chunk.bounds),
-                "score": range_sums(np.log10(_interpolate(counts, contexts, weights, vocabulary)), chunk.bounds),
+                "score": range_sums(np.log10(_interpolate(events, weights, vocabulary)), chunk.bounds),
             }
         )
 
@@ -149,35 +154,44 @@ def _encode(batches: Iterable[pa.RecordBatch], chunk_bytes: int) -> Iterator[pa.
 class _Chunk:
     """The tokens of a run of texts, each text between a start mark and an end token."""
 
-    def __init__(self, row: dict, order: int) -> None:
+    def __init__(self, row: dict) -> None:
         self.role, self.doc_ids = row["role"], row["doc_ids"]
         stream = unpack(row["stream"])
-        starts = np.flatnonzero(stream == _START)
-        self.bounds = offsets(np.diff(starts, append=len(stream)) - 1)
-        self._tokens = np.flatnonzero(stream != _START)
-        # The hash of the n-gram that ends at each place, for each order. None reaches back beyond a start.
-        self.keys = np.empty((order, len(stream)), np.uint64)
-        self.keys[0] = np.frombuffer(row["hashes"], np.uint64)[stream]
-        for lower in range(order - 1):
-            self.keys[lower + 1, 1:] = scramble(scramble(self.keys[lower, :-1]) + self.keys[0, 1:])
-            self.keys[lower + 1, starts] = scramble(self.keys[lower, starts])
-
-    def events(self, totals: np.ndarray, all_tokens: int) -> np.ndarray:
-        """The count of each token's n-gram, and that of its context, by order; ``totals`` is by sorted key."""
-        events = np.empty((2, len(self.keys), len(self._tokens)), np.int64)
-        by_place = totals[np.unique_inverse(self.keys).inverse_indices]
-        events[0] = by_place.take(self._tokens, axis=1)
-        # A token follows everything but an end, so a context is as frequent as the n-gram that it is.
-        events[1, 0], events[1, 1:] = all_tokens, by_place[:-1].take(self._tokens - 1, axis=1)
-        return events
-
-
-def _ask(batches: Iterable[pa.RecordBatch], order: int, counter: CorpusCounts) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for index in range(len(batch)):
-            row = batch.slice(index, 1).to_pylist()[0]
-            keys, occurrences = np.unique(_Chunk(row, order).keys, return_counts=True)
-            yield counter.ask(row["chunk"], keys, np.outer(np.arange(2) == row["role"], occurrences))
+        self._is_token = stream != _START
+        self._starts = np.flatnonzero(~self._is_token)
+        self._hashes = np.frombuffer(row["hashes"], np.uint64)[stream]
+        self.bounds = offsets(np.diff(self._starts, append=len(stream)) - 1)
+
+    def ngrams(self, length: int) -> np.ndarray:
+        """The hash of the n-gram that ends at each place. None reaches back beyond a start."""
+        keys = self._hashes
+        for _ in range(length - 1):
+            before = np.roll(keys, 1)
+            before[self._starts] = 0
+            keys = scramble(scramble(before) + self._hashes)
+        return keys
+
+    def events(self, totals: Iterable[np.ndarray], all_tokens: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """For each order, the count of each token's n-gram and of its context; ``totals`` are by sorted n-gram."""
+        contexts = np.full(self.bounds[-1], all_tokens)
+        for length, by_ngram in enumerate(totals, 1):
+            by_place = by_ngram[np.unique(self.ngrams(length), return_inverse=True)[1]]
+            yield by_place[self._is_token], contexts
+            # A token follows everything but an end, so a context is as frequent as the n-gram that it is.
+            contexts = by_place[:-1][self._is_token[1:]]
+
+
+def _corpus_counts(chunks: DataFrame, length: int, counter: CorpusCounts) -> DataFrame:
+    """The replies that tell each chunk how often retained and deleted texts have its n-grams of one ``length``."""
+
+    def ask(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for index in range(len(batch)):
+                row = batch.slice(index, 1).to_pylist()[0]
+                keys, occurrences = np.unique(_Chunk(row).ngrams(length), return_counts=True)
+                yield counter.ask(row["chunk"], keys, np.outer(np.arange(2) == row["role"], occurrences))
+
+    return counter.answer(chunks.mapInArrow(ask, REQUESTS)).withColumn("length", F.lit(length))
 
 
 def _vocabulary_sizes(chunks: DataFrame) -> tuple[int, int]:
@@ -199,10 +213,10 @@ def _bucket(contexts: np.ndarray) -> np.ndarray:
     return np.frexp(contexts)[1]
 
 
-def _interpolate(counts: np.ndarray, contexts: np.ndarray, weights: np.ndarray, vocabulary: int) -> np.ndarray:
+def _interpolate(events: Sequence[Sequence[np.ndarray]], weights: np.ndarray, vocabulary: int) -> np.ndarray:
     """Each token's probability under the orders for which there are ``weights``."""
-    probability = np.full(counts.shape[1], 1 / (vocabulary + 1))
-    for by_bucket, seen, context in zip(weights, counts, contexts):
+    probability = np.full(len(events[0][0]), 1 / (vocabulary + 1))
+    for by_bucket, (seen, context) in zip(weights, events):
         probability += by_bucket[_bucket(context)] * (seen / np.maximum(context, 1) - probability)
     return probability
 
@@ -224,12 +238,14 @@ def _ratio_histogram(events: DataFrame, order: int, weights: np.ndarray, vocabul
 
     def pool(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for packed in (cell.as_py() for batch in batches for cell in batch["events"]):
-            counts, contexts = unpack(packed).reshape(2, order, -1)
-            seen, context = counts[len(weights)], contexts[len(weights)]
-            ratio = seen / np.maximum(context, 1) / _interpolate(counts, contexts, weights, vocabulary)
+            by_order = unpack(packed).reshape(order, 2, -1)
+            seen, context = by_order[len(weights)]
+            ratio = seen / np.maximum(context, 1) / _interpolate(by_order, weights, vocabulary)
             cell = np.floor(np.log2(ratio + 2.0**-64) * _CELLS_PER_OCTAVE).astype(np.int32)
             tokens = pa.table({"bucket": _bucket(context), "cell": cell, "ratio": ratio})
-            pooled = tokens.group_by(["bucket", "cell"], use_threads=False).aggregate([("ratio", "sum"), ([], "count_all")])
+            pooled = tokens.group_by(["bucket", "cell"], use_threads=False).aggregate(
+                [("ratio", "sum"), ([], "count_all")]
+            )
             yield from pooled.to_batches()
 
     pooled = events.mapInArrow(pool, "bucket int, cell int, ratio_sum double, count_all bigint")
