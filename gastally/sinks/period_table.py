@@ -167,6 +167,9 @@ class PeriodTable:
             for bucket in _partition_values(folder.child(f"{self.period_column}={period}"), self._keys[1])
         }
 
+    def _present(self, partitions: Collection[Partition]) -> list[Partition]:
+        return sorted(self._list(self._folder, {period for period, _ in partitions}).intersection(partitions))
+
     def _layout_files(self) -> tuple[str, ...]:
         return tuple(name for name in self._layouts.names() if name.endswith(".parquet"))
 
@@ -194,8 +197,8 @@ class PeriodTable:
         """With ``partitions``, no other folder is even listed."""
         paths = []
         if partitions is not None:
-            present = self._list(self._folder, {period for period, _ in partitions}).intersection(partitions)
-            paths = [f"{self._folder.path}/{self._subfolder(one)}" for one in sorted(present)] or [self._layouts.path]
+            present = self._present(partitions)
+            paths = [f"{self._folder.path}/{self._subfolder(one)}" for one in present] or [self._layouts.path]
         # Spark moves the partition columns to the end.
         return self._load(self._folder.path, schema, *paths).selectExpr(*[f"`{name}`" for name in schema.names])
 
@@ -264,24 +267,22 @@ class PeriodTable:
         self._publish(staged, content.schema)
         staged.unmark(_READY)
         staged.discard()
-        for partition in sorted(set(partitions) - filled):
-            self._clear(partition, content.schema)
+        if emptied := self._present(set(partitions) - filled):
+            self._clear(emptied, content.schema)
         _log.info("Rewrote %d partitions of %s", len(partitions), self._folder.path)
 
     def _publish(self, staged: Folder, schema: StructType) -> None:
         writer = self._load(staged.path, schema).write.option("partitionOverwriteMode", "dynamic")
         writer.parquet(self._folder.path, mode="overwrite", partitionBy=self._keys)
 
-    def _clear(self, partition: Partition, schema: StructType) -> None:
-        """A dynamic overwrite only touches partitions that get rows, so an empty one is named."""
+    def _clear(self, partitions: Collection[Partition], schema: StructType) -> None:
+        """A dynamic overwrite only touches partitions that get rows, so the empty ones are named."""
         reader = self._spark.read.schema(self._with_bucket(schema)).option("partitionOverwriteMode", "static")
+        table, nothing = reader.parquet(self._folder.path), self._scan(schema, []).drop(self.period_column).limit(0)
         named = ", ".join(f"{key} = :{key}" for key in self._keys)
-        self._spark.sql(
-            f"INSERT OVERWRITE {{table}} PARTITION ({named}) SELECT * FROM {{nothing}}",
-            args=dict(zip(self._keys, map(str, partition))),
-            table=reader.parquet(self._folder.path),
-            nothing=self._scan(schema, []).drop(self.period_column).limit(0),
-        )
+        statement = f"INSERT OVERWRITE {{table}} PARTITION ({named}) SELECT * FROM {{nothing}}"
+        for partition in partitions:
+            self._spark.sql(statement, args=dict(zip(self._keys, map(str, partition))), table=table, nothing=nothing)
 
 
 def _partition_values(folder: Folder, key: str) -> list[str]:
