@@ -83,21 +83,20 @@ class LanguageIdentifier:
         language was learned. Every row is judged on its own, so repeated rows and null ids come back as they
         are. Other columns are ignored, and no rows give no rows.
         """
-        return docs.select(
-            "doc_id", self._label(docs.sparkSession, switch_penalty).alias("it")
-        ).select("doc_id", "it.*")
+        labelled = docs.select("doc_id", self._label(docs.sparkSession, switch_penalty).alias("language"))
+        return labelled.select("doc_id", "language.*")
 
     def keep_identified(
-        self, docs: DataFrame, wanted: Collection[
-            str
-        ] | None = None, min_score: float = 0.25, switch_penalty: float = 12.0
+        self,
+        docs: DataFrame,
+        wanted: Collection[str] | None = None,
+        min_score: float = 0.25,
+        switch_penalty: float = 12.0,
     ) -> DataFrame:
         """The rows of ``docs``, unchanged, that have a ``wanted`` language (any learned one) and ``min_score``."""
         name = spare_name(docs, "language")
-        found = F.col(name)
-        accepted = found["lang"].isin(
-            list(self.languages if wanted is None else wanted)
-        ) & (found["score"] >= min_score)
+        languages = list(self.languages if wanted is None else wanted)
+        accepted = F.col(name)["lang"].isin(languages) & (F.col(name)["score"] >= min_score)
         return docs.withColumn(name, self._label(docs.sparkSession, switch_penalty)).where(accepted).drop(name)
 
     def _label(self, spark: SparkSession, penalty: float) -> Column:

@@ -90,9 +90,9 @@ def with_site_priors(judged: DataFrame) -> DataFrame:
     """
     scratch = Scratch(judged.sparkSession)
     paths = judged.groupBy("host", "path").agg(
-        F.count("*").cast("double").alias("n"), F.avg(
-            "text_score"
-        ).alias("mean"), F.var_pop("text_score").alias("variance")
+        F.count("*").cast("double").alias("n"),
+        F.avg("text_score").alias("mean"),
+        F.var_pop("text_score").alias("variance"),
     )
     paths = scratch.stage(paths, "paths")
     spread = estimate_spread(paths)
@@ -106,9 +106,8 @@ def with_site_priors(judged: DataFrame) -> DataFrame:
     sites = join_skewed(paths, hosts, ["host"])
     sites = sites.select("host", "path", "n", "mean", host_prior.alias("host_prior"), strength.alias("strength"))
     path_prior = F.expr("(strength * host_prior + n * mean - text_score) / (strength + n - 1)")
-    return join_skewed(
-        judged, sites, ["host", "path"]
-    ).withColumn("path_prior", path_prior).drop("n", "mean", "strength")
+    sited = join_skewed(judged, sites, ["host", "path"])
+    return sited.withColumn("path_prior", path_prior).drop("n", "mean", "strength")
 
 
 def estimate_spread(paths: DataFrame) -> Spread:

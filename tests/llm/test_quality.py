@@ -17,9 +17,8 @@ def test_held_out_sample_documents_are_classified_well(spark, corpus_dir, table)
     assert all(0 <= row.score <= 1 and row.held_out == in_fold(row.doc_id, 5) for row in rows)
     truth = dict(table("labels", "doc_id", "quality"))
     for label in (0, 1):
-        assert np.mean(
-            [row.predicted == label for row in rows if row.held_out and truth.get(row.doc_id) == label]
-        ) >= 0.9
+        found = [row.predicted == label for row in rows if row.held_out and truth.get(row.doc_id) == label]
+        assert np.mean(found) >= 0.9
 
 
 def test_the_variances_of_an_unbalanced_hierarchy_are_recovered(spark):
@@ -37,9 +36,8 @@ def test_the_variances_of_an_unbalanced_hierarchy_are_recovered(spark):
 def test_priors_equal_conditioning_on_all_other_documents(spark):
     draw = np.random.default_rng(7)
     hosts, paths = draw.integers(0, 6, 80), draw.integers(0, 3, 80)
-    scores = 0.5 + draw.normal(0, 0.15, 6)[hosts] + draw.normal(
-        0, 0.08, (6, 3)
-    )[hosts, paths] + draw.normal(0, 0.05, 80)
+    site_means = 0.5 + draw.normal(0, 0.15, 6)[hosts] + draw.normal(0, 0.08, (6, 3))[hosts, paths]
+    scores = site_means + draw.normal(0, 0.05, 80)
     judged = frame(
         spark,
         list(zip(range(80), hosts.tolist(), paths.tolist(), scores.tolist())),
@@ -70,9 +68,8 @@ def test_the_site_decides_a_doubtful_text_and_a_sparse_site_counts_little(spark)
         for i, site in enumerate(doubtful)
     ]
     marks += [(1_000 + i, i % 2) for i in range(4)]
-    scored = score_quality(
-        frame(spark, rows, DOCS), frame(spark, marks, LABELS)
-    ).where("doc_id >= 1000").orderBy("doc_id").collect()
+    scored = score_quality(frame(spark, rows, DOCS), frame(spark, marks, LABELS))
+    scored = scored.where("doc_id >= 1000").orderBy("doc_id").collect()
     assert [f"{row.host}/{row.path}" for row in scored] == doubtful
     assert len({row.text_score for row in scored}) == 1
     assert scored[0].score > 0.9 > scored[1].score > scored[2].score > scored[3].score
