@@ -105,7 +105,7 @@ def rounded_percent(part: Column, whole: Column, places: int) -> Column:
 def is_close_call(value: str, places: int, magnitude: str) -> str:
     """SQL: whether a double, computed from numbers of ``magnitude``, is too near a half to be rounded safely."""
     scaled = f"abs({value}) * 1e{places}"
-    return f"abs({scaled} % 1 - 0.5) <= ({magnitude}) * {10**places * 32 * _DOUBLE_NOISE:e} + 1e-6"
+    return f"abs({scaled} % 1 - 0.5) <= abs({magnitude}) * {10**places * 32 * _DOUBLE_NOISE:e} + 1e-6"
 
 
 def rounded_gap(expected: Column, invoiced: Column, places: int) -> Column:

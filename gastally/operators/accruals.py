@@ -46,9 +46,8 @@ def billed_days(quantities: DataFrame) -> DataFrame:
     """
     charge = F.when(F.col("folder") == BILL, arrears_charge("line_group", "line_name"))
     checks = F.array(
-        F.when(
-            F.col("is_settlement"), "settlement"
-        ), F.when(charge == FEE, "trading_fee").when(charge == ENERGY, "energy")
+        F.when(F.col("is_settlement"), "settlement"),
+        F.when(charge == FEE, "trading_fee").when(charge == ENERGY, "energy"),
     )
     return quantities.where("sequenced").select(*ACCOUNT_DAY, F.explode(checks).alias("check_name")).dropna().distinct()
 

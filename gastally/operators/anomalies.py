@@ -37,9 +37,7 @@ def charge_features(charges: DataFrame) -> DataFrame:
     # Up to half a cent of the difference is rounding, however small the amount.
     excess = F.abs("amount").cast("double") - F.abs(product)
     unexplained = F.signum(excess) * F.greatest(F.abs(excess) - _HALF_CENT, F.lit(0))
-    formula = F.log(
-        F.greatest(F.abs(product) + unexplained, F.lit(0)) + _HALF_CENT
-    ) - F.log(F.abs(product) + _HALF_CENT)
+    formula = F.log((F.greatest(F.abs(product) + unexplained, F.lit(0)) + _HALF_CENT) / (F.abs(product) + _HALF_CENT))
     sign = (F.signum("amount") * F.signum(product) < 0).cast("double")
     features = {"quantity": quantity, "amount": amount, "price": price, "formula": formula, "sign": sign}
     side = F.when(F.col("amount") < 0, "credit").otherwise("charge")

@@ -77,10 +77,7 @@ def _with_rounded_figures(sides: DataFrame) -> DataFrame:
     values = {name: (name, f"abs({name})") for name in PLACES}
     for name, (expected, invoiced) in _GAPS.items():
         values[name] = f"({expected} - {invoiced})", f"(abs({expected}) + abs({invoiced}))"
-    gap, magnitude = values["price_gap"]
-    values[
-        "price_gap_pct"
-    ] = f"try_divide({gap} * 100, invoice_price)", f"try_divide({magnitude} * 100, abs(invoice_price))"
+    values["price_gap_pct"] = tuple(f"try_divide({part} * 100, invoice_price)" for part in values["price_gap"])
 
     plain = [
         f"rint({value} * 1e{PLACES[name]}) / 1e{PLACES[name]} + 0D AS {name}" for name, (value, _) in values.items()

@@ -8,7 +8,18 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gastally.functions.components import connected_components
 from gastally.functions.exact import as_reported
-from gastally.operators import accruals, anomalies, auctions, documents, estimates, gaps, ledger, lines, readiness, stray_charges
+from gastally.operators import (
+    accruals,
+    anomalies,
+    auctions,
+    documents,
+    estimates,
+    gaps,
+    ledger,
+    lines,
+    readiness,
+    stray_charges,
+)
 from gastally.operators.status import STATUS_COLUMNS
 from gastally.plans.checks import CHECKS, Check, run_checks
 from gastally.plans.steps import AuditSteps

@@ -63,9 +63,7 @@ def start_folder_listing(
         with Scratch(spark) as scratch:
             new = scratch.stage(files, "listing")
             if not (new.isEmpty() and Folder(spark, manifest).exists()):
-                new.hint("rebalance").write.option(
-                    "maxRecordsPerFile", files_per_batch
-                ).parquet(manifest, mode="append")
+                new.hint("rebalance").write.save(manifest, "parquet", "append", maxRecordsPerFile=files_per_batch)
 
     add_new_files()
     if every is None:
