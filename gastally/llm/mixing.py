@@ -156,7 +156,8 @@ def mix_sources(
     draw = _Draw(sizes, np.rint(targets).astype(np.int64), block_tokens, shard_slots, seed)
     tasks = max(min(draw.shards, spark.sparkContext.defaultParallelism), draw.shards // _SHARDS_PER_TASK)
     slots = spark.range(draw.shards, numPartitions=tasks).mapInArrow(draw.fill_shards, draw.SCHEMA)
-    return Mix(docs, block_tokens, sources, layout, slots)
+    # Spark would take the slots to be as few as the shards, and broadcast them.
+    return Mix(docs, block_tokens, sources, layout, slots.hint("merge"))
 
 
 def source_names(docs: DataFrame) -> list[str | None]:

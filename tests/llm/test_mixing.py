@@ -125,3 +125,8 @@ def test_permutations_are_one_to_one(size):
 def test_no_rows_give_an_empty_mix(spark):
     mix = queries.standard_mix(documents(spark, []))
     assert mix.usage().collect() == mix.blocks().collect() == []
+
+
+def test_the_slots_are_never_broadcast(mix, capsys):
+    mix.pieces().explain()
+    assert "Broadcast" not in capsys.readouterr().out
