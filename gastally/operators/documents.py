@@ -177,7 +177,7 @@ def rejected_quantities(quantities: DataFrame, *carried: str) -> DataFrame:
 
 def quarantine(items: DataFrame) -> DataFrame:
     """All that was set aside: rejected quantities and, without a ``line_ord``, unreadable and misplaced files."""
-    reason = F.when(F.isnull("account_id"), "misplaced").when(F.col("status") == "unreadable", "unreadable")
-    files = items.where(reason.isNotNull()).select(*FILE_COLUMNS, reason.alias("reason"))
-    rejected = rejected_quantities(items, "file_name", "received_at")
-    return rejected.unionByName(files, allowMissingColumns=True)
+    of_file = F.when(F.isnull("account_id"), "misplaced").when(F.col("status") == "unreadable", "unreadable")
+    with_reasons = items.withColumn("reason", F.coalesce(of_file, "reason"))
+    set_aside = rejected_quantities(with_reasons, "file_name", "received_at")
+    return set_aside.withColumn("null_fields", F.when(F.isnotnull("line_ord"), F.col("null_fields")))

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from gastally.errors import NoBillsError
 from gastally.operators import documents
+from gastally.plans.steps import AuditSteps
 from gastally.session import run_together
 from gastally.sinks.period_table import PeriodTable
 from gastally.sinks.store import ITEM_KIND, ITEM_TABLES, RECEIVED_MONTH, Store, with_period
@@ -33,16 +34,21 @@ def ingest_invoices(invoice_files: DataFrame, store: Store) -> DataFrame:
     return store.read("ingest_log")
 
 
-def landed_quantities(store: Store, files: DataFrame, with_neighbours: bool = False) -> DataFrame:
-    """The stored quantities of some rows of the ingest log, in the form that the checks start from.
+def on_landed(steps: AuditSteps, store: Store, files: DataFrame, wanted: DataFrame | None) -> AuditSteps:
+    """Make ``steps`` start from rows of the ingest log, and read only the records that those bills need.
 
-    ``with_neighbours`` leaves in those of other files in the same partitions. That spares a join of all
-    quantities when nearly all are wanted; results are only ever saved for the files of a run.
+    The stored quantities are cut to the ``wanted`` ones among the files. Without ``wanted``, those of other files
+    in the same partitions stay in, which spares a join of them all; results are only ever saved for ``files``.
     """
-    table = store.table("billed_quantities")
-    stored = table.read_partitions(table.partitions_of(files))
-    wanted = stored if with_neighbours else stored.join(files, "invoice_id", "left_semi")
-    return documents.quantities_of(documents.from_stored_form(wanted))
+
+    def read_quantities() -> None:
+        table = store.table("billed_quantities")
+        stored = table.read_partitions(table.partitions_of(files if wanted is None else wanted))
+        own = stored if wanted is None else stored.join(wanted, "invoice_id", "left_semi")
+        steps.start_from(quantities=documents.quantities_of(documents.from_stored_form(own)))
+
+    run_together([steps.start_from(files=files).only_billed, read_quantities])
+    return steps
 
 
 class Landing:
@@ -75,9 +81,8 @@ class Landing:
 
         stored = run_together(partial(table.read_partitions, self._partitions) for table in tables)
         self._items = reduce(DataFrame.union, stored)
-        self.files = self._log = scratch.stage(
-            self._of_new_files(documents.files_of(self._items, "fingerprint")), "log"
-        )
+        new_log = self._of_new_files(documents.files_of(self._items, "fingerprint"))
+        self.files = self._log = scratch.stage(new_log, "log")
         if log.exists():
             self.files = self._log.unionByName(given.where("NOT is_new").select("logged.*"))
 

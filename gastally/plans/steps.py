@@ -75,11 +75,11 @@ class AuditSteps:
         run_together(partial(self.keep, name) for name in steps)
         return self
 
-    def from_landed(self, files: DataFrame, quantities: DataFrame) -> AuditSteps:
-        """Start from stored rows of the file log and their quantities, and read only the records that they need."""
-        self.files, self.quantities = files, quantities
-        self._kept |= {"files", "quantities"}
-        return self.only_billed()
+    def start_from(self, **stored: DataFrame) -> AuditSteps:
+        """Take the named steps from tables that are stored already."""
+        vars(self).update(stored)
+        self._kept.update(stored)
+        return self
 
     def only_billed(self) -> AuditSteps:
         """Confine the steps on own records that are built from now on to the bills' accounts and months."""

@@ -12,7 +12,7 @@ from gastally.functions.joins import join_skewed
 from gastally.operators.selfbills import document_number
 from gastally.plans.audit import AuditRun, Replacing
 from gastally.plans.checks import CHECKS, SETTLEMENT
-from gastally.plans.ingest import Landing, landed_quantities
+from gastally.plans.ingest import Landing, on_landed
 from gastally.plans.steps import AuditSteps
 from gastally.sinks.store import Store
 from gastally.sources.invoice_xml import BILL, SELFBILL
@@ -49,7 +49,7 @@ def start_invoice_audit(
 
         def steps_for(condition: str) -> AuditSteps:
             own = files.where(condition)
-            return AuditSteps(inputs, config, scratch).from_landed(own, landed_quantities(store, own.where("needed")))
+            return on_landed(AuditSteps(inputs, config, scratch), store, own, own.where("needed"))
 
         work = dict.fromkeys(CHECKS, steps_for("arrived")) | {SETTLEMENT: steps_for("true")}
         AuditRun(store, Replacing.OWN_ROWS_IN_PLACE).check_and_save(work)
