@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from gastally.llm.frames import parts_for
 
-# Every step of the optimiser is a job, so its tasks should not be tiny.
+# Every step of the optimiser is a job, so it should not have many more tasks than there are cores.
 _EXAMPLES_PER_TASK = 20_000
 
 
@@ -31,5 +31,6 @@ def fit_logistic(examples: DataFrame, width: int, penalty: float, balanced: bool
     trainer = LogisticRegression(
         weightCol="weight", regParam=penalty / (zeros + ones * weight_of_ones), standardization=False, tol=1e-5
     )
-    model = trainer.fit(weighted.repartition(parts_for(rows, _EXAMPLES_PER_TASK)))
+    tasks = max(parts_for(rows, _EXAMPLES_PER_TASK), examples.sparkSession.sparkContext.defaultParallelism)
+    model = trainer.fit(weighted.repartition(tasks))
     return model.coefficients.toArray(), model.intercept
