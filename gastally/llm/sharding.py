@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gastally.functions.joins import join_skewed
-from gastally.functions.ranking import running_sums_by_blocks
+from gastally.functions.ranking import row_number_by_blocks, running_sums_by_blocks
 from gastally.llm.frames import hash_block, parts_for, spare_name
 from gastally.storage import Scratch
 
@@ -35,7 +35,13 @@ def text_digest(text: Column) -> Column:
 
 
 def assign_shards(
-    rows: DataFrame, shards: int, group: Column, size: Column, member: Column, lane_groups: int = 50_000
+    rows: DataFrame,
+    shards: int,
+    group: Column,
+    size: Column,
+    member: Column,
+    lane_groups: int = 50_000,
+    task_copies: int = 4_096,
 ) -> DataFrame:
     """Return ``rows`` with ``shard`` (from 0) and ``slot`` (from 0 in each shard, without gaps).
 
@@ -44,7 +50,8 @@ def assign_shards(
     keys, so reruns agree. ``member`` tells the rows of a group apart; slots follow a hash of it.
 
     Nulls form one group, and a null or negative size counts as 0. Repeated rows all stay and get slots of
-    their own. Columns named shard or slot are replaced, all others kept, and no rows give no rows.
+    their own, at most ``task_copies`` of them in one go. Columns named shard or slot are replaced, all others
+    kept, and no rows give no rows.
     """
     if shards < 1:
         raise ValueError("There must be at least one shard.")
@@ -62,10 +69,15 @@ def assign_shards(
     placed = running_sums_by_blocks(placed, ["shard"], ["run"], ["member", "group"], ["stop"])
 
     keys = [spare_name(rows, "member"), spare_name(rows, "group")]
-    placed = placed.selectExpr(f"member AS {keys[0]}", f"`group` AS {keys[1]}", "shard", "stop - copies AS slot")
+    as_keys = f"member AS {keys[0]}", f"`group` AS {keys[1]}"
+    placed = placed.selectExpr(*as_keys, "shard", "stop - copies AS slot")
     keyed = rows.withColumns(dict(zip(keys, (member, group)))).drop("shard", "slot")
-    copy = F.row_number().over(Window.partitionBy(*keys).orderBy(F.lit(0))) - 1
-    return keyed.join(placed, keys).withColumn("slot", F.col("slot") + copy).drop(*keys)
+    crowded = members.where(F.col("copies") > task_copies).selectExpr(*as_keys)
+    if crowded.isEmpty():
+        return _seat_few(keyed, placed, keys)
+    crowded = scratch.stage(crowded, "crowded")
+    few = _seat_few(join_skewed(keyed, crowded, keys, "anti"), placed, keys)
+    return few.union(_seat_many(join_skewed(keyed, crowded, keys, "semi"), placed, keys, task_copies, scratch))
 
 
 def shard_documents(docs: DataFrame, shards: int) -> DataFrame:
@@ -74,6 +86,24 @@ def shard_documents(docs: DataFrame, shards: int) -> DataFrame:
     return assign_shards(docs, shards, text_digest(text), text_size(text), F.col("doc_id"))
 
 
+def _seat_few(rows: DataFrame, placed: DataFrame, keys: list[str]) -> DataFrame:
+    """Give a member's copies consecutive slots from its first, in the task that joins them."""
+    copy = F.row_number().over(Window.partitionBy(*keys).orderBy(F.lit(0))) - 1
+    return rows.join(placed, keys).withColumn("slot", F.col("slot") + copy).drop(*keys)
+
+
+def _seat_many(rows: DataFrame, placed: DataFrame, keys: list[str], task_copies: int, scratch: Scratch) -> DataFrame:
+    """The same for members with too many copies for one task.
+
+    Nothing but its position tells one copy from another, and that is only stable once it is written.
+    """
+    position, run, copy = (spare_name(rows, name) for name in ("position", "run", "copy"))
+    rows = scratch.stage(rows.withColumn(position, F.monotonically_increasing_id()), "copies")
+    rows = rows.withColumn(run, F.expr(f"{position} DIV {task_copies}"))
+    seated = join_skewed(row_number_by_blocks(rows, keys, [run], [position], copy), placed, keys)
+    return seated.withColumn("slot", F.col("slot") + F.col(copy) - 1).drop(*keys, position, run, copy)
+
+
 def _schedule(groups: DataFrame, shards: int, lane_groups: int, scratch: Scratch) -> DataFrame:
     """The shard of each group."""
     groups = groups.withColumn("magnitude", F.length(F.hex("size")))

@@ -6,7 +6,7 @@ from collections import Counter, defaultdict
 from pyspark.sql import functions as F
 
 from gastally.llm import queries
-from gastally.llm.sharding import assign_shards, shard_documents
+from gastally.llm.sharding import assign_shards, shard_documents, text_digest, text_size
 from tests.llm.corpus import DOCUMENTS, ODD_TEXTS, documents, frame, with_clashes
 
 
@@ -67,5 +67,18 @@ def test_odd_and_repeated_rows_all_stay_with_their_columns(spark):
     assert Counter(shard_documents(docs.repartition(4), 3).collect()) == Counter(rows)
 
 
+def test_a_row_that_makes_up_a_third_of_all_is_numbered_in_runs_with_the_same_result(spark):
+    texts = [(None, None)] * 300 + [(7, "again")] * 21 + [(8, "again")] * 20 + [(i, f"text {i}") for i in range(559)]
+    docs = with_clashes(frame(spark, [(*row, None, None, None) for row in texts], DOCUMENTS))
+    docs = docs.withColumns(dict.fromkeys(["position", "run", "Copy", "a.b"], F.lit("mine"))).repartition(5)
+    text = F.col("text")
+    in_runs = assign_shards(docs, 3, text_digest(text), text_size(text), F.col("doc_id"), task_copies=20)
+    at_once = shard_documents(docs, 3)
+    assert in_runs.dtypes == at_once.dtypes
+    rows = in_runs.collect()
+    assert_well_placed(rows, "text")
+    assert Counter(rows) == Counter(at_once.collect())
+
+
 def test_no_rows_give_no_rows(spark):
     assert shard_documents(documents(spark, []), 8).collect() == []
