@@ -13,6 +13,7 @@ import string
 import struct
 import uuid
 from collections.abc import Iterable, Iterator
+from concurrent.futures import ThreadPoolExecutor
 from datetime import UTC, datetime
 from itertools import chain
 from urllib.parse import quote
@@ -39,6 +40,9 @@ _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-di
 _NO_URL = "about:blank"
 _BLANK_LINE = b"\r\n\r\n"
 _SUFFIX = ".warc.zst"
+# What Spark's text writer calls a committed archive, until it is renamed.
+_WRITER_PREFIX, _WRITER_SUFFIX = "part-", ".txt"
+_RENAMES_AT_ONCE = 32
 _SAMPLE_BYTES = 16 << 10
 _READ_BYTES = 16 << 10
 _BATCH_BYTES = 8 << 20
@@ -90,7 +94,7 @@ def write_warc(
     with Scratch(spark) as scratch:
         described = F.sha2("payload", 256).alias("digest"), F.length("payload").alias("bytes")
         index = scratch.stage(distinct("page_id", "url", *described), "digests")
-        dictionary = _train_dictionary(pages, index.count(), dictionary_samples, dictionary_bytes, date)
+        dictionary = _train_dictionary(distinct(), index.count(), dictionary_samples, dictionary_bytes, date)
         records = distinct().join(_revisits(index, min_revisit_bytes), "page_id", "left")
 
         def write(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -101,10 +105,7 @@ def write_warc(
 
         archives = records.mapInArrow(write, "archive binary").select(F.col("archive").cast("string"))
         archives.write.option("maxRecordsPerFile", 1).text(folder, compression="none", lineSep=_ROW_END)
-    written = Folder(spark, folder)
-    for name in written.names():
-        if name.endswith(".txt"):
-            written.rename(name, name.removesuffix(".txt") + _SUFFIX)
+    _name_archives(Folder(spark, folder))
 
 
 def read_warc(spark: SparkSession, folder: str) -> DataFrame:
@@ -112,7 +113,8 @@ def read_warc(spark: SparkSession, folder: str) -> DataFrame:
 
     The columns are page_id, url, record_type, refers_to (the page that a revisit repeats), payload_bytes and
     payload_digest (SHA-256, both of the full payload), payload (null for a revisit), archive and offset.
-    A truncated archive, a wrong checksum or a wrong digest fails the job.
+    A truncated archive, a wrong checksum or a wrong digest fails the job. Archives that a stopped writer had
+    committed but not yet renamed are read like the others.
     """
 
     def read(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -127,10 +129,21 @@ def read_warc(spark: SparkSession, folder: str) -> DataFrame:
                     rows, held = [], 0
         yield pa.RecordBatch.from_pylist(rows, _RECORDS)
 
-    files = spark.read.format("binaryFile").option("pathGlobFilter", f"*{_SUFFIX}").load(folder)
+    names = f"{{*{_SUFFIX},{_WRITER_PREFIX}*{_WRITER_SUFFIX}}}"
+    files = spark.read.format("binaryFile").option("pathGlobFilter", names).load(folder)
     return files.select("path", "content").mapInArrow(read, from_arrow_schema(_RECORDS))
 
 
+def _name_archives(folder: Folder) -> None:
+    """Give the committed files their proper suffix, many at a time, since a remote store is slow to answer."""
+
+    def rename(name: str) -> None:
+        folder.rename(name, name.removesuffix(_WRITER_SUFFIX) + _SUFFIX)
+
+    with ThreadPoolExecutor(_RENAMES_AT_ONCE) as pool:
+        list(pool.map(rename, [name for name in folder.names() if name.endswith(_WRITER_SUFFIX)]))
+
+
 def _revisits(index: DataFrame, min_bytes: int) -> DataFrame:
     """page_id and ``original``, for each page that repeats the payload of one with a smaller id."""
     large = index.where(F.col("bytes") >= min_bytes)
@@ -143,7 +156,7 @@ def _revisits(index: DataFrame, min_bytes: int) -> DataFrame:
 
 def _train_dictionary(pages: DataFrame, count: int, samples: int, size: int, date: str) -> bytes | None:
     draw = F.xxhash64("page_id")
-    picked = pages.where(F.col("page_id").isNotNull() & (F.pmod(draw, F.lit(parts_for(count, samples))) == 0))
+    picked = pages.where(F.pmod(draw, F.lit(parts_for(count, samples))) == 0)
     picked = picked.withColumn("payload", F.substring("payload", 1, _SAMPLE_BYTES)).orderBy(draw).limit(samples)
     records = [_page_record(date, **page) for page in picked.toArrow().to_pylist()]
     try:

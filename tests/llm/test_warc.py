@@ -1,5 +1,6 @@
 import hashlib
 import io
+import itertools
 import struct
 from datetime import UTC, datetime
 from pathlib import Path
@@ -10,6 +11,7 @@ from pyspark.errors import AnalysisException, PythonException
 
 from gastally.llm import queries
 from gastally.llm.warc import read_warc, write_warc
+from gastally.storage import Folder
 from tests.llm.corpus import ODD_TEXTS, frame, prose, with_clashes
 
 PAGES = "page_id bigint, url string, html string"
@@ -102,6 +104,31 @@ def test_a_truncated_archive_fails(spark, folder, tmp_path):
         read_warc(spark, str(tmp_path)).collect()
 
 
+def test_no_record_is_missed_if_the_writer_stops_between_renames(spark, tmp_path, monkeypatch):
+    rename, turns = Folder.rename, itertools.count()
+
+    def only_the_first(self, name, new_name):
+        if next(turns):
+            raise OSError("This outage is made up for the test.")
+        rename(self, name, new_name)
+
+    monkeypatch.setattr(Folder, "rename", only_the_first)
+    path = tmp_path / "stopped"
+    with pytest.raises(OSError, match="outage"):
+        write_warc(frame(spark, ROWS[:20], PAGES), str(path), archive_bytes=1)
+    (path / "notes.txt").write_text("not an archive")
+    assert len(list(path.glob("*.warc.zst"))) == 1
+    assert sorted(row.page_id for row in read_warc(spark, str(path)).collect()) == sorted(row[0] for row in ROWS[:20])
+
+
+def test_repeated_rows_do_not_change_the_dictionary(spark, tmp_path):
+    def dictionary(name, rows):
+        write_warc(frame(spark, rows, PAGES), str(tmp_path / name), datetime(2024, 5, 1, tzinfo=UTC))
+        return open_archive(str(next((tmp_path / name).glob("*.warc.zst"))))[1].as_bytes()
+
+    assert dictionary("once", ROWS[:100]) == dictionary("repeated", ROWS[:100] + ROWS[:1] * 2_500)
+
+
 def test_existing_archives_are_not_overwritten(spark, folder):
     with pytest.raises(AnalysisException, match="PATH_ALREADY_EXISTS"):
         write_warc(frame(spark, ROWS[:1], PAGES), str(folder))
