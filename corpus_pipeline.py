@@ -3,18 +3,28 @@
 Each stage works on all that the one before kept, and all but the last return the columns of the
 documents. Every stage's output is written to the shared folder, so a lost executor costs only its tasks.
 Further columns are carried along, and an empty table stays empty.
+
+    spark-submit corpus_pipeline.py DATA OUTPUT
+
+keeps the stages and the finished shards in OUTPUT, and continues there if it was stopped.
 """
 
 from __future__ import annotations
 
+import argparse
+from collections.abc import Sequence
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gastally.llm.decontamination import drop_contaminated
 from gastally.llm.language_id import train_language_identifier
+from gastally.llm.outputs import SavedStages, files_version, write_shards
 from gastally.llm.queries import MAX_BIT_DISTANCE, SHARDS, SHINGLE_WORDS, WINDOW_WORDS, read_table, standard_mix
 from gastally.llm.sharding import shard_documents
 from gastally.llm.simhash import drop_near_duplicates
+from gastally.session import build_session
 from gastally.storage import Scratch
 
 
@@ -66,8 +76,39 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the documents in ``sf_dir``."""
-    scratch = Scratch(spark)
-    docs = read_table(spark, sf_dir, "documents")
+    return _apply_stages(spark, sf_dir, SavedStages(spark, Scratch(spark).path, sf_dir))
+
+
+def build_corpus(spark: SparkSession, data_dir: str, output: str) -> dict[str, str]:
+    """Save every stage and then the ``shards`` under ``output``, and return the path of each.
+
+    Stages that an earlier call finished on the same input files are not repeated. After a change to the
+    code or its settings, use another folder.
+    """
+    version = files_version(*(read_table(spark, data_dir, name) for name in ("documents", "benchmark")))
+    saved = SavedStages(spark, output, version)
+    saved.save("shards", partial(write_shards, _apply_stages(spark, data_dir, saved)))
+    return saved.paths
+
+
+def _apply_stages(spark: SparkSession, data_dir: str, saved: SavedStages) -> DataFrame:
+    docs = read_table(spark, data_dir, "documents")
     for name, stage in STAGES:
-        docs = scratch.stage(stage(spark, docs, sf_dir), name)
+        docs = saved.table(name, partial(stage, spark, docs, data_dir))
     return docs
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    parser = argparse.ArgumentParser(description="Turn raw documents into balanced training shards.")
+    parser.add_argument("data", help="the folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("output", help="the folder for the stages and the shards; a stopped run continues there")
+    options = parser.parse_args(arguments)
+    spark = build_session()
+    paths = build_corpus(spark, options.data, options.output)
+    for name, _ in STAGES:
+        print(f"{name}: {spark.read.parquet(paths[name]).count()} rows")
+    print(f"shards: {paths['shards']}")
+
+
+if __name__ == "__main__":
+    main()

@@ -64,6 +64,21 @@ def test_a_run_applies_all_stages(spark, corpus_dir, outputs):
     assert sorted(corpus_pipeline.run(spark, corpus_dir).collect()) == sorted(outputs[5])
 
 
+def test_a_stopped_job_continues_where_it_was(spark, corpus_dir, outputs, tmp_path, monkeypatch, capsys):
+    def stop(*_):
+        raise RuntimeError("This outage is made up for the test.")
+
+    working, broken = corpus_pipeline.STAGES, [(name, stop) for name, _ in corpus_pipeline.STAGES]
+    monkeypatch.setattr(corpus_pipeline, "STAGES", working[:2] + broken[2:])
+    with pytest.raises(RuntimeError, match="outage"):
+        corpus_pipeline.build_corpus(spark, corpus_dir, str(tmp_path))
+    monkeypatch.setattr(corpus_pipeline, "STAGES", broken[:2] + working[2:])
+    corpus_pipeline.main([corpus_dir, str(tmp_path)])
+    *counts, shards = (line.partition(": ")[2] for line in capsys.readouterr().out.splitlines())
+    assert counts == [f"{len(rows)} rows" for rows in outputs[1:]]
+    assert sorted(spark.read.parquet(shards).select(*outputs[5][0].asDict()).collect()) == sorted(outputs[5])
+
+
 def test_odd_rows_and_further_columns_pass_through(spark, corpus_dir, table):
     leak = table("benchmark", "text")[0][0]
     texts = [
