@@ -49,18 +49,26 @@ class Spread:
     documents: float
 
 
-def score_quality(docs: DataFrame, labels: DataFrame, penalty: float = 0.01) -> DataFrame:
+def site_of(url: Column) -> tuple[Column, Column]:
+    """A URL's host, without "www.", and its first folder, both in lower case."""
+    return F.regexp_extract(F.lower(url), _URL, 1), F.regexp_extract(F.lower(url), _URL, 2)
+
+
+def score_quality(
+    docs: DataFrame, labels: DataFrame, penalty: float = 0.01, site: tuple[Column, Column] | None = None
+) -> DataFrame:
     """Score ``docs`` (doc_id, url, text), learning from all ``labels`` (doc_id, quality: 1 good, 0 poor).
 
     Returns doc_id, host, path, text_score (the classifier alone), host_prior, path_prior, score and
-    ``predicted``, 1 from a score of 0.5. A path is the first folder of the URL.
+    ``predicted``, 1 from a score of 0.5. Host and path are the ``site_of`` the URL. A corpus without URLs
+    gives as ``site`` any two levels of origin instead, such as publisher and series.
 
-    A null text is empty, and a null URL has the empty host and path. Rows without an id take no part, and a
+    A null text, URL, host or path counts as empty. Rows without an id take no part, and a
     repeated id counts once, as poor if any label says so. Null labels and other columns are ignored. Without
     labels of both kinds every text gets the smoothed share of good labels. No rows give no rows.
     """
     scratch = Scratch(docs.sparkSession)
-    host, path = (F.regexp_extract(F.lower(F.coalesce("url", F.lit(""))), _URL, part) for part in (1, 2))
+    host, path = (F.coalesce(level.cast("string"), F.lit("")) for level in site or site_of(F.col("url")))
     sited = docs.select("doc_id", host.alias("host"), path.alias("path"), "text")
     described, width = _with_statistics(sited)
     described = once_per_id(

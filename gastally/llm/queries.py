@@ -114,11 +114,10 @@ def balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """How likely each document is of good quality, learned from four fifths of the labels.
 
-    The table has no URLs, so a document's source stands for its host and its language for the path.
+    The table has no URLs, so the two levels of origin are a document's source and, within that, its language.
     """
-    url = F.format_string("//%s/%s/", *(F.url_encode(F.coalesce(name, F.lit(""))) for name in ("source", "lang")))
-    docs = read_table(spark, data_dir, "documents").withColumn("url", url)
-    scored = score_quality(docs, read_table(spark, data_dir, "labels").where(~held_out(5)))
+    docs, labels = (read_table(spark, data_dir, name) for name in ("documents", "labels"))
+    scored = score_quality(docs, labels.where(~held_out(5)), site=(F.col("source"), F.col("lang")))
     return scored.select(
         "doc_id", held_out(5), "score", "predicted", "text_score", "host", "path", "host_prior", "path_prior"
     )

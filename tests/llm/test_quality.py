@@ -8,6 +8,7 @@ from tests.llm.corpus import ODD_TEXTS, frame, in_fold, prose, with_clashes
 
 DOCS = "doc_id bigint, url string, text string"
 LABELS = "doc_id bigint, quality int"
+ORIGINS = "doc_id bigint, path string, host int, text string"
 PATHS = "host int, path int, n double, mean double, variance double"
 
 
@@ -75,6 +76,15 @@ def test_the_site_decides_a_doubtful_text_and_a_sparse_site_counts_little(spark)
     assert scored[0].score > 0.9 > scored[1].score > scored[2].score > scored[3].score
 
 
+def test_any_two_columns_can_be_the_levels_of_origin(spark):
+    origins = [("Web", 1), ("web", 1), ("www.web", None), ("a/b", 2), (None, 3)]
+    docs = frame(spark, [(i, *origin, "text") for i, origin in enumerate(origins)], ORIGINS)
+    scored = score_quality(docs, frame(spark, [], LABELS), site=(F.col("path"), F.col("host")))
+    assert [(row.host, row.path) for row in scored.orderBy("doc_id").collect()] == [
+        ("Web", "1"), ("web", "1"), ("www.web", ""), ("a/b", "2"), ("", "3")
+    ]
+
+
 def test_odd_rows_without_usable_labels_score_one_half(spark):
     rows = [(i, [None, "", "::"][i % 3], text) for i, text in enumerate([*ODD_TEXTS, prose(0, 200_000), "x" * 500_000])]
     docs = with_clashes(frame(spark, [*rows, *rows[:3], (None, None, "lost")], DOCS))
