@@ -8,17 +8,20 @@ from pyspark.sql import functions as F
 from gastally.functions.exact import as_reported
 from gastally.operators import settlement
 from gastally.plans.steps import AuditSteps
-from gastally.queries.common import Source, steps_of
+from gastally.queries.common import Source, comparison_steps, steps_of
 from gastally.sources.invoice_xml import SELFBILL
 
 
-def _parsed_once(spark: SparkSession, source: Source, *meanwhile: str) -> AuditSteps:
+def _parsed_once(steps: AuditSteps, *meanwhile: str) -> AuditSteps:
     """Of a bill only the settlement matters here. Every self-bill counts, as it can displace a copy."""
-    steps = steps_of(spark, source)
     steps.items = steps.items.where(F.col("is_settlement") | (F.col("folder") == SELFBILL))
     return steps.keep_together("items", *meanwhile)
 
 
+def _both_sides(spark: SparkSession, source: Source) -> AuditSteps:
+    return _parsed_once(comparison_steps(spark, source), "settlement_expected")
+
+
 def spot_prices(spark: SparkSession, source: Source) -> DataFrame:
     """The day-ahead index as a price per kWh for each gas day."""
     return steps_of(spark, source).spot_prices
@@ -41,31 +44,31 @@ def settlement_lines(spark: SparkSession, source: Source) -> DataFrame:
 
 def settlement_overview(spark: SparkSession, source: Source) -> DataFrame:
     """Total purchases on each bill and total sales on its self-bill."""
-    steps = _parsed_once(spark, source)
+    steps = _parsed_once(steps_of(spark, source))
     return settlement.settlement_overview(steps.selfbill_pairs, steps.settled_days, steps.inputs["invoice_files"])
 
 
 def settlement_daily(spark: SparkSession, source: Source) -> DataFrame:
     """Daily purchases on each bill and daily sales on its self-bill."""
-    steps = _parsed_once(spark, source)
+    steps = _parsed_once(steps_of(spark, source))
     return settlement.settlement_daily(steps.selfbill_pairs, steps.settled_days)
 
 
 def settlement_grid(spark: SparkSession, source: Source) -> DataFrame:
     """Bill, self-bill, spot price and expected quantities for every day of each period."""
-    return _parsed_once(spark, source, "settlement_expected").settlement_grid
+    return _both_sides(spark, source).settlement_grid
 
 
 def settlement_compare(spark: SparkSession, source: Source) -> DataFrame:
     """The daily differences in price, quantity and amount."""
-    return as_reported(_parsed_once(spark, source, "settlement_expected").settlement_days.drop("flag"))
+    return as_reported(_both_sides(spark, source).settlement_days.drop("flag"))
 
 
 def settlement_flags(spark: SparkSession, source: Source) -> DataFrame:
     """The days on which the settlement disagrees with the allocations or the spot price, and why."""
-    return as_reported(_parsed_once(spark, source, "settlement_expected").settlement_flags)
+    return as_reported(_both_sides(spark, source).settlement_flags)
 
 
 def settlement_summary(spark: SparkSession, source: Source) -> DataFrame:
     """Each bill's purchases, sales, net and price check for the month, without saving anything."""
-    return as_reported(_parsed_once(spark, source, "settlement_expected").settlement_summary)
+    return as_reported(_both_sides(spark, source).settlement_summary)
