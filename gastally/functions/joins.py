@@ -18,7 +18,7 @@ def join_with_nulls(
 
 
 def join_skewed(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """An ordinary inner, left or semi join, in the form whose hot keys Spark can split over many tasks.
+    """An ordinary inner, left, semi or anti join, in the form whose hot keys Spark can split over many tasks.
 
     Adaptive execution splits a skewed partition only if both sides come straight from a shuffle and
     nothing later relies on the partitioning. A plain join fails that test whenever one side is an
