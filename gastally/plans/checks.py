@@ -25,7 +25,7 @@ class Check:
         name: What the check is called in the status table.
         month: The column of the file log that holds the month checked.
         sources: Costly steps that it starts from, and that other checks may need as well.
-        prepared: Independent steps of its own that are computed first, side by side.
+        prepared: Independent chains of its own steps, which are computed first, side by side.
         comparison: The step that sets invoiced against expected, from which all the rest follows.
         tables: The steps that are saved. The first holds the invoiced and expected amounts.
         outcomes: Gives the outcome of each bill that has findings.
@@ -36,7 +36,7 @@ class Check:
     name: str
     month: str
     sources: tuple[str, ...]
-    prepared: tuple[str, ...]
+    prepared: tuple[tuple[str, ...], ...]
     comparison: str
     tables: tuple[str, ...]
     outcomes: Callable[[AuditSteps], DataFrame]
@@ -55,7 +55,7 @@ CAPACITY = Check(
     name="capacity",
     month="invoice_month",
     sources=(),
-    prepared=("capacity_lines", "daily_bookings"),
+    prepared=(("capacity_lines", "groups_with_premiums"), ("daily_bookings",)),
     comparison="reconciled_capacity",
     tables=("capacity_results", "capacity_flags"),
     outcomes=lambda steps: status.capacity_outcomes(steps.capacity_flags),
@@ -74,7 +74,7 @@ TRADING_FEE = Check(
     name="trading_fee",
     month="fee_month",
     sources=("dispatch_days", "arrears_lines"),
-    prepared=("hub_nominations", "traded_volumes"),
+    prepared=(("fee_daily",), ("hub_nominations",), ("traded_volumes",)),
     comparison="fee_grid",
     tables=("fee_results", "fee_flags", "fee_unmapped_contracts"),
     outcomes=lambda steps: status.verdict_outcomes(steps.fee_results),
@@ -100,6 +100,8 @@ def run_checks(work: Mapping[Check, AuditSteps], finish: Callable[[Check, AuditS
 
     def run(check: Check, steps: AuditSteps) -> T:
         shared = [name for name in check.sources if uses[steps, name] > 1]
-        return finish(check, steps.keep(*shared).keep_together(*check.prepared))
+        steps.keep(*shared)
+        run_together(partial(steps.keep, *chain) for chain in check.prepared)
+        return finish(check, steps)
 
     return run_together(partial(run, check, steps) for check, steps in work.items())

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from functools import partial, reduce
+from functools import cached_property, partial, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -55,14 +55,14 @@ class Landing:
     """Parses the files that are not in the log, and writes their items, once, into the store.
 
     With ``changed_too``, files that differ from their logged form are landed again, at the price of
-    reading all texts. ``files`` then holds the log rows of all given files, old or new.
+    reading all texts.
 
     The files count as landed only after ``commit``. Rows that a stopped run left in the other tables
     belong to files that are not logged as they are, and are replaced when those are landed again.
     """
 
     def __init__(self, invoice_files: DataFrame, store: Store, scratch: Scratch, changed_too: bool = False) -> None:
-        self._store, log = store, store.table("ingest_log")
+        self._store, self._scratch, log = store, scratch, store.table("ingest_log")
         tables = [store.table(name) for name in ITEM_TABLES]
         invoice_files = invoice_files.withColumn("fingerprint", _fingerprint())
         given = _with_log_rows(invoice_files, log, changed_too)
@@ -81,16 +81,25 @@ class Landing:
 
         stored = run_together(partial(table.read_partitions, self._partitions) for table in tables)
         self._items = reduce(DataFrame.union, stored)
-        new_log = self._of_new_files(documents.files_of(self._items, "fingerprint"))
-        self.files = self._log = scratch.stage(new_log, "log")
-        if log.exists():
-            self.files = self._log.unionByName(given.where("NOT is_new").select("logged.*"))
+        self._old_log = given.where("NOT is_new").select("logged.*") if log.exists() else None
+
+    @property
+    def files(self) -> DataFrame:
+        """The log rows of all given files, old or new. Ask for them before ``commit`` starts."""
+        return self._new_log if self._old_log is None else self._new_log.unionByName(self._old_log)
 
     def commit(self) -> None:
         """Save the quarantine, and last of all the log."""
-        saves = {"quarantine": self._of_new_files(documents.quarantine(self._items)), "ingest_log": self._log}
-        for name, rows in saves.items():
-            self._store.table(name).replace(rows, self._new_ids, within=self._partitions)
+        quarantine = self._of_new_files(documents.quarantine(self._items))
+        log, _ = run_together([lambda: self._new_log, partial(self._save, "quarantine", quarantine)])
+        self._save("ingest_log", log)
+
+    @cached_property
+    def _new_log(self) -> DataFrame:
+        return self._scratch.stage(self._of_new_files(documents.files_of(self._items, "fingerprint")), "log")
+
+    def _save(self, table: str, rows: DataFrame) -> None:
+        self._store.table(table).replace(rows, self._new_ids, within=self._partitions)
 
     def _of_new_files(self, rows: DataFrame) -> DataFrame:
         """Earlier files share the partitions. They are dropped from these few rows, not from all the items."""
