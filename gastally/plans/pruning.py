@@ -39,11 +39,32 @@ class Reach:
         return days.join(self.months, same, "left_semi")
 
 
-def reach_of(inputs: Inputs, files: DataFrame) -> Reach:
-    """The reach of the bills among ``files``, a stored part of the file log."""
-    bills = files.where(F.col("folder") == BILL)
-    starts = F.explode(F.array(month_of("settle_start"), "fee_month", "energy_month"))
-    months = bills.select(F.col("account_id").alias("billed_account"), starts.alias("billed_month")).dropna()
+def periods_of_files(files: DataFrame) -> DataFrame:
+    """The periods that all four checks need for the bills in a part of the file log."""
+    months = F.explode(F.array(month_of("settle_start"), "fee_month", "energy_month"))
+    return _periods(files.where(F.col("folder") == BILL), months, F.col("book_start"), F.col("invoice_month"))
+
+
+def periods_of_days(days: DataFrame) -> DataFrame:
+    """The periods that billed gas days need: their whole months, and no deals."""
+    no_day = F.lit(None).cast("date")
+    return _periods(days, month_of("gas_day"), no_day, no_day).distinct()
+
+
+def periods_of_capacity(lines: DataFrame) -> DataFrame:
+    """The periods that capacity lines need: only deals, from the month before theirs, where short-term cycles start."""
+    month = month_of("billing_start")
+    return _periods(lines, F.lit(None).cast("date"), F.least(F.add_months(month, -1), "gas_day"), month)
+
+
+def _periods(rows: DataFrame, billed_month: Column, book_start: Column, invoice_month: Column) -> DataFrame:
+    dates = {"billed_month": billed_month, "book_start": book_start, "invoice_month": invoice_month}
+    return rows.select("account_id", *(date.alias(name) for name, date in dates.items()))
+
+
+def reach_of(inputs: Inputs, periods: DataFrame) -> Reach:
+    """The reach of ``periods``, which one of the functions above has taken from a stored table."""
+    months = periods.select(F.col("account_id").alias("billed_account"), "billed_month").dropna()
     # One row per calendar month, so one old line costs one more month of its account and no more.
     by_month = months.groupBy("billed_month").agg(
         F.min("billed_account").alias("low"), F.max("billed_account").alias("high")
@@ -51,7 +72,7 @@ def reach_of(inputs: Inputs, files: DataFrame) -> Reach:
     by_month = by_month.selectExpr(
         "string(billed_month) AS start", "string(add_months(billed_month, 1)) AS stop", "low", "high"
     )
-    overall = bills.selectExpr(
+    overall = periods.selectExpr(
         "min(account_id)", "max(account_id)", "string(min(book_start))", "string(last_day(max(invoice_month)))"
     )
     ranges, (lowest, highest, first_day, last_day) = run_together([by_month.collect, overall.first])

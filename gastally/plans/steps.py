@@ -26,12 +26,20 @@ from gastally.operators import (
     tariffs,
     trading_fee,
 )
-from gastally.plans.pruning import Reach, reach_of
+from gastally.plans.pruning import Reach, periods_of_capacity, periods_of_days, periods_of_files, reach_of
 from gastally.session import run_together
 from gastally.sources.invoice_xml import BILL, decode_invoices
 from gastally.sources.tables import Inputs
 from gastally.storage import Scratch
 
+# The steps that tell which own records are needed: the file log for all checks, the others for one each.
+_BILLED_PERIODS = {
+    "files": periods_of_files,
+    "capacity_lines": periods_of_capacity,
+    "fee_daily": periods_of_days,
+    "energy_lines": periods_of_days,
+}
+
 
 class AuditSteps:
     """Every intermediate result of an audit, as a lazy DataFrame that is built on first use.
@@ -81,9 +89,9 @@ class AuditSteps:
         self._kept.update(stored)
         return self
 
-    def only_billed(self) -> AuditSteps:
-        """Confine the steps on own records that are built from now on to the bills' accounts and months."""
-        self._reach = reach_of(self.inputs, self.keep("files").files)
+    def only_billed(self, step: str = "files") -> AuditSteps:
+        """Keep ``step``, and confine the steps on own records built from now on to its accounts and months."""
+        self._reach = reach_of(self.inputs, _BILLED_PERIODS[step](getattr(self.keep(step), step)))
         self.inputs = self._reach.inputs
         return self
 

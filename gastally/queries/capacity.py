@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gastally.operators import bookings, capacity, deal_book, peers, periods, tariffs
 from gastally.plans.steps import AuditSteps
-from gastally.queries.common import Source, comparison_steps, steps_of
+from gastally.queries.common import Source, steps_of
 
 
 def _both_sides(spark: SparkSession, source: Source) -> AuditSteps:
-    return comparison_steps(spark, source).keep_together("capacity_lines", "daily_bookings")
+    return steps_of(spark, source).only_billed("capacity_lines").keep("daily_bookings")
 
 
 def capacity_lines(spark: SparkSession, source: Source) -> DataFrame:

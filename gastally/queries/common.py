@@ -42,13 +42,6 @@ def steps_of(spark: SparkSession, source: Source) -> AuditSteps:
     return AuditSteps(select_bills(subject.inputs, subject.bills, Scratch(spark)), subject.config)
 
 
-def comparison_steps(spark: SparkSession, source: Source) -> AuditSteps:
-    """Steps for setting bills against own records. For chosen bills, only the months that they cover are read."""
-    subject = subject_of(spark, source)
-    steps = steps_of(spark, subject)
-    return steps if subject.bills is None else steps.keep("items").only_billed()
-
-
 def scratch_store(spark: SparkSession) -> Store:
     """An empty store in the shared scratch space, which lasts until the application ends."""
     return Store(spark, Scratch(spark).path)

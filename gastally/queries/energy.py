@@ -6,7 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gastally.functions.exact import as_reported
 from gastally.operators import energy
-from gastally.queries.common import Source, comparison_steps, steps_of
+from gastally.plans.steps import AuditSteps
+from gastally.queries.common import Source, steps_of
+
+
+def _both_sides(spark: SparkSession, source: Source) -> AuditSteps:
+    return steps_of(spark, source).only_billed("energy_lines")
 
 
 def dispatch_days(spark: SparkSession, source: Source) -> DataFrame:
@@ -21,25 +26,25 @@ def daily_flows(spark: SparkSession, source: Source) -> DataFrame:
 
 def energy_expected(spark: SparkSession, source: Source) -> DataFrame:
     """The daily energy quantity and price that each bill should show per flow category."""
-    return as_reported(comparison_steps(spark, source).energy_expected)
+    return as_reported(_both_sides(spark, source).energy_expected)
 
 
 def energy_coverage(spark: SparkSession, source: Source) -> DataFrame:
     """How many days of each bill's energy month have a price, and how much gas flowed."""
-    return energy.energy_coverage(comparison_steps(spark, source).energy_expected)
+    return energy.energy_coverage(_both_sides(spark, source).energy_expected)
 
 
 def energy_compare(spark: SparkSession, source: Source) -> DataFrame:
     """Invoiced against expected energy quantity, price and amount per category and day."""
-    compared = comparison_steps(spark, source).energy_compare
+    compared = _both_sides(spark, source).energy_compare
     return as_reported(compared.drop("check_month", "invoice_qty", "invoice_eur"))
 
 
 def energy_summary(spark: SparkSession, source: Source) -> DataFrame:
     """Each bill's energy verdict per compared category, without saving anything."""
-    return as_reported(comparison_steps(spark, source).energy_summary)
+    return as_reported(_both_sides(spark, source).energy_summary)
 
 
 def energy_verdict(spark: SparkSession, source: Source) -> DataFrame:
     """One energy verdict per bill across its categories."""
-    return as_reported(comparison_steps(spark, source).energy_verdict)
+    return as_reported(_both_sides(spark, source).energy_verdict)

@@ -8,18 +8,18 @@ from pyspark.sql import functions as F
 from gastally.functions.exact import as_reported
 from gastally.operators import settlement
 from gastally.plans.steps import AuditSteps
-from gastally.queries.common import Source, comparison_steps, steps_of
+from gastally.queries.common import Source, steps_of
 from gastally.sources.invoice_xml import SELFBILL
 
 
-def _parsed_once(steps: AuditSteps, *meanwhile: str) -> AuditSteps:
+def _parsed_once(steps: AuditSteps) -> AuditSteps:
     """Of a bill only the settlement matters here. Every self-bill counts, as it can displace a copy."""
     steps.items = steps.items.where(F.col("is_settlement") | (F.col("folder") == SELFBILL))
-    return steps.keep_together("items", *meanwhile)
+    return steps.keep("items")
 
 
 def _both_sides(spark: SparkSession, source: Source) -> AuditSteps:
-    return _parsed_once(comparison_steps(spark, source), "settlement_expected")
+    return _parsed_once(steps_of(spark, source)).only_billed()
 
 
 def spot_prices(spark: SparkSession, source: Source) -> DataFrame:

@@ -6,7 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gastally.functions.exact import as_reported
 from gastally.operators import hub, revisions, trading_fee
-from gastally.queries.common import Source, comparison_steps, steps_of
+from gastally.plans.steps import AuditSteps
+from gastally.queries.common import Source, steps_of
+
+
+def _both_sides(spark: SparkSession, source: Source) -> AuditSteps:
+    return steps_of(spark, source).only_billed("fee_daily")
 
 
 def hub_mapping_summary(spark: SparkSession, source: Source) -> DataFrame:
@@ -57,17 +62,17 @@ def fee_monthly(spark: SparkSession, source: Source) -> DataFrame:
 
 def fee_compare(spark: SparkSession, source: Source) -> DataFrame:
     """Invoiced against expected exit volume and cost for every day of the arrears month."""
-    return as_reported(comparison_steps(spark, source).fee_compare.drop("check_month"))
+    return as_reported(_both_sides(spark, source).fee_compare.drop("check_month"))
 
 
 def fee_verdict(spark: SparkSession, source: Source) -> DataFrame:
     """Each bill's verdict on its trading fee, without saving anything."""
-    return as_reported(comparison_steps(spark, source).fee_results)
+    return as_reported(_both_sides(spark, source).fee_results)
 
 
 def fee_blind_spots(spark: SparkSession, source: Source) -> DataFrame:
     """What the fee verdict cannot see: unbilled sales, one-sided days and a rate not agreed."""
-    steps = comparison_steps(spark, source)
+    steps = _both_sides(spark, source)
     return as_reported(trading_fee.fee_blind_spots(steps.fee_grid, steps.rates))
 
 
