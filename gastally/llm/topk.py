@@ -4,10 +4,13 @@ The tree and its bound are those of Ram and Gray, "Maximum Inner-Product Search
 Candidates are hashed into shards and queries into blocks, and a task holds one of each at a time.
 The shards are searched in growing waves. After each wave every query's k-th best score is shared with
 the next one, whose shards skip the nodes that cannot beat it and return only the rows that do.
+Waves stop growing once they shuffle about as much as the input, and each frees its shuffle files as it
+ends. So the disk in use grows with the input, although every block has to meet every shard.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -16,10 +19,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
-from gastally.llm.frames import parts_for
+from gastally.llm.frames import parts_for, releasing_shuffles
 from gastally.storage import Scratch
 
 _WAVE_GROWTH = 8
+_PAIRS_PER_CORE = 4
 _LONG = np.iinfo(np.int64)
 # Widens each ball by far more than floating-point error could shrink its bound.
 _SLACK = 1e-9
@@ -62,15 +66,14 @@ def top_inner_products(
     hit = f"query_id bigint, vec_id bigint, score {number}"
     ranking = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     best = spark.createDataFrame([], f"{hit}, rank int").limit(0)
-    searched = 0
-    while searched < shards:
-        first, searched = searched, min(shards, max(1, searched * _WAVE_GROWTH))
+    for first, stop in _waves(shards, blocks, spark.sparkContext.defaultParallelism):
         floors = best.where(F.col("rank") == k).selectExpr("query_id", "score AS floor_score", "vec_id AS floor_id")
-        asking = queries.join(floors, "query_id", "left").withColumn("shard", _each_of(first, searched))
-        wave = candidates.where(F.col("shard").between(first, searched - 1)).withColumn("block", _each_of(0, blocks))
+        asking = queries.join(floors, "query_id", "left").withColumn("shard", _each_of(first, stop))
+        wave = candidates.where(F.col("shard").between(first, stop - 1)).withColumn("block", _each_of(0, blocks))
         found = asking.groupBy("shard", "block").cogroup(wave.groupBy("shard", "block")).applyInArrow(search, hit)
         ranked = best.drop("rank").unionByName(found).withColumn("rank", F.row_number().over(ranking))
-        best = scratch.stage(ranked.where(F.col("rank") <= k), "best")
+        with releasing_shuffles(spark):
+            best = scratch.stage(ranked.where(F.col("rank") <= k), "best")
     return best.select("query_id", "rank", "vec_id", "score")
 
 
@@ -87,6 +90,15 @@ def _usable(rows: DataFrame, key: str, number: str) -> DataFrame:
     )
 
 
+def _waves(shards: int, blocks: int, cores: int) -> Iterator[tuple[int, int]]:
+    """Half-open ranges of shards. A wave pairs each of its shards with every block."""
+    widest = max(shards + blocks, _PAIRS_PER_CORE * cores) // blocks
+    stop = 0
+    while stop < shards:
+        first, stop = stop, min(shards, stop + widest, max(1, stop * _WAVE_GROWTH))
+        yield first, stop
+
+
 def _part(key: str, parts: int) -> Column:
     return F.pmod(F.xxhash64(key), F.lit(parts)).cast("int")
 

@@ -46,6 +46,20 @@ def test_ties_go_to_the_smaller_id_across_shards_blocks_and_waves(spark):
     assert found == brute_force(rows[::7], rows, 4, exclude_own=True)
 
 
+@pytest.mark.parametrize(("shards", "blocks"), [(1, 1), (100, 1), (7_000, 290), (3, 5_000)])
+def test_waves_cover_each_shard_once_and_none_outgrows_the_input(shards, blocks):
+    waves = [range(*wave) for wave in topk._waves(shards, blocks, cores=8)]
+    assert [shard for wave in waves for shard in wave] == list(range(shards))
+    assert max(map(len, waves)) * blocks <= shards + blocks
+    assert len(waves) <= 2 * blocks + 3
+
+
+def test_many_narrow_waves_give_the_same_result(spark):
+    draw = random.Random(2)
+    rows = [(i, [draw.randint(-3, 3) for _ in range(4)]) for i in range(60)]
+    assert search(spark, rows, rows, 3, shard_rows=12, block_rows=2, leaf_rows=4) == brute_force(rows, rows, 3)
+
+
 def test_odd_vectors_take_no_part_and_short_ones_are_padded(spark):
     sound = [(1, [1.0, 2.0]), (2, [3.0]), (3, []), (4, [-1.0, -1.0, 5.0])]
     odd = [(5, None), (6, [1.0, None]), (7, [math.nan]), (8, [-math.inf]), (None, [9.0]), (1, [1.0, 2.0])]
