@@ -102,7 +102,7 @@ class LanguageIdentifier:
     def _label(self, spark: SparkSession, penalty: float) -> Column:
         model = spark.sparkContext.broadcast((self.languages, self.log_probabilities, self.writes))
         # The memory for a run of texts grows with the number of languages.
-        run_bytes = (64 << 20) // (8 + len(self.languages))
+        run_bytes = (16 << 20) // (8 + len(self.languages))
 
         @F.arrow_udf(_RESULT)
         def label_languages(texts: pa.Array) -> pa.Array:
@@ -164,7 +164,7 @@ def _count_features(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatc
     for batch in batches:
         for language in batch["lang"].unique().to_pylist():
             texts = batch["text"].filter(pc.equal(batch["lang"], language))
-            for run in slices(texts, 4 << 20):
+            for run in slices(texts, 1 << 20):
                 words = split_words(texts[run], NON_LETTERS)
                 spelling = _Spelling.of(words.vocabulary)
                 uses = np.bincount(words.ids) * (spelling.letters > 0)
