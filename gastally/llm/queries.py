@@ -12,11 +12,14 @@ from gastally.llm.language_id import train_language_identifier
 from gastally.llm.language_model import score_corpus
 from gastally.llm.mixing import Mix, mix_sources, source_names
 from gastally.llm.quality import score_quality
+from gastally.llm.secret_scan import BASE_RULES, find_secrets
 from gastally.llm.sharding import assign_shards, text_digest, text_size
 from gastally.llm.simhash import near_duplicates
+from gastally.llm.token_alignment import align_documents
 from gastally.llm.topk import is_finite_vector, top_inner_products
 from gastally.llm.toxicity import train_toxicity
 from gastally.llm.warc import read_warc, write_warc
+from gastally.llm.word_alignment import TokenizerPair
 from gastally.storage import Scratch
 
 SHINGLE_WORDS = 3
@@ -24,6 +27,7 @@ MAX_BIT_DISTANCE = 3
 WINDOW_WORDS = 10
 SOURCE_WEIGHTS = (5, 2, 1)
 SHARDS = 8
+TOKENIZER_FILES = ("byte_bpe_50k.json", "piece_bpe_32k.model")
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -130,3 +134,29 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     return identified.select(
         "doc_id", held_out(5), F.col("lang").alias("lang_pred"), "score", F.size("spans").alias("n_spans")
     )
+
+
+def tokenizer_alignment(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """How each document's byte-level and SentencePiece tokens line up, and how usual its links are in the corpus."""
+    tokenizers = TokenizerPair.load(*TOKENIZER_FILES, tokenizer_dir)
+    aligned = align_documents(read_table(spark, data_dir, "documents"), tokenizers)
+    digest = F.when(F.col("n_groups") > 0, F.sha2("alignment", 256)).otherwise("")
+    return aligned.withColumn("groups_sha256", digest).drop("alignment")
+
+
+def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's number of secrets of the three base kinds, a digest of their spans, and all its spans."""
+
+    def of_kinds(*kinds: str) -> Column:
+        return F.filter("findings", lambda finding: finding.kind.isin(*kinds))
+
+    def listed(findings: Column) -> Column:
+        return F.array_join(F.transform(findings, lambda one: F.concat_ws(":", one.kind, one.start, one.stop)), ",")
+
+    kinds = [rule.kind for rule in BASE_RULES]
+    return find_secrets(read_table(spark, data_dir, "documents")).select(
+        "doc_id",
+        *(F.size(of_kinds(kind)).cast("bigint").alias(f"n_{kind}") for kind in kinds),
+        F.sha2(listed(of_kinds(*kinds)), 256).alias("base_sha256"),
+        listed(F.col("findings")).alias("spans"),
+    )
