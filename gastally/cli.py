@@ -18,7 +18,6 @@ from gastally.plans.workpapers import save_workpapers
 from gastally.queries import catalog
 from gastally.queries.common import Subject
 from gastally.session import build_session
-from gastally.sinks.period_table import ACCOUNTS_PER_BUCKET
 from gastally.sinks.store import Store
 from gastally.sources.invoice_folders import read_invoice_folders, start_folder_listing, watch_invoice_folders
 from gastally.sources.tables import Inputs, watch_table
@@ -134,7 +133,7 @@ def _inputs(arguments: argparse.Namespace) -> Inputs:
 
 
 def _store(inputs: Inputs, arguments: argparse.Namespace) -> Store:
-    return Store(inputs.spark, arguments.output, arguments.feed_by_day, arguments.accounts_per_bucket, arguments.schema)
+    return Store(inputs.spark, arguments.output, arguments.feed_by_day, arguments.account_buckets, arguments.schema)
 
 
 def _config(arguments: argparse.Namespace) -> AuditConfig:
@@ -183,8 +182,7 @@ def _job_options() -> argparse.ArgumentParser:
     job = argparse.ArgumentParser(add_help=False, parents=[_source_options()])
     job.add_argument("--output", metavar="FOLDER", required=True, help="folder for the saved tables")
     job.add_argument("--schema", metavar="NAME", help="also publish the results as tables of this catalog schema")
-    bucket = "range of account ids per partition; keep it the same for an output folder"
-    job.add_argument("--accounts-per-bucket", type=int, default=ACCOUNTS_PER_BUCKET, metavar="N", help=bucket)
+    job.add_argument("--account-buckets", type=int, metavar="N", help="partitions per month in a new output folder")
     job.set_defaults(feed_by_day=False)
     return job
 

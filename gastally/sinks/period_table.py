@@ -7,6 +7,7 @@ import secrets
 from collections.abc import Collection, Sequence
 from functools import partial, reduce
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -18,22 +19,22 @@ from gastally.storage import Folder, FreshFolder
 
 _log = logging.getLogger(__name__)
 
-ACCOUNTS_PER_BUCKET = 64
-
-# A period, and the lowest account id that a bucket can hold.
+# A period, and the number of a bucket of accounts.
 Partition = tuple[str, int]
 
 _NO_VALUE = "__HIVE_DEFAULT_PARTITION__"
+_BUCKET_OF = "bucket_of_"
 _READY = "_READY"
 _PUBLISHED = "_PUBLISHED"
 
 
 class PeriodTable:
-    """Plain Parquet that any tool can read, with one partition per period and range of account ids.
+    """Plain Parquet that any tool can read, with one partition per period and bucket of accounts.
 
-    A save rewrites only the partitions in which it displaces rows. A bucket is a fixed range of ids, so
-    that cost does not grow with the number of accounts. The partition for "no period" holds files
-    without rows that carry the table's columns, so the table has its full schema even while it is empty.
+    A save rewrites only the partitions in which it displaces rows. Accounts are hashed into a fixed number of
+    ``buckets``, so neither the folders nor the Spark jobs of a save grow with the number or the spread of their
+    ids. The partition for "no period" holds files without rows that carry the table's columns, so the table
+    has its full schema even while it is empty.
 
     With ``order_by``, rows are gathered into evenly sized files and sorted; without it, they are written
     without a shuffle. With ``catalog_name``, every save also brings that catalog table up to date.
@@ -44,15 +45,15 @@ class PeriodTable:
         self,
         spark: SparkSession,
         path: str,
+        buckets: int,
         period_column: str = "check_month",
         order_by: Sequence[str] = ("account_id",),
-        accounts_per_bucket: int = ACCOUNTS_PER_BUCKET,
         catalog_name: str | None = None,
     ) -> None:
         self.period_column = period_column
-        # The width is part of the name, so a table cannot be continued with another one by mistake.
-        self._keys = (period_column, f"accounts_by_{accounts_per_bucket}")
-        self._bucket_width = accounts_per_bucket
+        # The number of buckets is part of the name, so a table cannot be continued with another one by mistake.
+        self._keys = (period_column, f"{_BUCKET_OF}{buckets}")
+        self._buckets = buckets
         self._spark = spark
         self._order_by = order_by
         self._catalog_name = catalog_name
@@ -102,6 +103,11 @@ class PeriodTable:
             _log.info("Appended to %s", self._folder.path)
         self.register()
 
+    def replace_all(self, rows: DataFrame) -> None:
+        """Store ``rows`` in place of all stored rows."""
+        self.recover()
+        self.replace(rows, (self.read() if self.exists() else rows).select(self.period_column))
+
     def rewrite(self, within: Collection[Partition], rows: DataFrame, *scopes: DataFrame) -> None:
         """``replace`` for a caller that expects to displace rows, and whose old and new rows lie ``within``.
 
@@ -151,8 +157,7 @@ class PeriodTable:
         return StructType(list(schema)).add(self._keys[1], "long")
 
     def _bucket(self) -> Column:
-        width = self._bucket_width
-        return F.expr(f"coalesce(try_subtract(bigint(account_id), pmod(account_id, {width})), 0)")
+        return F.expr(f"pmod(xxhash64(bigint(account_id)), {self._buckets})")
 
     def _subfolder(self, partition: tuple[str, object]) -> str:
         return "/".join(f"{key}={value}" for key, value in zip(self._keys, partition))
@@ -268,21 +273,25 @@ class PeriodTable:
         staged.unmark(_READY)
         staged.discard()
         if emptied := self._present(set(partitions) - filled):
-            self._clear(emptied, content.schema)
+            self._clear(emptied)
         _log.info("Rewrote %d partitions of %s", len(partitions), self._folder.path)
 
     def _publish(self, staged: Folder, schema: StructType) -> None:
         writer = self._load(staged.path, schema).write.option("partitionOverwriteMode", "dynamic")
         writer.parquet(self._folder.path, mode="overwrite", partitionBy=self._keys)
 
-    def _clear(self, partitions: Collection[Partition], schema: StructType) -> None:
-        """A dynamic overwrite only touches partitions that get rows, so the empty ones are named."""
-        reader = self._spark.read.schema(self._with_bucket(schema)).option("partitionOverwriteMode", "static")
-        table, nothing = reader.parquet(self._folder.path), self._scan(schema, []).drop(self.period_column).limit(0)
-        named = ", ".join(f"{key} = :{key}" for key in self._keys)
-        statement = f"INSERT OVERWRITE {{table}} PARTITION ({named}) SELECT * FROM {{nothing}}"
-        for partition in partitions:
-            self._spark.sql(statement, args=dict(zip(self._keys, map(str, partition))), table=table, nothing=nothing)
+    def _clear(self, partitions: Collection[Partition]) -> None:
+        """A dynamic overwrite only touches partitions that get a file, so these get one that readers skip."""
+        named = self._spark.createDataFrame(pa.table(dict(zip(self._keys, zip(*partitions)))))
+        options = {"partitionOverwriteMode": "dynamic", "mapreduce.output.basename": "_emptied"}
+        named.withColumn("value", F.lit("")).write.save(self._folder.path, "text", "overwrite", self._keys, **options)
+
+
+def stored_buckets(folder: Folder) -> int | None:
+    """The number of buckets of the tables one or two levels below ``folder``, if there are any."""
+    layouts = f"*={_NO_VALUE}/{_BUCKET_OF}*"
+    found = folder.glob(f"*/{layouts}") or folder.glob(f"*/*/{layouts}")
+    return int(found[0].removeprefix(_BUCKET_OF).partition("=")[0]) if found else None
 
 
 def _partition_values(folder: Folder, key: str) -> list[str]:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Collection
 from functools import partial, reduce
+from math import isqrt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,7 +13,8 @@ from gastally.errors import AuditInputError
 from gastally.functions.calendar import month_key
 from gastally.operators.capacity import FLAG_ORDER
 from gastally.session import run_together
-from gastally.sinks.period_table import ACCOUNTS_PER_BUCKET, PeriodTable
+from gastally.sinks.period_table import PeriodTable, stored_buckets
+from gastally.storage import Folder
 
 CHECK_MONTH = "check_month"
 RECEIVED_MONTH = "received_month"
@@ -54,9 +56,10 @@ def with_period(rows: DataFrame, column: str) -> DataFrame:
 class Store:
     """An output folder, in which each table is a ``PeriodTable`` in a subfolder of its name.
 
-    A save rewrites every partition in which it displaces rows. Choose ``accounts_per_bucket`` once, so
-    that a month of that range of account ids is a comfortable amount to rewrite. For a large trade feed,
-    add ``feed_by_day``, so that a late revision costs a day of ``latest_feed`` rather than a month.
+    A save rewrites every partition in which it displaces rows. Choose ``account_buckets`` so that a month of
+    one bucket is a comfortable amount to rewrite. The folder keeps the number that it was created with, by default
+    the square root of the session's shuffle partitions. For a large trade feed, add ``feed_by_day``, so that a
+    late revision costs a day of ``latest_feed`` rather than a month.
 
     With ``schema``, the result, status and quarantine tables are also published under their names in that
     schema of the session's catalog, which is created if it is missing.
@@ -67,11 +70,10 @@ class Store:
         spark: SparkSession,
         path: str,
         feed_by_day: bool = False,
-        accounts_per_bucket: int = ACCOUNTS_PER_BUCKET,
+        account_buckets: int | None = None,
         schema: str | None = None,
     ) -> None:
-        if accounts_per_bucket < 1:
-            raise AuditInputError("A bucket must hold at least one account")
+        self.account_buckets = _buckets_for(Folder(spark, path), account_buckets)
         if schema is not None:
             if not all(map(str.isidentifier, schema.split("."))):
                 raise AuditInputError(f"{schema!r} is not a plain schema name")
@@ -79,7 +81,6 @@ class Store:
         self.spark = spark
         self.path = str(path)
         self.schema = schema
-        self._accounts_per_bucket = accounts_per_bucket
         self._period_columns = dict.fromkeys([*_BY_RECEIPT, WORKPAPERS], RECEIVED_MONTH)
         if feed_by_day:
             self._period_columns["latest_feed"] = DELIVERY_DAY
@@ -90,10 +91,10 @@ class Store:
             self._tables[name] = PeriodTable(
                 self.spark,
                 f"{self.path}/landed/{ITEM_KIND}={name}" if name in ITEM_TABLES else f"{self.path}/{name}",
+                self.account_buckets,
                 self._period_columns.get(name.partition("/")[0], CHECK_MONTH),
                 # The items are far too many to shuffle merely for tidier files.
                 () if name in ITEM_TABLES else ("account_id", *RESULT_TABLES.get(name, ())),
-                self._accounts_per_bucket,
                 f"{self.schema}.{name}" if self.schema and name in _PUBLISHED else None,
             )
         return self._tables[name]
@@ -114,3 +115,14 @@ class Store:
 
         stored = reduce(DataFrame.union, run_together(partial(keys_of, name) for name in RESULT_TABLES))
         return stored.groupBy(*key).agg(F.count("*").alias("saved_rows"), F.count_distinct("invoice_id").alias("bills"))
+
+
+def _buckets_for(folder: Folder, wanted: int | None) -> int:
+    stored = stored_buckets(folder)
+    if wanted is None:
+        return stored or isqrt(int(folder.spark.conf.get("spark.sql.shuffle.partitions")))
+    if wanted < 1:
+        raise AuditInputError("There must be at least one bucket of accounts")
+    if stored not in (None, wanted):
+        raise AuditInputError(f"{folder.path} was created with {stored} buckets of accounts, not {wanted}")
+    return wanted

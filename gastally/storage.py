@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+import re
 import time
 import uuid
 
@@ -35,6 +36,12 @@ class Folder:
         entries = self._file_system.listStatus(self._location)
         return sorted(entry.getPath().getName() for entry in entries)
 
+    def glob(self, pattern: str) -> list[str]:
+        """The names of the entries below the folder whose paths match ``pattern``."""
+        own = re.sub(r"([*?\[\]{}\\])", r"\\\1", self.path)
+        found = self._file_system.globStatus(self.spark._jvm.org.apache.hadoop.fs.Path(f"{own}/{pattern}"))
+        return [entry.getPath().getName() for entry in found or ()]
+
     def child(self, name: str) -> Folder:
         return Folder(self.spark, f"{self.path}/{name}")
 

@@ -5,6 +5,7 @@ from functools import partial
 from itertools import product
 from pathlib import Path
 from unittest.mock import patch
+from uuid import uuid4
 
 from gastally.operators.documents import billed_quantities, ingest_report
 from gastally.operators.status import STATUS_COLUMNS
@@ -58,3 +59,19 @@ def changed_partitions(folder):
     changed, before = set(), set(Path(folder).rglob("*.parquet"))
     yield changed
     changed.update("/".join(file.parts[-3:-1]) for file in before ^ set(Path(folder).rglob("*.parquet")))
+
+
+def bucket_folder(spark, account, buckets):
+    return f"bucket_of_{buckets}={spark.sql(f'SELECT xxhash64({account}L)').first()[0] % buckets}"
+
+
+@contextmanager
+def spark_jobs(spark):
+    """After the block, the list holds the ids of the Spark jobs that it started."""
+    jobs, group, context = [], uuid4().hex, spark.sparkContext
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        yield jobs
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    jobs += context.statusTracker().getJobIdsForGroup(group)

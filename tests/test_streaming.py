@@ -96,13 +96,13 @@ def test_one_trade_version_rewrites_one_partition(inbox, store):
     deliver = inbox("trade_feed", lambda feed: start_feed_upsert(feed, store))
     hours = [
         {"account_id": account, "delivery_time": f"2024-0{month}-05", "quantity": 1}
-        for account in (1, 100)
+        for account in (1, 101)
         for month in (1, 2)
     ]
     deliver(hours)
     with changed_partitions(store.path) as changed:
         deliver([hours[-1] | {"enqueued_time": "2024-06-01", "quantity": 2}])
-    assert changed == {"check_month=2024-02/accounts_by_64=64"}
+    assert changed == {"check_month=2024-02/bucket_of_2=1"}
     assert tuples(store.read("latest_feed"), "quantity") == [(1,), (1,), (1,), (2,)]
 
 
