@@ -74,32 +74,25 @@ def below_percent(difference: Column, base: Column, limit_pct: Decimal) -> Colum
     return F.abs(difference) < F.abs(base).cast("decimal(26,6)") * F.lit(limit_pct / 100)
 
 
-def round_half_even(value: Column, places: int, magnitude: Column | None = None) -> Column:
-    """Round a double as its exact value would be rounded, with halves going to the even digit.
+def rounded_percent(part: Column, whole: Column, places: int) -> Column:
+    """``part`` as a percentage of ``whole``, rounded half to even by exact division with remainder; null at 0.
 
-    A double that ought to be exactly half-way is usually a hair above or below. Any value within
-    the noise of double arithmetic is therefore treated as half-way. The noise of a difference
-    depends on the size of its operands, which the caller then passes as ``magnitude``.
+    Both are decimals of up to 21 whole digits, ``part`` with up to 15 places and ``whole`` with up to 9.
     """
-    unit = 10.0**places
-    scaled = value * unit
-    nearest_half = F.rint(scaled * 2) / 2
-    noise = F.abs(value if magnitude is None else magnitude) * (unit * _DOUBLE_NOISE)
-    settled = F.when(F.abs(scaled - nearest_half) <= noise, nearest_half).otherwise(scaled)
+    # What one unit of the last place is worth. Scaling ``part`` up instead would not fit 38 digits.
+    unit = fine(F.when(whole != 0, F.abs(whole)).cast("decimal(30,9)") * Decimal(10) ** -(places + 2))
+    # Beyond an even number of units, the rest decides between none, one and two more.
+    size = fine(F.abs(part))
+    rest = size % (unit + unit)
+    more = F.when(rest <= unit - rest, 0).when(rest - unit < unit + unit - rest, 1).otherwise(2)
+    units = F.rint(ratio(size - rest, unit)) + more
     # Adding zero turns -0.0 into 0.0.
-    return F.rint(settled) / unit + 0.0
-
+    return F.signum(part) * F.signum(whole) * units / 10**places + 0.0
 
-def rounded_percent(part: Column, whole: Column, places: int) -> Column:
-    """``part`` as a percentage of ``whole``, rounded half to even by exact division with remainder; null at 0.
 
-    Both are decimals with up to 12 whole digits and 9 places.
-    """
-    scaled, divisor = F.abs(part).cast("decimal(21,9)") * 10 ** (places + 2), F.nullif(F.abs(whole), F.lit(0))
-    rest = scaled % divisor
-    units = F.round((scaled - rest) / divisor)
-    is_up = (2 * rest > divisor) | ((2 * rest == divisor) & (units % 2 == 1))
-    return F.signum(part) * F.signum(whole) * (units + is_up.cast("int")) / 10**places + 0.0
+def as_cents(rounded: Column) -> Column:
+    """The decimal that a double rounded to two places stands for; null beyond 20 whole digits."""
+    return rounded.try_cast("decimal(22,2)")
 
 
 def is_close_call(value: str, places: int, magnitude: str) -> str:
@@ -108,17 +101,6 @@ def is_close_call(value: str, places: int, magnitude: str) -> str:
     return f"abs({scaled} % 1 - 0.5) <= abs({magnitude}) * {10**places * 32 * _DOUBLE_NOISE:e} + 1e-6"
 
 
-def rounded_gap(expected: Column, invoiced: Column, places: int) -> Column:
-    """``expected - invoiced``, rounded half to even."""
-    return round_half_even(expected - invoiced, places, F.abs(expected) + F.abs(invoiced))
-
-
-def rounded_gap_pct(expected: Column, invoiced: Column, places: int) -> Column:
-    """``expected - invoiced`` as a percentage of ``invoiced``, rounded half to even."""
-    magnitude = percent(F.abs(expected) + F.abs(invoiced), invoiced)
-    return round_half_even(percent(expected - invoiced, invoiced), places, magnitude)
-
-
 def as_reported(rows: DataFrame) -> DataFrame:
     """Turn the columns held in working precision into doubles, once all decisions are made."""
     working = [name for name, data_type in rows.dtypes if data_type == FINE]

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from gastally.config import Tolerances
 from gastally.functions.calendar import days_in_month, month_key
-from gastally.functions.exact import is_close_call, percent, round_half_even, rounded_gap, rounded_gap_pct
+from gastally.functions.exact import as_cents, is_close_call, percent, rounded_percent
 from gastally.operators.bookings import (
     BOOKING_KEY,
     LONGTERM,
@@ -150,13 +150,11 @@ def capacity_flags(reconciled: DataFrame, tolerances: Tolerances) -> DataFrame:
     group, premium, booked = F.col("compared"), F.col("premium"), F.col("uninvoiced")
     rate_type, kwh_h = F.col("service_rate_type"), F.lit("kWh/h")
     invoiced, expected = group["invoice_kwh_h"], group["expected_kwh_h"]
-    gaps = reconciled.withColumns(
+    kwh_h_gap = F.coalesce((as_cents(expected) - as_cents(invoiced)).cast("double"), expected - invoiced)
+    gaps = reconciled.withColumn("kwh_h_gap", kwh_h_gap).withColumns(
         {
-            "kwh_h_gap": rounded_gap(expected, invoiced, _AMOUNT_PLACES),
-            "kwh_h_pct": rounded_gap_pct(expected, invoiced, _PERCENT_PLACES),
-            "premium_pct": round_half_even(
-                percent(premium["gap_eur"], premium["invoice_eur"]), _PERCENT_PLACES
-            ),
+            "kwh_h_pct": _percent_of_cents(F.col("kwh_h_gap"), invoiced),
+            "premium_pct": _percent_of_cents(premium["gap_eur"], premium["invoice_eur"]),
         }
     )
     kwh_h_pct, premium_pct = F.col("kwh_h_pct"), F.col("premium_pct")
@@ -206,6 +204,12 @@ def capacity_flags(reconciled: DataFrame, tolerances: Tolerances) -> DataFrame:
     )
 
 
+def _percent_of_cents(gap: Column, invoiced: Column) -> Column:
+    """Exact for figures rounded to two places. One too large for a decimal has no cents left, but keeps its flag."""
+    exact = rounded_percent(as_cents(gap), as_cents(invoiced), _PERCENT_PLACES)
+    return F.coalesce(exact, F.bround(percent(gap, invoiced), _PERCENT_PLACES))
+
+
 def _finding(
     note: str,
     flag_type: Column,

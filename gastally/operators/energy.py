@@ -14,7 +14,7 @@ from gastally.functions.exact import (
     fine,
     or_zero,
     percent,
-    round_half_even,
+    rounded_percent,
     total,
     worth,
 )
@@ -113,7 +113,7 @@ def energy_differences(grid: DataFrame, tolerances: Tolerances) -> DataFrame:
     amount = worth(expected, price)
     differences = grid.withColumn("qty_diff", fine(expected - fine(invoiced))).withColumns(
         {
-            "qty_diff_pct": round_half_even(percent(F.col("qty_diff"), invoiced), 2),
+            "qty_diff_pct": rounded_percent(F.col("qty_diff"), invoiced, 2),
             "price_match": (F.abs(F.col("inv_up") - price) < tolerances.energy_price).eqNullSafe(True),
             "expected_amount": amount,
             "amount_diff": fine(amount - fine("inv_amount")),

@@ -19,7 +19,7 @@ from gastally.functions.exact import (
     fine,
     or_zero,
     percent,
-    round_half_even,
+    rounded_percent,
     total,
     worth,
 )
@@ -89,7 +89,7 @@ def fee_compare(grid: DataFrame, tolerances: Tolerances) -> DataFrame:
     return (
         grid.where("has_positions")
         .withColumn("diff_mwh", fine(expected_mwh - fine(invoiced_mwh)))
-        .withColumn("diff_pct", round_half_even(percent(F.col("diff_mwh"), invoiced_mwh), 2))
+        .withColumn("diff_pct", rounded_percent(F.col("diff_mwh"), invoiced_mwh, 2))
         .select(
             *BILL_MONTH, "gas_day", "entry_qty_mwh", "exit_qty_mwh", "exit_amount_eur",
             "total_amount_eur", "rate_eur_mwh",
