@@ -1,11 +1,12 @@
 """Which volumes of the deal book the grid operator may bill as capacity, and what they measure.
 
-Nothing here depends on a bill, so the book is worked through once however many bills are audited.
+Nothing here depends on a single bill, so the book is worked through once however many bills are audited.
 """
 
 from __future__ import annotations
 
 from decimal import Decimal
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -38,6 +39,21 @@ _PROFILE = (
 _RATIOS = ("capacity_kwh_h", "value_eur", "annual_price")
 
 
+class BookDates(NamedTuple):
+    """The parts of the book that some bills can cover."""
+
+    of_any_bill: Column
+    """A condition on a profile's dates that the scan can apply, since it does not depend on the account."""
+    spans: DataFrame
+    """``account_id``, ``first_day`` and ``last_day``, at most once per account and month."""
+
+    def of_own_bills(self, profiles: DataFrame) -> DataFrame:
+        """The profiles that lie within one of their own account's spans."""
+        # As in join_skewed, a null-safe key lets Spark split a large account.
+        within = F.expr("account_id <=> billed_account AND start_date >= first_day AND end_date <= last_day")
+        return profiles.join(self.spans.withColumnRenamed("account_id", "billed_account"), within, "left_semi")
+
+
 def _capacity_profiles(deals: DataFrame, profiles: DataFrame) -> DataFrame:
     capacity_deals = deals.where(
         F.col("instrument_type_name").isin(ENTRY_INSTRUMENT, EXIT_INSTRUMENT)
@@ -69,18 +85,20 @@ def home_locations(locations: DataFrame, location_countries: DataFrame, country:
 
 
 def eligible_profiles(
-    deals: DataFrame, profiles: DataFrame, locations: DataFrame, dated: Column | None = None
+    deals: DataFrame, profiles: DataFrame, locations: DataFrame, dates: BookDates | None = None
 ) -> DataFrame:
-    """The capacity volumes at ``locations`` that bear on a bill, optionally only the ``dated`` ones.
+    """The capacity volumes at ``locations`` that bear on a bill, optionally only within ``dates``.
 
     Those are the priced ones and, at points that are billed net, free resales on the secondary
     market, since they reduce the billed capacity. A resale of any date makes a point net-billed.
     """
-    wanted = profiles if dated is None else profiles.where(dated)
+    wanted = profiles.where(dates.of_any_bill) if dates else profiles
     is_priced = (F.col("price") != 0).eqNullSafe(True)
     # Each underscore stands for any character: desks write PRI_SEC_1 as well as PRI-SEC-1.
     is_secondary = F.col("deal_reference").like("PRI_SEC_%")
     candidates = _capacity_profiles(deals, wanted).where(is_priced | (_is_sale() & is_secondary))
+    if dates:
+        candidates = dates.of_own_bills(candidates)
     net_billed = net_billed_locations(deals, profiles).withColumn("is_net_billed", F.lit(True))
     return (
         join_skewed(candidates, locations, ["location_id"])

@@ -1,19 +1,20 @@
 """Confine the work on an account's own records to what the bills in a run can need.
 
 A monthly run audits one month against years of records, and an on-demand run one account against
-all. The joins would drop the rest anyway. Literal ranges let the scans skip most of it unread, and a
-semi-join on account and month drops what lies between the ranges before it is worked on.
+all. The joins would drop the rest anyway. Literal ranges let the scans skip most of it unread, and
+semi-joins on each account's own months and dates drop what lies between the ranges before it is worked on.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gastally.functions.calendar import month_of
-from gastally.session import run_together
+from gastally.operators.deal_book import BookDates
 from gastally.sources.invoice_xml import BILL
 from gastally.sources.tables import Inputs
 
@@ -26,8 +27,8 @@ class Reach:
     """The inputs with range filters on dispatch, the trade feed, the mapping and the deals."""
     months: DataFrame
     """Each ``billed_account`` with each ``billed_month`` of settlement, fees or energy."""
-    profiles: Column
-    """The condition on the dates of deal profiles. Net billing is decided without it."""
+    book_dates: BookDates
+    """The dates of the deal profiles that each account's bills can cover."""
 
     def billed(self, days: DataFrame) -> DataFrame:
         """Those of the daily totals that lie in a billed month.
@@ -41,56 +42,71 @@ class Reach:
 
 def periods_of_files(files: DataFrame) -> DataFrame:
     """The periods that all four checks need for the bills in a part of the file log."""
-    months = F.explode(F.array(month_of("settle_start"), "fee_month", "energy_month"))
-    return _periods(files.where(F.col("folder") == BILL), months, F.col("book_start"), F.col("invoice_month"))
+    needs = "trunc(settle_start, 'month'), NULL, fee_month, NULL, energy_month, NULL, invoice_month, book_start"
+    return files.where(F.col("folder") == BILL).selectExpr("account_id", f"stack(4, {needs}) AS (month, book_start)")
 
 
 def periods_of_days(days: DataFrame) -> DataFrame:
     """The periods that billed gas days need: their whole months, and no deals."""
-    no_day = F.lit(None).cast("date")
-    return _periods(days, month_of("gas_day"), no_day, no_day).distinct()
+    return days.selectExpr("account_id", "trunc(gas_day, 'month') AS month", "date(NULL) AS book_start").distinct()
 
 
-def periods_of_capacity(lines: DataFrame) -> DataFrame:
-    """The periods that capacity lines need: only deals, from the month before theirs, where short-term cycles start."""
-    month = month_of("billing_start")
-    return _periods(lines, F.lit(None).cast("date"), F.least(F.add_months(month, -1), "gas_day"), month)
-
-
-def _periods(rows: DataFrame, billed_month: Column, book_start: Column, invoice_month: Column) -> DataFrame:
-    dates = {"billed_month": billed_month, "book_start": book_start, "invoice_month": invoice_month}
-    return rows.select("account_id", *(date.alias(name) for name, date in dates.items()))
+def periods_of_capacity(capacity_periods: DataFrame) -> DataFrame:
+    """The periods that the capacity check needs: only deals."""
+    return capacity_periods.selectExpr("account_id", "invoice_month AS month", "scan_start AS book_start")
 
 
 def reach_of(inputs: Inputs, periods: DataFrame) -> Reach:
-    """The reach of ``periods``, which one of the functions above has taken from a stored table."""
-    months = periods.select(F.col("account_id").alias("billed_account"), "billed_month").dropna()
-    # One row per calendar month, so one old line costs one more month of its account and no more.
-    by_month = months.groupBy("billed_month").agg(
-        F.min("billed_account").alias("low"), F.max("billed_account").alias("high")
-    )
-    by_month = by_month.selectExpr(
-        "string(billed_month) AS start", "string(add_months(billed_month, 1)) AS stop", "low", "high"
+    """The reach of ``periods``, which one of the functions above has taken from a stored table.
+
+    A period with a ``book_start`` needs the deals from that day to the end of its ``month``, and one without
+    needs that month's dispatch and trades.
+    """
+    periods, of_book = periods.dropna(subset=["account_id", "month"]), F.isnotnull("book_start")
+    # Two rows per calendar month at most, so one old line costs one more month of its account and no more.
+    by_month = periods.groupBy("month", of_book).agg(
+        F.min("account_id").alias("low"), F.max("account_id").alias("high"), F.min("book_start").alias("book_start")
     )
-    overall = periods.selectExpr(
-        "min(account_id)", "max(account_id)", "string(min(book_start))", "string(last_day(max(invoice_month)))"
-    )
-    ranges, (lowest, highest, first_day, last_day) = run_together([by_month.collect, overall.first])
+    ranges = by_month.selectExpr(
+        "string(month) AS start", "string(add_months(month, 1)) AS stop", "low", "high",
+        "unix_date(book_start) AS first_day", "unix_date(last_day(month)) AS last_day",
+    ).collect()
 
     def in_billed_months(column: str, data_type: str) -> Column:
-        terms = [
+        return _any_of(
             f"account_id >= {low} AND account_id <= {high} "
             f"AND {column} >= {data_type} '{start}' AND {column} < {data_type} '{stop}'"
-            for start, stop, low, high in sorted(ranges)
-        ]
-        return F.expr(" OR ".join(terms) or "false")
+            for start, stop, low, high, first_day, _ in ranges
+            if first_day is None
+        )
 
-    of_accounts = F.col("account_id").between(lowest, highest)
+    accounts = [account for one in ranges for account in (one.low, one.high)]
+    of_accounts = F.col("account_id").between(min(accounts, default=None), max(accounts, default=None))
     pruned = inputs.where(
         deals=of_accounts,
         shipper_mapping=of_accounts,
         dispatch=in_billed_months("gas_day", "DATE"),
         trade_feed=in_billed_months("delivery_time", "TIMESTAMP_NTZ"),
     )
-    dated = (F.col("start_date") >= F.lit(first_day).cast("date")) & (F.col("end_date") <= F.lit(last_day).cast("date"))
-    return Reach(pruned, months, dated)
+    of_any_bill = _any_of(
+        f"start_date >= date_from_unix_date({first}) AND end_date <= date_from_unix_date({last})"
+        for first, last in _merged((one.first_day, one.last_day) for one in ranges if one.first_day is not None)
+    )
+    spans = periods.where(of_book).groupBy("account_id", F.last_day("month").alias("last_day"))
+    months = periods.where(~of_book).selectExpr("account_id AS billed_account", "month AS billed_month")
+    return Reach(pruned, months, BookDates(of_any_bill, spans.agg(F.min("book_start").alias("first_day"))))
+
+
+def _any_of(conditions: Iterable[str]) -> Column:
+    return F.expr(" OR ".join(sorted(conditions)) or "false")
+
+
+def _merged(spans: Iterable[tuple[int, int]]) -> list[tuple[int, int]]:
+    """Join the spans of days that overlap or touch."""
+    merged = []
+    for first, last in sorted(spans):
+        if merged and first <= merged[-1][1] + 1:
+            merged[-1] = merged[-1][0], max(last, merged[-1][1])
+        else:
+            merged.append((first, last))
+    return merged

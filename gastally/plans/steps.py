@@ -35,7 +35,7 @@ from gastally.storage import Scratch
 # The steps that tell which own records are needed: the file log for all checks, the others for one each.
 _BILLED_PERIODS = {
     "files": periods_of_files,
-    "capacity_lines": periods_of_capacity,
+    "capacity_periods": periods_of_capacity,
     "fee_daily": periods_of_days,
     "energy_lines": periods_of_days,
 }
@@ -192,8 +192,8 @@ class AuditSteps:
     def eligible_profiles(self) -> DataFrame:
         tables = self.inputs
         at_home = deal_book.home_locations(tables["locations"], tables["location_countries"], self.market.country)
-        dated = self._reach.profiles if self._reach else None
-        return deal_book.eligible_profiles(tables["deals"], tables["deal_profiles"], at_home, dated)
+        dates = self._reach.book_dates if self._reach else None
+        return deal_book.eligible_profiles(tables["deals"], tables["deal_profiles"], at_home, dates)
 
     @cached_property
     def book(self) -> DataFrame:

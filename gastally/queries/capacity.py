@@ -9,8 +9,13 @@ from gastally.plans.steps import AuditSteps
 from gastally.queries.common import Source, steps_of
 
 
+def _within_bills(spark: SparkSession, source: Source, *kept: str) -> AuditSteps:
+    """Steps that take from each account's deal book only the dates of its own bills."""
+    return steps_of(spark, source).keep(*kept).only_billed("capacity_periods")
+
+
 def _both_sides(spark: SparkSession, source: Source) -> AuditSteps:
-    return steps_of(spark, source).only_billed("capacity_lines").keep("daily_bookings")
+    return _within_bills(spark, source, "capacity_lines").keep("daily_bookings")
 
 
 def capacity_lines(spark: SparkSession, source: Source) -> DataFrame:
@@ -65,6 +70,11 @@ def eligible_profiles(spark: SparkSession, source: Source) -> DataFrame:
     return steps_of(spark, source).eligible_profiles
 
 
+def billed_profiles(spark: SparkSession, source: Source) -> DataFrame:
+    """The billable deal volumes within the dates of their own account's bills: all that an audit works on."""
+    return _within_bills(spark, source).eligible_profiles
+
+
 def deal_measures(spark: SparkSession, source: Source) -> DataFrame:
     """Direction, hourly capacity, value, tenor and yearly price of each billable deal volume."""
     return deal_book.deal_measures(steps_of(spark, source).eligible_profiles)
@@ -72,23 +82,23 @@ def deal_measures(spark: SparkSession, source: Source) -> DataFrame:
 
 def deal_pools(spark: SparkSession, source: Source) -> DataFrame:
     """The long-term and seasonal deal volumes that each bill should cover."""
-    return bookings.deal_pools(steps_of(spark, source).pooled_bookings)
+    return bookings.deal_pools(_within_bills(spark, source).pooled_bookings)
 
 
 def deal_counts(spark: SparkSession, source: Source) -> DataFrame:
     """Control totals of the deal volumes behind each bill, by billing month and overall."""
-    steps = steps_of(spark, source).keep_together("capacity_periods", "book")
+    steps = _within_bills(spark, source)
     return bookings.deal_counts(steps.book, steps.capacity_periods)
 
 
 def deal_listing(spark: SparkSession, source: Source) -> DataFrame:
     """A numbered list per bill of all its long-term and its first 20 seasonal deal volumes."""
-    return bookings.deal_listing(steps_of(spark, source).keep("pooled_bookings").pooled_bookings)
+    return bookings.deal_listing(_within_bills(spark, source).keep("pooled_bookings").pooled_bookings)
 
 
 def match_routes(spark: SparkSession, source: Source) -> DataFrame:
     """The booked deal volumes that support each invoiced tariff group."""
-    steps = steps_of(spark, source).keep_together("capacity_lines", "book")
+    steps = _within_bills(spark, source, "capacity_lines")
     return bookings.match_routes(steps.tariff_groups, steps.book, steps.capacity_periods, steps.inputs["routes"])
 
 

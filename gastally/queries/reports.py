@@ -32,7 +32,7 @@ def invoice_status(spark: SparkSession, source: Source) -> DataFrame:
     def status_of(check: Check, steps: AuditSteps) -> DataFrame:
         return steps.stage(check.status(steps).select(*STATUS_COLUMNS))
 
-    steps = steps_of(spark, source).keep("items", "files")
+    steps = steps_of(spark, source).keep("items").only_billed()
     return reduce(DataFrame.union, run_checks(dict.fromkeys(CHECKS, steps), status_of))
 
 
@@ -46,7 +46,7 @@ def _bill_gaps(steps: AuditSteps) -> DataFrame:
     def gaps_of(check: Check, steps: AuditSteps) -> DataFrame:
         return steps.stage(check.gaps(getattr(steps, check.tables[0])))
 
-    return reduce(DataFrame.union, run_checks(dict.fromkeys(CHECKS, steps.keep("items")), gaps_of))
+    return reduce(DataFrame.union, run_checks(dict.fromkeys(CHECKS, steps.keep("items").only_billed()), gaps_of))
 
 
 def bill_gaps(spark: SparkSession, source: Source) -> DataFrame:
@@ -67,7 +67,7 @@ def top_overcharges(spark: SparkSession, source: Source) -> DataFrame:
 
 def recurring_capacity_flags(spark: SparkSession, source: Source) -> DataFrame:
     """Capacity issues that return month after month, and so point to a standing error."""
-    steps = steps_of(spark, source).keep_together("capacity_lines", "daily_bookings")
+    steps = steps_of(spark, source).keep("capacity_lines").only_billed("capacity_periods").keep("daily_bookings")
     return gaps.recurring_capacity_flags(steps.capacity_flags, steps.capacity_periods)
 
 

@@ -1,7 +1,8 @@
-"""Plain SQL, in DuckDB's dialect, that states what the queries without XML input return.
+"""Plain SQL, in DuckDB's dialect, that states what some of the queries return.
 
 The library never runs these statements. They are a second, declarative definition that the tests
 hold the Spark queries against. A file may build on others, which it names in a ``-- uses:`` line.
+SQL does not parse XML, so a file may also read views of other queries' results, named in a ``-- given:`` line.
 """
 
 from __future__ import annotations
@@ -18,3 +19,9 @@ def statement(name: str) -> str:
         return text
     parts = ",\n".join(f"{part} AS (\n{statement(part)})" for part in uses[1].split(", "))
     return f"WITH {parts}\nSELECT * FROM (\n{text})\n"
+
+
+def given_results(name: str) -> set[str]:
+    """The queries whose results ``statement(name)`` reads as views."""
+    lines = re.findall(r"^-- given: (.+)$", statement(name), re.MULTILINE)
+    return {query for line in lines for query in line.split(", ")}

@@ -223,6 +223,19 @@ class Capacity:
         ]
         return [key for key, _ in groups(sales, "account_id location_id")]
 
+    @cached_property
+    def billed_profiles(self):
+        bills = index(self.seasonal_window, "account_id")
+        return [
+            row
+            for row in self.eligible_profiles
+            if row.start_date and row.end_date
+            if any(
+                bill.scan_start <= row.start_date and row.end_date <= month_end(bill.invoice_month)
+                for bill in bills[row.key("account_id")]
+            )
+        ]
+
     @cached_property
     def eligible_profiles(self):
         home = {row.location_id for row in self.table("location_countries") if row.country_code == "BE"}

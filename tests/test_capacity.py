@@ -36,6 +36,11 @@ def april():
     return tariff([quantity(date(2024, 4, day), "2.40", 1000, "0.876", **service) for day in range(1, 31)])
 
 
+def tariff_of(month):
+    billed = quantity(f"{month}-01", 72, 1000, "0.876", direction="Exit", rate_type="LongTerm")
+    return tariff([billed], start=f"{month}-01")
+
+
 def premium(amount):
     billed = quantity("2024-04-01", amount, 1, 1, direction="Exit", contract="AUC-2/AUC-1")
     group = "Auction Premium on Exit at Interconnection Point - Firm"
@@ -50,6 +55,10 @@ def profile(volume, price, start="2024-04-01", end="2024-04-30"):
     return {"calculated_profile_volume_kwh": volume, "price": price, "start_date": start, "end_date": end}
 
 
+def monthly_profile(month, volume=672_000):
+    return profile(volume, "0.0001", f"{month}-01", f"{month}-28")
+
+
 def daily(day, volume):
     return profile(volume, "0.0002", day, day)
 
