@@ -13,8 +13,11 @@ from gastally.plans.steps import AuditSteps
 from gastally.session import run_together
 from gastally.sinks.period_table import PeriodTable
 from gastally.sinks.store import ITEM_KIND, ITEM_TABLES, RECEIVED_MONTH, Store, with_period
+from gastally.sources.invoice_folders import open_files
 from gastally.sources.invoice_xml import decode_invoices
-from gastally.storage import Scratch
+from gastally.storage import Folder, Scratch
+
+_UNFINISHED = "_unfinished_landing"
 
 
 def require_bills(invoice_files: DataFrame) -> None:
@@ -23,8 +26,9 @@ def require_bills(invoice_files: DataFrame) -> None:
 
 
 def ingest_invoices(invoice_files: DataFrame, store: Store) -> DataFrame:
-    """Land the files whose ids ``store`` does not have yet, and return its whole ingest log.
+    """Land the files that ``store`` does not have yet, and return its whole ingest log.
 
+    A file from account folders that has changed since it was landed takes the place of its old rows.
     The tables are ``billed_quantities``, ``quarantine`` (unreadable files and rejected quantities,
     with the reason) and ``ingest_log`` (one row per file, with its counts and periods).
     """
@@ -52,28 +56,33 @@ def on_landed(steps: AuditSteps, store: Store, files: DataFrame, wanted: DataFra
 
 
 class Landing:
-    """Parses the files that are not in the log, and writes their items, once, into the store.
+    """Parses the files that are not in the log as they are now, and writes their items, once, into the store.
 
-    With ``changed_too``, files that differ from their logged form are landed again, at the price of
-    reading all texts.
+    Files with a ``version``, as account folders give them, are told from their logged form by that. Rows of a
+    table are known by their id or, with ``compare_texts`` and at the price of reading them all, by their content.
 
-    The files count as landed only after ``commit``. Rows that a stopped run left in the other tables
-    belong to files that are not logged as they are, and are replaced when those are landed again.
+    The files count as landed only after ``commit``. If a run stops before that, the next landing first takes
+    out the rows of all files that the log does not vouch for.
     """
 
-    def __init__(self, invoice_files: DataFrame, store: Store, scratch: Scratch, changed_too: bool = False) -> None:
+    def __init__(self, invoice_files: DataFrame, store: Store, scratch: Scratch, compare_texts: bool = False) -> None:
         self._store, self._scratch, log = store, scratch, store.table("ingest_log")
-        tables = [store.table(name) for name in ITEM_TABLES]
-        invoice_files = invoice_files.withColumn("fingerprint", _fingerprint())
-        given = _with_log_rows(invoice_files, log, changed_too)
+        tables, self._folder = [store.table(name) for name in ITEM_TABLES], Folder(store.spark, store.path)
+        if self._folder.has_flag(_UNFINISHED):
+            _clear_unlogged(store, scratch)
+        self._folder.set_flag(_UNFINISHED, True)
+        invoice_files = _with_versions(invoice_files, compare_texts and log.exists())
+        given = _with_log_rows(invoice_files, log, from_any_account=compare_texts)
         # In an empty store nothing has to be displaced, and all that it comes to hold is new.
         self._partitions = None
         if any(table.exists() for table in tables):
             given = scratch.stage(given, "given")
             self._partitions = log.partitions_of(_old_and_new_places(given.where("is_new")))
-        self._new_ids = given.where("is_new").select("invoice_id")
+        self._given, self._new_ids = given, given.where("is_new").select("invoice_id")
+        if log.exists():
+            withdraw_from_log(log, given.where("is_new").select("logged.*"))
 
-        parsed = documents.flatten_invoices(decode_invoices(_files_to_parse(invoice_files, given)))
+        parsed = documents.flatten_invoices(decode_invoices(_with_fingerprints(_files_to_parse(invoice_files, given))))
         items = with_period(documents.stored_form(parsed), RECEIVED_MONTH)
         run_together(partial(table.make_room, items, self._new_ids, self._partitions) for table in tables)
         kind = F.when(F.isnotnull("line_ord"), ITEM_TABLES[0]).otherwise(ITEM_TABLES[1])
@@ -81,23 +90,33 @@ class Landing:
 
         stored = run_together(partial(table.read_partitions, self._partitions) for table in tables)
         self._items = reduce(DataFrame.union, stored)
-        self._old_log = given.where("NOT is_new").select("logged.*") if log.exists() else None
 
     @property
     def files(self) -> DataFrame:
         """The log rows of all given files, old or new. Ask for them before ``commit`` starts."""
-        return self._new_log if self._old_log is None else self._new_log.unionByName(self._old_log)
+        return self._new_log.unionByName(self._logged("NOT is_new"))
+
+    @property
+    def seen_before(self) -> DataFrame:
+        """The log rows that any of the given files, changed or not, had before this landing."""
+        return self._logged("logged IS NOT NULL")
 
     def commit(self) -> None:
         """Save the quarantine, and last of all the log."""
         quarantine = self._of_new_files(documents.quarantine(self._items))
         log, _ = run_together([lambda: self._new_log, partial(self._save, "quarantine", quarantine)])
         self._save("ingest_log", log)
+        self._folder.set_flag(_UNFINISHED, False)
 
     @cached_property
     def _new_log(self) -> DataFrame:
         return self._scratch.stage(self._of_new_files(documents.files_of(self._items, "fingerprint")), "log")
 
+    def _logged(self, condition: str) -> DataFrame:
+        if "logged" not in self._given.columns:
+            return self._new_log.limit(0)
+        return self._given.where(condition).select("logged.*")
+
     def _save(self, table: str, rows: DataFrame) -> None:
         self._store.table(table).replace(rows, self._new_ids, within=self._partitions)
 
@@ -107,28 +126,68 @@ class Landing:
         return with_period(own, RECEIVED_MONTH)
 
 
+def withdraw_from_log(log: PeriodTable, files: DataFrame) -> None:
+    """Make the log stop vouching for ``files``, staged rows of it, before their landed rows change.
+
+    Should the run stop, and a file return to its logged form, it is then landed again all the same.
+    """
+    vouched = files.where(F.isnotnull("fingerprint"))
+    if partitions := log.partitions_of(vouched):
+        log.rewrite(partitions, vouched.drop("fingerprint"), vouched.select("invoice_id"))
+
+
+def _clear_unlogged(store: Store, scratch: Scratch) -> None:
+    """A stopped run's rows may lie in any month, since their files can have changed again since."""
+    log = store.table("ingest_log")
+    log.recover()
+
+    def clear(table: PeriodTable) -> None:
+        table.recover()
+        files = table.read().select("invoice_id").distinct()
+        if log.exists():
+            files = files.join(log.read().where(F.isnotnull("fingerprint")), "invoice_id", "left_anti")
+        table.delete(scratch.stage(files, "unlogged"))
+
+    run_together(partial(clear, table) for table in map(store.table, (*ITEM_TABLES, "quarantine")) if table.exists())
+
+
 def _old_and_new_places(new: DataFrame) -> DataFrame:
     place = ("account_id", RECEIVED_MONTH)
     return new.select(*place).union(new.select("logged.*").select(*place)) if "logged" in new.columns else new
 
 
-def _fingerprint() -> Column:
+def _hash_of_content() -> Column:
     return F.xxhash64(*documents.FILE_COLUMNS, "xml_text")
 
 
-def _with_log_rows(files: DataFrame, log: PeriodTable, changed_too: bool) -> DataFrame:
+def _with_versions(files: DataFrame, compare_texts: bool) -> DataFrame:
+    """Each file with the ``version`` to hold against its logged fingerprint; null if its id will do."""
+    if "listed" in files.columns:
+        return files.select(*documents.FILE_COLUMNS, "listed", "version")
+    version = F.when(F.lit(compare_texts), _hash_of_content())
+    return files.select(*documents.FILE_COLUMNS, "xml_text", version.alias("version"))
+
+
+def _with_fingerprints(files: DataFrame) -> DataFrame:
+    """Each file with its text, and the ``fingerprint`` to log."""
+    fingerprint = _hash_of_content()
+    if "listed" in files.columns:
+        # A file that changed before it was read must match no later listing.
+        files, fingerprint = open_files(files), F.when(F.col("as_listed"), F.col("version")).otherwise(fingerprint)
+    return files.select(*documents.FILE_COLUMNS, "xml_text", fingerprint.alias("fingerprint"))
+
+
+def _with_log_rows(files: DataFrame, log: PeriodTable, from_any_account: bool) -> DataFrame:
     """Each file's place and number of ``copies``, whether it ``is_new``, and its ``logged`` row if there is a log."""
     described = [F.min(name).alias(name) for name in ("account_id", "received_at")]
-    texts = [F.collect_set("fingerprint").alias("fingerprints")] if changed_too and log.exists() else []
-    given = with_period(
-        files.groupBy("invoice_id").agg(F.count("*").alias("copies"), *described, *texts), RECEIVED_MONTH
-    )
+    counts = F.count("*").alias("copies"), F.collect_set("version").alias("versions")
+    given = with_period(files.groupBy("invoice_id").agg(*described, *counts), RECEIVED_MONTH)
     if not log.exists():
         return given.withColumn("is_new", F.lit(True))
     log.recover()
-    # A changed file may have come from any account.
-    rows = log.read() if changed_too else log.read_accounts(files)
-    known = F.array_contains("fingerprints", F.col("logged.fingerprint")) if changed_too else F.isnotnull("logged")
+    rows = log.read() if from_any_account else log.read_accounts(files)
+    landed = F.col("logged.fingerprint")
+    known = F.when(F.size("versions") > 0, F.array_contains("versions", landed)).otherwise(landed.isNotNull())
     logged = rows.select("invoice_id", F.struct("*").alias("logged"))
     return given.join(logged, "invoice_id", "left").withColumn("is_new", ~known.eqNullSafe(True))
 

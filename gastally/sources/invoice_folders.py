@@ -3,13 +3,16 @@
 Spark's file sources skip empty files and names that start with ``_`` or ``.``, and hold the list of all
 files in one process. An audit must not lose a bill to either, so tasks list and read the folders
 themselves, through Arrow's file systems: local or mounted folders, HDFS, S3, Google Cloud and Azure.
+
+A file's path, size and time of change make its *version*. One that was listed while it was being copied, or is
+corrected later, has another version at the next listing and is read again. Unchanged files are never opened.
 """
 
 from __future__ import annotations
 
-import re
 import sys
 from collections.abc import Iterable, Iterator
+from functools import cache
 from itertools import batched
 
 import pyarrow as pa
@@ -26,7 +29,9 @@ from gastally.storage import Folder, Scratch
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 _FILES_AT_ONCE = 32
-_LISTING = "path string, modified timestamp"
+_LISTING = "path string, size bigint, modified timestamp"
+# Each path's revisions count from 0. One without size and time says that the file has gone.
+_MANIFEST = f"{_LISTING}, revision bigint"
 _LAYOUT = r"(?s)\A(-?[0-9]+)/([^/]+)/[^/]+\z"
 
 # Patterns on a file's bytes. Decoding broken UTF-16 would fail the task, so it is checked first:
@@ -44,6 +49,9 @@ def read_invoice_folders(spark: SparkSession, root: str) -> DataFrame:
     ``invoice_id`` is a hash of the path below the root, so it stays the same from run to run and when
     the root moves. ``received_at`` is the time at which the file was last modified. A file outside the
     layout has no account, and ``./`` and its place as its folder; jobs report it in their quarantine.
+
+    There are two more columns: the file's ``version``, and where it was ``listed``. With these, jobs first choose
+    the files that they need, and then call ``open_files`` on just those.
     """
     uri = _existing_uri(spark, root)
     listing = Scratch(spark).stage(_list_files(spark, uri), "listing")
@@ -53,13 +61,13 @@ def read_invoice_folders(spark: SparkSession, root: str) -> DataFrame:
 def start_folder_listing(
     spark: SparkSession, root: str, manifest: str, files_per_batch: int, every: str | None = None
 ) -> StreamingQuery | None:
-    """Add the files under ``root`` that are new to the Parquet table ``manifest``: now, and then ``every`` so often."""
+    """Add the new and changed files under ``root`` to the table ``manifest``: now, and then ``every`` so often."""
     uri = _existing_uri(spark, root)
 
     def add_new_files(*_tick: object) -> None:
-        files = _list_files(spark, uri)
+        files = _list_files(spark, uri).withColumn("revision", F.lit(0).cast("bigint"))
         if Folder(spark, manifest).exists():
-            files = files.join(spark.read.schema(_LISTING).parquet(manifest), "path", "left_anti")
+            files = _revisions(files, spark.read.schema(_MANIFEST).parquet(manifest))
         with Scratch(spark) as scratch:
             new = scratch.stage(files, "listing")
             if not (new.isEmpty() and Folder(spark, manifest).exists()):
@@ -76,24 +84,44 @@ def start_folder_listing(
 def watch_invoice_folders(spark: SparkSession, root: str, manifest: str) -> DataFrame:
     """``read_invoice_folders`` as a stream of the files that ``start_folder_listing`` adds to ``manifest``."""
     listing = spark.readStream.schema(_LISTING).option("maxFilesPerTrigger", 1).parquet(manifest)
-    return _as_invoice_files(listing, _existing_uri(spark, root))
+    return _as_invoice_files(listing.where(F.isnotnull("modified")), _existing_uri(spark, root))
+
+
+def open_files(files: DataFrame) -> DataFrame:
+    """Read the ``xml_text`` of ``listed`` files. ``as_listed`` is false for one that has grown, shrunk or gone."""
 
+    @F.arrow_udf("binary")
+    def read_files(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        open_root = cache(FileSystem.from_uri)
+        for batch in batches:
+            # A batch of paths stands for far more text than a task should hold at once.
+            for some in batched(batch.to_pylist(), _FILES_AT_ONCE):
+                yield pa.array([_content(*open_root(file["root"]), file["path"]) for file in some], pa.binary())
 
-def arrow_uri(folder: Folder) -> str:
-    """The folder's full address, with the scheme under which Arrow knows its file system."""
-    return re.sub(r"\As3[an]:", "s3:", folder.uri)
+    content = F.col("content")
+    opened = _spread(files, "listed.path").withColumn("content", read_files("listed"))
+    texts = {"xml_text": _as_text(content), "as_listed": F.length(content).eqNullSafe(F.col("listed.size"))}
+    return opened.withColumns(texts).drop("content")
 
 
 def _existing_uri(spark: SparkSession, root: str) -> str:
     folder = Folder(spark, root)
     if not folder.exists():
         raise AuditInputError(f"The invoice folder {root} does not exist")
-    return arrow_uri(folder)
+    return folder.arrow_uri
 
 
-def _spread(paths: DataFrame) -> DataFrame:
+def _revisions(files: DataFrame, manifest: DataFrame) -> DataFrame:
+    """The paths whose state differs from the last in the manifest. Copying tools may well set a time back."""
+    state = ("size", "modified")
+    known = manifest.groupBy("path").agg(F.max(F.struct("revision", *state)).alias("last"))
+    changed = files.join(known, "path", "full").where(" OR ".join(f"NOT {name} <=> last.{name}" for name in state))
+    return changed.selectExpr("path", *state, "coalesce(last.revision + 1, 0) AS revision")
+
+
+def _spread(paths: DataFrame, column: str = "path") -> DataFrame:
     """A few bytes of paths stand for much work, so Spark must not merge their partitions."""
-    return paths.repartition(int(paths.sparkSession.conf.get("spark.sql.shuffle.partitions")), "path")
+    return paths.repartition(int(paths.sparkSession.conf.get("spark.sql.shuffle.partitions")), column)
 
 
 def _list_files(spark: SparkSession, uri: str) -> DataFrame:
@@ -108,41 +136,36 @@ def _list_files(spark: SparkSession, uri: str) -> DataFrame:
                     found = file_system.get_file_info(FileSelector(f"{base}/{folder}".rstrip("/"), recursive=recursive))
                     # A folder is marked by having no time.
                     times = [None if one.type == FileType.Directory else (one.mtime_ns or 0) // 1000 for one in found]
-                    yield pa.record_batch([[one.path[len(base) + 1 :] for one in found], times], schema=batch.schema)
+                    paths, sizes = [one.path[len(base) + 1 :] for one in found], [one.size for one in found]
+                    yield pa.record_batch([paths, sizes, times], schema=batch.schema)
 
         return entries.mapInArrow(list_folders, _LISTING)
 
-    root = spark.range(1, numPartitions=1).selectExpr("'' AS path", "timestamp(NULL) AS modified")
+    root = spark.range(1, numPartitions=1).selectExpr("'' path", "bigint(NULL) size", "timestamp(NULL) modified")
     account_folders = _spread(descend(root, recursive=False))
     inboxes = _spread(descend(account_folders, recursive=False))
     return descend(inboxes, recursive=True).where(F.isnotnull("modified"))
 
 
 def _as_invoice_files(listing: DataFrame, uri: str) -> DataFrame:
-    @F.arrow_udf("binary")
-    def read_files(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        file_system, base = FileSystem.from_uri(uri)
-        for batch in batches:
-            # A batch of paths stands for far more text than a task should hold at once.
-            for paths in batched(batch.to_pylist(), _FILES_AT_ONCE):
-                yield pa.array([_content(file_system, f"{base}/{path}") for path in paths], pa.binary())
-
     account, folder = F.regexp_extract("path", _LAYOUT, 1).try_cast("long"), F.regexp_extract("path", _LAYOUT, 2)
     elsewhere = F.concat(F.lit("./"), F.regexp_extract("path", r"(?s)\A(.*)/", 1))
-    return _spread(listing).select(
+    described = listing.select(
         F.xxhash64("path").alias("invoice_id"),
         account.alias("account_id"),
         F.when(account.isNotNull(), folder).otherwise(elsewhere).alias("folder"),
         F.substring_index("path", "/", -1).alias("file_name"),
         F.col("modified").cast("timestamp_ntz").alias("received_at"),
-        _as_text(read_files("path")).alias("xml_text"),
+        F.xxhash64("path", "size", "modified").alias("version"),
+        F.struct(F.lit(uri).alias("root"), "path", "size").alias("listed"),
     )
+    return open_files(described).drop("as_listed")
 
 
-def _content(file_system: FileSystem, path: str) -> bytes | None:
+def _content(file_system: FileSystem, base: str, path: str) -> bytes | None:
     """A file that has gone since it was listed shows as unreadable; failing would stall a stream for good."""
     try:
-        with file_system.open_input_file(path) as file:
+        with file_system.open_input_file(f"{base}/{path}") as file:
             return file.read()
     except FileNotFoundError:
         return None

@@ -6,6 +6,7 @@ import logging
 import re
 import time
 import uuid
+from contextlib import closing
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -26,6 +27,11 @@ class Folder:
         """The full address, in which a path without a scheme lies on the cluster's default file system."""
         return self._file_system.makeQualified(self._location).toUri().toASCIIString()
 
+    @property
+    def arrow_uri(self) -> str:
+        """The full address, with the scheme under which Arrow knows its file system."""
+        return re.sub(r"\As3[an]:", "s3:", self.uri)
+
     def exists(self) -> bool:
         return self._file_system.exists(self._location)
 
@@ -38,19 +44,12 @@ class Folder:
 
     def glob(self, pattern: str) -> list[str]:
         """The names of the entries below the folder whose paths match ``pattern``."""
-        own = re.sub(r"([*?\[\]{}\\])", r"\\\1", self.path)
-        found = self._file_system.globStatus(self.spark._jvm.org.apache.hadoop.fs.Path(f"{own}/{pattern}"))
+        found = self._file_system.globStatus(self.spark._jvm.org.apache.hadoop.fs.Path(f"{self.path}/{pattern}"))
         return [entry.getPath().getName() for entry in found or ()]
 
     def child(self, name: str) -> Folder:
         return Folder(self.spark, f"{self.path}/{name}")
 
-    def rename(self, name: str, new_name: str) -> None:
-        """Give one of the folder's entries a name that is not yet taken."""
-        source, target = self._location.suffix(f"/{name}"), self._location.suffix(f"/{new_name}")
-        if self._file_system.exists(target) or not self._file_system.rename(source, target):
-            raise OSError(f"Cannot rename {name} to {new_name} in {self.path}.")
-
     def mark(self, marker: str) -> None:
         """Record that a step is complete by creating an empty file."""
         self._file_system.create(self._location.suffix(f"/{marker}")).close()
@@ -58,6 +57,14 @@ class Folder:
     def is_marked(self, marker: str) -> bool:
         return self._file_system.exists(self._location.suffix(f"/{marker}"))
 
+    def set_flag(self, name: str, raised: bool) -> None:
+        """Record a state that comes and goes, as a file that holds one byte or none."""
+        with closing(self._file_system.create(self._location.suffix(f"/{name}"))) as file:
+            file.write(bytearray(raised))
+
+    def has_flag(self, name: str) -> bool:
+        return self.is_marked(name) and self._file_system.getFileStatus(self._location.suffix(f"/{name}")).getLen() > 0
+
 
 class FreshFolder(Folder):
     """A uniquely named folder that this run creates, and may therefore discard again."""

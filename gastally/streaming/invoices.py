@@ -22,7 +22,7 @@ from gastally.streaming.runner import start_stream
 
 
 def start_invoice_ingest(invoice_files: DataFrame, store: Store, every: str | None = None) -> StreamingQuery:
-    """Land each file of the stream exactly once, in the tables of ``ingest_invoices``."""
+    """Land each file of the stream, or each version of it, exactly once, in the tables of ``ingest_invoices``."""
 
     def land(batch: DataFrame, _batch_id: int, scratch: Scratch) -> None:
         Landing(batch, store, scratch).commit()
@@ -41,28 +41,35 @@ def start_invoice_audit(
 
     After each batch the result and status tables are as if all files so far had been audited at
     once. No file is parsed twice: earlier documents are read back from the landed quantities.
+    A new version of a file from account folders takes the place of the old one in all tables.
     """
 
     def audit(batch: DataFrame, _batch_id: int, scratch: Scratch) -> None:
-        Landing(batch, store, scratch).commit()
-        files = scratch.stage(_files_to_check(store.table("ingest_log").read_accounts(batch), batch), "files")
+        landing = Landing(batch, store, scratch)
+        landing.commit()
+        log, returned = store.table("ingest_log").read_accounts(batch), landing.seen_before
+        files = scratch.stage(_files_to_check(log, batch, returned), "files")
 
         def steps_for(condition: str) -> AuditSteps:
             own = files.where(condition)
             return on_landed(AuditSteps(inputs, config, scratch), store, own, own.where("needed"))
 
         work = dict.fromkeys(CHECKS, steps_for("arrived")) | {SETTLEMENT: steps_for("true")}
-        AuditRun(store, Replacing.OWN_ROWS_IN_PLACE).check_and_save(work)
+        replacing = Replacing.OWN_ROWS_IN_PLACE if returned.isEmpty() else Replacing.OWN_ROWS
+        AuditRun(store, replacing).check_and_save(work)
 
     return start_stream("invoice_audit", invoice_files, store, audit, every)
 
 
-def _files_to_check(log: DataFrame, batch: DataFrame) -> DataFrame:
+def _files_to_check(log: DataFrame, batch: DataFrame, returned: DataFrame) -> DataFrame:
     """The bills that ``arrived`` in the batch or that it affects, and their accounts' self-bills.
 
     A new self-bill affects the month it settles, and also the months of the files with the same
     document number, since it may displace them as the copy that counts. Pairing takes the names of
     all self-bills, but quantities are ``needed`` only from those that settle one of the bills' months.
+
+    A self-bill that has ``returned`` affects all months of its account. It may have settled another one before,
+    which the log no longer shows if this batch is repeated after a failure.
     """
     account_month = ["account_id", "settle_month"]
     files = (
@@ -78,7 +85,9 @@ def _files_to_check(log: DataFrame, batch: DataFrame) -> DataFrame:
     selfbills = files.where(F.col("folder") == SELFBILL)
     new_documents = selfbills.where("arrived").select("account_id", "document_number").distinct()
     rivals = join_skewed(selfbills, new_documents, new_documents.columns, "left_semi")
-    bills = mark_months(files.where(F.col("folder") == BILL), "affected", of=rivals).where("arrived OR affected")
+    revised = returned.where(F.col("folder") == SELFBILL).select("account_id", F.lit(True).alias("revised")).distinct()
+    bills = mark_months(files.where(F.col("folder") == BILL), "affected", of=rivals)
+    bills = join_skewed(bills, revised, ["account_id"], "left").where("arrived OR affected OR revised")
     return bills.selectExpr(*log.columns, "arrived", "true AS needed").union(
         mark_months(selfbills, "needed", of=bills).selectExpr(*log.columns, "arrived", "needed")
     )

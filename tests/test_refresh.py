@@ -15,7 +15,8 @@ from gastally import (
 from gastally.sinks.store import RESULT_TABLES
 from tests.builders import flat_prices, invoice_file, quantity, settlement_file
 from tests.compare import tuples
-from tests.test_reports import fees
+from tests.test_capacity import GATE, monthly_profile, tariff_of
+from tests.test_reports import fees, hub_sales
 
 BOUGHT = quantity("2024-01-05", 15, 500, "0.03")
 SITES = [{"site_code": "MILL"}, {"site_code": "KILN"}]
@@ -66,6 +67,38 @@ def test_a_refresh_rechecks_only_what_late_records_touch(inputs_from, store):
     assert tuples(refresh_audit(late, store, lenient).where("change <> 'SAME'"), "invoice_id status") == [(2, "PASS")]
 
 
+def test_a_refresh_keeps_the_rows_of_bills_whose_own_dates_nothing_touched(inputs_from, store):
+    months = ["2024-01", "2024-04", "2024-07"]
+    tables = GATE | {
+        "invoice_files": [
+            invoice_file(1, tariff_of("2024-04"), fees("2024-01-05")),
+            invoice_file(2, tariff_of("2024-01"), account_id=2),
+            invoice_file(3, tariff_of("2024-04"), account_id=2),
+        ],
+        "deals": [{"account_id": account, "deal_number": account} for account in (1, 2)],
+        "deal_profiles": [monthly_profile(month) | {"deal_number": deal} for deal in (1, 2) for month in months],
+        "dispatch": hub_sales("2024-01-05")["dispatch"],
+        "shipper_mapping": [{}],
+    }
+
+    def rechecked(**added):
+        tables.update({name: tables[name] + rows for name, rows in added.items()})
+        before = store.read("invoice_status").collect()
+        refresh_audit(inputs_from(**tables), store)
+        return tuples(list({*store.read("invoice_status").collect()} - {*before}), "invoice_id check_name")
+
+    refresh_audit(inputs_from(**tables), store)
+    saved = store.read("capacity_results").collect()
+    july = invoice_file(4, tariff_of("2024-07"))
+    later = rechecked(invoice_files=[july], shipper_mapping=[{"valid_from": "2024-06-01"}])
+    assert {number for number, _ in later} == {4}
+    assert set(saved) < set(store.read("capacity_results").collect())
+
+    rebooked = monthly_profile("2024-01", 999_000) | {"deal_number": 2}
+    doubled = {"valid_to": "2024-01-31", "shipper_code": "S2"}
+    assert rechecked(deal_profiles=[rebooked], shipper_mapping=[doubled]) == [(1, "trading_fee"), (2, "capacity")]
+
+
 def test_a_published_table_follows_later_saves_and_no_other_table_is_taken_over(spark, tmp_path):
     def flags(*rows):
         return spark.createDataFrame(rows, "invoice_id long, account_id long, check_month string, gas_day date")
