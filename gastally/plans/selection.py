@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from gastally.errors import UnknownBillError
 from gastally.operators.documents import bill_files
 from gastally.sources.invoice_xml import SELFBILL
-from gastally.sources.tables import ACCOUNT_TABLES, Inputs
+from gastally.sources.tables import Inputs
 from gastally.storage import Scratch
 
 
@@ -23,7 +23,7 @@ def select_bills(inputs: Inputs, file_names: Mapping[int, str] | None, scratch:
         files = inputs["invoice_files"]
         chosen = scratch.stage(_first_per_account(bill_files(files)), "chosen")
     else:
-        inputs = inputs.where(**dict.fromkeys(ACCOUNT_TABLES, F.col("account_id").isin(list(file_names))))
+        inputs = inputs.of_accounts(file_names)
         files = inputs["invoice_files"]
         chosen = _named_bills(files, file_names, scratch)
     # Bills are joined on their own id, which spreads them evenly if the join has to shuffle.

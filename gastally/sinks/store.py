@@ -38,11 +38,15 @@ RESULT_TABLES = {
 ITEM_TABLES = ("billed_quantities", "other_items")
 ITEM_KIND = "items"
 
+PAYMENT_TABLES = ("payment_disputes", "payment_proposal")
+
 # A file that could not be read or checked has no check month, so these go by its month of receipt.
-_BY_RECEIPT = ("ingest_log", *ITEM_TABLES, "quarantine", "invoice_status", "audit_changes")
+_BY_RECEIPT = (
+    "ingest_log", *ITEM_TABLES, "quarantine", "invoice_status", "audit_changes", "file_changes", *PAYMENT_TABLES
+)
 WORKPAPERS = "workpapers"
 
-_PUBLISHED = (*RESULT_TABLES, "invoice_status", "quarantine")
+_PUBLISHED = (*RESULT_TABLES, "invoice_status", "quarantine", *PAYMENT_TABLES)
 
 
 def with_period(rows: DataFrame, column: str) -> DataFrame:
@@ -61,8 +65,8 @@ class Store:
     the square root of the session's shuffle partitions. For a large trade feed, add ``feed_by_day``, so that a
     late revision costs a day of ``latest_feed`` rather than a month.
 
-    With ``schema``, the result, status and quarantine tables are also published under their names in that
-    schema of the session's catalog, which is created if it is missing.
+    With ``schema``, the result, status, quarantine and payment tables are also published under their names
+    in that schema of the session's catalog, which is created if it is missing.
     """
 
     def __init__(

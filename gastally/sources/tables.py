@@ -108,6 +108,10 @@ class Inputs:
         combined = {name: self.filters.get(name, True) & added for name, added in conditions.items()}
         return replace(self, filters={**self.filters, **combined})
 
+    def of_accounts(self, accounts: Iterable[int]) -> Inputs:
+        """The same inputs without the files and records of any other account."""
+        return self.where(**dict.fromkeys(ACCOUNT_TABLES, F.col("account_id").isin(list(accounts))))
+
     def with_tables(self, **places: str | DataFrame) -> Inputs:
         """The same inputs with some tables taken from elsewhere."""
         return replace(self, places={**self.places, **places})

@@ -302,6 +302,37 @@ class Reports:
             for copy in copies
         ]
 
+    @cached_property
+    def payment_proposal(self):
+        copies, pairs = by_invoice(self.duplicate_bills), by_invoice(self.pair_selfbills)
+        files, rejected = by_invoice(self.documents), by_invoice(self.rejected_quantities)
+        ready = {row.key("account_id check_month") for row in self.audit_readiness if row.ready}
+        sales = by_invoice(row for row in self.settlement_overview if row.side == "Sales")
+        quantities, gaps, checks = (
+            index(rows, "invoice_id") for rows in (self.billed_quantities, self.bill_gaps, self.invoice_audit)
+        )
+        rows, credited = [], set()
+        for number in sorted(self.bills, key=lambda number: files[number].key("received_at invoice_id")):
+            status = {row.check_name: row.status for row in checks[number,]}
+            billed = total([row for row in quantities[number,] if row.sequenced], "amount")
+            withheld = sum(
+                gap.overcharge_eur
+                for gap in gaps[number,]
+                if gap.overcharge_eur > 1 and status[gap.check_name] in ("FLAGGED", "REVIEW REQUIRED")
+                if gap.check_name in ("capacity", "trading_fee") or gap.key("account_id check_month") in ready
+            )
+            credit = 0
+            if number in sales and pairs[number].selfbill_id not in credited:
+                credit = sales[number].total_eur
+                credited.add(pairs[number].selfbill_id)
+            unclear = number in rejected or set(status.values()) - {"PASS", "SKIPPED"}
+            amounts = {"withheld_eur": withheld, "credit_eur": credit, "payable_eur": billed - withheld - credit}
+            decision = "DISPUTE" if withheld else "REVIEW" if unclear else "PAY"
+            if number in copies:
+                amounts, decision = dict.fromkeys(amounts, 0), "DUPLICATE"
+            rows.append(files[number].pick(BILL, billed_eur=billed, decision=decision, **amounts))
+        return rows
+
     @cached_property
     def unchecked_charges(self):
         scope, settled = (index(lines, LINE) for lines in (self.capacity_scope, self.settlement_lines))
