@@ -4,8 +4,10 @@ from gastally.config import AuditConfig, Market, Rates, Sites, Tolerances
 from gastally.errors import AuditInputError, NoBillsError, UnknownBillError
 from gastally.plans.audit import audit_invoices, audit_recent, audit_selected
 from gastally.plans.ingest import ingest_invoices
+from gastally.plans.payments import propose_payments
 from gastally.plans.refresh import refresh_audit
 from gastally.plans.steps import AuditSteps
+from gastally.plans.sync import sync_audit
 from gastally.plans.workpapers import save_workpapers
 from gastally.queries.common import Subject
 from gastally.session import build_session
@@ -31,7 +33,9 @@ __all__ = [
     "audit_selected",
     "build_session",
     "ingest_invoices",
+    "propose_payments",
     "read_invoice_folders",
     "refresh_audit",
     "save_workpapers",
+    "sync_audit",
 ]

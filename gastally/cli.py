@@ -1,4 +1,4 @@
-"""The command line: ``audit``, ``refresh``, ``workpapers``, ``ingest``, ``watch`` and ``query``."""
+"""The command line, with a command for each job, ``watch`` for the streams and ``query`` for all else."""
 
 from __future__ import annotations
 
@@ -8,12 +8,16 @@ from collections.abc import Sequence
 from dataclasses import fields
 from datetime import date
 
+from pyspark.sql import functions as F
+
 from gastally.config import AuditConfig, Market, Rates, Sites, Tolerances
 from gastally.errors import AuditInputError
 from gastally.plans.audit import audit_invoices, audit_recent, audit_selected
 from gastally.plans.checks import CHECKS
 from gastally.plans.ingest import ingest_invoices
+from gastally.plans.payments import propose_payments
 from gastally.plans.refresh import refresh_audit
+from gastally.plans.sync import sync_audit
 from gastally.plans.workpapers import save_workpapers
 from gastally.queries import catalog
 from gastally.queries.common import Subject
@@ -68,6 +72,20 @@ def _refresh(arguments: argparse.Namespace) -> None:
     counts.orderBy(counts.columns).show()
 
 
+def _sync(arguments: argparse.Namespace) -> None:
+    config, inputs = _config(arguments), _inputs(arguments)
+    changes = sync_audit(inputs, _store(inputs, arguments), config)
+    counts = changes.groupBy("previous_status", "status", "changed").count()
+    counts.orderBy(counts.columns).show()
+
+
+def _payments(arguments: argparse.Namespace) -> None:
+    config, inputs = _config(arguments), _inputs(arguments)
+    proposal = propose_payments(inputs, _store(inputs, arguments), config)
+    totals = [F.sum(name).alias(name) for name in proposal.columns if name.endswith("_eur")]
+    proposal.groupBy("decision").agg(F.count("*").alias("bills"), *totals).orderBy("decision").show(truncate=False)
+
+
 def _workpapers(arguments: argparse.Namespace) -> None:
     config, inputs = _config(arguments), _inputs(arguments)
     sheets = save_workpapers(inputs, _store(inputs, arguments), dict(arguments.bill) or None, config)
@@ -203,6 +221,12 @@ def _parser() -> argparse.ArgumentParser:
     refresh = commands.add_parser("refresh", parents=job, help="recheck only what new files or late records touch")
     refresh.set_defaults(command=_refresh)
 
+    sync = commands.add_parser("sync", parents=job, help="refresh, and clear the rows of files that have been removed")
+    sync.set_defaults(command=_sync)
+
+    payments = commands.add_parser("payments", parents=job, help="audit all bills and propose what to pay on each")
+    payments.set_defaults(command=_payments)
+
     workpapers = commands.add_parser("workpapers", parents=job, help="save all working tables behind chosen bills")
     _bill_option(workpapers)
     workpapers.set_defaults(command=_workpapers)

@@ -108,6 +108,10 @@ class PeriodTable:
         self.recover()
         self.replace(rows, (self.read() if self.exists() else rows).select(self.period_column))
 
+    def delete(self, scope: DataFrame) -> None:
+        """Take out the stored rows that match a row of ``scope``."""
+        self.replace(self.read_partitions([]).limit(0), scope)
+
     def rewrite(self, within: Collection[Partition], rows: DataFrame, *scopes: DataFrame) -> None:
         """``replace`` for a caller that expects to displace rows, and whose old and new rows lie ``within``.
 
