@@ -3,18 +3,34 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 
 import numpy as np
 from pyspark.ml.classification import LogisticRegression
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gastally.llm.frames import parts_for
+from gastally.llm.frames import once_per_id, parts_for
 
 # Every step of the optimiser is a job, so it should not have many more tasks than there are cores.
 _EXAMPLES_PER_TASK = 20_000
 
 
+def labelled_examples(
+    docs: DataFrame, labels: DataFrame, column: str, verdict: Callable[[str], Column], max_examples: int
+) -> DataFrame:
+    """The ``text`` and ``label`` of at most ``max_examples`` documents that ``column`` marks 0 or 1, each once.
+
+    They are picked by a hash of the id. That bound lets the labels be broadcast, so the corpus is not shuffled.
+    The aggregate ``verdict`` decides between several labels of one id.
+    """
+    marks = labels.select("doc_id", F.col(column).cast("int").alias("mark"))
+    marks = marks.where("doc_id IS NOT NULL AND mark IN (0, 1)").groupBy("doc_id").agg(verdict("mark").alias("label"))
+    marks = marks.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_examples)
+    examples = docs.select("doc_id", "text").join(F.broadcast(marks), "doc_id")
+    return once_per_id(examples, "doc_id", F.xxhash64("text")).drop("doc_id")
+
+
 def fit_logistic(examples: DataFrame, width: int, penalty: float, balanced: bool = False) -> tuple[np.ndarray, float]:
     """The weights and intercept for ``examples``: ``features``, a vector of ``width``, and a ``label`` of 0 or 1.
 

@@ -19,8 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from gastally.llm.arrays import expand_ranges, lists_by_owner, offsets
-from gastally.llm.frames import once_per_id
-from gastally.llm.linear import fit_logistic
+from gastally.llm.linear import fit_logistic, labelled_examples
 from gastally.llm.text import WHITESPACE, code_points, ngram_buckets, slices, split_words
 from gastally.storage import Scratch
 
@@ -54,8 +53,8 @@ class ToxicityModel:
     def score(self, docs: DataFrame) -> DataFrame:
         """For each row of ``docs`` (doc_id, text): doc_id, score, and ``predicted``, 1 from a score of 0.5.
 
-        Every row is scored on its own, so repeated rows and null ids come back as they are. Other columns
-        are ignored, and no rows give no rows.
+        Every row is scored on its own, so repeated rows and null ids come back as they are. A text of any length
+        is read to its end, and a null one is empty. Other columns are ignored, and no rows give no rows.
         """
         scored = docs.select("doc_id", self.probability(F.col("text")).alias("score"))
         return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
@@ -65,29 +64,24 @@ def train_toxicity(
     docs: DataFrame,
     labels: DataFrame,
     max_examples: int = 500_000,
-    max_features: int = 4_096,
     min_evidence: float = 12.0,
     penalty: float = 10.0,
 ) -> ToxicityModel:
     """Learn from the rows of ``docs`` (doc_id, text) that ``labels`` (doc_id, toxic) marks 0 or 1.
 
     At most ``max_examples`` labels are used, picked by a hash of the id; that bound lets them be broadcast,
-    so the corpus is not shuffled. The model keeps up to ``max_features`` n-grams whose G statistic is at least
-    ``min_evidence``, and gives both classes the same weight.
+    so the corpus is not shuffled. The model keeps every n-gram whose G statistic is at least ``min_evidence``;
+    the 2^22 hash buckets bound its size. It gives both classes the same weight.
 
     Null ids and labels are ignored. A repeated id counts once, as toxic if any of its labels says so.
     Without examples of both classes, every text gets the smoothed share of toxic examples.
     """
     scratch = Scratch(docs.sparkSession)
-    marks = labels.select("doc_id", F.col("toxic").cast("int")).where("doc_id IS NOT NULL AND toxic IN (0, 1)")
-    marks = marks.groupBy("doc_id").agg(F.max("toxic").alias("label"))
-    marks = marks.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_examples)
-    examples = docs.select("doc_id", "text").join(F.broadcast(marks), "doc_id")
-    examples = scratch.stage(once_per_id(examples, "doc_id", F.xxhash64("text")).drop("doc_id"), "examples")
+    examples = scratch.stage(labelled_examples(docs, labels, "toxic", F.max, max_examples), "examples")
 
     counts = examples.mapInArrow(_class_counts, "bucket bigint, clean float, toxic float")
     counts = counts.groupBy("bucket").agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic"))
-    buckets, ratios = _telling_ngrams(scratch.stage(counts, "counts"), max_features, min_evidence)
+    buckets, ratios = _telling_ngrams(scratch.stage(counts, "counts"), min_evidence)
 
     def vectorise(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -122,7 +116,7 @@ def _class_counts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
     yield pa.record_batch({"bucket": seen, "clean": clean[seen], "toxic": toxic[seen]})
 
 
-def _telling_ngrams(counts: DataFrame, most: int, min_evidence: float) -> tuple[np.ndarray, np.ndarray]:
+def _telling_ngrams(counts: DataFrame, min_evidence: float) -> tuple[np.ndarray, np.ndarray]:
     """The buckets whose counts depend most clearly on the class, and their log-count ratios."""
     totals = counts.agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic")).first().asDict()
     if not all(totals.values()):
@@ -135,8 +129,8 @@ def _telling_ngrams(counts: DataFrame, most: int, min_evidence: float) -> tuple[
     )
     # One pseudo-count, split by the classes' sizes, pulls a rare n-gram's ratio toward 0.
     rates = {name: F.log(F.col(name) / share + 1) for name, share in shares.items()}
-    ranked = counts.where(evidence >= min_evidence).orderBy(evidence.desc(), "bucket").limit(most)
-    table = ranked.select("bucket", (rates["toxic"] - rates["clean"]).alias("ratio")).toArrow()
+    telling = counts.where(evidence >= min_evidence)
+    table = telling.select("bucket", (rates["toxic"] - rates["clean"]).alias("ratio")).toArrow().sort_by("bucket")
     return table["bucket"].to_numpy(), table["ratio"].to_numpy()
 
 

@@ -1,9 +1,12 @@
+import math
 from collections import Counter
 from pathlib import Path
 
+import pyarrow as pa
 import pytest
 
 from gastally.llm import queries
+from gastally.llm.text import code_points, ngram_buckets
 from gastally.llm.toxicity import train_toxicity
 from tests.llm.corpus import ODD_TEXTS, documents, frame, in_fold, prose, with_clashes
 
@@ -33,6 +36,38 @@ def test_held_out_sample_documents_are_classified_well(spark, sample_dir):
     assert outcomes[0, 1] <= 0.01 * outcomes[0, 0]
 
 
+def test_counts_ratios_and_scores_equal_brute_force_and_ignore_held_out_labels(spark, tmp_path):
+    def damped(text):
+        words = pa.array(text.replace("!", " ").split())
+        counts = Counter(ngram_buckets(*code_points(words), (3, 4, 5, 6), 22)[0].tolist())
+        return Counter({bucket: 1 + math.log(count) for bucket, count in counts.items()})
+
+    taught = [(i, mark) for i, mark in MARKS if not in_fold(i, 5)]
+    model = train_toxicity(documents(spark, TEXTS), frame(spark, taught, LABELS))
+    classes = [sum((damped(TEXTS[i]) for i, mark in taught if mark == label), Counter()) for label in (0, 1)]
+    both, ratios = classes[0] + classes[1], {}
+    shares = [own.total() / both.total() for own in classes]
+    for bucket, count in both.items():
+        clean, toxic = rates = [own[bucket] / share for own, share in zip(classes, shares)]
+        if sum(2 * own[bucket] * math.log(rate / count) for own, rate in zip(classes, rates) if rate) >= 12:
+            ratios[bucket] = math.log((toxic + 1) / (clean + 1))
+    assert dict(zip(model.buckets.tolist(), model.ratios)) == pytest.approx(ratios, abs=1e-5)
+
+    documents(spark, TEXTS).write.parquet(f"{tmp_path}/documents.parquet")
+    flipped = [(i, 1 - mark if in_fold(i, 5) else mark) for i, mark in MARKS]
+    frame(spark, flipped, LABELS).write.parquet(f"{tmp_path}/labels.parquet")
+    effects = dict(zip(model.buckets.tolist(), model.ratios * model.weights))
+    margins = [model.intercept + sum(effects.get(n, 0) * c for n, c in damped(text).items()) for text in TEXTS]
+    scores = [row.score for row in queries.toxicity_scores(spark, str(tmp_path)).orderBy("doc_id").collect()]
+    assert scores == pytest.approx([1 / (1 + math.exp(-margin)) for margin in margins], abs=1e-4)
+
+
+def test_no_telling_ngram_is_dropped_however_many_there_are(spark):
+    insults = " ".join(f"grobz{number}" for number in range(2_000))
+    docs = documents(spark, [insults if mark else prose(i, 2_000) for i, mark in MARKS[:60]])
+    assert len(train_toxicity(docs, frame(spark, MARKS, LABELS)).buckets) > 10_000
+
+
 def test_a_stem_is_recognised_under_a_new_ending_at_the_end_of_a_long_text(spark, model):
     long = prose(500, 400_000)
     texts = [long, f"{long} grobzheim, GROBZIAN", prose(501, 30), "you grobzest"]
