@@ -2,32 +2,38 @@
 
 Each task cuts its documents into shards of bounded size and builds an FM-index of each. The benchmark's
 phrases are searched backward through it, their occurrences located, and overlapping ones merged into
-spans. The documents are never shuffled. The benchmark is broadcast in blocks of bounded size, and each
-block beyond the first costs one more pass over the corpus.
+spans. The documents are read once and never shuffled, and each index serves all blocks of the benchmark.
+A benchmark of up to 32 MB is broadcast as word ids. A larger one is read by the tasks from the shared folder,
+a block at a time, which takes a file system that Arrow knows.
 
 A word is a run of ASCII letters, digits and characters beyond ASCII; A to Z count as lower case.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame
+from numpy.lib.stride_tricks import sliding_window_view
+from pyarrow.dataset import dataset
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
 
-from gastally.llm.arrays import expand_ranges, lists_by_owner, offsets, run_starts
+from gastally.llm.arrays import expand_ranges, lists_by_owner, run_starts
 from gastally.llm.fm_index import FMIndex
-from gastally.llm.frames import parts_for, spare_name
+from gastally.llm.frames import spare_name
 from gastally.llm.text import NON_ALPHANUMERICS, SPAN_FIELDS, Words, slices, split_words
 from gastally.storage import Scratch
 
 _SHARD_BYTES = 4 << 20
-_BLOCK_BYTES = 32 << 20
-_Phrases = dict[str, np.ndarray | pa.Array]
+_BLOCK_BYTES = 2 << 20
+_BROADCAST_BYTES = 32 << 20
+_ITEMS_PER_READ = 4_096
+# Some items of the benchmark: their ids, their distinct words, all their words' ids, and each item's bounds in those.
+_Block = tuple[pa.Array, pa.Array, np.ndarray, np.ndarray]
 
 
 def find_contamination(
@@ -36,6 +42,7 @@ def find_contamination(
     window_words: int = 10,
     shard_bytes: int = _SHARD_BYTES,
     block_bytes: int = _BLOCK_BYTES,
+    broadcast_bytes: int = _BROADCAST_BYTES,
 ) -> DataFrame:
     """For each row of ``docs`` (doc_id, text): doc_id, n_words, n_hit, items and spans.
 
@@ -47,7 +54,8 @@ def find_contamination(
     back as they are. A repeated item counts once; one without an id hits words but is not listed. A text
     longer than ``shard_bytes`` is a shard by itself. Other columns are ignored, and either table may be empty.
     """
-    searched, name = _search(docs.select("doc_id", "text"), benchmark, window_words, shard_bytes, block_bytes)
+    texts = docs.select("doc_id", "text")
+    searched, name = _search(texts, benchmark, window_words, shard_bytes, block_bytes, broadcast_bytes)
     found = F.col(name)
     hit = F.aggregate(
         found["spans"], F.lit(0).cast("bigint"), lambda sum_, span: sum_ + span.stop_word - span.start_word
@@ -79,109 +87,83 @@ def _search(
     window_words: int,
     shard_bytes: int = _SHARD_BYTES,
     block_bytes: int = _BLOCK_BYTES,
+    broadcast_bytes: int = _BROADCAST_BYTES,
 ) -> tuple[DataFrame, str]:
     """``docs`` with one more column, a struct of n_words, items and spans, and that column's name."""
     if window_words < 1:
         raise ValueError("A window must have at least one word.")
-    spark = docs.sparkSession
-    scratch = Scratch(spark)
-    windows = scratch.stage(_windows(benchmark, window_words), "windows")
-    blocks = parts_for(windows.agg(F.sum(F.length("phrase"))).first()[0] or 0, block_bytes)
-    item = windows.schema["item_id"].dataType.simpleString()
-    schema = f"struct<n_words: bigint, items: array<{item}>, spans: array<struct<{SPAN_FIELDS}>>>"
-
-    name = spare_name(docs, "found")
-    docs = docs.withColumn(name, F.lit(None).cast(schema))
-    for block in range(blocks):
-        if block:
-            docs = scratch.stage(docs, "searched")
-        own = windows.where(F.pmod(F.xxhash64("phrase", "item_id"), F.lit(blocks)) == block)
-        phrases = spark.sparkContext.broadcast(_encode_phrases(own.toArrow(), window_words))
-        docs = docs.withColumn(name, _add_findings(F.col(name), phrases, shard_bytes, schema))
-    return docs, name
-
-
-def _windows(benchmark: DataFrame, width: int) -> DataFrame:
-    """The distinct pairs of an item_id and one of its windows, whose words are joined by spaces."""
-
-    def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for run in slices(batch["text"], 1 << 20):
-                words = split_words(batch["text"][run], NON_ALPHANUMERICS)
-                widths = np.clip(np.diff(words.bounds), 1, width)
-                items, firsts = expand_ranges(words.bounds[:-1], words.bounds[1:] - widths + 1)
-                windows, places = expand_ranges(firsts, firsts + widths[items])
-                lists = lists_by_owner(words.vocabulary.cast(pa.binary()).take(words.ids[places]), windows, len(items))
-                yield pa.record_batch(
-                    {"item_id": batch["item_id"][run].take(items), "phrase": pc.binary_join(lists, b" ")}
-                )
-
     items = benchmark.select("item_id", "text")
-    return items.mapInArrow(cut, f"item_id {items.schema[0].dataType.simpleString()}, phrase binary").distinct()
-
-
-def _encode_phrases(windows: pa.Table, width: int) -> _Phrases:
-    """The distinct phrases as rows of word ids, each with the items that contain it."""
-    coded = windows["phrase"].combine_chunks().dictionary_encode()
-    words = split_words(coded.dictionary, b" ")
-    lengths = np.diff(words.bounds)
-    matrix = np.zeros((len(lengths), width), np.int32)
-    matrix[np.arange(width) < lengths[:, None]] = words.ids
-    phrase_of = coded.indices.to_numpy()
-    return {
-        "vocabulary": words.vocabulary,
-        "words": matrix,
-        "lengths": lengths,
-        "items": windows["item_id"].combine_chunks().take(np.argsort(phrase_of)),
-        "item_bounds": offsets(np.bincount(phrase_of, minlength=len(lengths))),
-    }
-
-
-def _add_findings(earlier: Column, phrases: Broadcast, shard_bytes: int, schema: str) -> Column:
-    @F.arrow_udf(schema)
-    def search_shards(texts: pa.Array, found: pa.Array) -> pa.Array:
+    blocks, id_type = _ship(items, block_bytes, broadcast_bytes), items.schema[0].dataType
+    no_items = pa.table({"document": pa.array([], pa.int64()), "item": pa.array([], to_arrow_type(id_type))})
+
+    @F.arrow_udf(f"n_words bigint, items array<{id_type.simpleString()}>, spans array<struct<{SPAN_FIELDS}>>")
+    def search_shards(texts: pa.Array) -> pa.Array:
         shards = slices(texts, shard_bytes)
-        return pa.concat_arrays([_search_shard(texts[run], found[run], phrases.value) for run in shards])
+        return pa.concat_arrays([_search_shard(texts[run], blocks(), window_words, no_items) for run in shards])
 
+    name = spare_name(docs, "found")
     # Keeps Spark from copying the call into a filter on its result, which would search everything twice.
-    return search_shards.asNondeterministic()("text", earlier)
+    return docs.withColumn(name, search_shards.asNondeterministic()("text")), name
 
 
-def _search_shard(texts: pa.Array, earlier: pa.StructArray, phrases: _Phrases) -> pa.StructArray:
-    words = split_words(texts, NON_ALPHANUMERICS)
-    index = FMIndex(words.ids, words.bounds, len(words.vocabulary))
-    shard_ids = pc.index_in(phrases["vocabulary"], words.vocabulary).fill_null(-1).to_numpy()
-    phrase, rows = expand_ranges(*index.search(shard_ids[phrases["words"]], phrases["lengths"]))
-    firsts = index.locate(rows)
+def _ship(items: DataFrame, block_bytes: int, broadcast_bytes: int) -> Callable[[], Iterable[_Block]]:
+    """A function that gives a task all blocks of the benchmark."""
+    size = items.agg(F.sum(F.octet_length(F.concat_ws(" ", "item_id", "text")) + 1)).first()[0] or 0
+    if size <= broadcast_bytes:
+        encoded = list(_blocks(items.toArrow().combine_chunks().to_batches(), block_bytes))
+        shipped = items.sparkSession.sparkContext.broadcast(encoded)
+        return lambda: shipped.value
+    folder = Scratch(items.sparkSession).child("benchmark")
+    items.write.parquet(folder.path)
+    uri, one_at_a_time = folder.arrow_uri, {"batch_size": _ITEMS_PER_READ, "use_threads": False}
+    return lambda: _blocks(dataset(uri).to_batches(**one_at_a_time), block_bytes)
 
-    _, earlier_items, earlier_spans = earlier.flatten()
-    base = words.bounds[_owners(earlier_spans)]
-    old_firsts, old_stops, *_ = (base + field.to_numpy() for field in earlier_spans.flatten().flatten())
-    span_firsts, span_stops = _merge(
-        words, np.concatenate([firsts, old_firsts]), np.concatenate([firsts + phrases["lengths"][phrase], old_stops])
-    )
-    spans = pa.record_batch(words.spans(span_firsts, span_stops)).to_struct_array()
 
-    document, phrase = np.divmod(np.unique(words.texts_of(firsts) << 32 | phrase), 1 << 32)
-    pairs, places = expand_ranges(phrases["item_bounds"][phrase], phrases["item_bounds"][phrase + 1])
-    named = {
-        "document": np.concatenate([document[pairs], _owners(earlier_items)]),
-        "item": pa.concat_arrays([phrases["items"].take(places), earlier_items.flatten()]),
-    }
-    named = pa.table(named).drop_null().group_by(["document", "item"], use_threads=False).aggregate([])
+def _blocks(batches: Iterable[pa.RecordBatch], block_bytes: int) -> Iterator[_Block]:
+    for items in (batch[run] for batch in batches for run in slices(batch["text"], block_bytes)):
+        words = split_words(items["text"], NON_ALPHANUMERICS)
+        yield pa.concat_arrays([items["item_id"]]), words.vocabulary, words.ids, words.bounds
+
+
+def _search_shard(texts: pa.Array, blocks: Iterable[_Block], width: int, named: pa.Table) -> pa.StructArray:
+    words = split_words(texts, NON_ALPHANUMERICS)
+    index = FMIndex(words.ids, words.bounds, len(words.vocabulary))
+    firsts = stops = np.zeros(0, np.int64)
+    for block in blocks:
+        more_firsts, more_stops, more_named = _search_block(words, index, block, width)
+        firsts, stops = _merge(words, np.append(firsts, more_firsts), np.append(stops, more_stops))
+        named = pa.concat_tables([named, more_named])
+    named = named.drop_null().group_by(["document", "item"], use_threads=False).aggregate([])
     named = named.sort_by([("document", "ascending"), ("item", "ascending")])
+    spans = pa.record_batch(words.spans(firsts, stops)).to_struct_array()
     return pa.record_batch(
         {
             "n_words": np.diff(words.bounds),
             "items": lists_by_owner(named["item"].combine_chunks(), named["document"].to_numpy(), len(texts)),
-            "spans": lists_by_owner(spans, words.texts_of(span_firsts), len(texts)),
+            "spans": lists_by_owner(spans, words.texts_of(firsts), len(texts)),
         }
     ).to_struct_array()
 
 
-def _owners(lists: pa.ListArray) -> np.ndarray:
-    """The row of each element of the lists."""
-    return np.repeat(np.arange(len(lists)), lists.value_lengths().fill_null(0).to_numpy())
+def _search_block(words: Words, index: FMIndex, block: _Block, width: int) -> tuple[np.ndarray, np.ndarray, pa.Table]:
+    """Where the block's windows start and stop among the shard's words, and each ``document`` with each ``item``."""
+    item_ids, vocabulary, ids, bounds = block
+    widths = np.clip(np.diff(bounds), 1, width)
+    item, starts = expand_ranges(bounds[:-1], bounds[1:] - widths + 1)
+    in_shard = pc.index_in(vocabulary, words.vocabulary).fill_null(-1).to_numpy()[ids]
+    first_rows, stop_rows = index.search(sliding_window_view(np.pad(in_shard, (0, width)), width)[starts], widths[item])
+
+    # Equal windows, such as an instruction that many items share, have the same rows and are located once.
+    occurs, windows = first_rows < stop_rows, np.stack([first_rows, stop_rows, widths[item]])
+    phrases, phrase_of = np.unique(windows[:, occurs], return_inverse=True, axis=1)
+    phrase, rows = expand_ranges(phrases[0], phrases[1])
+    firsts = index.locate(rows)
+    stops = firsts + phrases[2][phrase]
+
+    owned, owner = np.divmod(np.unique(phrase_of << 32 | item[occurs]), 1 << 32)
+    document, phrase = np.divmod(np.unique(words.texts_of(firsts) << 32 | phrase), 1 << 32)
+    pairs, places = expand_ranges(np.searchsorted(owned, phrase), np.searchsorted(owned, phrase, "right"))
+    return firsts, stops, pa.table({"document": document[pairs], "item": item_ids.take(owner[places])})
 
 
 def _merge(words: Words, firsts: np.ndarray, stops: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -1,5 +1,6 @@
 import hashlib
 import random
+import uuid
 from collections import defaultdict
 
 import numpy as np
@@ -7,14 +8,16 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from gastally.llm import queries
+from gastally.llm import decontamination, queries
 from gastally.llm.arrays import offsets
 from gastally.llm.decontamination import cut_contamination, drop_contaminated, find_contamination
 from gastally.llm.fm_index import FMIndex, suffix_array
+from gastally.storage import Scratch
 from tests.llm.corpus import ODD_TEXTS, documents, frame, with_clashes, words_of
 
 BENCHMARK = "item_id bigint, text string"
 WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+SMALL_PARTS = {"shard_bytes": 200, "block_bytes": 30}
 examples = settings(max_examples=100, deadline=None, database=None, derandomize=True)
 
 
@@ -78,7 +81,7 @@ def test_the_sample_documents_match_brute_force(spark, corpus_dir, table):
     assert sorted(map(tuple, queries.benchmark_contamination(spark, corpus_dir).collect())) == expected
 
 
-@pytest.mark.parametrize("limits", [{}, {"shard_bytes": 200, "block_bytes": 80}])
+@pytest.mark.parametrize("limits", [{}, SMALL_PARTS, SMALL_PARTS | {"broadcast_bytes": 0}])
 def test_odd_texts_and_items_match_brute_force_however_the_work_is_cut(spark, limits):
     draw = random.Random(4)
     texts = [*ODD_TEXTS, *(", ".join(draw.choices("abcdE", k=length)) for length in [30_000, *range(60)])]
@@ -94,6 +97,21 @@ def test_odd_texts_and_items_match_brute_force_however_the_work_is_cut(spark, li
     assert all(a.stop_word < b.start_word for row in rows for a, b in zip(row.spans, row.spans[1:]))
 
 
+@pytest.mark.parametrize("broadcast_bytes", [0, 10**6])
+def test_each_index_is_built_once_for_all_blocks_and_no_text_is_staged(spark, tmp_path, monkeypatch, broadcast_bytes):
+    def noting(*arguments):
+        (tmp_path / uuid.uuid4().hex).touch()
+        return FMIndex(*arguments)
+
+    monkeypatch.setattr(decontamination, "FMIndex", noting)
+    monkeypatch.delattr(Scratch, "stage")
+    docs = documents(spark, [f"it asks question {number}" for number in range(6)])
+    benchmark = frame(spark, [(number, f"Question {number}?") for number in range(20)], BENCHMARK)
+    found = find_contamination(docs, benchmark, shard_bytes=1, block_bytes=1, broadcast_bytes=broadcast_bytes)
+    assert [row["items"] for row in found.collect()] == [[number] for number in range(6)]
+    assert len(list(tmp_path.iterdir())) == 6
+
+
 def test_spans_are_cut_out_or_their_documents_dropped(spark):
     rows = [
         (1, "Déjà: What is,\nthe ANSWER here? Süß. is the answer"), (None, "what is it"), (3, None), (3, None), (4, "")
