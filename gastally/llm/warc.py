@@ -2,8 +2,8 @@
 
 The layout follows the IIPC's "Zstandard Compression for WARC Files": an archive starts with a skippable
 frame that holds the dictionary, and every record is a frame of its own, so it can be read from its
-offset alone. Spark's own file writer saves the archives, on any file system that Spark can reach, and
-its commit protocol keeps lost and repeated tasks from leaving partial or double files.
+offset alone. Tasks save the archives under their final names, through Arrow's file systems. An archive appears
+whole or not at all and is named by its first page, so a lost or repeated task leaves no partial or double one.
 """
 
 from __future__ import annotations
@@ -13,13 +13,13 @@ import string
 import struct
 import uuid
 from collections.abc import Iterable, Iterator
-from concurrent.futures import ThreadPoolExecutor
 from datetime import UTC, datetime
 from itertools import chain
 from urllib.parse import quote
 
 import pyarrow as pa
 import zstandard
+from pyarrow.fs import FileSystem, FileType
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
@@ -33,17 +33,16 @@ from gastally.storage import Folder, Scratch
 _SKIPPABLE = range(0x184D2A50, 0x184D2A60)
 _DICTIONARY_MAGIC = 0x184D2A5D
 _FRAME_HEAD = "<II"
-# Spark's text writer ends each row with a separator. This one is an empty frame, which readers skip.
-_ROW_END = struct.pack(_FRAME_HEAD, _SKIPPABLE.start, 0).decode("ascii")
 
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _NO_URL = "about:blank"
 _BLANK_LINE = b"\r\n\r\n"
 _SUFFIX = ".warc.zst"
-# What Spark's text writer calls a committed archive, until it is renamed.
-_WRITER_PREFIX, _WRITER_SUFFIX = "part-", ".txt"
-_RENAMES_AT_ONCE = 32
+_STARTED, _FINISHED = "_STARTED", "_SUCCESS"
+# On these an upload appears all at once, and a rename would be a copy.
+_OBJECT_STORES = ("s3", "gcs")
 _SAMPLE_BYTES = 16 << 10
+_LEAST_TRAINING_RECORDS = 10
 _READ_BYTES = 16 << 10
 _BATCH_BYTES = 8 << 20
 
@@ -76,14 +75,18 @@ def write_warc(
 
     The payload is the html in UTF-8. Among equal payloads of at least ``min_revisit_bytes``, the smallest
     page_id gets a response record and the others revisit it. The dictionary is trained on the first 16 KB
-    of at most ``dictionary_samples`` records; a handful of records is too few, and is written without one.
+    of at most ``dictionary_samples`` records; if they are too few to train on, they are the dictionary.
     An archive is closed once it exceeds ``archive_bytes``, so a record is never split, however long.
 
     Null html is an empty payload and a null url is ``about:blank``; what a URL may not contain is
     percent-encoded. Rows without an id take no part, a repeated id counts once, other columns are ignored,
     and no rows give a folder without records.
     """
-    spark = pages.sparkSession
+    spark, target = pages.sparkSession, Folder(pages.sparkSession, folder)
+    if target.exists():
+        raise FileExistsError(f"{folder} exists already.")
+    target.mark(_STARTED)
+    uri = target.arrow_uri
     date = (captured_at or datetime.now(UTC)).astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
     url, payload = F.coalesce("url", F.lit(_NO_URL)), F.coalesce("html", F.lit("")).cast("binary")
     pages = pages.select(F.col("page_id").cast("bigint"), url.alias("url"), payload.alias("payload"))
@@ -99,13 +102,14 @@ def write_warc(
 
         def write(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             runs = (batch[run].to_pylist() for batch in batches for run in slices(batch["payload"], _BATCH_BYTES))
-            formatted = (_page_record(date, **page) for page in chain.from_iterable(runs))
-            for archive in _archives(formatted, dictionary, date, archive_bytes, level):
-                yield pa.record_batch({"archive": [archive]})
+            file_system, base = FileSystem.from_uri(uri)
+            for first_page, archive in _archives(chain.from_iterable(runs), dictionary, date, archive_bytes, level):
+                _save(file_system, base, f"pages-{first_page}{_SUFFIX}", archive)
+            yield from ()
 
-        archives = records.mapInArrow(write, "archive binary").select(F.col("archive").cast("string"))
-        archives.write.option("maxRecordsPerFile", 1).text(folder, compression="none", lineSep=_ROW_END)
-    _name_archives(Folder(spark, folder))
+        # In a fixed order, a repeated task cuts the very same archives.
+        records.sortWithinPartitions("page_id").mapInArrow(write, "page_id bigint").collect()
+    target.mark(_FINISHED)
 
 
 def read_warc(spark: SparkSession, folder: str) -> DataFrame:
@@ -113,9 +117,12 @@ def read_warc(spark: SparkSession, folder: str) -> DataFrame:
 
     The columns are page_id, url, record_type, refers_to (the page that a revisit repeats), payload_bytes and
     payload_digest (SHA-256, both of the full payload), payload (null for a revisit), archive and offset.
-    A truncated archive, a wrong checksum or a wrong digest fails the job. Archives that a stopped writer had
-    committed but not yet renamed are read like the others.
+    A truncated archive, a wrong checksum or a wrong digest fails the job, and so does a folder whose
+    writer did not finish.
     """
+    source = Folder(spark, folder)
+    if source.is_marked(_STARTED) and not source.is_marked(_FINISHED):
+        raise ValueError(f"The archives in {folder} are incomplete.")
 
     def read(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows, held = [], 0
@@ -129,19 +136,18 @@ def read_warc(spark: SparkSession, folder: str) -> DataFrame:
                     rows, held = [], 0
         yield pa.RecordBatch.from_pylist(rows, _RECORDS)
 
-    names = f"{{*{_SUFFIX},{_WRITER_PREFIX}*{_WRITER_SUFFIX}}}"
-    files = spark.read.format("binaryFile").option("pathGlobFilter", names).load(folder)
+    files = spark.read.format("binaryFile").option("pathGlobFilter", f"*{_SUFFIX}").load(folder)
     return files.select("path", "content").mapInArrow(read, from_arrow_schema(_RECORDS))
 
 
-def _name_archives(folder: Folder) -> None:
-    """Give the committed files their proper suffix, many at a time, since a remote store is slow to answer."""
-
-    def rename(name: str) -> None:
-        folder.rename(name, name.removesuffix(_WRITER_SUFFIX) + _SUFFIX)
-
-    with ThreadPoolExecutor(_RENAMES_AT_ONCE) as pool:
-        list(pool.map(rename, [name for name in folder.names() if name.endswith(_WRITER_SUFFIX)]))
+def _save(file_system: FileSystem, folder: str, name: str, content: bytes) -> None:
+    final = f"{folder}/{name}"
+    if file_system.get_file_info(final).type == FileType.NotFound:
+        draft = final if file_system.type_name in _OBJECT_STORES else f"{folder}/_draft-{uuid.uuid4().hex}"
+        with file_system.open_output_stream(draft, compression=None) as out:
+            out.write(content)
+        if draft != final:
+            file_system.move(draft, final)
 
 
 def _revisits(index: DataFrame, min_bytes: int) -> DataFrame:
@@ -154,15 +160,16 @@ def _revisits(index: DataFrame, min_bytes: int) -> DataFrame:
     return repeated.where("page_id <> original.page_id").select("page_id", "original")
 
 
-def _train_dictionary(pages: DataFrame, count: int, samples: int, size: int, date: str) -> bytes | None:
+def _train_dictionary(pages: DataFrame, count: int, samples: int, size: int, date: str) -> bytes:
     draw = F.xxhash64("page_id")
     picked = pages.where(F.pmod(draw, F.lit(parts_for(count, samples))) == 0)
     picked = picked.withColumn("payload", F.substring("payload", 1, _SAMPLE_BYTES)).orderBy(draw).limit(samples)
     records = [_page_record(date, **page) for page in picked.toArrow().to_pylist()]
-    try:
-        return zstandard.train_dictionary(min(size, sum(map(len, records)) // 10), records, k=500, d=8).as_bytes()
-    except zstandard.ZstdError:
-        return None
+    content = b"".join(records)
+    if len(records) < _LEAST_TRAINING_RECORDS:
+        return content[-size:]
+    size = min(size, len(content) // 10)
+    return zstandard.train_dictionary(size, records, k=min(size, 500), d=8).as_bytes()
 
 
 def _record(fields: dict[str, str], block: bytes) -> bytes:
@@ -211,18 +218,18 @@ def _info_record(date: str) -> bytes:
     return _record(fields, b"software: gastally\r\nformat: WARC File Format 1.1\r\n")
 
 
-def _archives(records: Iterator[bytes], dictionary: bytes | None, date: str, size: int, level: int) -> Iterator[bytes]:
-    head, compressor = b"", zstandard.ZstdCompressor(level, write_checksum=True)
-    if dictionary:
-        packed = compressor.compress(dictionary)
-        head = struct.pack(_FRAME_HEAD, _DICTIONARY_MAGIC, len(packed)) + packed
-        compressor = zstandard.ZstdCompressor(level, zstandard.ZstdCompressionDict(dictionary), write_checksum=True)
-    frames = map(compressor.compress, records)
-    for first in frames:
-        archive = bytearray(head + compressor.compress(_info_record(date)) + first)
-        while len(archive) <= size and (frame := next(frames, None)):
-            archive += frame
-        yield bytes(archive)
+def _archives(
+    pages: Iterator[dict], dictionary: bytes, date: str, size: int, level: int
+) -> Iterator[tuple[int, bytes]]:
+    """Each archive's first page_id and its content."""
+    packed = zstandard.ZstdCompressor(level, write_checksum=True).compress(dictionary)
+    head = struct.pack(_FRAME_HEAD, _DICTIONARY_MAGIC, len(packed)) + packed
+    compressor = zstandard.ZstdCompressor(level, zstandard.ZstdCompressionDict(dictionary), write_checksum=True)
+    for first in pages:
+        frames = bytearray(compressor.compress(_page_record(date, **first)))
+        while len(head) + len(frames) <= size and (page := next(pages, None)):
+            frames += compressor.compress(_page_record(date, **page))
+        yield first["page_id"], head + compressor.compress(_info_record(date)) + frames
 
 
 def _frames(archive: memoryview) -> Iterator[tuple[int, bytes]]:

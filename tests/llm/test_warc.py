@@ -1,15 +1,14 @@
 import hashlib
 import io
-import itertools
 import struct
 from datetime import UTC, datetime
 from pathlib import Path
 
 import pytest
 import zstandard
-from pyspark.errors import AnalysisException, PythonException
+from pyspark.errors import PythonException
 
-from gastally.llm import queries
+from gastally.llm import queries, warc
 from gastally.llm.warc import read_warc, write_warc
 from gastally.storage import Folder
 from tests.llm.corpus import ODD_TEXTS, frame, prose, with_clashes
@@ -104,21 +103,32 @@ def test_a_truncated_archive_fails(spark, folder, tmp_path):
         read_warc(spark, str(tmp_path)).collect()
 
 
-def test_no_record_is_missed_if_the_writer_stops_between_renames(spark, tmp_path, monkeypatch):
-    rename, turns = Folder.rename, itertools.count()
+def test_a_repeated_task_doubles_no_record(spark, tmp_path, monkeypatch):
+    cut = warc._archives
 
-    def only_the_first(self, name, new_name):
-        if next(turns):
-            raise OSError("This outage is made up for the test.")
-        rename(self, name, new_name)
+    def twice(pages, *settings):
+        pages = list(pages)
+        return [*cut(iter(pages), *settings), *cut(iter(pages), *settings)]
 
-    monkeypatch.setattr(Folder, "rename", only_the_first)
-    path = tmp_path / "stopped"
-    with pytest.raises(OSError, match="outage"):
-        write_warc(frame(spark, ROWS[:20], PAGES), str(path), archive_bytes=1)
-    (path / "notes.txt").write_text("not an archive")
-    assert len(list(path.glob("*.warc.zst"))) == 1
-    assert sorted(row.page_id for row in read_warc(spark, str(path)).collect()) == sorted(row[0] for row in ROWS[:20])
+    monkeypatch.setattr(warc, "_archives", twice)
+    monkeypatch.delattr(Folder, "names")
+    path = str(tmp_path / "repeated")
+    write_warc(frame(spark, ROWS[:20], PAGES), path, archive_bytes=2_000)
+    assert sorted(row.page_id for row in read_warc(spark, path).collect()) == sorted(row[0] for row in ROWS[:20])
+
+
+def test_the_archives_of_a_stopped_writer_are_not_taken_for_complete(spark, tmp_path, monkeypatch):
+    save = warc._save
+
+    def only_the_first(*arguments):
+        save(*arguments)
+        raise OSError("This outage is made up for the test.")
+
+    monkeypatch.setattr(warc, "_save", only_the_first)
+    with pytest.raises(PythonException, match="outage"):
+        write_warc(frame(spark, ROWS[:20], PAGES), str(tmp_path / "stopped"), archive_bytes=1)
+    with pytest.raises(ValueError, match="incomplete"):
+        read_warc(spark, str(tmp_path / "stopped"))
 
 
 def test_repeated_rows_do_not_change_the_dictionary(spark, tmp_path):
@@ -130,7 +140,7 @@ def test_repeated_rows_do_not_change_the_dictionary(spark, tmp_path):
 
 
 def test_existing_archives_are_not_overwritten(spark, folder):
-    with pytest.raises(AnalysisException, match="PATH_ALREADY_EXISTS"):
+    with pytest.raises(FileExistsError):
         write_warc(frame(spark, ROWS[:1], PAGES), str(folder))
 
 
@@ -144,6 +154,15 @@ def test_existing_archives_are_not_overwritten(spark, folder):
         ),
     ],
 )
-def test_few_or_no_pages_need_no_dictionary(spark, tmp_path, rows, urls):
+def test_few_or_no_pages_come_back(spark, tmp_path, rows, urls):
     write_warc(frame(spark, rows, PAGES), str(tmp_path / "few"))
     assert [row.url for row in read_warc(spark, str(tmp_path / "few")).orderBy("page_id").collect()] == urls
+
+
+@pytest.mark.parametrize("count", [1, 9, 10])
+def test_even_the_smallest_archive_has_a_dictionary(spark, tmp_path, count):
+    write_warc(frame(spark, [(number, None, None) for number in range(count)], PAGES), str(tmp_path / "few"))
+    record = read_warc(spark, str(tmp_path / "few")).first()
+    data, dictionary, decompressor = open_archive(record.archive)
+    assert b"WARC-" in dictionary.as_bytes()
+    assert decompressor.decompressobj().decompress(data[record.offset :]).startswith(b"WARC/1.1")
