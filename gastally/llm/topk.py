@@ -1,17 +1,17 @@
 """Exact top-k search by inner product, with a ball tree in each shard.
 
-The tree and its bound are those of Ram and Gray, "Maximum Inner-Product Search using Cone Trees" (2012).
-Candidates are hashed into shards and queries into blocks, and a task holds one of each at a time.
-The shards are searched in growing waves. After each wave every query's k-th best score is shared with
-the next one, whose shards skip the nodes that cannot beat it and return only the rows that do.
-Waves stop growing once they shuffle about as much as the input, and each frees its shuffle files as it
-ends. So the disk in use grows with the input, although every block has to meet every shard.
+Space is cut into cells of nearby candidates, and a cell into shards of bounded size. Each shard's tree is built
+once and stored. A query first searches one shard of its most promising cell. The others follow in waves, which
+read only their own trees and share each query's k-th best score so far: a query is sent only to the cells whose
+ball can beat that score, and a shard that no query is sent to is never read.
+A wave shuffles at most about as much as the input and frees it as it ends, even where nothing can be pruned.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from dataclasses import dataclass
+from collections.abc import Callable, Iterable, Iterator
+from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -19,14 +19,16 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
+from gastally.llm.arrays import expand_ranges, offsets, scramble
+from gastally.llm.ball_tree import ROOT, TreeSearch, as_matrix, build_tree, enclose, floors_of, long_axis, may_reach
 from gastally.llm.frames import parts_for, releasing_shuffles
 from gastally.storage import Scratch
 
-_WAVE_GROWTH = 8
-_PAIRS_PER_CORE = 4
-_LONG = np.iinfo(np.int64)
-# Widens each ball by far more than floating-point error could shrink its bound.
-_SLACK = 1e-9
+# The cells and the sample that they are fitted on pass through the driver. They affect speed, but no result.
+_MOST_CELLS = 1_024
+_SAMPLES_PER_CELL = 32
+_QUERIES_AT_ONCE = 512
+_COPIES_AT_ONCE = 16_384
 
 
 def top_inner_products(
@@ -35,7 +37,7 @@ def top_inner_products(
     k: int,
     exclude_own: bool = False,
     shard_rows: int = 16_384,
-    block_rows: int = 8_192,
+    block_rows: int = 16_384,
     leaf_rows: int = 256,
 ) -> DataFrame:
     """Each query's ``k`` highest inner products: query_id, rank (from 1), vec_id, score.
@@ -53,28 +55,36 @@ def top_inner_products(
     spark = queries.sparkSession
     elements = [rows.schema["vector"].dataType.elementType for rows in (queries, candidates)]
     number = "bigint" if all(isinstance(element, IntegralType) for element in elements) else "double"
-    scratch = Scratch(spark)
-    queries = scratch.stage(_usable(queries, "query_id", number), "queries")
-    candidates = scratch.stage(_usable(candidates, "vec_id", number), "candidates")
-    blocks, shards = parts_for(queries.count(), block_rows), parts_for(candidates.count(), shard_rows)
-    queries = queries.withColumn("block", _part("query_id", blocks))
-    candidates = candidates.withColumn("shard", _part("vec_id", shards))
-
-    def search(block: pa.Table, shard: pa.Table) -> pa.Table:
-        return _ShardSearch(block, shard, k, exclude_own).run(leaf_rows)
-
     hit = f"query_id bigint, vec_id bigint, score {number}"
     ranking = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    best = spark.createDataFrame([], f"{hit}, rank int").limit(0)
-    for first, stop in _waves(shards, blocks, spark.sparkContext.defaultParallelism):
+
+    def with_floors(best: DataFrame) -> DataFrame:
         floors = best.where(F.col("rank") == k).selectExpr("query_id", "score AS floor_score", "vec_id AS floor_id")
-        asking = queries.join(floors, "query_id", "left").withColumn("shard", _each_of(first, stop))
-        wave = candidates.where(F.col("shard").between(first, stop - 1)).withColumn("block", _each_of(0, blocks))
-        found = asking.groupBy("shard", "block").cogroup(wave.groupBy("shard", "block")).applyInArrow(search, hit)
+        return queries.join(floors, "query_id", "left")
+
+    def search(block: pa.Table, tree: pa.Table) -> pa.Table:
+        return TreeSearch(block, tree, k, exclude_own).run()
+
+    def after_wave(best: DataFrame, route: _Route, demand: np.ndarray, shards: range) -> DataFrame:
+        in_wave = np.diff(np.clip(cells.first_shards, shards.start, shards.stop)) > 0
+        lanes = -(-demand // block_rows) * in_wave
+        asking = _send(with_floors(best), route, lanes).groupBy("shard", "lane")
+        found = asking.cogroup(_copies(trees, lanes, shards).groupBy("shard", "lane")).applyInArrow(search, hit)
         ranked = best.drop("rank").unionByName(found).withColumn("rank", F.row_number().over(ranking))
         with releasing_shuffles(spark):
-            best = scratch.stage(ranked.where(F.col("rank") <= k), "best")
-    return best.select("query_id", "rank", "vec_id", "score")
+            return scratch.stage(ranked.where(F.col("rank") <= k), "best")
+
+    with Scratch(spark) as scratch:
+        queries = scratch.stage(_usable(queries, "query_id", number), "queries")
+        best = spark.createDataFrame([], f"{hit}, rank int").limit(0)
+        trees, cells = _plant(_usable(candidates, "vec_id", number), shard_rows, leaf_rows, scratch)
+        if shards := range(cells.first_shards[-1]):
+            best = after_wave(best, cells.to_home, _demand(with_floors(best), cells.to_home, cells), shards)
+        if len(shards) > 1:
+            demand = _demand(with_floors(best), partial(cells.to_others, shards), cells)
+            for wave in _waves(np.repeat(demand, np.diff(cells.first_shards)), len(shards) * shard_rows):
+                best = after_wave(best, partial(cells.to_others, wave), demand, wave)
+        return Scratch(spark).stage(best.select("query_id", "rank", "vec_id", "score"), "nearest")
 
 
 def is_finite_vector(vector: Column) -> Column:
@@ -90,114 +100,166 @@ def _usable(rows: DataFrame, key: str, number: str) -> DataFrame:
     )
 
 
-def _waves(shards: int, blocks: int, cores: int) -> Iterator[tuple[int, int]]:
-    """Half-open ranges of shards. A wave pairs each of its shards with every block."""
-    widest = max(shards + blocks, _PAIRS_PER_CORE * cores) // blocks
-    stop = 0
-    while stop < shards:
-        first, stop = stop, min(shards, stop + widest, max(1, stop * _WAVE_GROWTH))
-        yield first, stop
-
-
-def _part(key: str, parts: int) -> Column:
-    return F.pmod(F.xxhash64(key), F.lit(parts)).cast("int")
-
-
-def _each_of(first: int, stop: int) -> Column:
-    return F.explode(F.sequence(F.lit(first), F.lit(stop - 1)))
-
-
-@dataclass
-class _Ball:
-    center: np.ndarray
-    radius: float
-    members: np.ndarray
-    children: tuple[_Ball, ...] = ()
-
-
-def _build_tree(points: np.ndarray, members: np.ndarray, leaf_rows: int) -> _Ball:
-    """Halve the members along the line between two far-apart ones, until a ball is small."""
-    own = points[members]
-    center = own.mean(axis=0)
-    distances = np.linalg.norm(own - center, axis=1)
-    ball = _Ball(center, distances.max() * (1 + _SLACK) + np.linalg.norm(center) * _SLACK, members)
-    if len(members) > leaf_rows:
-        pole = own[distances.argmax()]
-        opposite = own[np.linalg.norm(own - pole, axis=1).argmax()]
-        halves = np.array_split(members[np.argsort(own @ (pole - opposite))], 2)
-        ball.children = tuple(_build_tree(points, half, leaf_rows) for half in halves)
-    return ball
-
-
-def _matrix(vectors: pa.ListArray, width: int) -> np.ndarray:
-    components = vectors.flatten().to_numpy()
-    matrix = np.zeros((len(vectors), width), components.dtype)
-    matrix[np.arange(width) < vectors.value_lengths().to_numpy()[:, None]] = components
-    return matrix
-
-
-class _ShardSearch:
-    """Branch and bound for a block of queries, which descend one shard's tree together."""
-
-    def __init__(self, block: pa.Table, shard: pa.Table, k: int, exclude_own: bool) -> None:
-        sides = [table["vector"].combine_chunks() for table in (block, shard)]
-        width = max(side.value_lengths().to_numpy().max(initial=0) for side in sides)
-        self.exact_queries, self.exact_points = (_matrix(side, width) for side in sides)
-        self.queries, self.points = self.exact_queries.astype(float), self.exact_points.astype(float)
-        self.query_ids, self.point_ids = block["query_id"].to_numpy(), shard["vec_id"].to_numpy()
-        self.norms = np.linalg.norm(self.queries, axis=1)
-        self.exclude_own = exclude_own
-
-        integral = self.exact_points.dtype.kind == "i"
-        highest = self.norms.max(initial=0) * np.linalg.norm(self.points, axis=1).max(initial=0)
-        self.beyond_doubles = integral and highest >= 2**52
-        # Every place starts out held by the k-th best of the earlier waves, which a point has to beat.
-        self.floor_scores = block["floor_score"].fill_null(_LONG.min if integral else -np.inf).to_numpy()[:, None]
-        self.floor_ids = block["floor_id"].fill_null(_LONG.max).to_numpy()[:, None]
-        self.scores, self.ids = np.repeat(self.floor_scores, k, axis=1), np.repeat(self.floor_ids, k, axis=1)
-
-    def run(self, leaf_rows: int) -> pa.Table:
-        if len(self.points) and len(self.queries):
-            root = _build_tree(self.points, np.arange(len(self.points)), leaf_rows)
-            everyone = np.arange(len(self.queries))
-            self._visit(root, everyone, self._bounds(root, everyone))
-        found = (self.scores != self.floor_scores) | (self.ids != self.floor_ids)
-        query_ids = self.query_ids[np.nonzero(found)[0]]
-        return pa.table({"query_id": query_ids, "vec_id": self.ids[found], "score": self.scores[found]})
-
-    def _bounds(self, ball: _Ball, asking: np.ndarray) -> np.ndarray:
-        return self.queries[asking] @ ball.center + self.norms[asking] * ball.radius
-
-    def _visit(self, ball: _Ball, asking: np.ndarray, bounds: np.ndarray) -> None:
-        asking = asking[bounds >= self.scores[asking, -1]]
-        if not len(asking):
-            return
-        if not ball.children:
-            self._scan(ball.members, asking)
-            return
-        # Each query enters the child with the higher bound first.
-        left, right = ball.children
-        left_bounds, right_bounds = self._bounds(left, asking), self._bounds(right, asking)
-        left_first = left_bounds >= right_bounds
-        self._visit(left, asking[left_first], left_bounds[left_first])
-        self._visit(right, asking, right_bounds)
-        self._visit(left, asking[~left_first], left_bounds[~left_first])
-
-    def _products(self, members: np.ndarray, asking: np.ndarray) -> np.ndarray:
-        if not self.beyond_doubles:
-            return (self.queries[asking] @ self.points[members].T).astype(self.scores.dtype)
-        products = self.exact_queries[asking].astype(object) @ self.exact_points[members].astype(object).T
-        return np.clip(products, _LONG.min, _LONG.max).astype(np.int64)
-
-    def _scan(self, members: np.ndarray, asking: np.ndarray) -> None:
-        scores, ids = self._products(members, asking), self.point_ids[members]
-        last_scores, last_ids = self.scores[asking, -1:], self.ids[asking, -1:]
-        better = (scores > last_scores) | ((scores == last_scores) & (ids < last_ids))
-        if self.exclude_own:
-            better &= ids != self.query_ids[asking, None]
-        gaining = better.any(axis=1)
-        asking, better = asking[gaining], better[gaining]
-        scores = np.hstack([self.scores[asking], np.where(better, scores[gaining], self.floor_scores[asking])])
-        ids = np.hstack([self.ids[asking], np.where(better, ids, self.floor_ids[asking])])
-        best = np.lexsort((~ids, scores))[:, ::-1][:, : self.ids.shape[1]]
-        self.scores[asking], self.ids[asking] = np.take_along_axis(scores, best, 1), np.take_along_axis(ids, best, 1)
+# For some queries: each one's row, a cell to send it to, and the half-open range of that cell's shards.
+_Routes = tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]
+_Route = Callable[[pa.RecordBatch], _Routes]
+
+
+class _Cells(NamedTuple):
+    """The ball around each cell. Cell ``i`` has the shards from ``first_shards[i]`` up to ``first_shards[i + 1]``."""
+
+    centers: np.ndarray
+    radii: np.ndarray
+    first_shards: np.ndarray
+
+    def to_home(self, queries: pa.RecordBatch) -> _Routes:
+        cells, homes = self._homes(queries)
+        return np.arange(len(queries)), cells, homes, homes + 1
+
+    def to_others(self, wave: range, queries: pa.RecordBatch) -> _Routes:
+        """To the wave's shards, other than the query's home, in cells that may beat its floor."""
+        vectors, edges = self._vectors(queries), np.clip(self.first_shards, wave.start, wave.stop)
+        bounds = vectors @ self.centers.T + np.linalg.norm(vectors, axis=1, keepdims=True) * self.radii
+        rows, cells = np.nonzero(may_reach(bounds, floors_of(queries)[:, None]) & (np.diff(edges) > 0))
+        homes, firsts, stops = self._homes(queries)[1][rows], edges[cells], edges[cells + 1]
+        before, after = (np.clip(edge, firsts, stops) for edge in (homes, homes + 1))
+        return np.tile(rows, 2), np.tile(cells, 2), np.append(firsts, after), np.append(before, stops)
+
+    def _vectors(self, queries: pa.RecordBatch) -> np.ndarray:
+        return as_matrix(queries["vector"], self.centers.shape[1]).astype(float)
+
+    def _homes(self, queries: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+        """Each query's most promising cell, and one of its shards. Every wave must arrive at the same ones."""
+        cells = (_coarse(self._vectors(queries), axis=1) @ _coarse(self.centers).T).argmax(axis=1)
+        draws = (scramble(queries["query_id"].to_numpy().astype(np.uint64)) >> 1).astype(np.int64)
+        return cells, self.first_shards[cells] + draws % np.diff(self.first_shards)[cells]
+
+
+def _coarse(values: np.ndarray, axis: int | None = None) -> np.ndarray:
+    """Scale to small whole numbers, whose products add up alike in any order, batch and machine."""
+    largest = np.abs(values).max(axis=axis, keepdims=True, initial=np.finfo(float).tiny)
+    return np.rint(values / largest * 1_024)
+
+
+def _plant(candidates: DataFrame, shard_rows: int, leaf_rows: int, kept: Scratch) -> tuple[DataFrame, _Cells]:
+    """The stored trees of all shards, in a folder per ``cell``, and the cells."""
+
+    def build(shard: pa.Table) -> pa.Table:
+        tree = build_tree(shard, leaf_rows)
+        for name in ("shard", "cell"):
+            tree = tree.append_column(name, pa.repeat(shard[name][0], len(tree)))
+        return tree
+
+    def around_roots(roots: pa.Table) -> pa.Table:
+        center, radius = enclose(as_matrix(roots["center"]), roots["radius"].to_numpy())
+        return pa.table([roots["cell"][:1], [center], [radius]], schema=roots.schema)
+
+    spark, vector = candidates.sparkSession, dict(candidates.dtypes)["vector"]
+    ball = "center array<double>, radius double"
+    schema = f"ball bigint, {ball}, ids array<bigint>, vectors array<{vector}>, shard bigint, cell bigint"
+    with Scratch(spark) as scratch:
+        candidates = scratch.stage(candidates, "candidates")
+        regions = min(parts_for(candidates.count(), shard_rows), _MOST_CELLS)
+        placed = candidates.withColumn("region", _region(candidates, regions))
+        placed = scratch.stage(placed, "placed") if regions > 1 else placed
+        sizes = placed.groupBy("region").count().toArrow().sort_by("region")
+        parts = -(-sizes["count"].to_numpy() // shard_rows)
+        first_shards = offsets(parts)
+        layout = {"region": sizes["region"], "cell": np.arange(len(parts)), "first": first_shards[:-1], "parts": parts}
+        dealt = placed.join(F.broadcast(spark.createDataFrame(pa.table(layout))), "region")
+        dealt = dealt.selectExpr("vec_id", "vector", "cell", "first + pmod(xxhash64(vec_id), parts) AS shard")
+        dealt.groupBy("shard").applyInArrow(build, schema).write.parquet(kept.child("trees").path, partitionBy="cell")
+    trees = spark.read.schema(schema).parquet(kept.child("trees").path)
+    roots = trees.where(F.col("ball") == ROOT).select("cell", "center", "radius")
+    balls = roots.groupBy("cell").applyInArrow(around_roots, f"cell bigint, {ball}").toArrow().sort_by("cell")
+    return trees, _Cells(as_matrix(balls["center"]), balls["radius"].to_numpy(), first_shards)
+
+
+def _region(candidates: DataFrame, regions: int) -> Column:
+    """Where a ``vector`` lies, once a sample has been cut into at most ``regions`` by planes through its gaps."""
+    if regions == 1:
+        return F.lit(0)
+    sample = candidates.orderBy(F.xxhash64("vec_id")).limit(regions * _SAMPLES_PER_CELL).toArrow()
+    groups, planes = [as_matrix(sample["vector"]).astype(float)], []
+    scatters = [_scatter(groups[0])]
+    while len(groups) < regions and max(scatters) > 0:
+        widest = int(np.argmax(scatters))
+        own = groups[widest]
+        normal = long_axis(own)
+        cut = _best_cut(own @ normal)
+        planes.append((widest, normal, cut))
+        is_beyond = own @ normal > cut
+        groups[widest], scatters[widest] = own[~is_beyond], _scatter(own[~is_beyond])
+        groups.append(own[is_beyond])
+        scatters.append(_scatter(own[is_beyond]))
+    width = groups[0].shape[1]
+
+    @F.arrow_udf("bigint")
+    def locate(vectors: pa.Array) -> pa.Array:
+        points, found = as_matrix(vectors, width).astype(float), np.zeros(len(vectors), np.int64)
+        for new, (old, normal, cut) in enumerate(planes, 1):
+            inside = np.flatnonzero(found == old)
+            found[inside[points[inside] @ normal > cut]] = new
+        return pa.array(found)
+
+    return locate("vector")
+
+
+def _scatter(points: np.ndarray) -> float:
+    return points.var(axis=0).sum() * len(points) if len(points) > 1 else 0.0
+
+
+def _best_cut(values: np.ndarray) -> float:
+    """The value at which a cut leaves the least scatter within its two sides."""
+    values, below = np.sort(values), np.arange(1, len(values))
+    between = np.cumsum(values - values.mean())[:-1] ** 2 / (below * below[::-1])
+    return values[between.argmax() :][:2].mean()
+
+
+def _in_runs(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    return (batch.slice(at, _QUERIES_AT_ONCE) for batch in batches for at in range(0, len(batch), _QUERIES_AT_ONCE))
+
+
+def _demand(queries: DataFrame, route: _Route, cells: _Cells) -> np.ndarray:
+    """For each cell, how many queries ``route`` sends to one of its shards."""
+
+    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sent = np.zeros(len(cells.radii), np.int64)
+        for _, wanted, firsts, stops in map(route, _in_runs(batches)):
+            np.add.at(sent, wanted, stops - firsts)
+        yield pa.record_batch({"cell": np.arange(len(sent)), "sent": sent})
+
+    demand = np.zeros(len(cells.radii), np.int64)
+    for cell, sent in queries.mapInArrow(count, "cell bigint, sent bigint").groupBy("cell").sum("sent").collect():
+        demand[cell] = sent
+    return -(-demand // np.diff(cells.first_shards))
+
+
+def _waves(demand: np.ndarray, budget: int) -> Iterator[range]:
+    """Cut the shards into runs that are sent about ``budget`` queries each, and skip those that are sent none."""
+    wanted = np.flatnonzero(demand)
+    for wave in np.split(wanted, np.flatnonzero(np.diff(offsets(demand)[wanted] // budget)) + 1):
+        if len(wave):
+            yield range(wave[0], wave[-1] + 1)
+
+
+def _send(queries: DataFrame, route: _Route, lanes: np.ndarray) -> DataFrame:
+    """A copy of each query for each ``shard`` on its route. A shard's queries are dealt into its cell's lanes."""
+
+    def copy(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for run in _in_runs(batches):
+            rows, cells, firsts, stops = route(run)
+            entries, shards = expand_ranges(firsts, stops)
+            for some in np.array_split(np.arange(len(shards)), parts_for(len(shards), _COPIES_AT_ONCE)):
+                sent = run.take(rows[entries[some]]).append_column("shard", pa.array(shards[some]))
+                yield sent.append_column("lane", pa.array(lanes[cells[entries[some]]]))
+
+    sent = queries.mapInArrow(copy, queries.schema.toNullable().add("shard", "long").add("lane", "long"))
+    return sent.withColumn("lane", F.pmod(F.xxhash64("query_id"), F.greatest("lane", F.lit(1))))
+
+
+def _copies(trees: DataFrame, lanes: np.ndarray, shards: range) -> DataFrame:
+    """The trees of ``shards``, once for each ``lane`` of their cells."""
+    wanted = F.col("cell").isin(np.flatnonzero(lanes).tolist()) & F.col("shard").between(shards[0], shards[-1])
+    own = F.expr(f"array({', '.join(map(str, lanes))})[int(cell)]")
+    return trees.where(wanted).withColumn("lane", F.explode(F.sequence(F.lit(0).cast("bigint"), own - 1)))
