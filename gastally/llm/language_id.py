@@ -1,8 +1,11 @@
-"""Identify the languages of texts, including texts that switch between several.
+"""Identify the languages of texts, including texts that switch between several or are in none that was learned.
 
 A word's script narrows its candidates to the languages that are written in it. Among those, a naive
 Bayes model of character n-grams scores the word. The Viterbi algorithm then labels all words of a text
 so that the sum of their scores, less a penalty for each switch of language, is highest.
+
+A second such pass marks the runs of words that are in none of them as ``und``: other languages, noise and encoded
+data. These have far more n-grams that are rare in their best language than its own training text has.
 """
 
 from __future__ import annotations
@@ -10,7 +13,6 @@ from __future__ import annotations
 from collections import defaultdict
 from collections.abc import Collection, Iterable, Iterator
 from dataclasses import dataclass
-from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -19,47 +21,22 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gastally.llm.arrays import expand_ranges, lists_by_owner, offsets, range_sums, run_starts
+from gastally.llm.arrays import lists_by_owner, offsets, range_sums, run_starts
 from gastally.llm.frames import spare_name
-from gastally.llm.text import NON_LETTERS, SPAN_FIELDS, code_points, ngram_buckets, slices, split_words
+from gastally.llm.scripts import MARK, SCRIPTS, script_table, split_at_scripts
+from gastally.llm.text import SPAN_FIELDS, code_points, ngram_buckets, rare_ngrams, slices
+from gastally.llm.viterbi import viterbi
 
 UNDETERMINED = "und"
-# Bounds the model, which is broadcast, at 128 MB.
+# Bounds the model, which is broadcast, at 170 MB.
 MAX_LANGUAGES = 256
 
-# The Unicode blocks of each script. A word that mixes scripts counts toward the one listed last, so
-# that kana mark a word as Japanese whatever Han characters it has. All other letters share one script.
-_SCRIPT_BLOCKS = {
-    "Latin": [(0x0041, 0x02FF), (0x1E00, 0x1EFF), (0xFB00, 0xFB06), (0xFF21, 0xFF5A)],
-    "Greek": [(0x0370, 0x03FF), (0x1F00, 0x1FFF)],
-    "Cyrillic": [(0x0400, 0x052F)],
-    "Armenian": [(0x0530, 0x058F)],
-    "Hebrew": [(0x0590, 0x05FF)],
-    "Arabic": [(0x0600, 0x06FF), (0x0750, 0x077F), (0xFB50, 0xFDFF), (0xFE70, 0xFEFF)],
-    "Devanagari": [(0x0900, 0x097F)],
-    "Bengali": [(0x0980, 0x09FF)],
-    "Gurmukhi": [(0x0A00, 0x0A7F)],
-    "Gujarati": [(0x0A80, 0x0AFF)],
-    "Tamil": [(0x0B80, 0x0BFF)],
-    "Telugu": [(0x0C00, 0x0C7F)],
-    "Kannada": [(0x0C80, 0x0CFF)],
-    "Malayalam": [(0x0D00, 0x0D7F)],
-    "Thai": [(0x0E00, 0x0E7F)],
-    "Myanmar": [(0x1000, 0x109F)],
-    "Georgian": [(0x10A0, 0x10FF)],
-    "Ethiopic": [(0x1200, 0x139F)],
-    "Khmer": [(0x1780, 0x17FF)],
-    "Han": [(0x3400, 0x9FFF), (0xF900, 0xFAFF), (0x20000, 0x323AF)],
-    "Kana": [(0x3040, 0x30FF), (0xFF66, 0xFF9F)],
-    "Hangul": [(0x1100, 0x11FF), (0x3130, 0x318F), (0xAC00, 0xD7FF)],
-}
-_NO_LETTER, _OTHER_SCRIPT, _FIRST_SCRIPT = range(3)
-_SCRIPTS = _FIRST_SCRIPT + len(_SCRIPT_BLOCKS)
-
-_ORDERS = (1, 2, 3, 4)
-_BITS = 17
+ORDERS = (1, 2, 3, 4)
+BITS = 17
 # The share of each language's n-gram distribution that is taken from the mean of all languages.
 _SMOOTHING = 0.02
+# Foreign text is taken to have this share of rare n-grams on top of a language's own.
+_FOREIGN_SHARE = 0.2
 _RESULT = f"struct<lang: string, score: double, spans: array<struct<lang: string, {SPAN_FIELDS}>>>"
 
 
@@ -71,17 +48,22 @@ class LanguageIdentifier:
     """By hashed n-gram and language."""
     writes: np.ndarray
     """By script and language: whether the language is written in the script."""
+    is_rare: np.ndarray
+    """By hashed n-gram and language."""
+    rare_shares: np.ndarray
+    """By language: the share of rare n-grams to expect in a new text."""
 
     def identify(self, docs: DataFrame, switch_penalty: float = 12.0) -> DataFrame:
         """For each row of ``docs`` (doc_id, text): doc_id, lang, score and spans.
 
-        ``spans`` cuts the words into runs of one language, with half-open word and UTF-8 byte offsets.
-        ``lang`` is the language with the most letters. ``score``, from 0 to 1, is the share of all letters that
-        lie in its spans and scripts, times its probability against the other languages on those words.
+        A word ends at any non-letter and where the script changes. ``spans`` cuts the words into runs of one
+        language or ``und``, with half-open word and UTF-8 byte offsets. ``lang`` is the learned language with the
+        most letters in its spans or, if none has any, the nearest. ``score``, from 0 to 1, is the share of all
+        letters that lie in its spans and scripts, times its probability against the other languages on those words.
 
         A text that is null or has no letter is ``und``, with score 0 and no spans; so is every text if no
         language was learned. Every row is judged on its own, so repeated rows and null ids come back as they
-        are. Other columns are ignored, and no rows give no rows.
+        are. A text of any length is labelled to its end. Other columns are ignored, and no rows give no rows.
         """
         labelled = docs.select("doc_id", self._label(docs.sparkSession, switch_penalty).alias("language"))
         return labelled.select("doc_id", "language.*")
@@ -100,13 +82,14 @@ class LanguageIdentifier:
         return docs.withColumn(name, self._label(docs.sparkSession, switch_penalty)).where(accepted).drop(name)
 
     def _label(self, spark: SparkSession, penalty: float) -> Column:
-        model = spark.sparkContext.broadcast((self.languages, self.log_probabilities, self.writes))
+        model = spark.sparkContext.broadcast((vars(self), script_table()))
         # The memory for a run of texts grows with the number of languages.
-        run_bytes = (16 << 20) // (8 + len(self.languages))
+        run_bytes = (12 << 20) // (8 + len(self.languages))
 
         @F.arrow_udf(_RESULT)
         def label_languages(texts: pa.Array) -> pa.Array:
-            return pa.concat_arrays([_label(texts[run], *model.value, penalty) for run in slices(texts, run_bytes)])
+            own, scripts = LanguageIdentifier(**model.value[0]), model.value[1]
+            return pa.concat_arrays([_label(texts[run], own, scripts, penalty) for run in slices(texts, run_bytes)])
 
         # Keeps Spark from copying the call into a filter on its result, which would label everything twice.
         return label_languages.asNondeterministic()("text")
@@ -116,12 +99,13 @@ def train_language_identifier(docs: DataFrame, min_script_share: float = 0.05) -
     """Learn from all rows of ``docs`` (text, lang), repeats included, whose ``lang`` is neither null nor ``und``.
 
     A language is written in the scripts that hold at least ``min_script_share`` of its letters. One whose
-    texts have no letters is not learned.
+    texts have no letters is not learned. More than ``MAX_LANGUAGES`` are an error.
     """
     examples = docs.where(F.col("lang") != UNDETERMINED).select("text", "lang")
     if examples.select("lang").distinct().count() > MAX_LANGUAGES:
         raise ValueError(f"A model holds at most {MAX_LANGUAGES} languages.")
-    counted = examples.mapInArrow(_count_features, "lang string, feature bigint, count double")
+    scripts, schema = script_table(), "lang string, feature bigint, count double"
+    counted = examples.mapInArrow(lambda batches: _count_features(batches, scripts), schema)
     counted = counted.groupBy("lang", "feature").agg(F.sum("count").alias("count"))
     rows = counted.groupBy("lang").agg(
         F.collect_list(F.struct("feature", "count")).alias("cells"), F.sum("count").alias("all")
@@ -129,13 +113,14 @@ def train_language_identifier(docs: DataFrame, min_script_share: float = 0.05) -
     rows = rows.toArrow().sort_by([("all", "descending"), ("lang", "ascending")])
 
     # Without languages, one empty column keeps the arrays usable.
-    counts = np.zeros((_SCRIPTS + (1 << _BITS), max(len(rows), 1)), np.float32)
+    counts = np.zeros((SCRIPTS + (1 << BITS), max(len(rows), 1)), np.float32)
     for language, cells in enumerate(rows["cells"]):
         counts[cells.values.field("feature").to_numpy(), language] = cells.values.field("count").to_numpy()
-    letters, ngrams = (part / np.maximum(part.sum(axis=0, dtype=float), 1) for part in np.split(counts, [_SCRIPTS]))
+    letters, ngrams = (part / np.maximum(part.sum(axis=0, dtype=float), 1) for part in np.split(counts, [SCRIPTS]))
     background = ngrams.mean(axis=1, keepdims=True) + 1 / len(ngrams)
     smoothed = np.log((1 - _SMOOTHING) * ngrams + _SMOOTHING * background).astype(np.float32)
-    return LanguageIdentifier(rows["lang"].to_pylist(), smoothed, letters >= min_script_share)
+    is_rare, rare_shares = (np.stack(part, axis=-1) for part in zip(*map(rare_ngrams, counts[SCRIPTS:].T)))
+    return LanguageIdentifier(rows["lang"].to_pylist(), smoothed, letters >= min_script_share, is_rare, rare_shares)
 
 
 class _Spelling(NamedTuple):
@@ -147,97 +132,74 @@ class _Spelling(NamedTuple):
     bounds: np.ndarray
 
     @classmethod
-    def of(cls, vocabulary: pa.Array) -> _Spelling:
-        script_of = np.full(0x110000, _OTHER_SCRIPT, np.int8)
-        for script, blocks in enumerate(_SCRIPT_BLOCKS.values(), _FIRST_SCRIPT):
-            for first, last in blocks:
-                script_of[first : last + 1] = script
+    def of(cls, vocabulary: pa.Array, script_of: np.ndarray) -> _Spelling:
         characters, bounds = code_points(vocabulary)
-        is_letter = np.strings.isalpha(characters.view("<U1"))
-        scripts = np.maximum.reduceat(np.where(is_letter, script_of[characters], _NO_LETTER), bounds[:-1])
-        return cls(range_sums(is_letter, bounds), scripts, *ngram_buckets(characters, bounds, _ORDERS, _BITS))
+        kinds = script_of[characters]
+        scripts = np.maximum.reduceat(kinds, bounds[:-1])
+        return cls(range_sums(kinds > MARK, bounds), scripts, *ngram_buckets(characters, bounds, ORDERS, BITS))
 
 
-def _count_features(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _count_features(batches: Iterable[pa.RecordBatch], scripts: np.ndarray) -> Iterator[pa.RecordBatch]:
     """Each language's letters per script, followed by its n-grams per bucket."""
-    totals = defaultdict(lambda: np.zeros(_SCRIPTS + (1 << _BITS)))
+    totals = defaultdict(lambda: np.zeros(SCRIPTS + (1 << BITS)))
     for batch in batches:
         for language in batch["lang"].unique().to_pylist():
             texts = batch["text"].filter(pc.equal(batch["lang"], language))
             for run in slices(texts, 1 << 20):
-                words = split_words(texts[run], NON_LETTERS)
-                spelling = _Spelling.of(words.vocabulary)
-                uses = np.bincount(words.ids) * (spelling.letters > 0)
+                words = split_at_scripts(texts[run], scripts)
+                spelling, uses = _Spelling.of(words.vocabulary, scripts), np.bincount(words.ids)
                 np.add.at(totals[language], spelling.scripts, uses * spelling.letters)
-                totals[language][_SCRIPTS:] += np.bincount(
-                    spelling.ngrams, uses.repeat(np.diff(spelling.bounds)), 1 << _BITS
+                totals[language][SCRIPTS:] += np.bincount(
+                    spelling.ngrams, uses.repeat(np.diff(spelling.bounds)), 1 << BITS
                 )
     for language, counts in totals.items():
         seen = np.flatnonzero(counts)
         yield pa.record_batch({"lang": pa.repeat(language, len(seen)), "feature": seen, "count": counts[seen]})
 
 
-def viterbi(scores: np.ndarray, words: np.ndarray, bounds: np.ndarray, penalty: float) -> np.ndarray:
-    """The best language for each of ``words``, which index the rows of ``scores`` and are cut into texts by ``bounds``.
-
-    All texts advance together, one word per step, and are sorted so that those still running come first.
-    """
-    lengths = np.diff(bounds)
-    running = len(lengths) - np.cumsum(np.bincount(lengths))[:-1]
-    step, text = expand_ranges(np.zeros_like(running), running)
-    places = bounds[np.argsort(-lengths)][text] + step
-    steps = list(pairwise(offsets(running).tolist()))
-
-    paths = scores[words[places]]
-    for (before, _), (start, stop) in pairwise(steps):
-        previous = paths[before : before + stop - start]
-        previous -= previous.max(axis=1, keepdims=True)
-        paths[start:stop] += np.maximum(previous, -penalty)
-
-    # A word keeps the next word's language unless that trails the best one by more than a switch costs.
-    labels = paths.argmax(axis=1)
-    stays, rows = paths >= -penalty, np.arange(len(paths))
-    for (start, stop), (before, _) in pairwise(reversed(steps)):
-        previous, following = slice(before, before + stop - start), labels[start:stop]
-        np.copyto(labels[previous], following, where=stays[rows[previous], following])
-    in_text_order = np.empty_like(labels)
-    in_text_order[places] = labels
-    return in_text_order
-
-
-def _label(
-    texts: pa.Array, languages: list[str], log_probabilities: np.ndarray, writes: np.ndarray, penalty: float
-) -> pa.StructArray:
-    words = split_words(texts, NON_LETTERS)
-    spelling = _Spelling.of(words.vocabulary)
+def _word_scores(spelling: _Spelling, model: LanguageIdentifier) -> tuple[np.ndarray, np.ndarray]:
+    """By word: the log-likelihood of each language, and those of its best language and of foreign text."""
     # The orders overlap, so their evidence is averaged rather than added.
-    scores = range_sums(log_probabilities[spelling.ngrams], spelling.bounds) / len(_ORDERS)
-    scores = (scores - scores.max(axis=1, keepdims=True)).astype(np.float32)
-    candidates = writes[spelling.scripts]
-    scores[~candidates] = -np.inf
-    # A word in no learned script says nothing, and follows its neighbours.
-    telling = candidates.any(axis=1)
-    scores[~telling] = 0
-    labels = viterbi(scores, words.ids, words.bounds, penalty)
-
-    count, width = len(texts), writes.shape[1]
-    owners = np.repeat(np.arange(count), np.diff(words.bounds))
-    all_letters = np.bincount(owners, spelling.letters[words.ids], count)
-    letters = np.bincount(owners * width + labels, (spelling.letters * telling)[words.ids], count * width)
-    main, main_letters = letters.reshape(count, width).argmax(axis=1), letters.reshape(count, width).max(axis=1)
+    scores = range_sums(model.log_probabilities[spelling.ngrams], spelling.bounds) / len(ORDERS)
+    candidates = model.writes[spelling.scripts]
+    scores = np.where(candidates, scores - scores.max(axis=1, keepdims=True), -np.inf)
+    # A word in no learned script says nothing about which language it is, and follows its neighbours.
+    scores[~candidates.any(axis=1)] = 0
+
+    best, sizes = scores.argmax(axis=1), np.diff(spelling.bounds)
+    rare = range_sums(model.is_rare[spelling.ngrams, np.repeat(best, sizes)], spelling.bounds)
+    per_rare = np.log(1 - _FOREIGN_SHARE + _FOREIGN_SHARE / model.rare_shares[best])
+    foreign = (rare * per_rare + (sizes - rare) * np.log(1 - _FOREIGN_SHARE)) / len(ORDERS)
+    return scores.astype(np.float32), np.column_stack([np.zeros_like(foreign), foreign]).astype(np.float32)
+
+
+def _label(texts: pa.Array, model: LanguageIdentifier, scripts: np.ndarray, penalty: float) -> pa.StructArray:
+    words = split_at_scripts(texts, scripts)
+    spelling = _Spelling.of(words.vocabulary, scripts)
+    scores, fits = _word_scores(spelling, model)
+    labels, is_foreign = (viterbi(table, words.ids, words.bounds, penalty) for table in (scores, fits))
+
+    count, width = len(texts), scores.shape[1]
+    rows, owners = np.arange(count), np.repeat(np.arange(count), np.diff(words.bounds))
+    unexplained = is_foreign | ~model.writes[spelling.scripts].any(axis=1)[words.ids]
+    cells = (unexplained * count + owners) * width + labels
+    letters, others = np.bincount(cells, spelling.letters[words.ids], 2 * count * width).reshape(2, count, width)
+    all_letters = (letters + others).sum(axis=1)
+    main = np.where(letters.any(axis=1, keepdims=True), letters, others).argmax(axis=1)
+    labels = np.where(is_foreign, len(model.languages), labels)
     in_main = labels == main[owners]
     evidence = range_sums(scores[words.ids[in_main]], offsets(in_main)[words.bounds])
-    certainty = np.exp(evidence[np.arange(count), main] - np.logaddexp.reduce(evidence, axis=1))
+    certainty = np.exp(evidence[rows, main] - np.logaddexp.reduce(evidence, axis=1))
 
-    names = pa.array([*languages, UNDETERMINED])
-    determined = (all_letters > 0) & bool(languages)
+    names = pa.array([*model.languages, UNDETERMINED])
+    determined = (all_letters > 0) & bool(model.languages)
     opens = run_starts(labels) | run_starts(owners)
     firsts, lasts = (np.flatnonzero(edge & determined[owners]) for edge in (opens, np.roll(opens, -1)))
     spans = pa.record_batch({"lang": names.take(labels[firsts])} | words.spans(firsts, lasts + 1))
     return pa.record_batch(
         {
-            "lang": names.take(np.where(determined, main, len(languages))),
-            "score": main_letters / np.maximum(all_letters, 1) * certainty,
+            "lang": names.take(np.where(determined, main, len(model.languages))),
+            "score": letters[rows, main] / np.maximum(all_letters, 1) * certainty,
             "spans": lists_by_owner(spans.to_struct_array(), owners[firsts], count),
         }
     ).to_struct_array()

@@ -14,7 +14,6 @@ from gastally.llm.arrays import offsets
 # Sets of bytes that end a word. Bytes beyond ASCII never do.
 WHITESPACE = b" \t\n\v\f\r"
 NON_ALPHANUMERICS = bytes(byte for byte in range(128) if not chr(byte).isalnum())
-NON_LETTERS = bytes(byte for byte in range(128) if not chr(byte).isalpha())
 
 
 class Words(NamedTuple):
@@ -102,3 +101,14 @@ def ngram_buckets(
             buckets[:, orders.index(order)] = hashes >> (32 - bits)
     fits = remaining[:, None] >= np.array(orders)
     return buckets[fits], offsets(fits.sum(axis=1))[bounds]
+
+
+def rare_ngrams(counts: np.ndarray, tail: float = 0.02) -> tuple[np.ndarray, float]:
+    """Which buckets are the least frequent ones, that together hold at most ``tail`` of all ``counts``.
+
+    Also the share of a new text's n-grams to expect in them, found by leaving out each counted one in turn.
+    """
+    values, buckets = np.unique(counts, return_counts=True)
+    held = values.astype(float) * buckets
+    most = values[np.cumsum(held) <= tail * held.sum()].max(initial=0)
+    return counts <= most, (held[values <= most + 1].sum() + 1) / (held.sum() + 2)

@@ -1,11 +1,19 @@
+import base64
+import random
+import time
+from collections import Counter
+from functools import cache
 from itertools import pairwise, product
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from gastally.llm import queries
 from gastally.llm.arrays import offsets
-from gastally.llm.language_id import train_language_identifier, viterbi
+from gastally.llm.language_id import BITS, MAX_LANGUAGES, ORDERS, train_language_identifier
+from gastally.llm.text import code_points, ngram_buckets
+from gastally.llm.viterbi import viterbi
 from tests.llm.corpus import ODD_TEXTS, SYLLABLES, documents, frame, in_fold, prose, with_clashes
 
 
@@ -28,13 +36,14 @@ def test_held_out_sample_documents_are_identified(spark, corpus_dir, table):
     assert np.mean([row.lang_pred == truth[row.doc_id] for row in rows if row.held_out]) >= 0.97
 
 
-@pytest.mark.parametrize("penalty", [0, 0.7, 3])
-def test_viterbi_finds_the_best_of_all_labellings(penalty):
+@pytest.mark.parametrize("block", [1, 2, 512])
+@pytest.mark.parametrize("penalty", [0, 0.7, 3, 100])
+def test_viterbi_finds_the_best_of_all_labellings(penalty, block):
     draw = np.random.default_rng(8)
     bounds = offsets(np.array([3, 0, 7, 1, 7, 5, 0]))
     scores, words = draw.normal(size=(9, 3)), draw.integers(0, 9, bounds[-1])
     scores[0, 1] = scores[1, :2] = -np.inf
-    labels = viterbi(scores, words, bounds, penalty)
+    labels = viterbi(scores, words, bounds, penalty, block)
 
     def worth(own, path):
         return scores[own, list(path)].sum() - penalty * sum(a != b for a, b in pairwise(path))
@@ -44,6 +53,106 @@ def test_viterbi_finds_the_best_of_all_labellings(penalty):
         assert worth(words[start:stop], labels[start:stop]) == pytest.approx(best)
 
 
+def test_one_long_text_costs_about_as_much_as_its_words_in_short_ones():
+    draw = np.random.default_rng(9)
+    scores, words = 3 * draw.normal(size=(1_000, 5)), draw.integers(0, 1_000, 1_000_000)
+
+    def seconds(bounds):
+        started = time.process_time()
+        viterbi(scores, words, np.array(bounds), 12)
+        return time.process_time() - started
+
+    assert seconds([0, len(words)]) <= 5 * seconds(range(0, len(words) + 1, 400))
+
+
+def test_predictions_and_scores_equal_brute_force_and_ignore_held_out_labels(spark, tmp_path):
+    draw, languages = random.Random(4), ["sv", "ka"]
+    pool = [*prose(1, 9, "ka").split(), *prose(1, 9, "sv").split(), "xyzzyqxwvq", "qwhxpqpwxy"]
+    rows = [
+        (i, " ".join(draw.choices(pool, k=6)), "wrong") if in_fold(i, 5) else (i, prose(i, 30, lang), lang)
+        for i, lang in enumerate(languages * 60)
+    ]
+    frame(spark, rows, "doc_id bigint, text string, lang string").write.parquet(f"{tmp_path}/documents.parquet")
+    found = {row.doc_id: row for row in queries.document_languages(spark, str(tmp_path)).collect()}
+
+    @cache
+    def ngrams(word):
+        return ngram_buckets(*code_points(pa.array([word])), ORDERS, BITS)[0].tolist()
+
+    taught = [" ".join(text for _, text, own in rows if own == lang).split() for lang in languages]
+    counts = [Counter(n for word in words for n in ngrams(word)) for words in taught]
+
+    def mass(own, most):
+        return sum(count for count in own.values() if count <= most)
+
+    limits = [max(most for most in {0, *own.values()} if mass(own, most) <= 0.02 * own.total()) for own in counts]
+
+    @cache
+    def scores(word):
+        shares = np.array([[own[n] / own.total() for own in counts] for n in ngrams(word)])
+        fits = np.log(0.98 * shares + 0.02 * (shares.mean(axis=1, keepdims=True) + 2.0**-BITS)).sum(axis=0)
+        own, most = counts[fits.argmax()], limits[fits.argmax()]
+        usual = (mass(own, most + 1) + 1) / (own.total() + 2)
+        foreign = sum(np.log((0.2 + 0.8 * usual) / usual if own[n] <= most else 0.8) for n in ngrams(word))
+        return np.array([*fits, 0, foreign]) / 4
+
+    def best_path(table):
+        paths = np.array(list(product(range(2), repeat=len(table))))
+        return paths[(table[range(len(table)), paths].sum(axis=1) - 12 * (np.diff(paths) != 0).sum(axis=1)).argmax()]
+
+    for doc_id, words in ((i, text.split()) for i, text, _ in rows if in_fold(i, 5)):
+        table, lengths = np.array(list(map(scores, words))), np.array(list(map(len, words)))
+        path, fits = best_path(table[:, :2]), best_path(table[:, 2:]) == 0
+        main = np.bincount(path, lengths * fits if fits.any() else lengths, 2).argmax()
+        odds = np.exp(table[fits & (path == main), :2].sum(axis=0))
+        score = lengths[fits & (path == main)].sum() / lengths.sum() * odds[main] / odds.sum()
+        assert found[doc_id][2:4] == (languages[main], pytest.approx(score, abs=1e-5))
+
+
+def test_equally_likely_languages_go_by_their_amount_of_text_and_then_by_name(spark):
+    text = prose(1, 300)
+    for names, winner in ((["b", "a"], "a"), (["b", "a", "b"], "b")):
+        twins = train_language_identifier(documents(spark, [text] * len(names), names))
+        assert twins.identify(documents(spark, [text])).first()[1:3] == (winner, pytest.approx(0.5))
+
+
+def test_unlearned_languages_noise_and_encoded_data_are_rejected(spark, corpus_dir, table):
+    # These texts are made up for the test.
+    foreign = [
+        "Hyvää huomenta, tänään järvellä on kaunis päivä ja menemme yhdessä kalastamaan ystävien kanssa.",
+        "Habari za asubuhi, leo tunakwenda sokoni kununua matunda na mboga kwa ajili ya familia yetu.",
+        "asdfghjkl qwertzuiop yxcvbnm sdfkjh wqeiur mnbvxc lkjhgf poiuzt",
+        base64.b64encode(random.Random(1).randbytes(300)).decode(),
+    ]
+    known = table("documents", "text")[1][0]
+    sample = train_language_identifier(queries.read_table(spark, corpus_dir, "documents"))
+    docs = documents(spark, [*foreign, f"{known} {foreign[0]}"])
+    *rejected, mixed = sample.identify(docs).collect()
+    assert all(row.lang in sample.languages and row.score < 0.1 for row in rejected)
+    assert mixed.spans[-1].lang == "und"
+    assert [row.doc_id for row in sample.keep_identified(docs).collect()] == [len(foreign)]
+
+
+def test_words_end_at_any_non_letter_and_where_the_script_changes(spark):
+    taught = {"cmn": "我们使用，处理数据。", "eng": "Spark configuration", "hin": "हिन्दी भाषा", "jpn": "日本語です"}
+    model = train_language_identifier(documents(spark, list(taught.values()) * 3, list(taught)))
+    text = "我们使用Spark，configuration处理数据«हिन्दी»日本語です"
+    spans = model.identify(documents(spark, [text])).first().spans
+    assert [(one.lang, one.stop_word, text.encode()[one.start_byte : one.stop_byte].decode()) for one in spans] == [
+        ("cmn", 1, "我们使用"),
+        ("eng", 3, "Spark，configuration"),
+        ("cmn", 4, "处理数据"),
+        ("hin", 5, "हिन्दी"),
+        ("jpn", 6, "日本語です"),
+    ]
+
+
+def test_too_many_languages_are_an_error(spark):
+    names = [str(number) for number in range(MAX_LANGUAGES + 1)]
+    with pytest.raises(ValueError, match="at most 256"):
+        train_language_identifier(documents(spark, names, names))
+
+
 def test_a_mixed_text_is_cut_into_spans_to_its_very_end(spark, identifier):
     parts = [
         (language, prose(9, words, language)) for language, words in [("sv", 40), ("ka", 30_000), ("zh", 1), ("sv", 20)]
