@@ -1,6 +1,6 @@
 """Score the quality of documents from their own text and from the site that they come from.
 
-A logistic regression on statistics of the text gives each document a probability of being good. These
+A logistic regression on the text's wording and layout gives each document a probability of being good. These
 are taken to vary around a mean per path, which varies around a mean per host, which varies around the
 corpus's mean. The three variances are estimated from the corpus itself by the method of moments
 (empirical Bayes, as in Jewell's hierarchical credibility model), and decide how far a sparse path is
@@ -12,15 +12,20 @@ Sites are only ever aggregated and joined back, so one of them may hold any shar
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
+from functools import partial
 
+import numpy as np
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gastally.functions.joins import join_skewed
 from gastally.llm.frames import once_per_id
-from gastally.llm.linear import fit_logistic
+from gastally.llm.linear import fit_logistic, labelled_examples
+from gastally.llm.wording import Wording, count_ngrams
+from gastally.session import run_together
 from gastally.storage import Scratch
 
 # What is counted per character of a text, and what per word.
@@ -34,14 +39,17 @@ _WORD_KINDS = {
     "sentence_ends": r"\.(?!\S)",
     "stutters": r"(?<!\S)(\S++)(?=\s++\1(?!\S))",
 }
+# Those, two shares of repeats, three sizes, and two statistics of the wording.
+_FEATURES = len(_CHARACTER_KINDS) + len(_WORD_KINDS) + 7
 _URL = r"^(?:[a-z][a-z0-9+.-]*:(?=//))?(?://)?(?:[^/?#@]*@)?(?:www\.)?([^/?#:]*)[^/?#]*(?:/([^/?#]*)/)?"
-# Keeps a site's record from overruling every possible text.
-_SUREST_PRIOR = 0.99
 
 
 @dataclass(frozen=True)
 class Spread:
-    """The corpus's mean probability, and its variance between hosts, a host's paths and a path's documents."""
+    """The corpus's mean probability, and its variance between hosts, a host's paths and a path's documents.
+
+    The mean counts one more good and one more poor document, so it is never 0 or 1.
+    """
 
     mean: float
     hosts: float
@@ -54,47 +62,73 @@ def site_of(url: Column) -> tuple[Column, Column]:
     return F.regexp_extract(F.lower(url), _URL, 1), F.regexp_extract(F.lower(url), _URL, 2)
 
 
-def score_quality(
-    docs: DataFrame, labels: DataFrame, penalty: float = 0.01, site: tuple[Column, Column] | None = None
-) -> DataFrame:
-    """Score ``docs`` (doc_id, url, text), learning from all ``labels`` (doc_id, quality: 1 good, 0 poor).
-
-    Returns doc_id, host, path, text_score (the classifier alone), host_prior, path_prior, score and
-    ``predicted``, 1 from a score of 0.5. Host and path are the ``site_of`` the URL. A corpus without URLs
-    gives as ``site`` any two levels of origin instead, such as publisher and series.
-
-    A null text, URL, host or path counts as empty. Rows without an id take no part, and a
-    repeated id counts once, as poor if any label says so. Null labels and other columns are ignored. Without
-    labels of both kinds every text gets the smoothed share of good labels. No rows give no rows.
+@dataclass(frozen=True)
+class QualityModel:
+    wording: Wording
+    weights: np.ndarray
+    """Those of the layout's statistics, then those of the wording's."""
+    intercept: float
+    trained_odds: float
+    """The odds of a good text among the examples."""
+
+    def score(self, docs: DataFrame, site: tuple[Column, Column] | None = None) -> DataFrame:
+        """Score ``docs`` (doc_id, url, text), which need not be the corpus that the model was trained on.
+
+        Returns doc_id, host, path, text_score (the classifier alone), host_prior, path_prior, score and
+        ``predicted``, 1 from a score of 0.5. Host and path are the ``site_of`` the URL. A corpus without URLs
+        gives as ``site`` any two levels of origin instead, such as publisher and series.
+
+        A null text, URL, host or path counts as empty, and a text of any length is read to its end. Rows without
+        an id take no part, a repeated id counts once, other columns are ignored, and no rows give no rows.
+        """
+        host, path = (F.coalesce(level.cast("string"), F.lit("")) for level in site or site_of(F.col("url")))
+        described = _with_layout(docs.select("doc_id", host.alias("host"), path.alias("path"), "text"))
+        features = F.concat("layout", self.wording.features(F.col("text")))
+        terms = F.zip_with(features, F.lit(self.weights.tolist()), lambda value, weight: value * weight)
+        margin = F.aggregate(terms, F.lit(self.intercept), lambda total, term: total + term).alias("margin")
+        judged = once_per_id(described, "doc_id", F.xxhash64("host", "path", "text"), "doc_id", "host", "path", margin)
+        judged = Scratch(docs.sparkSession).stage(judged.withColumn("text_score", _logistic(F.col("margin"))), "judged")
+
+        score = _logistic(F.col("margin") - math.log(self.trained_odds) + F.log("path_odds"))
+        scored = with_site_priors(judged).withColumn("score", score).drop("margin", "path_odds")
+        return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
+
+
+def train_quality(
+    docs: DataFrame, labels: DataFrame, max_examples: int = 500_000, penalty: float = 0.01
+) -> QualityModel:
+    """Learn from at most ``max_examples`` of ``docs`` (doc_id, text) with ``labels`` (doc_id, quality: 1 good, 0 poor).
+
+    Labels seldom cover noise that is laid out like prose, so each good example also counts as a poor one with its
+    letters garbled. Null ids and labels are ignored, and a repeated id counts once, as poor if any label says so.
+    Without labels of both kinds every text gets the smoothed share of good labels.
     """
-    scratch = Scratch(docs.sparkSession)
-    host, path = (F.coalesce(level.cast("string"), F.lit("")) for level in site or site_of(F.col("url")))
-    sited = docs.select("doc_id", host.alias("host"), path.alias("path"), "text")
-    described, width = _with_statistics(sited)
-    described = once_per_id(
-        described, "doc_id", F.xxhash64("host", "path", "text"), "doc_id", "host", "path", "features"
-    )
-    described = scratch.stage(described, "statistics")
-
-    marks = labels.select("doc_id", F.col("quality").cast("int")).where("quality IN (0, 1)")
-    examples = described.join(marks.groupBy("doc_id").agg(F.min("quality").alias("label")), "doc_id")
-    examples = scratch.stage(examples.select(array_to_vector("features").alias("features"), "label"), "examples")
-    weights, intercept = fit_logistic(examples, width, penalty)
-    trained_prior = examples.agg((F.count_if(F.col("label") == 1) + 1) / (F.count("*") + 2)).first()[0]
-
-    margin = sum((F.col("features")[index] * weight for index, weight in enumerate(weights.tolist())), F.lit(intercept))
-    judged = described.select("doc_id", "host", "path", margin.alias("margin"), _logistic(margin).alias("text_score"))
-    prior = F.greatest(F.lit(1 - _SUREST_PRIOR), F.least(F.lit(_SUREST_PRIOR), "path_prior"))
-    score = _logistic(F.col("margin") - _log_odds(F.lit(trained_prior)) + _log_odds(prior))
-    scored = with_site_priors(judged).withColumn("score", score).drop("margin")
-    return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
+    with Scratch(docs.sparkSession) as scratch:
+        examples = scratch.stage(labelled_examples(docs, labels, "quality", F.min, max_examples), "examples")
+        poor, good = examples.agg(*(F.count_if(F.col("label") == label) for label in (0, 1))).first()
+        # A text looks far more like its class to counts that include it, so each half is judged by the other's.
+        halves = [examples.where(F.pmod(F.xxhash64("text"), F.lit(2)) == half) for half in (0, 1)]
+        counts = run_together(partial(count_ngrams, half) for half in halves)
+        first, second = (_vectors(half, Wording.of(other), poor > 0) for half, other in zip(halves, reversed(counts)))
+        fitted = fit_logistic(scratch.stage(first.union(second), "vectors"), _FEATURES, penalty)
+    return QualityModel(Wording.of(sum(counts)), *fitted, (good + 1) / (poor + 1))
+
+
+def _vectors(examples: DataFrame, wording: Wording, with_garbled: bool) -> DataFrame:
+    """``features`` and ``label`` of each example, and optionally of each good one with its letters garbled."""
+    garbles = (F.col("label") == 1) & F.col("text").rlike(r"\p{L}") & F.lit(with_garbled)
+    garbled = F.when(garbles, wording.features(F.when(garbles, F.col("text")), garbled=True))
+    described = _with_layout(examples).withColumns({"words": wording.features(F.col("text")), "garbled": garbled})
+    both = described.selectExpr("layout", "stack(2, words, label, garbled, 0) AS (words, label)").dropna()
+    return both.select(array_to_vector(F.concat("layout", "words")).alias("features"), "label")
 
 
 def with_site_priors(judged: DataFrame) -> DataFrame:
     """Add what the rest of the corpus predicts for each row of ``judged`` (host, path, text_score; no nulls).
 
     ``host_prior`` is the host's posterior mean given its other paths, and ``path_prior`` the path's
-    given that and its other documents.
+    given that and its other documents; ``path_odds`` is the latter as odds. Each posterior is a beta
+    distribution with positive counts of good and of poor documents, so no site rules out any text.
     """
     scratch = Scratch(judged.sparkSession)
     paths = judged.groupBy("host", "path").agg(
@@ -107,15 +141,22 @@ def with_site_priors(judged: DataFrame) -> DataFrame:
 
     precision = 1 / (spread.paths + spread.documents / F.col("n"))
     hosts = paths.groupBy("host").agg(F.sum(precision).alias("weight"), F.sum(precision * F.col("mean")).alias("total"))
-    shrinkage = 1 / (1 + spread.hosts * (F.col("weight") - precision))
-    host_prior = shrinkage * (spread.mean + spread.hosts * (F.col("total") - precision * F.col("mean")))
+    others = F.col("weight") - precision, F.col("total") - precision * F.col("mean")
+    good, poor = _updated(F.lit(spread.mean), F.lit(1 - spread.mean), *(spread.hosts * one for one in others))
     # How many of the path's own documents that prior is worth, given what is still unknown about the host.
-    strength = spread.documents / F.greatest(spread.paths + shrinkage * spread.hosts, F.lit(1e-30))
-    sites = join_skewed(paths, hosts, ["host"])
-    sites = sites.select("host", "path", "n", "mean", host_prior.alias("host_prior"), strength.alias("strength"))
-    path_prior = F.expr("(strength * host_prior + n * mean - text_score) / (strength + n - 1)")
-    sited = join_skewed(judged, sites, ["host", "path"])
-    return sited.withColumn("path_prior", path_prior).drop("n", "mean", "strength")
+    strength = spread.documents / F.greatest(spread.paths + spread.hosts / (good + poor), F.lit(1e-30))
+    counts = {"host_prior": good, "good": strength * good, "poor": strength * poor}
+    sites = join_skewed(paths, hosts, ["host"]).select(
+        "host", "path", "n", "mean", *((count / (good + poor)).alias(name) for name, count in counts.items())
+    )
+    good, poor = _updated(F.col("good"), F.col("poor"), F.expr("n - 1"), F.expr("n * mean - text_score"))
+    posterior = {"path_prior": good / (good + poor), "path_odds": good / poor}
+    return join_skewed(judged, sites, ["host", "path"]).withColumns(posterior).drop("n", "mean", "good", "poor")
+
+
+def _updated(good: Column, poor: Column, seen: Column, seen_good: Column) -> tuple[Column, Column]:
+    """A beta distribution's counts after more evidence, which only rounding errors can make negative."""
+    return good + F.greatest(seen_good, F.lit(0)), poor + F.greatest(seen - seen_good, F.lit(0))
 
 
 def estimate_spread(paths: DataFrame) -> Spread:
@@ -146,11 +187,12 @@ def estimate_spread(paths: DataFrame) -> Spread:
     of_paths = per(between_paths, sums.n - sums.path_size)
     between_hosts = sums.host_squares - sums.total**2 / sums.n - (sums.hosts - 1) * documents
     between_hosts -= (sums.path_size - sums.n2 / sums.n) * of_paths
-    return Spread(sums.total / sums.n, per(between_hosts, sums.n - sums.host_n2 / sums.n), of_paths, documents)
+    of_hosts = per(between_hosts, sums.n - sums.host_n2 / sums.n)
+    return Spread((sums.total + 1) / (sums.n + 2), of_hosts, of_paths, documents)
 
 
-def _with_statistics(docs: DataFrame) -> tuple[DataFrame, int]:
-    """Add ``features``, an array of statistics of the whole text that suit any language, and tell its length."""
+def _with_layout(docs: DataFrame) -> DataFrame:
+    """Add ``layout``, an array of statistics of the whole text that suit any language."""
     text = F.coalesce("text", F.lit(""))
     parts = {"words": r"\s+", "lines": r"\n"}
     docs = docs.withColumns({name: F.array_remove(F.split(text, gap), "") for name, gap in parts.items()})
@@ -165,12 +207,8 @@ def _with_statistics(docs: DataFrame) -> tuple[DataFrame, int]:
     ]
     sizes = [F.log1p(size) / 10 for size in (words, characters / words, words / lines)]
     features = [*map(F.sqrt, shares), *sizes]
-    return docs.withColumn("features", F.array(*features)).drop(*parts), len(features)
+    return docs.withColumn("layout", F.array(*features)).drop(*parts)
 
 
 def _logistic(margin: Column) -> Column:
     return 1 / (1 + F.exp(-margin))
-
-
-def _log_odds(probability: Column) -> Column:
-    return F.log(probability / (1 - probability))

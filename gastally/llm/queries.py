@@ -11,7 +11,7 @@ from gastally.llm.decontamination import find_contamination
 from gastally.llm.language_id import train_language_identifier
 from gastally.llm.language_model import score_corpus
 from gastally.llm.mixing import Mix, mix_sources, source_names
-from gastally.llm.quality import score_quality
+from gastally.llm.quality import QualityModel, site_of, train_quality
 from gastally.llm.secret_scan import BASE_RULES, find_secrets
 from gastally.llm.sharding import assign_shards, text_digest, text_size
 from gastally.llm.simhash import near_duplicates
@@ -29,6 +29,11 @@ SOURCE_WEIGHTS = (5, 2, 1)
 SHARDS = 8
 TOKENIZER_FILES = ("byte_bpe_50k.json", "piece_bpe_32k.model")
 
+_QUALITY_COLUMNS = ("score", "predicted", "text_score", "host", "path", "host_prior", "path_prior")
+_HIDDEN_MARKUP = r"(?is)<(head|script|style|nav|footer)\b.*?(?:</\1>|\z)|<!--.*?(?:-->|\z)"
+_BLOCK_TAG = r"(?i)</?(?:p|br|div|li|tr|h[1-6])\b[^<>]*>"
+_ENTITIES = {"&lt;": "<", "&gt;": ">", "&quot;": '"', "&nbsp;": " ", "&amp;": "&"}
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
@@ -115,16 +120,27 @@ def balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How likely each document is of good quality, learned from four fifths of the labels.
-
-    The table has no URLs, so the two levels of origin are a document's source and, within that, its language.
-    """
+def standard_quality_model(spark: SparkSession, data_dir: str) -> QualityModel:
+    """The model that is learned from four fifths of the documents' labels."""
     docs, labels = (read_table(spark, data_dir, name) for name in ("documents", "labels"))
-    scored = score_quality(docs, labels.where(~held_out(5)), site=(F.col("source"), F.col("lang")))
-    return scored.select(
-        "doc_id", held_out(5), "score", "predicted", "text_score", "host", "path", "host_prior", "path_prior"
-    )
+    return train_quality(docs, labels.where(~held_out(5)))
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document is of good quality. Its ``source`` is read as an address: a host, and any folder."""
+    docs = read_table(spark, data_dir, "documents")
+    scored = standard_quality_model(spark, data_dir).score(docs, site_of(F.col("source")))
+    return scored.select("doc_id", held_out(5), *_QUALITY_COLUMNS)
+
+
+def page_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each web page is of good quality, by its visible text and by its host and path."""
+    lines = F.regexp_replace(F.regexp_replace("html", _HIDDEN_MARKUP, ""), _BLOCK_TAG, "\n")
+    text = F.regexp_replace(lines, "<[^<>]*>", "")
+    for entity, character in _ENTITIES.items():
+        text = F.replace(text, F.lit(entity), F.lit(character))
+    pages = read_table(spark, data_dir, "pages").select(F.col("page_id").alias("doc_id"), "url", text.alias("text"))
+    return standard_quality_model(spark, data_dir).score(pages).selectExpr("doc_id AS page_id", *_QUALITY_COLUMNS)
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:

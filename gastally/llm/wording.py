@@ -1,0 +1,76 @@
+"""What the words of a text say about its quality, from the character n-grams of good and poor examples."""
+
+from __future__ import annotations
+
+from collections.abc import Iterable, Iterator
+from dataclasses import dataclass
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from gastally.llm.arrays import range_sums, scramble
+from gastally.llm.text import WHITESPACE, code_points, ngram_buckets, rare_ngrams, slices, split_words
+
+ORDERS = (3, 4)
+BITS = 18
+# This many counts, split by the classes' sizes, pull a rare n-gram's ratio toward 0.
+_PSEUDO_COUNTS = 20
+_RUN_BYTES = 1 << 20
+
+
+@dataclass(frozen=True)
+class Wording:
+    values: np.ndarray
+    """By hashed n-gram: the log-ratio of its rates in good and poor text, and whether it is rare in good text."""
+
+    @classmethod
+    def of(cls, counts: np.ndarray) -> Wording:
+        """From the result of ``count_ngrams``."""
+        shares = (counts.sum(axis=1, keepdims=True) + 1) / (counts.sum() + 2)
+        poor, good = np.log(counts / shares + _PSEUDO_COUNTS)
+        return cls(np.column_stack([good - poor, rare_ngrams(counts[1])[0]]).astype(np.float32))
+
+    def features(self, text: Column, garbled: bool = False) -> Column:
+        """The means of ``values`` over all n-grams of the text's words, or of the same words with random letters."""
+
+        @F.arrow_udf("array<double>")
+        def judge_words(texts: pa.Array) -> pa.Array:
+            means = np.concatenate([self._means(texts[run], garbled) for run in slices(texts, _RUN_BYTES)])
+            return pa.FixedSizeListArray.from_arrays(means.ravel(), means.shape[1]).cast(pa.list_(pa.float64()))
+
+        return judge_words(text)
+
+    def _means(self, texts: pa.Array, garbled: bool) -> np.ndarray:
+        words = split_words(texts, WHITESPACE)
+        characters, bounds = code_points(words.vocabulary)
+        ngrams, bounds = ngram_buckets(_garble(characters) if garbled else characters, bounds, ORDERS, BITS)
+        per_word = np.column_stack([range_sums(self.values[ngrams], bounds), np.diff(bounds)])
+        totals = range_sums(per_word[words.ids], words.bounds)
+        return totals[:, :-1] / np.maximum(totals[:, -1:], 1)
+
+
+def count_ngrams(examples: DataFrame) -> np.ndarray:
+    """By label and hashed n-gram: its occurrences in all ``examples`` (text, label: 1 good, 0 poor)."""
+    counted = examples.mapInArrow(_count_ngrams, "cell bigint, count double").groupBy("cell").sum("count").toArrow()
+    return np.bincount(counted[0].to_numpy(), counted[1].to_numpy(), 2 << BITS).reshape(2, -1)
+
+
+def _garble(characters: np.ndarray) -> np.ndarray:
+    """Replace each letter by one that a hash of it and its neighbours picks, so that reruns agree."""
+    own = characters.astype(np.uint64)
+    letters = ord("a") + scramble(np.roll(own, 1) << 42 | own << 21 | np.roll(own, -1)) % 26
+    return np.where(np.strings.isalpha(characters.view("<U1")), letters, own).astype(np.uint32)
+
+
+def _count_ngrams(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    totals = np.zeros((2, 1 << BITS))
+    for batch in batches:
+        for label, own in enumerate(totals):
+            texts = batch["text"].filter(batch["label"].to_numpy() == label)
+            for words in (split_words(texts[run], WHITESPACE) for run in slices(texts, _RUN_BYTES)):
+                ngrams, bounds = ngram_buckets(*code_points(words.vocabulary), ORDERS, BITS)
+                own += np.bincount(ngrams, np.bincount(words.ids).repeat(np.diff(bounds)), 1 << BITS)
+    seen = np.flatnonzero(totals)
+    yield pa.record_batch({"cell": seen, "count": totals.ravel()[seen]})

@@ -1,10 +1,17 @@
+import random
+import re
+from collections import Counter
+from itertools import pairwise
+
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from gastally.llm import queries
-from gastally.llm.quality import estimate_spread, score_quality, with_site_priors
-from tests.llm.corpus import ODD_TEXTS, frame, in_fold, prose, with_clashes
+from gastally.llm import queries, wording
+from gastally.llm.quality import estimate_spread, train_quality, with_site_priors
+from gastally.llm.text import code_points, ngram_buckets
+from tests.llm.corpus import ODD_TEXTS, documents, frame, in_fold, prose, with_clashes
 
 DOCS = "doc_id bigint, url string, text string"
 LABELS = "doc_id bigint, quality int"
@@ -12,6 +19,90 @@ ORIGINS = "doc_id bigint, path string, host int, text string"
 PATHS = "host int, path int, n double, mean double, variance double"
 
 
+def score_quality(docs, labels, site=None):
+    return train_quality(docs, labels).score(docs, site)
+
+
+def spread_of(judged):
+    moments = ("count(*) AS n", "avg(text_score) AS mean", "var_pop(text_score) AS variance")
+    return estimate_spread(judged.groupBy("host", "path").agg(*map(F.expr, moments)))
+
+
+def conditioned(scores, hosts, paths, spread):
+    """Each score's expectation given all others, from the whole covariance matrix."""
+    covariance = (hosts[:, None] == hosts) * (spread.hosts + (paths[:, None] == paths) * spread.paths)
+    precision = np.linalg.inv(covariance + spread.documents * np.eye(len(scores)))
+    return scores - precision @ (scores - spread.mean) / np.diag(precision)
+
+
+def ngrams(text):
+    return ngram_buckets(*code_points(pa.array(text.split())), wording.ORDERS, wording.BITS)[0].tolist()
+
+
+def layout(text):
+    words, lines = text.split(), text.splitlines()
+    kinds = (str.isupper, str.isdigit, "#$%&*+<=>@\\^_`{|}~".__contains__, "!?".__contains__)
+    shares = [sum(map(kind, text)) / len(text) for kind in kinds]
+    shares += [np.mean([word.endswith(".") for word in words]), sum(a == b for a, b in pairwise(words)) / len(words)]
+    shares += [1 - len(set(parts)) / len(parts) for parts in (words, lines)]
+    return [*np.sqrt(shares), *np.log1p([len(words), len(text) / len(words), len(words) / len(lines)]) / 10]
+
+
+def test_features_posteriors_and_scores_equal_brute_force_and_ignore_held_out_labels(spark, tmp_path):
+    draw, sites = random.Random(5), [f"{host}/{path}/" for host in "abcd" for path in "xy"]
+    marks = [int(draw.random() < (1 + i % 8) / 9) for i in range(96)]
+    endings = [["!", "$$", " 7", "\nKa\nKa\n", ".", ""], [".", "\n", "", "", "", "!"]]
+    texts = [" ".join(w + draw.choice(endings[mark]) for w in prose(i, 9).split()) for i, mark in enumerate(marks)]
+    documents(spark, texts, sources=sites).write.parquet(f"{tmp_path}/documents.parquet")
+    labels = [(i, 1 - mark if in_fold(i, 5) else mark) for i, mark in enumerate(marks)]
+    frame(spark, labels, LABELS).write.parquet(f"{tmp_path}/labels.parquet")
+    taught = [(i, mark) for i, mark in labels if not in_fold(i, 5)]
+    model = train_quality(documents(spark, texts), frame(spark, taught, LABELS))
+
+    poor, good = (Counter(n for i, mark in taught if mark == label for n in ngrams(texts[i])) for label in (0, 1))
+    share = (good.total() + 1) / (good.total() + poor.total() + 2)
+    most = max(n for n in {0, *good.values()} if sum(c for c in good.values() if c <= n) <= 0.02 * good.total())
+
+    def margin(text):
+        ratios = [np.log((good[n] / share + 20) / (poor[n] / (1 - share) + 20)) for n in ngrams(text)]
+        rare = [good[n] <= most for n in ngrams(text)]
+        return model.intercept + model.weights @ [*layout(text), np.mean(ratios), np.mean(rare)]
+
+    scored = queries.quality_scores(spark, str(tmp_path))
+    found, odds = scored.orderBy("doc_id").toPandas(), np.exp(list(map(margin, texts)))
+    assert found.text_score.tolist() == pytest.approx(odds / (1 + odds), abs=1e-3)
+    prior = conditioned(*(found[name].to_numpy() for name in ("text_score", "host", "path")), spread_of(scored))
+    assert found.path_prior.tolist() == pytest.approx(prior)
+    goods = sum(mark for _, mark in taught)
+    odds *= prior / (1 - prior) * (len(taught) - goods + 1) / (goods + 1)
+    assert found.score.tolist() == pytest.approx(odds / (1 + odds), abs=1e-3)
+
+
+def test_noise_in_the_layout_of_good_prose_is_poor(spark, corpus_dir, table):
+    draw, good = random.Random(1), {i for i, mark in table("labels", "doc_id", "quality") if mark and in_fold(i, 5)}
+    originals = [text for i, text in table("documents", "doc_id", "text") if i in good]
+    # This noise is made up for the test.
+    noise = [re.sub(r"[^\W\dA-Z]", lambda _: draw.choice("bcdfghjklmnpqrstvwxz"), text) for text in originals]
+    docs = documents(spark, originals + noise).withColumn("url", F.lit("same.example"))
+    scored = queries.standard_quality_model(spark, corpus_dir).score(docs)
+    scores = [row.score for row in scored.orderBy("doc_id").collect()]
+    assert all(after < min(before, 0.5) for before, after in zip(scores, scores[len(originals) :]))
+
+
+def test_pages_are_judged_within_their_own_hosts_and_paths(spark, corpus_dir, table):
+    urls, rows = dict(table("pages", "page_id", "url")), queries.page_quality(spark, corpus_dir).collect()
+    assert sorted(row.page_id for row in rows) == sorted(urls)
+    assert all(row.host and row.host in urls[row.page_id].lower() and 0 < row.path_prior < 1 for row in rows)
+    assert len({row.path for row in rows}) > 1
+    assert 0.6 < np.mean([row.predicted for row in rows]) < 0.98
+
+
+def test_a_site_with_a_flawless_record_rules_out_nothing(spark):
+    rows = [(host, 0, float(host)) for host in (0, 1) for _ in range(500)]
+    priors = with_site_priors(frame(spark, rows, "host int, path int, text_score double")).collect()
+    assert all(0 < abs(row.path_prior - row.host) < 0.001 for row in priors)
+
+
 def test_held_out_sample_documents_are_classified_well(spark, corpus_dir, table):
     rows = queries.quality_scores(spark, corpus_dir).collect()
     assert sorted((row.doc_id,) for row in rows) == sorted(table("documents", "doc_id"))
@@ -44,12 +135,9 @@ def test_priors_equal_conditioning_on_all_other_documents(spark):
         list(zip(range(80), hosts.tolist(), paths.tolist(), scores.tolist())),
         "id int, host int, path int, text_score double",
     )
-    moments = ("count(*) AS n", "avg(text_score) AS mean", "var_pop(text_score) AS variance")
-    spread = estimate_spread(judged.groupBy("host", "path").agg(*map(F.expr, moments)))
+    spread = spread_of(judged)
     assert min(spread.hosts, spread.paths) > 0
-    covariance = (hosts[:, None] == hosts) * (spread.hosts + (paths[:, None] == paths) * spread.paths)
-    precision = np.linalg.inv(covariance + spread.documents * np.eye(80))
-    expected = scores - precision @ (scores - spread.mean) / np.diag(precision)
+    expected = conditioned(scores, hosts, paths, spread)
     assert [row.path_prior for row in with_site_priors(judged).orderBy("id").collect()] == pytest.approx(expected)
 
 
