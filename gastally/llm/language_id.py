@@ -6,6 +6,7 @@ so that the sum of their scores, less a penalty for each switch of language, is
 
 A second such pass marks the runs of words that are in none of them as ``und``: other languages, noise and encoded
 data. These have far more n-grams that are rare in their best language than its own training text has.
+It takes some thirty such letters in a row to tell them from a few names.
 """
 
 from __future__ import annotations
@@ -24,7 +25,7 @@ from pyspark.sql import functions as F
 from gastally.llm.arrays import lists_by_owner, offsets, range_sums, run_starts
 from gastally.llm.frames import spare_name
 from gastally.llm.scripts import MARK, SCRIPTS, script_table, split_at_scripts
-from gastally.llm.text import SPAN_FIELDS, code_points, ngram_buckets, rare_ngrams, slices
+from gastally.llm.text import SPAN_FIELDS, Words, code_points, ngram_buckets, rare_ngrams, slices
 from gastally.llm.viterbi import viterbi
 
 UNDETERMINED = "und"
@@ -37,6 +38,8 @@ BITS = 17
 _SMOOTHING = 0.02
 # Foreign text is taken to have this share of rare n-grams on top of a language's own.
 _FOREIGN_SHARE = 0.2
+# Names and loanwords look foreign too, so a word speaks for foreign text by at most this much per letter.
+_FOREIGN_PER_LETTER = 0.4
 _RESULT = f"struct<lang: string, score: double, spans: array<struct<lang: string, {SPAN_FIELDS}>>>"
 
 
@@ -158,7 +161,7 @@ def _count_features(batches: Iterable[pa.RecordBatch], scripts: np.ndarray) -> I
 
 
 def _word_scores(spelling: _Spelling, model: LanguageIdentifier) -> tuple[np.ndarray, np.ndarray]:
-    """By word: the log-likelihood of each language, and those of its best language and of foreign text."""
+    """By word: the log-likelihood of each language, and the log-odds of foreign text against its best language."""
     # The orders overlap, so their evidence is averaged rather than added.
     scores = range_sums(model.log_probabilities[spelling.ngrams], spelling.bounds) / len(ORDERS)
     candidates = model.writes[spelling.scripts]
@@ -170,14 +173,22 @@ def _word_scores(spelling: _Spelling, model: LanguageIdentifier) -> tuple[np.nda
     rare = range_sums(model.is_rare[spelling.ngrams, np.repeat(best, sizes)], spelling.bounds)
     per_rare = np.log(1 - _FOREIGN_SHARE + _FOREIGN_SHARE / model.rare_shares[best])
     foreign = (rare * per_rare + (sizes - rare) * np.log(1 - _FOREIGN_SHARE)) / len(ORDERS)
-    return scores.astype(np.float32), np.column_stack([np.zeros_like(foreign), foreign]).astype(np.float32)
+    return scores.astype(np.float32), np.minimum(foreign, _FOREIGN_PER_LETTER * spelling.letters).astype(np.float32)
+
+
+def _foreign_runs(foreign: np.ndarray, words: Words, penalty: float) -> np.ndarray:
+    """1 for each word in a run of foreign text. Such a run costs a switch even at the very start of a text."""
+    odds, is_first = np.append(foreign, foreign - penalty), np.zeros(len(words.ids) + 1, bool)
+    is_first[words.bounds] = True
+    rows = words.ids + is_first[:-1] * len(foreign)
+    return viterbi(np.column_stack([np.zeros_like(odds), odds]), rows, words.bounds, penalty)
 
 
 def _label(texts: pa.Array, model: LanguageIdentifier, scripts: np.ndarray, penalty: float) -> pa.StructArray:
     words = split_at_scripts(texts, scripts)
     spelling = _Spelling.of(words.vocabulary, scripts)
-    scores, fits = _word_scores(spelling, model)
-    labels, is_foreign = (viterbi(table, words.ids, words.bounds, penalty) for table in (scores, fits))
+    scores, foreign = _word_scores(spelling, model)
+    labels, is_foreign = viterbi(scores, words.ids, words.bounds, penalty), _foreign_runs(foreign, words, penalty)
 
     count, width = len(texts), scores.shape[1]
     rows, owners = np.arange(count), np.repeat(np.arange(count), np.diff(words.bounds))

@@ -76,20 +76,20 @@ def train_toxicity(
     Null ids and labels are ignored. A repeated id counts once, as toxic if any of its labels says so.
     Without examples of both classes, every text gets the smoothed share of toxic examples.
     """
-    scratch = Scratch(docs.sparkSession)
-    examples = scratch.stage(labelled_examples(docs, labels, "toxic", F.max, max_examples), "examples")
-
-    counts = examples.mapInArrow(_class_counts, "bucket bigint, clean float, toxic float")
-    counts = counts.groupBy("bucket").agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic"))
-    buckets, ratios = _telling_ngrams(scratch.stage(counts, "counts"), min_evidence)
 
     def vectorise(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             vectors = _sparse_vectors(*_scaled_features(batch["text"], buckets, ratios), len(batch), len(buckets))
             yield pa.record_batch({"features": vectors, "label": batch["label"]})
 
-    vectors = examples.mapInArrow(vectorise, StructType().add("features", VectorUDT()).add("label", "integer"))
-    return ToxicityModel(buckets, ratios, *fit_logistic(scratch.stage(vectors, "vectors"), len(buckets), penalty, True))
+    with Scratch(docs.sparkSession) as scratch:
+        examples = scratch.stage(labelled_examples(docs, labels, "toxic", F.max, max_examples), "examples")
+        counts = examples.mapInArrow(_class_counts, "bucket bigint, clean float, toxic float")
+        counts = counts.groupBy("bucket").agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic"))
+        buckets, ratios = _telling_ngrams(scratch.stage(counts, "counts"), min_evidence)
+        vectors = examples.mapInArrow(vectorise, StructType().add("features", VectorUDT()).add("label", "integer"))
+        fitted = fit_logistic(scratch.stage(vectors, "vectors"), len(buckets), penalty, balanced=True)
+    return ToxicityModel(buckets, ratios, *fitted)
 
 
 def _ngram_counts(texts: pa.Array, columns: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
