@@ -6,7 +6,9 @@ into *words*, each of which is encoded and aligned on its own, and only once how
 
 from __future__ import annotations
 
+import json
 import os
+import unicodedata
 from collections.abc import Sequence
 from itertools import pairwise
 from pathlib import Path
@@ -16,6 +18,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from sentencepiece import SentencePieceProcessor
+from tiktoken import Encoding
 from tokenizers import Tokenizer
 
 from gastally.llm.arrays import expand_ranges, offsets
@@ -25,6 +28,8 @@ from gastally.llm.text import as_bytes
 _WORDS_PER_CALL = 32
 _REMEMBERED_BYTES = 48 << 20
 _LAST_SPACE_CHARACTER = 0x3000
+# How byte-level BPE splits a text before it merges.
+_BYTE_LEVEL_PIECES = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
 
 class TokenizerPair(NamedTuple):
@@ -34,6 +39,8 @@ class TokenizerPair(NamedTuple):
     b: SentencePieceProcessor
     a_bytes: pa.Array
     b_bytes: pa.Array
+    quick_a: Encoding | None
+    """A in an engine that is five times as fast, if that can run it."""
 
     @classmethod
     def load(cls, a_file: str, b_file: str, folder: str | None = None) -> TokenizerPair:
@@ -53,7 +60,7 @@ class TokenizerPair(NamedTuple):
         ]
         if len(_word_starts(b"\n".join([b"\n", *a_bytes, *b_bytes]), _blank_endings())):
             raise ValueError("A tokenizer has tokens that span several words.")
-        return cls(a, b, pa.array(a_bytes, pa.large_binary()), pa.array(b_bytes, pa.large_binary()))
+        return cls(a, b, *(pa.array(own, pa.large_binary()) for own in (a_bytes, b_bytes)), _by_ranks(a, a_bytes))
 
 
 class AlignedTexts(NamedTuple):
@@ -79,14 +86,20 @@ class Aligner:
         # The strings of special tokens are plain text. Pickling does not keep this setting.
         self._tokenizers.a.encode_special_tokens = True
         self._blank_endings = _blank_endings()
+        # The two engines of A may follow different versions of Unicode, but class these characters alike.
+        self._long_assigned = {one for one in map(chr, range(0x10000)) if unicodedata.ucd_3_2_0.category(one) != "Cn"}
         self._known = self._align_words(pa.array([], pa.large_binary()))
 
     def align(self, texts: pa.Array) -> AlignedTexts:
         """Align a space and each text. One that is null or empty, or that a tokenizer alters, has no words."""
         coded, bounds = self._split(texts)
         if self._known.nbytes > _REMEMBERED_BYTES:
-            self._known = self._known.slice(0, 0)
-        places = pc.index_in(coded.dictionary, self._known["word"]).fill_null(-1).to_numpy().copy()
+            # Frequent words come early, so the first ones are worth keeping.
+            self._known = self._known.slice(0, len(self._known) // 2)
+        # Hashing the few words of these texts is far cheaper than hashing the many known ones.
+        met_as = pc.index_in(self._known["word"], coded.dictionary).fill_null(-1).to_numpy()
+        places = np.full(len(coded.dictionary), -1)
+        places[met_as[met_as >= 0]] = np.flatnonzero(met_as >= 0)
         is_new = places < 0
         places[is_new] = len(self._known) + np.arange(is_new.sum())
         self._known = pa.concat_batches([self._known, self._align_words(coded.dictionary.filter(is_new))])
@@ -97,7 +110,7 @@ class Aligner:
 
     def _split(self, texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
         spaced = [text and b" " + text for text in as_bytes(texts)]
-        data, origins = b"".join(spaced), offsets(np.array([len(text) for text in spaced], np.int64))
+        data, origins = b"".join(spaced), _bounds(spaced)
         is_cut = np.zeros(len(data) + 1, bool)
         is_cut[_word_starts(data, self._blank_endings)] = True
         # B cannot be asked for a lone space, so one that ends a text stays with the word before it.
@@ -109,19 +122,24 @@ class Aligner:
 
     def _encode(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray] | None:
         """The tokens of A and of B for all words, or None unless both spell exactly those words."""
-        a, b, a_bytes, b_bytes = self._tokenizers
-        data, ends = b"".join(words), offsets(np.array([len(word) for word in words], np.int64))
+        _, b, a_bytes, b_bytes, _ = self._tokenizers
+        data, ends = b"".join(words), _bounds(words)
         # Words are encoded several at a time, but white space at the end of one could join the next.
         closes = self._blank_endings[_endings(data, ends)] | (np.arange(len(ends)) % _WORDS_PER_CALL == 0)
         cuts = np.unique([*ends[closes], len(data)]).tolist()
         phrases = [data[start:stop].decode(errors="replace") for start, stop in pairwise(cuts)]
-        a_ids = np.array([id_ for one in phrases for id_ in a.encode(one, add_special_tokens=False).ids], np.int64)
+        a_ids = np.array([id_ for one in phrases for id_ in self._encode_a(one)], np.int64)
         b_ids = np.array([id_ for one in phrases for id_ in b.encode(one[1:])], np.int64)
         is_faithful = all(_joined(spelled) == data for spelled in (a_bytes.take(a_ids), b_bytes.take(b_ids)))
         return (a_ids, b_ids) if is_faithful else None
 
+    def _encode_a(self, phrase: str) -> list[int]:
+        if self._tokenizers.quick_a and self._long_assigned.issuperset(phrase):
+            return self._tokenizers.quick_a.encode_ordinary(phrase)
+        return self._tokenizers.a.encode(phrase, add_special_tokens=False).ids
+
     def _align_words(self, words: pa.Array) -> pa.RecordBatch:
-        given = words.to_pylist()
+        given = words.to_numpy(zero_copy_only=False).tolist()
         if not (encoded := self._encode(given)):
             given = [word if self._encode([word]) else b"" for word in given]
             encoded = self._encode(given)
@@ -129,7 +147,7 @@ class Aligner:
         a_ends = offsets(pc.binary_length(self._tokenizers.a_bytes).to_numpy()[a_ids])
         b_ends = offsets(pc.binary_length(self._tokenizers.b_bytes).to_numpy()[b_ids])
         shared_ends, a_groups, b_groups = np.intersect1d(a_ends, b_ends, assume_unique=True, return_indices=True)
-        word_groups = np.searchsorted(shared_ends, offsets(np.array([len(word) for word in given], np.int64)))
+        word_groups = np.searchsorted(shared_ends, _bounds(given))
 
         group_of_a = np.repeat(np.arange(len(a_groups) - 1), np.diff(a_groups))
         linked_a, linked_b = expand_ranges(b_groups[group_of_a], b_groups[group_of_a + 1])
@@ -154,6 +172,22 @@ def join_runs(values: pa.Array, bounds: np.ndarray, separator: str) -> pa.Array:
     return pc.binary_join(runs, pa.scalar(separator, pa.large_string()))
 
 
+def _by_ranks(a: Tokenizer, a_bytes: list[bytes]) -> Encoding | None:
+    """A as a table of ranks, if it is plain byte-level BPE whose ids follow the order of its merges."""
+    parts = json.loads(a.to_str())
+    model, splitter = parts["model"], parts["pre_tokenizer"] or {}
+    ids = [a.token_to_id("".join(merge)) for merge in model.get("merges", ())]
+    extras = parts["normalizer"], model.get("dropout"), [one for one in parts["added_tokens"] if not one["special"]]
+    if any(extras) or not (ids and splitter.get("use_regex")) or ids != list(range(256, 256 + len(ids))):
+        return None
+    ranks = {token: rank for rank, token in enumerate(a_bytes[: ids[-1] + 1])}
+    return Encoding("a", pat_str=_BYTE_LEVEL_PIECES, mergeable_ranks=ranks, special_tokens={})
+
+
+def _bounds(parts: list[bytes]) -> np.ndarray:
+    return offsets(np.fromiter(map(len, parts), np.int64, len(parts)))
+
+
 def _joined(parts: pa.LargeBinaryArray) -> bytes:
     whole = pa.LargeListArray.from_arrays([0, len(parts)], parts)
     return pc.binary_join(whole, pa.scalar(b"", pa.large_binary()))[0].as_py()

@@ -6,6 +6,7 @@ import random
 import re
 from collections import Counter, defaultdict
 from itertools import accumulate, product
+from unicodedata import ucd_3_2_0
 
 import numpy as np
 import pytest
@@ -111,6 +112,14 @@ def test_links_that_the_counted_corpus_lacks_count_nothing(spark, tokenizers, br
     assert tuples(aligned, "n_links n_best count_sum") == [(5, 2, 4)]
 
 
+def test_the_quick_engine_gives_the_tokens_of_the_given_one(tokenizers):
+    old = [one for one in map(chr, range(0x10000)) if ucd_3_2_0.category(one) not in ("Cn", "Cs", "Co", "Lo")]
+    texts = [f"a{one}'s {one}{one} 1{one}.  {one}" for one in old]
+    texts += [token.decode(errors="ignore") * 2 for token in tokenizers.a_bytes.to_pylist()[:-1]]
+    expected = [one.ids for one in tokenizers.a.encode_batch(texts, add_special_tokens=False)]
+    assert list(map(tokenizers.quick_a.encode_ordinary, texts)) == expected
+
+
 def test_groups_can_be_read_as_arrays(spark, tokenizers):
     texts = ["Antidisestablishment 日本 2024", None]
     aligned = align_documents(documents(spark, texts), tokenizers)
