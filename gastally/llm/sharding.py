@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gastally.functions.joins import join_skewed
-from gastally.functions.ranking import row_number_by_blocks, running_sums_by_blocks
+from gastally.functions.ranking import row_number_by_blocks
 from gastally.llm.frames import hash_block, parts_for, spare_name
 from gastally.storage import Scratch
 
@@ -47,7 +47,8 @@ def assign_shards(
 
     Rows with an equal ``group``, a short value such as an id or a digest, share a shard, and the shards'
     sums of ``size`` come out as equal as the groups allow. Equally large groups go in the order of their
-    keys, so reruns agree. ``member`` tells the rows of a group apart; slots follow a hash of it.
+    keys, so reruns agree. ``member`` tells the rows of a group apart. Slots follow a hash of it and of a
+    row's number among its repeats, so that a loader does not meet repeats one after the other.
 
     Nulls form one group, and a null or negative size counts as 0. Repeated rows all stay and get slots of
     their own, at most ``task_copies`` of them in one go. Columns named shard or slot are replaced, all others
@@ -64,20 +65,18 @@ def assign_shards(
     groups = scratch.stage(members.groupBy("group").agg(F.sum("size").alias("size")), "groups")
 
     placed = join_skewed(members, _schedule(groups, shards, lane_groups, scratch), ["group"])
-    placed = scratch.stage(placed.select("group", "member", "copies", "shard"), "placed")
-    placed = placed.withColumns({"run": hash_block(F.col("member"), placed.count()), "stop": F.col("copies")})
-    placed = running_sums_by_blocks(placed, ["shard"], ["run"], ["member", "group"], ["stop"])
+    seats = _seats(placed, members.agg(F.sum("copies")).first()[0] or 0, task_copies, scratch)
 
     keys = [spare_name(rows, "member"), spare_name(rows, "group")]
     as_keys = f"member AS {keys[0]}", f"`group` AS {keys[1]}"
-    placed = placed.selectExpr(*as_keys, "shard", "stop - copies AS slot")
+    seats = seats.selectExpr(*as_keys, f"batch AS {spare_name(rows, 'batch')}", "shard", "slots AS slot")
     keyed = rows.withColumns(dict(zip(keys, (member, group)))).drop("shard", "slot")
     crowded = members.where(F.col("copies") > task_copies).selectExpr(*as_keys)
     if crowded.isEmpty():
-        return _seat_few(keyed, placed, keys)
+        return _seat_few(keyed, seats, keys)
     crowded = scratch.stage(crowded, "crowded")
-    few = _seat_few(join_skewed(keyed, crowded, keys, "anti"), placed, keys)
-    return few.union(_seat_many(join_skewed(keyed, crowded, keys, "semi"), placed, keys, task_copies, scratch))
+    few = _seat_few(join_skewed(keyed, crowded, keys, "anti"), seats, keys)
+    return few.union(_seat_many(join_skewed(keyed, crowded, keys, "semi"), seats, keys, task_copies, scratch))
 
 
 def shard_documents(docs: DataFrame, shards: int) -> DataFrame:
@@ -86,22 +85,36 @@ def shard_documents(docs: DataFrame, shards: int) -> DataFrame:
     return assign_shards(docs, shards, text_digest(text), text_size(text), F.col("doc_id"))
 
 
-def _seat_few(rows: DataFrame, placed: DataFrame, keys: list[str]) -> DataFrame:
-    """Give a member's copies consecutive slots from its first, in the task that joins them."""
-    copy = F.row_number().over(Window.partitionBy(*keys).orderBy(F.lit(0))) - 1
-    return rows.join(placed, keys).withColumn("slot", F.col("slot") + copy).drop(*keys)
+def _seats(placed: DataFrame, rows: int, task_copies: int, scratch: Scratch) -> DataFrame:
+    """Each member's ``shard``, and the ``slots`` of its copies, in a ``batch`` for every ``task_copies`` of them."""
+    batches = placed.withColumn("batch", F.explode(F.expr(f"sequence(0, (copies - 1) DIV {task_copies})")))
+    in_batch = F.expr(f"sequence(batch * {task_copies}, least((batch + 1) * {task_copies}, copies) - 1)")
+    copies = batches.repartition("member", "batch").withColumn("copy", F.explode(in_batch))
+    copies = copies.select("group", "member", "batch", "shard", F.xxhash64("member", "copy").alias("draw"))
+    copies = scratch.stage(copies, "seats").withColumn("run", hash_block(F.col("draw"), rows))
+    numbered = row_number_by_blocks(copies, ["shard"], ["run"], ["draw", "member", "group", "batch"], "number")
+    slots = F.sort_array(F.collect_list(F.col("number") - 1)).alias("slots")
+    return numbered.groupBy("member", "group", "batch", "shard").agg(slots)
 
 
-def _seat_many(rows: DataFrame, placed: DataFrame, keys: list[str], task_copies: int, scratch: Scratch) -> DataFrame:
+def _seat_few(rows: DataFrame, seats: DataFrame, keys: list[str]) -> DataFrame:
+    """Give each copy of a member one of its slots, in the task that joins them."""
+    copy = F.row_number().over(Window.partitionBy(*keys).orderBy(F.lit(0)))
+    return rows.join(seats, keys).withColumn("slot", F.element_at("slot", copy)).drop(*seats.columns[:-2])
+
+
+def _seat_many(rows: DataFrame, seats: DataFrame, keys: list[str], task_copies: int, scratch: Scratch) -> DataFrame:
     """The same for members with too many copies for one task.
 
     Nothing but its position tells one copy from another, and that is only stable once it is written.
     """
-    position, run, copy = (spare_name(rows, name) for name in ("position", "run", "copy"))
+    position, run, copy, batch = (spare_name(rows, name) for name in ("position", "run", "copy", "batch"))
     rows = scratch.stage(rows.withColumn(position, F.monotonically_increasing_id()), "copies")
     rows = rows.withColumn(run, F.expr(f"{position} DIV {task_copies}"))
-    seated = join_skewed(row_number_by_blocks(rows, keys, [run], [position], copy), placed, keys)
-    return seated.withColumn("slot", F.col("slot") + F.col(copy) - 1).drop(*keys, position, run, copy)
+    rows = row_number_by_blocks(rows, keys, [run], [position], copy)
+    seated = join_skewed(rows.withColumn(batch, F.expr(f"({copy} - 1) DIV {task_copies}")), seats, [*keys, batch])
+    slot = F.expr(f"slot[int(({copy} - 1) % {task_copies})]")
+    return seated.withColumn("slot", slot).drop(*keys, position, run, copy, batch)
 
 
 def _schedule(groups: DataFrame, shards: int, lane_groups: int, scratch: Scratch) -> DataFrame:

@@ -1,4 +1,5 @@
 from collections import Counter
+from itertools import pairwise
 
 import pytest
 
@@ -58,6 +59,8 @@ def test_the_whole_mix_lands_in_balanced_shards(outputs):
     assert_well_placed(outputs[5], "text")
     loads = [sum(len(row.text.encode()) + 1 for row in outputs[5] if row.shard == shard) for shard in range(8)]
     assert max(loads) < 1.001 * min(loads)
+    in_order = sorted(outputs[5], key=lambda row: (row.shard, row.slot))
+    assert sum(row.doc_id == following.doc_id for row, following in pairwise(in_order)) <= 20
 
 
 def test_a_run_applies_all_stages(spark, corpus_dir, outputs):
@@ -84,7 +87,9 @@ def test_odd_rows_and_further_columns_pass_through(spark, corpus_dir, table):
     texts = [
         (1, prose(1, 50_000)), (2, prose(2, 30)), (2, prose(2, 30)), (None, prose(3, 30)), (4, None), (5, ""), (6, leak)
     ]
-    rows = [(doc_id, text, "ka", None, None) for doc_id, text in texts] + [(7, prose(7, 30), None, "web", None)]
+    rows = [(doc_id, text, "en" if text == leak else "ka", None, None) for doc_id, text in texts]
+    # The noise is made up for the test.
+    rows += [(7, prose(7, 30), None, "web", None), (8, "qwxz vbqq zzxjq wqpfx jjqvz " * 5, "ka", "web", None)]
     outputs = stage_by_stage(spark, with_clashes(frame(spark, rows, DOCUMENTS)), corpus_dir)
     kept = [[row.doc_id for row in output] for output in outputs[1:]]
     assert kept == [[None, 1, 2, 2, 6, 7], [1, 2, 6, 7], [1, 2, 7], [1, 1, 2, 2, 7, 7], [1, 1, 2, 2, 7, 7]]

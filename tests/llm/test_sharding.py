@@ -2,6 +2,7 @@ import hashlib
 import random
 import zlib
 from collections import Counter, defaultdict
+from itertools import pairwise
 
 from pyspark.sql import functions as F
 
@@ -80,5 +81,12 @@ def test_a_row_that_makes_up_a_third_of_all_is_numbered_in_runs_with_the_same_re
     assert Counter(rows) == Counter(at_once.collect())
 
 
+def test_repeats_share_a_shard_but_are_neighbours_only_by_chance(spark):
+    docs = documents(spark, [f"text {number}" for number in range(1_000)])
+    rows = shard_documents(docs.union(docs), 4).orderBy("shard", "slot").collect()
+    assert_well_placed(rows, "text")
+    assert sum(row.doc_id == following.doc_id for row, following in pairwise(rows)) <= 12
+
+
 def test_no_rows_give_no_rows(spark):
     assert shard_documents(documents(spark, []), 8).collect() == []
