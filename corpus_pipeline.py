@@ -2,7 +2,7 @@
 
 Each stage works on all that the one before kept, and all but the last return the columns of the
 documents. Every stage's output is written to the shared folder, so a lost executor costs only its tasks.
-Further columns are carried along, and an empty table stays empty.
+Further columns are carried along, an empty table stays empty, and every stage reads a text of any length to its end.
 
     spark-submit corpus_pipeline.py DATA OUTPUT
 
@@ -31,7 +31,8 @@ from gastally.storage import Scratch
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn the languages from the documents that name theirs, and drop the texts that are in none of them.
 
-    Null texts and texts without letters go; so does everything if no document names a language.
+    A text goes unless one learned language explains a quarter of all its letters, however long it is. So do null
+    texts, noise and texts without letters, and everything if no document names a language.
     A document with a null ``lang`` is judged like any other, and repeated rows all stay.
     """
     return train_language_identifier(docs).keep_identified(docs)
@@ -40,13 +41,13 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one row of each group of near copies: that with the smallest doc_id.
 
-    Null and empty texts are copies of each other, and rows without a doc_id go.
+    Null and empty texts are copies of each other, and rows without a doc_id go. A long text counts whole.
     """
     return drop_near_duplicates(docs, SHINGLE_WORDS, MAX_BIT_DISTANCE)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that quote a benchmark item anywhere. Null and empty texts and clean repeats stay."""
+    """Drop the documents that quote a benchmark item, however far in. Null and empty texts and clean repeats stay."""
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"), WINDOW_WORDS)
 
 
@@ -54,14 +55,15 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     """Repeat, excerpt or leave out documents so that each source has its target number of words.
 
     A repeated document keeps its doc_id. Rows without a doc_id or without words go, a doc_id that
-    arrives twice counts once, and the null source is a source.
+    arrives twice counts once, and the null source is a source. A long text spans as many blocks as it needs.
+    ``n_chars`` is set to the length of the text that is taken, and added if it is missing.
     """
     mixed = standard_mix(docs).rows()
     return mixed.withColumn("n_chars", F.length("text").cast("bigint"))
 
 
 def deal_into_shards(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give every row, null or repeated, a ``shard`` and a ``slot``; equal texts share a shard."""
+    """Give every row, null, long or repeated, a ``shard`` and a ``slot``. Equal texts lie scattered in one shard."""
     return shard_documents(docs, SHARDS)
 
 
