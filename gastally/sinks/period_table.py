@@ -24,6 +24,7 @@ Partition = tuple[str, int]
 
 _NO_VALUE = "__HIVE_DEFAULT_PARTITION__"
 _BUCKET_OF = "bucket_of_"
+_EMPTIES = "_EMPTIES_"
 _READY = "_READY"
 _PUBLISHED = "_PUBLISHED"
 
@@ -272,17 +273,19 @@ class PeriodTable:
         except Exception:
             staged.discard()
             raise
+        for period, bucket in self._present(set(partitions) - filled):
+            staged.mark(f"{_EMPTIES}{bucket}_{period}")
         staged.mark(_READY)
         self._publish(staged, content.schema)
         staged.unmark(_READY)
         staged.discard()
-        if emptied := self._present(set(partitions) - filled):
-            self._clear(emptied)
         _log.info("Rewrote %d partitions of %s", len(partitions), self._folder.path)
 
     def _publish(self, staged: Folder, schema: StructType) -> None:
         writer = self._load(staged.path, schema).write.option("partitionOverwriteMode", "dynamic")
         writer.parquet(self._folder.path, mode="overwrite", partitionBy=self._keys)
+        if named := [name.removeprefix(_EMPTIES).split("_", 1) for name in staged.names() if name.startswith(_EMPTIES)]:
+            self._clear([(period, int(bucket)) for bucket, period in named])
 
     def _clear(self, partitions: Collection[Partition]) -> None:
         """A dynamic overwrite only touches partitions that get a file, so these get one that readers skip."""
