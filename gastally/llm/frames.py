@@ -8,6 +8,9 @@ from contextlib import contextmanager
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from gastally.functions.joins import join_skewed
+from gastally.storage import Scratch
+
 
 def spare_name(rows: DataFrame, wanted: str) -> str:
     """A name for a working column that none of the caller's columns has."""
@@ -28,6 +31,16 @@ def once_per_id(rows: DataFrame, key: str, choice: Column, *columns: Column | st
     return ranked.where(F.col(order) == 1).drop(order)
 
 
+def whole_rows_once_per_id(rows: DataFrame, key: str, choice: Column) -> DataFrame:
+    """``once_per_id`` for wide rows. The ids alone show which repeat, and only the rows of those are ranked."""
+    rows = rows.where(F.col(key).isNotNull())
+    repeated = Scratch(rows.sparkSession).stage(rows.groupBy(key).count().where("count > 1").select(key), "repeated")
+    if repeated.isEmpty():
+        return rows
+    single, several = (join_skewed(rows, repeated, [key], how) for how in ("anti", "semi"))
+    return single.union(once_per_id(several, key, choice))
+
+
 def parts_for(count: int, part_size: int) -> int:
     """How many parts of ``part_size`` hold ``count`` things; at least one."""
     return max(1, -(-count // part_size))

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from gastally.functions.joins import join_with_nulls
 from gastally.functions.ranking import running_sums_by_blocks
 from gastally.llm.arrays import expand_ranges, scramble
-from gastally.llm.frames import hash_block, once_per_id, parts_for, spare_name
+from gastally.llm.frames import hash_block, once_per_id, parts_for, spare_name, whole_rows_once_per_id
 from gastally.storage import Scratch
 
 TOKEN = r"[^\x20\x09-\x0D]+"
@@ -95,7 +95,9 @@ class Mix:
             lambda tokens: F.array_join(F.flatten(F.transform(name, lambda span: _cut(tokens, span))), ""),
         )[0]
         text = F.when(F.col(name).isNull(), F.col("text")).otherwise(excerpt)
-        mixed = _distinct(self.docs).join(passes, "doc_id").withColumn("text", text)
+        # Staged, their size is known, so the texts are shuffled only if the passes are too many to broadcast.
+        passes = Scratch(self.docs.sparkSession).stage(passes, "passes")
+        mixed = whole_rows_once_per_id(self.docs, "doc_id", _choice()).join(passes, "doc_id").withColumn("text", text)
         return mixed.to(self.docs.schema.toNullable())
 
     def _packed(self, layout: DataFrame) -> DataFrame:
@@ -179,8 +181,12 @@ def capped_targets(weights: np.ndarray, caps: np.ndarray, budget: float) -> np.n
     return targets
 
 
+def _choice() -> Column:
+    return F.xxhash64("source", "text", F.isnull("source"))
+
+
 def _distinct(docs: DataFrame, *columns: Column | str) -> DataFrame:
-    return once_per_id(docs, "doc_id", F.xxhash64("source", "text", F.isnull("source")), *columns)
+    return once_per_id(docs, "doc_id", _choice(), *columns)
 
 
 def _collect_sources(per_source: DataFrame) -> pa.Table:

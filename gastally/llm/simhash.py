@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from gastally.functions.components import connected_components
 from gastally.functions.joins import join_skewed
 from gastally.llm.bk_tree import Forest
-from gastally.llm.frames import once_per_id, parts_for
+from gastally.llm.frames import once_per_id, parts_for, whole_rows_once_per_id
 from gastally.llm.text import as_bytes, slices
 from gastally.storage import Scratch
 
@@ -55,7 +55,7 @@ def near_duplicates(
     Fingerprints link at up to ``max_distance`` differing bits, and ``component_id`` is the smallest doc_id
     that links lead to. Null and empty texts have fingerprint 0, which links like any other. Rows without
     an id take no part, a repeated id counts once, other columns are ignored, and no rows give no rows.
-    ``key_bands`` and ``part_rows`` only divide the work; see ``group_fingerprints``.
+    All shingles of a text count, however long it is. ``key_bands`` and ``part_rows`` only divide the work.
     """
     hashed = fingerprint(F.col("text"), shingle_words).alias("fingerprint")
     fingerprints = once_per_id(docs, "doc_id", F.xxhash64("text"), "doc_id", hashed)
@@ -64,8 +64,10 @@ def near_duplicates(
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance: int = 3) -> DataFrame:
     """Keep, with all its columns, the one row that has the smallest doc_id in each group of ``near_duplicates``."""
-    kept = near_duplicates(docs, shingle_words, max_distance).where("doc_id = component_id")
-    return once_per_id(docs, "doc_id", F.xxhash64("text")).join(kept, "doc_id", "semi").to(docs.schema)
+    dropped = near_duplicates(docs, shingle_words, max_distance).where("doc_id != component_id").select("doc_id")
+    # Staged, their size is known, so the texts are shuffled only if the ids are too many to broadcast.
+    dropped = Scratch(docs.sparkSession).stage(dropped, "dropped")
+    return whole_rows_once_per_id(docs, "doc_id", F.xxhash64("text")).join(dropped, "doc_id", "anti").to(docs.schema)
 
 
 def group_fingerprints(

@@ -130,3 +130,9 @@ def test_no_rows_give_an_empty_mix(spark):
 def test_the_slots_are_never_broadcast(mix, capsys):
     mix.pieces().explain()
     assert "Broadcast" not in capsys.readouterr().out
+
+
+def test_too_many_sources_are_an_error(spark):
+    docs = spark.range(mixing.MAX_SOURCES + 1).selectExpr("id AS doc_id", "string(id) AS source", "'word' AS text")
+    with pytest.raises(ValueError, match="at most 100000 sources"):
+        queries.standard_mix(docs)
