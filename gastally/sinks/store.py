@@ -62,8 +62,8 @@ class Store:
 
     A save rewrites every partition in which it displaces rows. Choose ``account_buckets`` so that a month of
     one bucket is a comfortable amount to rewrite. The folder keeps the number that it was created with, by default
-    the square root of the session's shuffle partitions. For a large trade feed, add ``feed_by_day``, so that a
-    late revision costs a day of ``latest_feed`` rather than a month.
+    half the square root of the session's shuffle partitions. For a large trade feed, add ``feed_by_day``, so that
+    a late revision costs a day of ``latest_feed`` rather than a month.
 
     With ``schema``, the result, status, quarantine and payment tables are also published under their names
     in that schema of the session's catalog, which is created if it is missing.
@@ -124,7 +124,7 @@ class Store:
 def _buckets_for(folder: Folder, wanted: int | None) -> int:
     stored = stored_buckets(folder)
     if wanted is None:
-        return stored or isqrt(int(folder.spark.conf.get("spark.sql.shuffle.partitions")))
+        return stored or isqrt(int(folder.spark.conf.get("spark.sql.shuffle.partitions"))) // 2 or 1
     if wanted < 1:
         raise AuditInputError("There must be at least one bucket of accounts")
     if stored not in (None, wanted):

@@ -60,4 +60,4 @@ def steps_from(inputs_from):
 
 @pytest.fixture
 def store(spark, tmp_path):
-    return Store(spark, tmp_path / "results")
+    return Store(spark, tmp_path / "results", account_buckets=2)

@@ -61,6 +61,10 @@ def changed_partitions(folder):
     changed.update("/".join(file.parts[-3:-1]) for file in before ^ set(Path(folder).rglob("*.parquet")))
 
 
+def output_options(store):
+    return f"--output={store.path}", f"--account-buckets={store.account_buckets}"
+
+
 def bucket_folder(spark, account, buckets):
     return f"bucket_of_{buckets}={spark.sql(f'SELECT xxhash64({account}L)').first()[0] % buckets}"
 

@@ -6,6 +6,7 @@ from gastally.cli import main
 from gastally.queries import catalog
 from tests.builders import flat_prices, invoice_file, quantity, settlement_file, write_table
 from tests.compare import tuples
+from tests.saved_tables import output_options
 from tests.test_reports import fees
 
 PURCHASE = {"gas_day": "2024-01-05", "location_id": "MILL", "preliminary_allocation": -100, "final_allocation": -620}
@@ -22,7 +23,7 @@ def test_audit_takes_folders_site_codes_tolerances_and_a_chosen_bill(inputs_from
         "--domestic-site=MILL",
         f"--input={inputs_from(dispatch=[PURCHASE], prices=flat_prices(30)).folder}",
         f"--invoice-folders={tmp_path / 'accounts'}",
-        f"--output={store.path}",
+        *output_options(store),
     ]
     main(command)
     assert "FLAGGED" in capsys.readouterr().out
@@ -50,7 +51,7 @@ def test_a_query_takes_folders_a_tolerance_and_a_chosen_bill(spark, inputs_from,
 
 def test_watch_works_off_an_inbox(store, tmp_path):
     write_table(tmp_path / "inbox" / "january.parquet", "dispatch", [PURCHASE])
-    main(["watch", "finals", f"--inbox={tmp_path / 'inbox'}", "--domestic-site=MILL", f"--output={store.path}"])
+    main(["watch", "finals", f"--inbox={tmp_path / 'inbox'}", "--domestic-site=MILL", *output_options(store)])
     assert tuples(store.read("final_allocations"), "check_month status") == [("2024-01", "COMPLETE")]
 
 

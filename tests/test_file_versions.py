@@ -15,7 +15,7 @@ from gastally.streaming.invoices import start_invoice_audit
 from tests.brute_force import BruteForce
 from tests.builders import flat_prices, quantity, settlement_file
 from tests.compare import tuples
-from tests.saved_tables import assert_audited, assert_landed, changed_partitions, failing_saves
+from tests.saved_tables import assert_audited, assert_landed, changed_partitions, failing_saves, output_options
 
 OVERPRICED = settlement_file(0, "bill", quantity("2024-01-05", 20, 500, "0.04"))["xml_text"]
 NOTHING_BOUGHT = settlement_file(0, "bill")["xml_text"]
@@ -49,7 +49,7 @@ def listed(spark, inputs_from, root):
 
 @pytest.mark.parametrize("jobs", [(STREAM, BATCH, STREAM), (BATCH, STREAM, BATCH)])
 def test_a_file_listed_half_written_ends_as_read_once(root, put, store, jobs):
-    first, second, third = ([*job, str(root), f"--output={store.path}"] for job in jobs)
+    first, second, third = ([*job, str(root), *output_options(store)] for job in jobs)
     put("1/bill/a.xml", OVERPRICED[:200], "2024-06-15")
     main(first)
     assert tuples(store.read("quarantine"), "reason") == [("unreadable",)]

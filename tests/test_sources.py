@@ -9,6 +9,7 @@ from gastally import AuditInputError, AuditSteps, Inputs, read_invoice_folders
 from gastally.cli import main
 from tests.builders import line, node, product, quantity
 from tests.compare import assert_rows, tuples
+from tests.saved_tables import output_options
 
 DOCUMENT = node("Invoice", product("Débit", line(quantity("2024-01-02", 1, 1, 1))))
 
@@ -49,7 +50,7 @@ def test_no_file_goes_unreported_in_a_batch_or_a_stream(store, tmp_path, job):
     readable = ["7/bill/a.xml", "7/bill/_b.xml", "7/bill/.c.xml", "-7/bill/a.xml", f"{2**63 - 1}/selfbill/a:[1].xml"]
     misplaced = ["7/a.xml", "7/bill/old/a.xml", f"{2**63}/bill/a.xml", "_seven/bill/a.xml", "bill/a.xml"]
     contents = dict.fromkeys(readable + misplaced, DOCUMENT.encode()) | {"7/bill/empty.xml": b""}
-    main([*job, write_files(tmp_path / "the é+ 100% accounts", contents), f"--output={store.path}"])
+    main([*job, write_files(tmp_path / "the é+ 100% accounts", contents), *output_options(store)])
 
     def paths(rows):
         parts = tuples(rows, "account_id folder file_name")
