@@ -48,5 +48,5 @@ def fit_logistic(examples: DataFrame, width: int, penalty: float, balanced: bool
         weightCol="weight", regParam=penalty / (zeros + ones * weight_of_ones), standardization=False, tol=1e-5
     )
     tasks = max(parts_for(rows, _EXAMPLES_PER_TASK), examples.sparkSession.sparkContext.defaultParallelism)
-    model = trainer.fit(weighted.repartition(tasks))
+    model = trainer.fit(weighted.coalesce(tasks))
     return model.coefficients.toArray(), model.intercept
