@@ -24,23 +24,10 @@ from pyspark.sql import functions as F
 from gastally.functions.joins import join_skewed
 from gastally.llm.frames import once_per_id
 from gastally.llm.linear import fit_logistic, labelled_examples
-from gastally.llm.wording import Wording, count_ngrams
+from gastally.llm.text_features import FEATURES, Wording, count_ngrams
 from gastally.session import run_together
 from gastally.storage import Scratch
 
-# What is counted per character of a text, and what per word.
-_CHARACTER_KINDS = {
-    "capitals": r"\p{Lu}",
-    "digits": r"[0-9]",
-    "symbols": r"[#$%&*+<=>@\\^_`{|}~]",
-    "exclamations": r"[!?]",
-}
-_WORD_KINDS = {
-    "sentence_ends": r"\.(?!\S)",
-    "stutters": r"(?<!\S)(\S++)(?=\s++\1(?!\S))",
-}
-# Those, two shares of repeats, three sizes, and two statistics of the wording.
-_FEATURES = len(_CHARACTER_KINDS) + len(_WORD_KINDS) + 7
 _URL = r"^(?:[a-z][a-z0-9+.-]*:(?=//))?(?://)?(?:[^/?#@]*@)?(?:www\.)?([^/?#:]*)[^/?#]*(?:/([^/?#]*)/)?"
 
 
@@ -66,7 +53,7 @@ def site_of(url: Column) -> tuple[Column, Column]:
 class QualityModel:
     wording: Wording
     weights: np.ndarray
-    """Those of the layout's statistics, then those of the wording's."""
+    """One for each of the ``FEATURES``."""
     intercept: float
     trained_odds: float
     """The odds of a good text among the examples."""
@@ -82,11 +69,11 @@ class QualityModel:
         an id take no part, a repeated id counts once, other columns are ignored, and no rows give no rows.
         """
         host, path = (F.coalesce(level.cast("string"), F.lit("")) for level in site or site_of(F.col("url")))
-        described = _with_layout(docs.select("doc_id", host.alias("host"), path.alias("path"), "text"))
-        features = F.concat("layout", self.wording.features(F.col("text")))
+        sited = docs.select("doc_id", host.alias("host"), path.alias("path"), "text")
+        features = self.wording.features(F.col("text"))
         terms = F.zip_with(features, F.lit(self.weights.tolist()), lambda value, weight: value * weight)
         margin = F.aggregate(terms, F.lit(self.intercept), lambda total, term: total + term).alias("margin")
-        judged = once_per_id(described, "doc_id", F.xxhash64("host", "path", "text"), "doc_id", "host", "path", margin)
+        judged = once_per_id(sited, "doc_id", F.xxhash64("host", "path", "text"), "doc_id", "host", "path", margin)
         judged = Scratch(docs.sparkSession).stage(judged.withColumn("text_score", _logistic(F.col("margin"))), "judged")
 
         score = _logistic(F.col("margin") - math.log(self.trained_odds) + F.log("path_odds"))
@@ -110,17 +97,15 @@ def train_quality(
         halves = [examples.where(F.pmod(F.xxhash64("text"), F.lit(2)) == half) for half in (0, 1)]
         counts = run_together(partial(count_ngrams, half) for half in halves)
         first, second = (_vectors(half, Wording.of(other), poor > 0) for half, other in zip(halves, reversed(counts)))
-        fitted = fit_logistic(scratch.stage(first.union(second), "vectors"), _FEATURES, penalty)
+        fitted = fit_logistic(scratch.stage(first.union(second), "vectors"), len(FEATURES), penalty)
     return QualityModel(Wording.of(sum(counts)), *fitted, (good + 1) / (poor + 1))
 
 
 def _vectors(examples: DataFrame, wording: Wording, with_garbled: bool) -> DataFrame:
     """``features`` and ``label`` of each example, and optionally of each good one with its letters garbled."""
-    garbles = (F.col("label") == 1) & F.col("text").rlike(r"\p{L}") & F.lit(with_garbled)
-    garbled = F.when(garbles, wording.features(F.when(garbles, F.col("text")), garbled=True))
-    described = _with_layout(examples).withColumns({"words": wording.features(F.col("text")), "garbled": garbled})
-    both = described.selectExpr("layout", "stack(2, words, label, garbled, 0) AS (words, label)").dropna()
-    return both.select(array_to_vector(F.concat("layout", "words")).alias("features"), "label")
+    good = examples.where((F.col("label") == 1) & F.col("text").rlike(r"\p{L}") & F.lit(with_garbled))
+    plain, garbled = (array_to_vector(wording.features(F.col("text"), garbled)) for garbled in (False, True))
+    return examples.select(plain.alias("features"), "label").union(good.select(garbled, F.lit(0)))
 
 
 def with_site_priors(judged: DataFrame) -> DataFrame:
@@ -191,24 +176,5 @@ def estimate_spread(paths: DataFrame) -> Spread:
     return Spread((sums.total + 1) / (sums.n + 2), of_hosts, of_paths, documents)
 
 
-def _with_layout(docs: DataFrame) -> DataFrame:
-    """Add ``layout``, an array of statistics of the whole text that suit any language."""
-    text = F.coalesce("text", F.lit(""))
-    parts = {"words": r"\s+", "lines": r"\n"}
-    docs = docs.withColumns({name: F.array_remove(F.split(text, gap), "") for name, gap in parts.items()})
-    characters, words, lines = (
-        F.greatest(size, F.lit(1)) for size in (F.length(text), F.size("words"), F.size("lines"))
-    )
-    shares = [
-        *(F.regexp_count(text, F.lit(kind)) / characters for kind in _CHARACTER_KINDS.values()),
-        *(F.regexp_count(text, F.lit(kind)) / words for kind in _WORD_KINDS.values()),
-        (F.size("words") - F.size(F.array_distinct("words"))) / words,
-        (F.size("lines") - F.size(F.array_distinct("lines"))) / lines,
-    ]
-    sizes = [F.log1p(size) / 10 for size in (words, characters / words, words / lines)]
-    features = [*map(F.sqrt, shares), *sizes]
-    return docs.withColumn("layout", F.array(*features)).drop(*parts)
-
-
 def _logistic(margin: Column) -> Column:
     return 1 / (1 + F.exp(-margin))

@@ -8,7 +8,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from gastally.llm import queries, wording
+from gastally.llm import queries, text_features
 from gastally.llm.quality import estimate_spread, train_quality, with_site_priors
 from gastally.llm.text import code_points, ngram_buckets
 from tests.llm.corpus import ODD_TEXTS, documents, frame, in_fold, prose, with_clashes
@@ -36,11 +36,11 @@ def conditioned(scores, hosts, paths, spread):
 
 
 def ngrams(text):
-    return ngram_buckets(*code_points(pa.array(text.split())), wording.ORDERS, wording.BITS)[0].tolist()
+    return ngram_buckets(*code_points(pa.array(text.split())), text_features.ORDERS, text_features.BITS)[0].tolist()
 
 
 def layout(text):
-    words, lines = text.split(), text.splitlines()
+    words, lines = text.lower().split(), text.splitlines()
     kinds = (str.isupper, str.isdigit, "#$%&*+<=>@\\^_`{|}~".__contains__, "!?".__contains__)
     shares = [sum(map(kind, text)) / len(text) for kind in kinds]
     shares += [np.mean([word.endswith(".") for word in words]), sum(a == b for a, b in pairwise(words)) / len(words)]
