@@ -43,9 +43,11 @@ class ToxicityModel:
 
         @F.arrow_udf("double")
         def toxicity(texts: pa.Array) -> pa.Array:
-            rows, columns, values = _scaled_features(texts, self.buckets, self.ratios)
-            margins = self.intercept + np.bincount(rows, values * self.weights[columns], len(texts))
-            return pa.array(np.exp(-np.logaddexp(0, -margins)))
+            sums = [
+                np.bincount(rows, values * self.weights[columns], run.stop - run.start)
+                for run, rows, columns, values in _scaled_features(texts, self.buckets, self.ratios)
+            ]
+            return pa.array(np.exp(-np.logaddexp(0, -(self.intercept + np.concatenate(sums)))))
 
         # Keeps Spark from copying the call into each expression that uses its result.
         return toxicity.asNondeterministic()(text)
@@ -79,8 +81,9 @@ def train_toxicity(
 
     def vectorise(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            vectors = _sparse_vectors(*_scaled_features(batch["text"], buckets, ratios), len(batch), len(buckets))
-            yield pa.record_batch({"features": vectors, "label": batch["label"]})
+            for run, *features in _scaled_features(batch["text"], buckets, ratios):
+                vectors = _sparse_vectors(*features, run.stop - run.start, len(buckets))
+                yield pa.record_batch({"features": vectors, "label": batch["label"][run]})
 
     with Scratch(docs.sparkSession) as scratch:
         examples = scratch.stage(labelled_examples(docs, labels, "toxic", F.max, max_examples), "examples")
@@ -134,15 +137,15 @@ def _telling_ngrams(counts: DataFrame, min_evidence: float) -> tuple[np.ndarray,
     return table["bucket"].to_numpy(), table["ratio"].to_numpy()
 
 
-def _scaled_features(texts: pa.Array, buckets: np.ndarray, ratios: np.ndarray) -> list[np.ndarray]:
-    """The row, column and value of each feature that is not 0."""
+def _scaled_features(
+    texts: pa.Array, buckets: np.ndarray, ratios: np.ndarray
+) -> Iterator[tuple[slice, np.ndarray, np.ndarray, np.ndarray]]:
+    """Each run of the texts, with the row in that run, the column and the value of each feature that is not 0."""
     column_of = np.full(1 << _BITS, -1, np.int32)
     column_of[buckets] = np.arange(len(buckets))
-    parts = []
     for run in slices(texts, 2 << 20):
         rows, columns, counts = _ngram_counts(texts[run], column_of)
-        parts.append((rows + run.start, columns, counts * ratios[columns]))
-    return [np.concatenate(arrays) for arrays in zip(*parts)]
+        yield run, rows, columns, counts * ratios[columns]
 
 
 def _sparse_vectors(rows: np.ndarray, columns: np.ndarray, values: np.ndarray, count: int, width: int) -> pa.Array:
