@@ -151,12 +151,8 @@ def capacity_flags(reconciled: DataFrame, tolerances: Tolerances) -> DataFrame:
     rate_type, kwh_h = F.col("service_rate_type"), F.lit("kWh/h")
     invoiced, expected = group["invoice_kwh_h"], group["expected_kwh_h"]
     kwh_h_gap = F.coalesce((as_cents(expected) - as_cents(invoiced)).cast("double"), expected - invoiced)
-    gaps = reconciled.withColumn("kwh_h_gap", kwh_h_gap).withColumns(
-        {
-            "kwh_h_pct": _percent_of_cents(F.col("kwh_h_gap"), invoiced),
-            "premium_pct": _percent_of_cents(premium["gap_eur"], premium["invoice_eur"]),
-        }
-    )
+    gaps = _with_percent(reconciled.withColumn("kwh_h_gap", kwh_h_gap), "kwh_h_pct", F.col("kwh_h_gap"), invoiced)
+    gaps = _with_percent(gaps, "premium_pct", premium["gap_eur"], premium["invoice_eur"])
     kwh_h_pct, premium_pct = F.col("kwh_h_pct"), F.col("premium_pct")
     limit = float(tolerances.capacity_pct)
     findings = [
@@ -204,10 +200,11 @@ def capacity_flags(reconciled: DataFrame, tolerances: Tolerances) -> DataFrame:
     )
 
 
-def _percent_of_cents(gap: Column, invoiced: Column) -> Column:
+def _with_percent(rows: DataFrame, name: str, gap: Column, invoiced: Column) -> DataFrame:
     """Exact for figures rounded to two places. One too large for a decimal has no cents left, but keeps its flag."""
-    exact = rounded_percent(as_cents(gap), as_cents(invoiced), _PERCENT_PLACES)
-    return F.coalesce(exact, F.bround(percent(gap, invoiced), _PERCENT_PLACES))
+    exact = rounded_percent(F.col("part"), F.col("whole"), _PERCENT_PLACES)
+    in_cents = rows.withColumns({"part": as_cents(gap), "whole": as_cents(invoiced)})
+    return in_cents.withColumn(name, F.coalesce(exact, F.bround(percent(gap, invoiced), _PERCENT_PLACES)))
 
 
 def _finding(
