@@ -63,11 +63,13 @@ class Tolerances(_ExactSettings):
 class Sites:
     """The end-user sites of each check, if they are not the domestic ones of the sites table.
 
-    A list may also be given as one text with commas between the codes.
+    The settlement leaves out the sites whose code is like one of the SQL patterns ``settlement_omits``, such as
+    ``%MILL``. A list may also be given as one text with commas between its entries.
     """
 
     settlement_sites: tuple[str, ...] | None = None
     energy_sites: tuple[str, ...] | None = None
+    settlement_omits: tuple[str, ...] = ()
 
     def __post_init__(self) -> None:
         for setting in fields(self):

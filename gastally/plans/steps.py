@@ -239,7 +239,10 @@ class AuditSteps:
 
     @cached_property
     def settlement_sites(self) -> DataFrame:
-        return self._sites_with(self.sites.settlement_sites)
+        sites = self._sites_with(self.sites.settlement_sites)
+        for pattern in self.sites.settlement_omits:
+            sites = sites.where(~F.col("site_code").like(pattern))
+        return sites
 
     @cached_property
     def site_totals(self) -> DataFrame:

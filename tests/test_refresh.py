@@ -140,3 +140,14 @@ def test_settlement_and_energy_can_have_sites_of_their_own(steps_from):
     steps = steps_from(config, dispatch=[allocation(1, -1, site) for site in ("MILL", "KILN", "FORGE")], sites=SITES)
     assert tuples(steps.site_totals, "location_id") == [("MILL",)]
     assert tuples(steps.daily_flows, "domestic_kwh exit_ic_kwh") == [(-600, -300)]
+
+
+def test_the_settlement_can_omit_sites_by_pattern_while_energy_keeps_them(steps_from):
+    codes = ("MILL", "SAWMILL", "MILLER", "sawmill", "KILN1", "KILN12")
+    steps = steps_from(
+        AuditConfig(sites=Sites(settlement_omits="%MILL,KILN_")),
+        dispatch=[allocation(1, -1, code) for code in codes],
+        sites=[{"site_code": code} for code in codes],
+    )
+    assert tuples(steps.site_totals, "location_id") == [("KILN12",), ("MILLER",), ("sawmill",)]
+    assert tuples(steps.daily_flows, "domestic_kwh") == [(-1800,)]
