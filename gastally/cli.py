@@ -27,7 +27,7 @@ from gastally.sources.invoice_folders import read_invoice_folders, start_folder_
 from gastally.sources.tables import Inputs, watch_table
 from gastally.streaming.feed import start_feed_upsert, start_net_sell_volume
 from gastally.streaming.finals import start_final_allocations
-from gastally.streaming.invoices import start_invoice_audit, start_invoice_ingest
+from gastally.streaming.invoices import retries_of, start_invoice_audit, start_invoice_ingest
 
 _MOST_SHOWN_ROWS = 100
 
@@ -104,8 +104,8 @@ def _watch(arguments: argparse.Namespace) -> None:
     if not arguments.xml:
         source = watch_table(inputs.spark, table, arguments.inbox, arguments.files_per_batch)
     elif table == "invoice_files":
-        manifest = f"{store.path}/_progress/manifest"
-        start_folder_listing(inputs.spark, arguments.inbox, manifest, arguments.files_per_batch, every)
+        manifest, retries = f"{store.path}/_progress/manifest", retries_of(store)
+        start_folder_listing(inputs.spark, arguments.inbox, manifest, arguments.files_per_batch, every, retries)
         source = watch_invoice_folders(inputs.spark, arguments.inbox, manifest)
     else:
         raise AuditInputError("--xml only applies to the streams 'ingest' and 'audit'")

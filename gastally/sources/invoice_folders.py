@@ -6,11 +6,14 @@ themselves, through Arrow's file systems: local or mounted folders, HDFS, S3, Go
 
 A file's path, size and time of change make its *version*. One that was listed while it was being copied, or is
 corrected later, has another version at the next listing and is read again. Unchanged files are never opened.
+A read counts for a version only if the file has that size and time after it too. So a file that was being copied
+over while it was read is read again, even though the copying tool then gives it back its old size and time.
 """
 
 from __future__ import annotations
 
 import sys
+import time
 from collections.abc import Iterable, Iterator
 from functools import cache
 from itertools import batched
@@ -20,6 +23,7 @@ from pyarrow.fs import FileSelector, FileSystem, FileType
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 from pyspark.sql.streaming import StreamingQuery
 
 from gastally.errors import AuditInputError
@@ -29,6 +33,9 @@ from gastally.storage import Folder, Scratch
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 _FILES_AT_ONCE = 32
+# The coarsest file systems keep times in steps of this many seconds.
+_CLOCK_STEP = 2
+_OPENED = pa.struct([("content", pa.binary()), ("as_listed", pa.bool_())])
 _LISTING = "path string, size bigint, modified timestamp"
 # Each path's revisions count from 0. One without size and time says that the file has gone.
 _MANIFEST = f"{_LISTING}, revision bigint"
@@ -59,15 +66,23 @@ def read_invoice_folders(spark: SparkSession, root: str) -> DataFrame:
 
 
 def start_folder_listing(
-    spark: SparkSession, root: str, manifest: str, files_per_batch: int, every: str | None = None
+    spark: SparkSession,
+    root: str,
+    manifest: str,
+    files_per_batch: int,
+    every: str | None = None,
+    retries: str | None = None,
 ) -> StreamingQuery | None:
-    """Add the new and changed files under ``root`` to the table ``manifest``: now, and then ``every`` so often."""
+    """Add the new and changed files under ``root`` to the table ``manifest``: now, and then ``every`` so often.
+
+    The files that the reading stream has noted in ``retries`` are added once more, changed or not.
+    """
     uri = _existing_uri(spark, root)
 
     def add_new_files(*_tick: object) -> None:
         files = _list_files(spark, uri).withColumn("revision", F.lit(0).cast("bigint"))
         if Folder(spark, manifest).exists():
-            files = _revisions(files, spark.read.schema(_MANIFEST).parquet(manifest))
+            files = _revisions(files, spark.read.schema(_MANIFEST).parquet(manifest), retries)
         with Scratch(spark) as scratch:
             new = scratch.stage(files, "listing")
             if not (new.isEmpty() and Folder(spark, manifest).exists()):
@@ -83,25 +98,35 @@ def start_folder_listing(
 
 def watch_invoice_folders(spark: SparkSession, root: str, manifest: str) -> DataFrame:
     """``read_invoice_folders`` as a stream of the files that ``start_folder_listing`` adds to ``manifest``."""
-    listing = spark.readStream.schema(_LISTING).option("maxFilesPerTrigger", 1).parquet(manifest)
+    listing = spark.readStream.schema(_MANIFEST).option("maxFilesPerTrigger", 1).parquet(manifest)
     return _as_invoice_files(listing.where(F.isnotnull("modified")), _existing_uri(spark, root))
 
 
+def note_retries(batch: DataFrame, log: DataFrame, retries: str) -> None:
+    """Add to the table ``retries`` the files of a watched batch that ``log`` does not hold in their listed version.
+
+    A note applies to one revision only, so repeating a batch does no harm and old notes need no clearing.
+    """
+    landed = log.selectExpr("invoice_id", "fingerprint AS version")
+    missed = batch.join(landed, landed.columns, "left_anti").select("listed.path", "listed.revision")
+    if not missed.isEmpty():
+        missed.write.parquet(retries, "append")
+
+
 def open_files(files: DataFrame) -> DataFrame:
-    """Read the ``xml_text`` of ``listed`` files. ``as_listed`` is false for one that has grown, shrunk or gone."""
+    """Read the ``xml_text`` of ``listed`` files. ``as_listed`` is false for one that has changed or gone since."""
 
-    @F.arrow_udf("binary")
+    @F.arrow_udf(from_arrow_type(_OPENED))
     def read_files(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         open_root = cache(FileSystem.from_uri)
         for batch in batches:
             # A batch of paths stands for far more text than a task should hold at once.
             for some in batched(batch.to_pylist(), _FILES_AT_ONCE):
-                yield pa.array([_content(*open_root(file["root"]), file["path"]) for file in some], pa.binary())
+                yield pa.array([_read(*open_root(file["root"]), file) for file in some], _OPENED)
 
-    content = F.col("content")
-    opened = _spread(files, "listed.path").withColumn("content", read_files("listed"))
-    texts = {"xml_text": _as_text(content), "as_listed": F.length(content).eqNullSafe(F.col("listed.size"))}
-    return opened.withColumns(texts).drop("content")
+    opened = _spread(files, "listed.path").withColumn("opened", read_files("listed"))
+    texts = {"xml_text": _as_text(F.col("opened.content")), "as_listed": F.col("opened.as_listed")}
+    return opened.withColumns(texts).drop("opened")
 
 
 def _existing_uri(spark: SparkSession, root: str) -> str:
@@ -111,11 +136,16 @@ def _existing_uri(spark: SparkSession, root: str) -> str:
     return folder.arrow_uri
 
 
-def _revisions(files: DataFrame, manifest: DataFrame) -> DataFrame:
+def _revisions(files: DataFrame, manifest: DataFrame, retries: str | None) -> DataFrame:
     """The paths whose state differs from the last in the manifest. Copying tools may well set a time back."""
-    state = ("size", "modified")
+    state, spark = ("size", "modified"), files.sparkSession
     known = manifest.groupBy("path").agg(F.max(F.struct("revision", *state)).alias("last"))
-    changed = files.join(known, "path", "full").where(" OR ".join(f"NOT {name} <=> last.{name}" for name in state))
+    reasons = [f"NOT {name} <=> last.{name}" for name in state]
+    if retries and Folder(spark, retries).exists():
+        notes = spark.read.schema("path string, revision bigint").parquet(retries)
+        known = known.join(notes.groupBy("path").agg(F.max("revision").alias("missed")), "path", "left")
+        reasons.append("missed = last.revision")
+    changed = files.join(known, "path", "full").where(" OR ".join(reasons))
     return changed.selectExpr("path", *state, "coalesce(last.revision + 1, 0) AS revision")
 
 
@@ -150,6 +180,7 @@ def _list_files(spark: SparkSession, uri: str) -> DataFrame:
 def _as_invoice_files(listing: DataFrame, uri: str) -> DataFrame:
     account, folder = F.regexp_extract("path", _LAYOUT, 1).try_cast("long"), F.regexp_extract("path", _LAYOUT, 2)
     elsewhere = F.concat(F.lit("./"), F.regexp_extract("path", r"(?s)\A(.*)/", 1))
+    second = F.unix_seconds("modified").alias("second")
     described = listing.select(
         F.xxhash64("path").alias("invoice_id"),
         account.alias("account_id"),
@@ -157,11 +188,25 @@ def _as_invoice_files(listing: DataFrame, uri: str) -> DataFrame:
         F.substring_index("path", "/", -1).alias("file_name"),
         F.col("modified").cast("timestamp_ntz").alias("received_at"),
         F.xxhash64("path", "size", "modified").alias("version"),
-        F.struct(F.lit(uri).alias("root"), "path", "size").alias("listed"),
+        F.struct(F.lit(uri).alias("root"), second, *listing.drop("modified").columns).alias("listed"),
     )
     return open_files(described).drop("as_listed")
 
 
+def _read(file_system: FileSystem, base: str, listed: dict) -> tuple[bytes | None, bool]:
+    """A file's content, and whether that is of the listed version.
+
+    A write within the same step of the clock would leave no trace in the file's time, so that step is waited out.
+    Times are compared in seconds, since an object store may give no more than that for a single file.
+    """
+    if abs(age := time.time() - listed["second"]) < _CLOCK_STEP:
+        time.sleep(_CLOCK_STEP - age)
+    content = _content(file_system, base, listed["path"])
+    after = file_system.get_file_info(f"{base}/{listed['path']}")
+    is_whole = content is not None and len(content) == listed["size"] == after.size
+    return content, is_whole and (after.mtime_ns or 0) // 10**9 == listed["second"]
+
+
 def _content(file_system: FileSystem, base: str, path: str) -> bytes | None:
     """A file that has gone since it was listed shows as unreadable; failing would stall a stream for good."""
     try:

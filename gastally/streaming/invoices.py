@@ -15,17 +15,23 @@ from gastally.plans.checks import CHECKS, SETTLEMENT
 from gastally.plans.ingest import Landing, on_landed
 from gastally.plans.steps import AuditSteps
 from gastally.sinks.store import Store
+from gastally.sources.invoice_folders import note_retries
 from gastally.sources.invoice_xml import BILL, SELFBILL
 from gastally.sources.tables import Inputs
 from gastally.storage import Scratch
 from gastally.streaming.runner import start_stream
 
 
+def retries_of(store: Store) -> str:
+    """Where a stream over account folders notes the files to read again; give it to ``start_folder_listing``."""
+    return f"{store.path}/_progress/retries"
+
+
 def start_invoice_ingest(invoice_files: DataFrame, store: Store, every: str | None = None) -> StreamingQuery:
     """Land each file of the stream, or each version of it, exactly once, in the tables of ``ingest_invoices``."""
 
     def land(batch: DataFrame, _batch_id: int, scratch: Scratch) -> None:
-        Landing(batch, store, scratch).commit()
+        _land(batch, store, scratch)
 
     return start_stream("invoice_ingest", invoice_files, store, land, every)
 
@@ -45,8 +51,7 @@ def start_invoice_audit(
     """
 
     def audit(batch: DataFrame, _batch_id: int, scratch: Scratch) -> None:
-        landing = Landing(batch, store, scratch)
-        landing.commit()
+        landing = _land(batch, store, scratch)
         log, returned = store.table("ingest_log").read_accounts(batch), landing.seen_before
         files = scratch.stage(_files_to_check(log, batch, returned), "files")
 
@@ -61,6 +66,15 @@ def start_invoice_audit(
     return start_stream("invoice_audit", invoice_files, store, audit, every)
 
 
+def _land(batch: DataFrame, store: Store, scratch: Scratch) -> Landing:
+    landing = Landing(batch, store, scratch)
+    logged = landing.files if "listed" in batch.columns else None
+    landing.commit()
+    if logged is not None:
+        note_retries(batch, logged, retries_of(store))
+    return landing
+
+
 def _files_to_check(log: DataFrame, batch: DataFrame, returned: DataFrame) -> DataFrame:
     """The bills that ``arrived`` in the batch or that it affects, and their accounts' self-bills.
 

@@ -1,9 +1,12 @@
 """Invoice files that are half-written, corrected or removed after they were read. They are cut short on purpose."""
 
 import os
+import time
 from datetime import datetime
+from threading import Timer
 
 import pytest
+from pyarrow.fs import LocalFileSystem
 from pyspark.errors import StreamingQueryException
 
 from gastally import NoBillsError, audit_invoices, ingest_invoices, read_invoice_folders, sync_audit
@@ -11,7 +14,7 @@ from gastally.cli import main
 from gastally.plans.checks import SETTLEMENT
 from gastally.sources import invoice_folders
 from gastally.sources.invoice_folders import start_folder_listing, watch_invoice_folders
-from gastally.streaming.invoices import start_invoice_audit
+from gastally.streaming.invoices import start_invoice_audit, start_invoice_ingest
 from tests.brute_force import BruteForce
 from tests.builders import flat_prices, quantity, settlement_file
 from tests.compare import tuples
@@ -94,6 +97,46 @@ def test_a_file_that_was_away_while_it_was_read_is_landed_when_it_is_back(listed
     assert tuples(ingest_invoices(listed()["invoice_files"], store), "status") == [("read",)]
 
 
+def test_a_stream_reads_again_a_file_that_was_being_copied_over(spark, root, put, store):
+    places = str(root), f"{store.path}/_progress/manifest"
+    for name in ("steady", "copied", "away"):
+        put(f"1/bill/{name}.xml", OVERPRICED)
+    start_folder_listing(spark, *places, files_per_batch=10)
+    # The copying tool reserves the whole size first, and ends by giving the file the time of its original.
+    put("1/bill/copied.xml", OVERPRICED[:200].ljust(len(OVERPRICED.encode()), "\0"), "2024-06-15")
+    (root / "1/bill/away.xml").unlink()
+    start_invoice_ingest(watch_invoice_folders(spark, *places), store).awaitTermination()
+    assert tuples(store.read("quarantine"), "file_name") == [("away.xml",), ("copied.xml",)]
+
+    for name in ("copied", "away"):
+        put(f"1/bill/{name}.xml", OVERPRICED)
+    for _ in range(2):
+        main([*STREAM, str(root), *output_options(store)])
+    assert tuples(store.read("billed_quantities"), "file_name") == [("away.xml",), ("copied.xml",), ("steady.xml",)]
+    assert store.read("quarantine").isEmpty()
+    again = spark.read.parquet(places[1]).where("revision > 0")
+    assert tuples(again, "path revision") == [("1/bill/away.xml", 1), ("1/bill/copied.xml", 1)]
+
+
+@pytest.mark.parametrize(
+    ("text", "changed", "as_listed"),
+    [("<a/>", "2024-05-15", True), ("<b/>", "2024-05-16", False), ("<a", "2024-05-15", False)],
+)
+def test_a_read_counts_only_with_the_listed_size_and_time(root, put, text, changed, as_listed):
+    put("a.xml", text, changed)
+    file = {"path": "a.xml", "size": 4, "second": int(datetime(2024, 5, 15).timestamp())}
+    assert invoice_folders._read(LocalFileSystem(), str(root), file) == (text.encode(), as_listed)
+
+
+def test_a_write_within_the_same_step_of_the_clock_is_not_missed(root, put):
+    second = int(time.time())
+    now = datetime.fromtimestamp(second).isoformat()
+    put("a.xml", "<a\0\0", now)
+    Timer(0.2, put, ("a.xml", "<a/>", now)).start()
+    file = {"path": "a.xml", "size": 4, "second": second}
+    assert invoice_folders._read(LocalFileSystem(), str(root), file) == (b"<a/>", True)
+
+
 def test_a_change_that_is_undone_after_a_failed_run_leaves_no_trace(listed, put, store):
     put("1/bill/a.xml", OVERPRICED)
     ingest_invoices(listed()["invoice_files"], store)
