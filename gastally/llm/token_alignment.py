@@ -26,7 +26,10 @@ from gastally.storage import Scratch
 
 _RUN_BYTES = 1 << 20
 _PAIRS_PER_FLUSH = 1 << 20
-_SIZES = ("n_a", "n_b", "n_groups", "n_links")
+_PLACE_BITS = 32
+_PLACE_MASK = (1 << _PLACE_BITS) - 1
+_WORD_SIZES = ("n_a", "n_b", "n_groups")
+_SIZES = (*_WORD_SIZES, "n_links")
 _SCORES = ("n_best", "count_sum")
 
 
@@ -40,7 +43,9 @@ def count_links(docs: DataFrame, tokenizers: TokenizerPair, **sizes: int) -> Pai
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pairs = counts = np.zeros(0, np.int64)
         for _, aligned in _aligned_runs(batches, shipped):
-            found, _, held, _ = _distinct_links(aligned)
+            found, keys, _ = _pairs_in_texts(aligned)
+            keys.sort()
+            held = keys[run_starts(keys)] & _PLACE_MASK
             pairs, places = np.unique(np.concatenate([pairs, found]), return_inverse=True)
             counts = np.bincount(places, np.concatenate([counts, np.bincount(held, minlength=len(found))]))
             if len(pairs) >= _PAIRS_PER_FLUSH:
@@ -64,9 +69,10 @@ def align_documents(
     same documents, and ``n_best`` counts the links whose count is the highest of their A id, ties included.
 
     A text that is null or empty, or that either tokenizer does not give back byte for byte, has no tokens: zeros and
-    an empty alignment. A long text is aligned whole. Repeated rows and null ids come back as they are, other
-    columns are ignored, and no rows give no rows. Up to ``broadcast_pairs`` pairs (about 34 MB) the counts are sent
-    to the documents, and beyond that the links to the counts, with the same result.
+    an empty alignment. A long text is aligned whole, and the links of a long group are counted, not listed.
+    Repeated rows and null ids come back as they are, other columns are ignored, and no rows give no rows.
+    Up to ``broadcast_pairs`` pairs (about 34 MB) the counts are sent to the documents, and beyond that the links
+    to the counts, with the same result.
     """
     counts = counts or count_links(docs, tokenizers)
     shipped = docs.sparkSession.sparkContext.broadcast(tuple(tokenizers))
@@ -95,22 +101,32 @@ def _aligned_runs(
             yield batch[run], aligner.align(batch["text"][run])
 
 
-def _distinct_links(aligned: AlignedTexts) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """The words' distinct pairs. Then, for each pair in each text: the text, the pair's place, and its links."""
-    coded, word_links = aligned.words["pairs"].flatten().dictionary_encode(), aligned.words["pairs"].offsets.to_numpy()
-    words, links = expand_ranges(word_links[aligned.ids], word_links[aligned.ids + 1])
+def _pairs_in_texts(aligned: AlignedTexts) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct pairs. Then, for each pair of each word of each text: a key of the text and the pair's place
+    among the distinct ones, and its entry among the words' pairs.
+    """
+    coded, word_pairs = aligned.words["pairs"].flatten().dictionary_encode(), aligned.words["pairs"].offsets.to_numpy()
+    words, entries = expand_ranges(word_pairs[aligned.ids], word_pairs[aligned.ids + 1])
     texts = np.repeat(np.arange(len(aligned.bounds) - 1), np.diff(aligned.bounds))
-    keys = np.sort((texts << 32)[words] | coded.indices.to_numpy()[links])
-    firsts = np.flatnonzero(run_starts(keys))
-    return coded.dictionary.to_numpy(), keys[firsts] >> 32, keys[firsts] & 0xFFFFFFFF, np.diff(firsts, append=len(keys))
+    return coded.dictionary.to_numpy(), (texts << _PLACE_BITS)[words] | coded.indices.to_numpy()[entries], entries
+
+
+def _links_per_pair(aligned: AlignedTexts) -> pa.ListArray:
+    """For each text, every ``pair`` that it holds with its number of ``links``."""
+    pairs, keys, entries = _pairs_in_texts(aligned)
+    keys, places = np.unique(keys, return_inverse=True)
+    links = np.zeros(len(keys), np.int64)
+    np.add.at(links, places, aligned.words["links"].flatten().to_numpy()[entries])
+    held = pa.record_batch({"pair": pairs[keys & _PLACE_MASK], "links": links}).to_struct_array()
+    return lists_by_owner(held, keys >> _PLACE_BITS, len(aligned.bounds) - 1)
 
 
 def _describe(rows: pa.RecordBatch, aligned: AlignedTexts) -> dict[str, np.ndarray | pa.Array]:
-    words = aligned.words.append_column("n_links", aligned.words["pairs"].value_lengths())
     return {
         "doc_id": rows["doc_id"],
-        **{name: aligned.totals(words[name].to_numpy()) for name in _SIZES},
-        "alignment": join_runs(words["alignment"].take(aligned.ids), aligned.bounds, ";").cast(pa.string()),
+        **{name: aligned.totals(aligned.words[name].to_numpy()) for name in _WORD_SIZES},
+        "n_links": aligned.link_totals(1),
+        "alignment": join_runs(aligned.words["alignment"].take(aligned.ids), aligned.bounds, ";").cast(pa.string()),
     }
 
 
@@ -135,9 +151,7 @@ def _score_in_place(docs: DataFrame, shipped: Broadcast, counts: PairCounts, des
 def _score_by_shuffle(docs: DataFrame, shipped: Broadcast, counts: PairCounts, described: str) -> DataFrame:
     def list_links(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, aligned in _aligned_runs(batches, shipped):
-            pairs, texts, held, links = _distinct_links(aligned)
-            entries = pa.record_batch({"pair": pairs[held], "links": links}).to_struct_array()
-            yield pa.record_batch(_describe(rows, aligned) | {"pairs": lists_by_owner(entries, texts, len(rows))})
+            yield pa.record_batch(_describe(rows, aligned) | {"pairs": _links_per_pair(aligned)})
 
     # Ids may repeat or be null, so each row gets a number, which is stable once it is written.
     listed = docs.mapInArrow(list_links, f"{described}, pairs array<struct<pair: bigint, links: bigint>>")

@@ -2,6 +2,9 @@
 
 Neither tokenizer joins a space to a visible character before it. A text is therefore cut at those spaces
 into *words*, each of which is encoded and aligned on its own, and only once however often it occurs.
+
+In a run such as ``!!!!!!`` the tokenizers can stay out of step for any length, which makes all of it one group.
+A group therefore holds each pair of ids once, with its number of links, rather than every link.
 """
 
 from __future__ import annotations
@@ -65,7 +68,7 @@ class TokenizerPair(NamedTuple):
 
 class AlignedTexts(NamedTuple):
     words: pa.RecordBatch
-    """Per distinct word: n_a, n_b, n_groups, its linked ``pairs`` of ids, and its groups as ``alignment``."""
+    """Per distinct word: n_a, n_b, n_groups, its groups' ``pairs`` of ids with their ``links``, and ``alignment``."""
     ids: np.ndarray
     """The words of all texts, as rows of ``words``."""
     bounds: np.ndarray
@@ -74,8 +77,26 @@ class AlignedTexts(NamedTuple):
     def totals(self, per_word: np.ndarray) -> np.ndarray:
         return np.diff(offsets(per_word[self.ids])[self.bounds])
 
-    def link_totals(self, per_link: np.ndarray) -> np.ndarray:
-        return self.totals(np.diff(offsets(per_link)[self.words["pairs"].offsets.to_numpy()]))
+    def link_totals(self, per_pair: np.ndarray | int) -> np.ndarray:
+        """Each text's sum over all its links of a value that is given for each of the words' pairs."""
+        links = self.words["links"]
+        return self.totals(np.diff(offsets(links.flatten().to_numpy() * per_pair)[links.offsets.to_numpy()]))
+
+
+class _Tally(NamedTuple):
+    """One tokenizer's distinct ids in each group, how many ``times`` each occurs there, and the groups' ``bounds``."""
+
+    groups: np.ndarray
+    ids: np.ndarray
+    times: np.ndarray
+    bounds: np.ndarray
+
+    @classmethod
+    def of(cls, ids: np.ndarray, bounds: np.ndarray) -> _Tally:
+        numbers = np.arange(len(bounds))
+        keys, times = np.unique(np.repeat(numbers[:-1], np.diff(bounds)) << ID_BITS | ids, return_counts=True)
+        groups, distinct = np.divmod(keys, 1 << ID_BITS)
+        return cls(groups, distinct, times, np.searchsorted(groups, numbers))
 
 
 class Aligner:
@@ -149,9 +170,9 @@ class Aligner:
         shared_ends, a_groups, b_groups = np.intersect1d(a_ends, b_ends, assume_unique=True, return_indices=True)
         word_groups = np.searchsorted(shared_ends, _bounds(given))
 
-        group_of_a = np.repeat(np.arange(len(a_groups) - 1), np.diff(a_groups))
-        linked_a, linked_b = expand_ranges(b_groups[group_of_a], b_groups[group_of_a + 1])
-        word_links = offsets(np.diff(a_groups) * np.diff(b_groups))[word_groups]
+        a, b = _Tally.of(a_ids, a_groups), _Tally.of(b_ids, b_groups)
+        linked_a, linked_b = expand_ranges(b.bounds[a.groups], b.bounds[a.groups + 1])
+        word_pairs = offsets(np.diff(a.bounds) * np.diff(b.bounds))[word_groups]
         sides = (join_runs(pa.array(ids), bounds, ",") for ids, bounds in ((a_ids, a_groups), (b_ids, b_groups)))
         groups = pc.binary_join_element_wise(*sides, pa.scalar("|", pa.large_string()))
         return pa.record_batch(
@@ -160,7 +181,8 @@ class Aligner:
                 "n_a": np.diff(a_groups[word_groups]).astype(np.int32),
                 "n_b": np.diff(b_groups[word_groups]).astype(np.int32),
                 "n_groups": np.diff(word_groups).astype(np.int32),
-                "pairs": pa.LargeListArray.from_arrays(word_links, a_ids[linked_a] << ID_BITS | b_ids[linked_b]),
+                "pairs": pa.LargeListArray.from_arrays(word_pairs, a.ids[linked_a] << ID_BITS | b.ids[linked_b]),
+                "links": pa.LargeListArray.from_arrays(word_pairs, a.times[linked_a] * b.times[linked_b]),
                 "alignment": join_runs(groups, word_groups, ";"),
             }
         )

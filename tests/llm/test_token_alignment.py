@@ -95,6 +95,7 @@ def test_odd_texts_in_many_shards_and_a_deep_tree(spark, tokenizers, monkeypatch
     draw = random.Random(1)
     pieces = [*"   \n\n\t\r\xa0\x85  　\x1c᠎", *"aé1.'日😀", "'s", "the", "<|endoftext|>", "<s>", "<0x41>"]
     texts = [*ODD_TEXTS, " ", "a ", "a  ", "lone ▁ mark", "ﬁ ①", prose(1, 220_000), "x" * 5000, "same", "same"]
+    texts += [f"{lead}{unit * 150} end" for lead in ("", "b") for unit in ("!", "!?", "ha", "=", "abc")]
     texts += ["".join(draw.choices(pieces, k=draw.randint(1, 25))) for _ in range(1500)]
     rows = [*enumerate(texts), (3, texts[3]), (None, "no id")]
     docs = with_clashes(frame(spark, rows, "doc_id bigint, text string")).selectExpr("*", "1 AS row", "2 AS pairs")
@@ -112,6 +113,15 @@ def test_links_that_the_counted_corpus_lacks_count_nothing(spark, tokenizers, br
     assert tuples(aligned, "n_links n_best count_sum") == [(5, 2, 4)]
 
 
+@pytest.mark.parametrize("broadcast_pairs", [10**6, 0])
+def test_billions_of_links_in_one_group_are_counted_exactly(spark, tokenizers, broadcast_pairs):
+    text = "!" * 400_000
+    links = sum(len(a) * len(b) for a, b in plain_groups(tokenizers, text))
+    assert links > 2**32
+    aligned = align_documents(documents(spark, [text, text]), tokenizers, broadcast_pairs=broadcast_pairs)
+    assert tuples(aligned, "n_links n_best count_sum") == [(links, links, 2 * links)] * 2
+
+
 def test_the_quick_engine_gives_the_tokens_of_the_given_one(tokenizers):
     old = [one for one in map(chr, range(0x10000)) if ucd_3_2_0.category(one) not in ("Cn", "Cs", "Co", "Lo")]
     texts = [f"a{one}'s {one}{one} 1{one}.  {one}" for one in old]
