@@ -31,6 +31,8 @@ from gastally.llm.text import as_bytes
 _WORDS_PER_CALL = 32
 _REMEMBERED_BYTES = 48 << 20
 _LAST_SPACE_CHARACTER = 0x3000
+# The quick engine's pattern matcher overflows its stack on a million blanks in a row.
+_LONGEST_QUICK_PHRASE = 1 << 16
 # How byte-level BPE splits a text before it merges.
 _BYTE_LEVEL_PIECES = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
@@ -155,7 +157,7 @@ class Aligner:
         return (a_ids, b_ids) if is_faithful else None
 
     def _encode_a(self, phrase: str) -> list[int]:
-        if self._tokenizers.quick_a and self._long_assigned.issuperset(phrase):
+        if self._tokenizers.quick_a and len(phrase) <= _LONGEST_QUICK_PHRASE and self._long_assigned.issuperset(phrase):
             return self._tokenizers.quick_a.encode_ordinary(phrase)
         return self._tokenizers.a.encode(phrase, add_special_tokens=False).ids
 
