@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import argparse
 import logging
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from dataclasses import fields
 from datetime import date
 
@@ -53,11 +53,12 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 
 def _audit(arguments: argparse.Namespace) -> None:
-    config, inputs = _config(arguments), _inputs(arguments)
+    bills = dict(arguments.bill) or None
+    config, inputs = _config(arguments), _inputs(arguments, bills)
     store = _store(inputs, arguments)
     checks = [check for check in CHECKS if not arguments.check or check.name in arguments.check]
-    if arguments.bill or arguments.first_bills:
-        status = audit_selected(inputs, store, dict(arguments.bill) or None, config, checks)
+    if bills or arguments.first_bills:
+        status = audit_selected(inputs, store, bills, config, checks)
     elif arguments.since:
         status = audit_recent(inputs, store, arguments.since, config, checks)
     else:
@@ -87,8 +88,9 @@ def _payments(arguments: argparse.Namespace) -> None:
 
 
 def _workpapers(arguments: argparse.Namespace) -> None:
-    config, inputs = _config(arguments), _inputs(arguments)
-    sheets = save_workpapers(inputs, _store(inputs, arguments), dict(arguments.bill) or None, config)
+    bills = dict(arguments.bill) or None
+    config, inputs = _config(arguments), _inputs(arguments, bills)
+    sheets = save_workpapers(inputs, _store(inputs, arguments), bills, config)
     sheets.orderBy("account_id", "sheet").show(_MOST_SHOWN_ROWS, truncate=False)
 
 
@@ -141,10 +143,11 @@ def _list_queries(_arguments: argparse.Namespace) -> None:
         print(f"{name:30}{query.__doc__}")
 
 
-def _inputs(arguments: argparse.Namespace) -> Inputs:
+def _inputs(arguments: argparse.Namespace, accounts: Collection[int] | None = None) -> Inputs:
     inputs = Inputs(build_session(), arguments.input, dict(arguments.table))
     if arguments.invoice_folders:
-        inputs = inputs.with_tables(invoice_files=read_invoice_folders(inputs.spark, arguments.invoice_folders))
+        files = read_invoice_folders(inputs.spark, arguments.invoice_folders, accounts)
+        inputs = inputs.with_tables(invoice_files=files)
     if arguments.domestic_site or arguments.hub_internal_site:
         inputs = inputs.with_sites(arguments.domestic_site, arguments.hub_internal_site)
     return inputs

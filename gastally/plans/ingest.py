@@ -13,7 +13,7 @@ from gastally.plans.steps import AuditSteps
 from gastally.session import run_together
 from gastally.sinks.period_table import PeriodTable
 from gastally.sinks.store import ITEM_KIND, ITEM_TABLES, RECEIVED_MONTH, Store, with_period
-from gastally.sources.invoice_folders import open_files
+from gastally.sources.invoice_folders import is_listed, open_files
 from gastally.sources.invoice_xml import decode_invoices
 from gastally.storage import Folder, Scratch
 
@@ -72,7 +72,7 @@ class Landing:
             _clear_unlogged(store, scratch)
         self._folder.set_flag(_UNFINISHED, True)
         invoice_files = _with_versions(invoice_files, compare_texts and log.exists())
-        given = _with_log_rows(invoice_files, log, from_any_account=compare_texts)
+        given = _with_log_rows(invoice_files, log, from_any_account=compare_texts and not is_listed(invoice_files))
         # In an empty store nothing has to be displaced, and all that it comes to hold is new.
         self._partitions = None
         if any(table.exists() for table in tables):
@@ -162,7 +162,7 @@ def _hash_of_content() -> Column:
 
 def _with_versions(files: DataFrame, compare_texts: bool) -> DataFrame:
     """Each file with the ``version`` to hold against its logged fingerprint; null if its id will do."""
-    if "listed" in files.columns:
+    if is_listed(files):
         return files.select(*documents.FILE_COLUMNS, "listed", "version")
     version = F.when(F.lit(compare_texts), _hash_of_content())
     return files.select(*documents.FILE_COLUMNS, "xml_text", version.alias("version"))
@@ -171,7 +171,7 @@ def _with_versions(files: DataFrame, compare_texts: bool) -> DataFrame:
 def _with_fingerprints(files: DataFrame) -> DataFrame:
     """Each file with its text, and the ``fingerprint`` to log."""
     fingerprint = _hash_of_content()
-    if "listed" in files.columns:
+    if is_listed(files):
         # A file that changed before it was read must match no later listing.
         files, fingerprint = open_files(files), F.when(F.col("as_listed"), F.col("version")).otherwise(fingerprint)
     return files.select(*documents.FILE_COLUMNS, "xml_text", fingerprint.alias("fingerprint"))

@@ -62,9 +62,10 @@ def save_workpapers(
     ``file_names`` chooses the bills as in ``audit_selected``. Their earlier sheets are replaced; those of
     other bills, and the result tables of audits, stay as they are.
     """
-    require_bills(inputs["invoice_files"])
     with Scratch(inputs.spark) as scratch:
-        steps = AuditSteps(select_bills(inputs, file_names, scratch), config, scratch).keep("items").only_billed()
+        chosen = select_bills(inputs, file_names, scratch)
+        require_bills(inputs["invoice_files"])
+        steps = AuditSteps(chosen, config, scratch).keep("items").only_billed()
         bills = with_period(steps.bills, RECEIVED_MONTH).selectExpr(
             *BILL_KEY, "file_name AS invoice_file", RECEIVED_MONTH
         )

@@ -71,6 +71,16 @@ class PeriodTable:
         found = keys.select(self.period_column, self._bucket()).distinct().collect()
         return {(period, bucket) for period, bucket in found if period}
 
+    def buckets_of(self, accounts: DataFrame) -> set[int]:
+        """The buckets that hold these accounts."""
+        if self._buckets == 1:
+            return {0}
+        return {bucket for (bucket,) in accounts.select(self._bucket()).distinct().collect()}
+
+    def partitions_in(self, buckets: Collection[int]) -> set[Partition]:
+        """All stored periods of some buckets."""
+        return {(period, bucket) for period in self._periods(self._folder) for bucket in buckets}
+
     def read(self, periods: Collection[str] | None = None) -> DataFrame:
         """The stored rows, optionally of some periods only. Columns added later are null on old rows."""
         return self._scan(self._stored_schema(), None if periods is None else self._list(self._folder, periods))
@@ -81,8 +91,7 @@ class PeriodTable:
 
     def read_accounts(self, accounts: DataFrame) -> DataFrame:
         """All periods of the buckets that hold these accounts."""
-        buckets = {bucket for (bucket,) in accounts.select(self._bucket()).distinct().collect()}
-        return self.read_partitions([(period, bucket) for period in self._periods(self._folder) for bucket in buckets])
+        return self.read_partitions(self.partitions_in(self.buckets_of(accounts)))
 
     def replace(self, rows: DataFrame, *scopes: DataFrame, within: Collection[Partition] | None = None) -> None:
         """Store ``rows`` in place of the stored rows that match a row of any of the ``scopes``.

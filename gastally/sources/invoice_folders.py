@@ -14,7 +14,7 @@ from __future__ import annotations
 
 import sys
 import time
-from collections.abc import Iterable, Iterator
+from collections.abc import Collection, Iterable, Iterator
 from functools import cache
 from itertools import batched
 
@@ -50,7 +50,7 @@ _VALID_UTF16 = (
 )
 
 
-def read_invoice_folders(spark: SparkSession, root: str) -> DataFrame:
+def read_invoice_folders(spark: SparkSession, root: str, accounts: Collection[int] | None = None) -> DataFrame:
     """One row for every file under ``root``, as listed now, in the layout of the ``invoice_files`` table.
 
     ``invoice_id`` is a hash of the path below the root, so it stays the same from run to run and when
@@ -59,9 +59,11 @@ def read_invoice_folders(spark: SparkSession, root: str) -> DataFrame:
 
     There are two more columns: the file's ``version``, and where it was ``listed``. With these, jobs first choose
     the files that they need, and then call ``open_files`` on just those.
+
+    With ``accounts``, only the folders of these are listed, so the size of the other accounts' archives costs nothing.
     """
     uri = _existing_uri(spark, root)
-    listing = Scratch(spark).stage(_list_files(spark, uri), "listing")
+    listing = Scratch(spark).stage(_list_files(spark, uri, accounts), "listing")
     return _as_invoice_files(listing, uri)
 
 
@@ -102,6 +104,11 @@ def watch_invoice_folders(spark: SparkSession, root: str, manifest: str) -> Data
     return _as_invoice_files(listing.where(F.isnotnull("modified")), _existing_uri(spark, root))
 
 
+def is_listed(files: DataFrame) -> bool:
+    """Whether the files come from account folders. Such a file's id stands for its path, and so for its account."""
+    return "listed" in files.columns
+
+
 def note_retries(batch: DataFrame, log: DataFrame, retries: str) -> None:
     """Add to the table ``retries`` the files of a watched batch that ``log`` does not hold in their listed version.
 
@@ -154,7 +161,7 @@ def _spread(paths: DataFrame, column: str = "path") -> DataFrame:
     return paths.repartition(int(paths.sparkSession.conf.get("spark.sql.shuffle.partitions")), column)
 
 
-def _list_files(spark: SparkSession, uri: str) -> DataFrame:
+def _list_files(spark: SparkSession, uri: str, accounts: Collection[int] | None = None) -> DataFrame:
     """List the root, then its account folders side by side, and then all that lies below their folders."""
 
     def descend(entries: DataFrame, recursive: bool) -> DataFrame:
@@ -173,6 +180,8 @@ def _list_files(spark: SparkSession, uri: str) -> DataFrame:
 
     root = spark.range(1, numPartitions=1).selectExpr("'' path", "bigint(NULL) size", "timestamp(NULL) modified")
     account_folders = _spread(descend(root, recursive=False))
+    if accounts is not None:
+        account_folders = account_folders.where(F.col("path").try_cast("long").isin(list(accounts)))
     inboxes = _spread(descend(account_folders, recursive=False))
     return descend(inboxes, recursive=True).where(F.isnotnull("modified"))
 

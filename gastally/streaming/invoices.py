@@ -15,7 +15,7 @@ from gastally.plans.checks import CHECKS, SETTLEMENT
 from gastally.plans.ingest import Landing, on_landed
 from gastally.plans.steps import AuditSteps
 from gastally.sinks.store import Store
-from gastally.sources.invoice_folders import note_retries
+from gastally.sources.invoice_folders import is_listed, note_retries
 from gastally.sources.invoice_xml import BILL, SELFBILL
 from gastally.sources.tables import Inputs
 from gastally.storage import Scratch
@@ -33,7 +33,7 @@ def start_invoice_ingest(invoice_files: DataFrame, store: Store, every: str | No
     def land(batch: DataFrame, _batch_id: int, scratch: Scratch) -> None:
         _land(batch, store, scratch)
 
-    return start_stream("invoice_ingest", invoice_files, store, land, every)
+    return start_stream("invoice_ingest", _unopened(invoice_files), store, land, every)
 
 
 def start_invoice_audit(
@@ -51,9 +51,11 @@ def start_invoice_audit(
     """
 
     def audit(batch: DataFrame, _batch_id: int, scratch: Scratch) -> None:
-        landing = _land(batch, store, scratch)
-        log, returned = store.table("ingest_log").read_accounts(batch), landing.seen_before
-        files = scratch.stage(_files_to_check(log, batch, returned), "files")
+        arrived, returned = _land(batch, store, scratch)
+        log = store.table("ingest_log")
+        buckets = log.buckets_of(arrived)
+        neighbours = log.read_partitions(log.partitions_in(buckets))
+        files = scratch.stage(_files_to_check(neighbours, arrived, returned), "files")
 
         def steps_for(condition: str) -> AuditSteps:
             own = files.where(condition)
@@ -61,18 +63,24 @@ def start_invoice_audit(
 
         work = dict.fromkeys(CHECKS, steps_for("arrived")) | {SETTLEMENT: steps_for("true")}
         replacing = Replacing.OWN_ROWS_IN_PLACE if returned.isEmpty() else Replacing.OWN_ROWS
-        AuditRun(store, replacing).check_and_save(work)
+        AuditRun(store, replacing, buckets).check_and_save(work)
 
-    return start_stream("invoice_audit", invoice_files, store, audit, every)
+    return start_stream("invoice_audit", _unopened(invoice_files), store, audit, every)
 
 
-def _land(batch: DataFrame, store: Store, scratch: Scratch) -> Landing:
+def _unopened(invoice_files: DataFrame) -> DataFrame:
+    """Spark computes all columns of a batch for every use of it, so listed files are left for the landing to open."""
+    return invoice_files.drop("xml_text") if is_listed(invoice_files) else invoice_files
+
+
+def _land(batch: DataFrame, store: Store, scratch: Scratch) -> tuple[DataFrame, DataFrame]:
+    """Land a batch. Returns its files' log rows, far cheaper to use than the batch itself, and their earlier ones."""
     landing = Landing(batch, store, scratch)
-    logged = landing.files if "listed" in batch.columns else None
+    logged = landing.files
     landing.commit()
-    if logged is not None:
+    if is_listed(batch):
         note_retries(batch, logged, retries_of(store))
-    return landing
+    return logged, landing.seen_before
 
 
 def _files_to_check(log: DataFrame, batch: DataFrame, returned: DataFrame) -> DataFrame:

@@ -3,13 +3,14 @@
 import os
 import time
 from datetime import datetime
+from pathlib import Path
 from threading import Timer
 
 import pytest
 from pyarrow.fs import LocalFileSystem
 from pyspark.errors import StreamingQueryException
 
-from gastally import NoBillsError, audit_invoices, ingest_invoices, read_invoice_folders, sync_audit
+from gastally import NoBillsError, audit_invoices, audit_selected, ingest_invoices, read_invoice_folders, sync_audit
 from gastally.cli import main
 from gastally.plans.checks import SETTLEMENT
 from gastally.sources import invoice_folders
@@ -18,7 +19,14 @@ from gastally.streaming.invoices import start_invoice_audit, start_invoice_inges
 from tests.brute_force import BruteForce
 from tests.builders import flat_prices, quantity, settlement_file
 from tests.compare import tuples
-from tests.saved_tables import assert_audited, assert_landed, changed_partitions, failing_saves, output_options
+from tests.saved_tables import (
+    assert_audited,
+    assert_landed,
+    bucket_folder,
+    changed_partitions,
+    failing_saves,
+    output_options,
+)
 
 OVERPRICED = settlement_file(0, "bill", quantity("2024-01-05", 20, 500, "0.04"))["xml_text"]
 NOTHING_BOUGHT = settlement_file(0, "bill")["xml_text"]
@@ -88,6 +96,20 @@ def test_only_new_and_changed_files_are_opened(listed, put, store, tmp_path, mon
     assert tuples(store.read("billed_quantities").where("up = 0.03"), "file_name") == [("b.xml",)]
 
 
+def test_a_stream_opens_each_file_once(spark, root, put, store, tmp_path, monkeypatch):
+    read, opened = invoice_folders._content, tmp_path / "opened"
+
+    def noting(file_system, base, path):
+        with opened.open("a") as notes:
+            print(path, file=notes)
+        return read(file_system, base, path)
+
+    monkeypatch.setattr(invoice_folders, "_content", noting)
+    put("1/bill/a.xml", OVERPRICED)
+    main([*STREAM, str(root), *output_options(store)])
+    assert opened.read_text().split() == ["1/bill/a.xml"]
+
+
 def test_a_file_that_was_away_while_it_was_read_is_landed_when_it_is_back(listed, root, put, store):
     put("1/bill/a.xml", OVERPRICED)
     files = listed()["invoice_files"]
@@ -176,6 +198,35 @@ def test_a_streamed_audit_follows_completed_and_corrected_files(spark, listed, r
     assert catch_up() == [("FLAGGED", "2024-06")]
 
 
+def test_a_corrected_bill_is_audited_on_demand_without_reading_other_buckets(spark, listed, put, store):
+    other = next(account for account in range(2, 99) if bucket_folder(spark, account, 2) != bucket_folder(spark, 1, 2))
+    for account in (1, other):
+        put(f"{account}/bill/a.xml", OVERPRICED)
+    audit_invoices(listed(), store, checks=[SETTLEMENT])
+    # Any read of the other account's saved files now fails.
+    elsewhere = {file: file.read_bytes() for file in Path(store.path).rglob(f"{bucket_folder(spark, other, 2)}/part*")}
+    for file in elsewhere:
+        file.write_bytes(b"spoiled on purpose")
+
+    put("1/bill/a.xml", OVERPRICED.replace("2024-01", "2024-02"), "2024-06-15")
+    status = audit_selected(listed(), store, {1: "a.xml"}, checks=[SETTLEMENT])
+    assert tuples(status, "account_id check_month") == [(1, "2024-02")]
+    for file, content in elsewhere.items():
+        file.write_bytes(content)
+    assert elsewhere
+    for name in ("settlement_summary", "invoice_status"):
+        assert set(tuples(store.read(name), "account_id check_month")) == {(1, "2024-02"), (other, "2024-01")}
+
+
+def test_a_listing_can_keep_to_some_accounts(spark, root, put, store, capsys):
+    for name in ("1/bill/a.xml", "01/selfbill/s.xml", "2/bill/a.xml", "notes/bill/a.xml", "stray.xml"):
+        put(name, OVERPRICED)
+    assert tuples(read_invoice_folders(spark, str(root), [1, 3]), "account_id folder") == [(1, "bill"), (1, "selfbill")]
+    with pytest.raises(SystemExit):
+        main(["audit", "--invoice-folders", str(root), "--bill", "3=a.xml", *output_options(store)])
+    assert "not XML bills of their accounts: {3: 'a.xml'}" in capsys.readouterr().err
+
+
 def test_a_sync_reports_each_file_and_rechecks_only_the_bills_that_are_affected(listed, root, put, store):
     for account in (1, 2):
         put(f"{account}/bill/a.xml", NOTHING_BOUGHT)
