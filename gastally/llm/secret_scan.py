@@ -48,16 +48,20 @@ BASE_RULES = (
     Rule("access", r"AKIA[A-Z0-9]{16,}"),
     Rule("hex", r"[0-9a-f]{24,}"),
 )
+# Inside a string of JSON or source code, a key's line breaks are written as escapes.
+_KEY_SPACE = r"(?:\s|\\[nr])*+"
+_KEY_HEADERS = rf"(?:{_KEY_SPACE}[\w-]++:[^\n\\]{{0,200}}+){{0,8}}"
+_KEY_BODY = rf"(?P<secret>(?:[A-Za-z0-9+/]{{16,}}+{_KEY_SPACE})++[\w+/]*=*)"
 # The published shapes of common tokens and keys.
 FORMAT_RULES = (
-    Rule("private_key", r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----\s*(?P<secret>(?:[A-Za-z0-9+/]{16,}+\s*)++[\w+/]*=*)"),
+    Rule("private_key", r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY(?: BLOCK)?-----" + _KEY_HEADERS + _KEY_SPACE + _KEY_BODY),
     Rule("github", r"\b(?:gh[pousr]_[A-Za-z0-9]{36,}|github_pat_\w{22,})"),
     Rule("slack", r"\bxox[abprs]-[A-Za-z0-9-]{10,}"),
     Rule("google", r"\bAIza[\w-]{35}"),
     Rule("stripe", r"\b[rs]k_live_[A-Za-z0-9]{16,}"),
     Rule("jwt", r"(?<![\w-])eyJ[\w-]{8,}+\.eyJ[\w-]{8,}+\.[\w-]*"),
-    Rule("bearer", r"(?i)\bauthorization: *(?:bearer|basic) +(?P<secret>[\w.~+/-]+=*)", 12),
-    Rule("url_password", r"://[^\s/:@]++:(?P<secret>[^\s/@]++)@"),
+    Rule("bearer", r"""(?i)\bauthorization["']?: *["']?(?:bearer|basic) +(?P<secret>[\w.~+/-]+=*)""", 12),
+    Rule("url_password", r"://[^\s/:@]*+:(?P<secret>[^\s/@]++)@"),
 )
 RULES = BASE_RULES + FORMAT_RULES
 

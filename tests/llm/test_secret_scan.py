@@ -100,6 +100,21 @@ def test_each_published_format_is_found_whole(spark, shard_bytes):
     ]
 
 
+def test_credentials_are_masked_as_files_and_source_code_write_them(spark):
+    begin, key = "-----BEGIN TEST " + "PRIVATE KEY", [FILLER, FILLER, "AB=="]
+    forms = {
+        f'"{begin}-----\\n*\\n-----END"': "\\n".join(key),
+        f"{begin}-----\r\nProc-Type: 4,ENCRYPTED\r\nDEK-Info: AES-128-CBC,00\r\n\r\n*\r\n-----END": "\r\n".join(key),
+        f"{begin} BLOCK-----\nComment: made up\n\n*\n-----END": "\n".join(key),
+        "redis://:*@host": "made-up",
+        '{"Authorization": "Bearer *"}': FILLER,
+    }
+    clean = [f"{begin}-----\nNote: put yours here", "http://host:8080/a@b", '{"Authorization": "Bearer <yours>"}']
+    texts = [form.replace("*", secret) for form, secret in forms.items()]
+    masked = mask_secrets(documents(spark, texts + clean), mask="*")
+    assert tuples(masked, "doc_id text") == list(enumerate([*forms, *clean]))
+
+
 def test_masking_replaces_only_the_secrets(spark):
     texts = [f'é token = "{"ab" * 20}" and AKIA{"Z" * 16}!', "ftp://someone:made-up@host", "clean", "", None]
     masked = mask_secrets(with_clashes(documents(spark, texts)), mask="*")
