@@ -1,13 +1,16 @@
 """Reading invoice XML. All documents are made up, and the broken ones are broken on purpose."""
 
+import tracemalloc
 from datetime import date
 from decimal import Decimal
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from gastally import AuditSteps
 from gastally.operators import documents, lines
+from gastally.sources import invoice_xml
 from tests.builders import invoice_file, leaf, line, node, product, quantity
 from tests.compare import tuples
 
@@ -139,3 +142,41 @@ def test_nested_products_are_numbered_in_document_order(steps_from):
         (3, 3, "Within"),
         (4, 4, "Outer"),
     ]
+
+
+def test_decoding_four_times_the_files_takes_no_more_memory():
+    long = node("Invoice", product("Gas", line(*[quantity("2024-01-02", "3.5", 7, "0.5")] * 200)))
+
+    def peak_bytes(repeats):
+        texts = [long.encode(), None, SOUND.encode(), b"<cut"] * repeats
+        batch = pa.record_batch({"invoice_id": range(len(texts)), "xml_text": texts})
+        tracemalloc.start()
+        try:
+            decoded = pa.Table.from_batches(invoice_xml._decode_batches(iter([batch])))
+            peak = tracemalloc.get_traced_memory()[1]
+        finally:
+            tracemalloc.stop()
+        counts = [found and len(found[0]["lines"][0]["quantities"]) for found in decoded["products"].to_pylist()]
+        assert decoded["invoice_id"].to_pylist() == list(range(len(texts)))
+        assert counts == [200, None, 1, None] * repeats
+        return peak
+
+    assert 1.5 * peak_bytes(30) > peak_bytes(120)
+
+
+@pytest.mark.parametrize(("chosen", "megabytes"), [(None, 4), ("1m", 1), ("8m", 8)])
+def test_xml_reaches_python_in_small_batches_unless_the_session_chooses(spark, monkeypatch, chosen, megabytes):
+    def note_sizes(batches):
+        for batch in batches:
+            sizes = batch.set_column(0, "size", pa.array([batch.nbytes] * len(batch)))
+            yield sizes.drop_columns("xml_text").append_column("products", pa.nulls(len(batch), products))
+
+    session, products = spark.newSession(), invoice_xml._PRODUCTS
+    if chosen:
+        session.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", chosen)
+    monkeypatch.setattr(invoice_xml, "_decode_batches", note_sizes)
+    files = session.range(200, numPartitions=1).selectExpr(
+        "id AS size", "'bill' AS folder", "'a.xml' AS file_name", "rpad(string(id), 100000) AS xml_text"
+    )
+    count, largest = invoice_xml.decode_invoices(files).selectExpr("count(*)", "max(size)").first()
+    assert (count, largest >> 20) == (200, megabytes)
