@@ -12,6 +12,7 @@ from gastally import (
     refresh_audit,
     save_workpapers,
 )
+from gastally.operators import dispatch
 from gastally.sinks.store import RESULT_TABLES
 from tests.builders import flat_prices, invoice_file, quantity, settlement_file
 from tests.compare import tuples
@@ -151,3 +152,20 @@ def test_the_settlement_can_omit_sites_by_pattern_while_energy_keeps_them(steps_
     )
     assert tuples(steps.site_totals, "location_id") == [("KILN12",), ("MILLER",), ("sawmill",)]
     assert tuples(steps.daily_flows, "domestic_kwh") == [(-1800,)]
+
+
+def test_a_refresh_sums_dispatch_once_for_its_digests_and_all_checks(inputs_from, store, monkeypatch):
+    home_dispatch, readers = dispatch.home_dispatch, []
+
+    def noting(*arguments):
+        readers.append(arguments)
+        return home_dispatch(*arguments)
+
+    monkeypatch.setattr(dispatch, "home_dispatch", noting)
+    bills = [settlement_file(n, "bill", BOUGHT, account_id=n) for n in (1, 2)]
+    records = {"dispatch": [allocation(1, -800), allocation(2, -700)], "prices": flat_prices(30), "sites": SITES}
+    for runs in (1, 2):
+        report = refresh_audit(inputs_from(invoice_files=bills[:runs], **records), store)
+        assert len(readers) == runs
+    settled = report.where("check_name = 'settlement'")
+    assert tuples(settled, "invoice_id status change") == [(1, "PASS", "SAME"), (2, "FLAGGED", "NEW")]
