@@ -82,13 +82,13 @@ class Landing:
         if log.exists():
             withdraw_from_log(log, given.where("is_new").select("logged.*"))
 
-        parsed = documents.flatten_invoices(decode_invoices(_with_fingerprints(_files_to_parse(invoice_files, given))))
-        items = with_period(documents.stored_form(parsed), RECEIVED_MONTH)
+        new = _with_fingerprints(_files_to_parse(invoice_files, given), tables[0])
+        items = with_period(documents.stored_form(documents.flatten_invoices(decode_invoices(new))), RECEIVED_MONTH)
         run_together(partial(table.make_room, items, self._new_ids, self._partitions) for table in tables)
         kind = F.when(F.isnotnull("line_ord"), ITEM_TABLES[0]).otherwise(ITEM_TABLES[1])
-        tables[0].append_to_siblings(items.withColumn(ITEM_KIND, kind))
+        label = tables[0].append_to_siblings(items.withColumn(ITEM_KIND, kind))
 
-        stored = run_together(partial(table.read_partitions, self._partitions) for table in tables)
+        stored = run_together(partial(table.read_appended, label, self._partitions) for table in tables)
         self._items = reduce(DataFrame.union, stored)
 
     @property
@@ -103,14 +103,14 @@ class Landing:
 
     def commit(self) -> None:
         """Save the quarantine, and last of all the log."""
-        quarantine = self._of_new_files(documents.quarantine(self._items))
+        quarantine = with_period(documents.quarantine(self._items), RECEIVED_MONTH)
         log, _ = run_together([lambda: self._new_log, partial(self._save, "quarantine", quarantine)])
         self._save("ingest_log", log)
         self._folder.set_flag(_UNFINISHED, False)
 
     @cached_property
     def _new_log(self) -> DataFrame:
-        return self._scratch.stage(self._of_new_files(documents.files_of(self._items, "fingerprint")), "log")
+        return self._scratch.stage(with_period(documents.files_of(self._items, "fingerprint"), RECEIVED_MONTH), "log")
 
     def _logged(self, condition: str) -> DataFrame:
         if "logged" not in self._given.columns:
@@ -120,11 +120,6 @@ class Landing:
     def _save(self, table: str, rows: DataFrame) -> None:
         self._store.table(table).replace(rows, self._new_ids, within=self._partitions)
 
-    def _of_new_files(self, rows: DataFrame) -> DataFrame:
-        """Earlier files share the partitions. They are dropped from these few rows, not from all the items."""
-        own = rows if self._partitions is None else rows.join(self._new_ids, "invoice_id", "left_semi")
-        return with_period(own, RECEIVED_MONTH)
-
 
 def withdraw_from_log(log: PeriodTable, files: DataFrame) -> None:
     """Make the log stop vouching for ``files``, staged rows of it, before their landed rows change.
@@ -168,12 +163,14 @@ def _with_versions(files: DataFrame, compare_texts: bool) -> DataFrame:
     return files.select(*documents.FILE_COLUMNS, "xml_text", version.alias("version"))
 
 
-def _with_fingerprints(files: DataFrame) -> DataFrame:
+def _with_fingerprints(files: DataFrame, target: PeriodTable) -> DataFrame:
     """Each file with its text, and the ``fingerprint`` to log."""
     fingerprint = _hash_of_content()
     if is_listed(files):
+        # A task writes a file into every partition that it has rows for, so each should have rows for few.
+        files = open_files(with_period(files, RECEIVED_MONTH), *target.placement())
         # A file that changed before it was read must match no later listing.
-        files, fingerprint = open_files(files), F.when(F.col("as_listed"), F.col("version")).otherwise(fingerprint)
+        fingerprint = F.when(F.col("as_listed"), F.col("version")).otherwise(fingerprint)
     return files.select(*documents.FILE_COLUMNS, "xml_text", fingerprint.alias("fingerprint"))
 
 

@@ -27,6 +27,7 @@ _BUCKET_OF = "bucket_of_"
 _EMPTIES = "_EMPTIES_"
 _READY = "_READY"
 _PUBLISHED = "_PUBLISHED"
+_FILE_PREFIX = "mapreduce.output.basename"
 
 
 class PeriodTable:
@@ -66,9 +67,13 @@ class PeriodTable:
     def exists(self) -> bool:
         return bool(self._layout_files())
 
+    def placement(self) -> tuple[Column, Column]:
+        """The period and the bucket that a row is stored in."""
+        return F.col(self.period_column), self._bucket()
+
     def partitions_of(self, keys: DataFrame) -> set[Partition]:
         """The partitions that rows with these accounts and periods lie in, to confine a read or a save."""
-        found = keys.select(self.period_column, self._bucket()).distinct().collect()
+        found = keys.select(*self.placement()).distinct().collect()
         return {(period, bucket) for period, bucket in found if period}
 
     def buckets_of(self, accounts: DataFrame) -> set[int]:
@@ -89,6 +94,10 @@ class PeriodTable:
         """The stored rows of some partitions, or with ``None`` of all."""
         return self._scan(self._stored_schema(), partitions)
 
+    def read_appended(self, label: str, within: Collection[Partition] | None) -> DataFrame:
+        """The rows that ``append_to_siblings`` has just added under ``label``. No earlier file is opened."""
+        return self._scan(self._stored_schema(), within, pathGlobFilter=f"part-{label}-*")
+
     def read_accounts(self, accounts: DataFrame) -> DataFrame:
         """All periods of the buckets that hold these accounts."""
         return self.read_partitions(self.partitions_in(self.buckets_of(accounts)))
@@ -141,10 +150,15 @@ class PeriodTable:
         elif stale := self._stale_partitions(self._prepare_for(rows), [scope], within):
             self._displace(stale, rows.limit(0), [scope])
 
-    def append_to_siblings(self, rows: DataFrame) -> None:
-        """Append, in one pass, to all tables in folders named ``column=value`` like this one, by that column."""
+    def append_to_siblings(self, rows: DataFrame) -> str:
+        """Append, in one pass, to all tables in folders named ``column=value`` like this one, by that column.
+
+        Returns a label that the new files, and no others, have in their names.
+        """
         parent, _, name = self._folder.path.rpartition("/")
-        self._append(rows, parent, name.partition("=")[0])
+        label = secrets.token_hex(8)
+        self._append(rows, parent, name.partition("=")[0], **{_FILE_PREFIX: f"part-{label}"})
+        return label
 
     def compact(self, periods: Collection[str]) -> None:
         """Gather the many small files that frequent appends leave in ``periods`` into few."""
@@ -209,17 +223,19 @@ class PeriodTable:
             self._schemas[files] = self._spark.read.parquet(self._layouts.path, mergeSchema=True).schema
         return self._schemas[files]
 
-    def _load(self, root: str, schema: StructType, *paths: str) -> DataFrame:
-        return self._spark.read.schema(self._with_bucket(schema)).option("basePath", root).parquet(*(paths or [root]))
+    def _load(self, root: str, schema: StructType, *paths: str, **options: str) -> DataFrame:
+        reader = self._spark.read.schema(self._with_bucket(schema)).options(basePath=root, **options)
+        return reader.parquet(*(paths or [root]))
 
-    def _scan(self, schema: StructType, partitions: Collection[Partition] | None) -> DataFrame:
+    def _scan(self, schema: StructType, partitions: Collection[Partition] | None, **options: str) -> DataFrame:
         """With ``partitions``, no other folder is even listed."""
         paths = []
         if partitions is not None:
             present = self._present(partitions)
             paths = [f"{self._folder.path}/{self._subfolder(one)}" for one in present] or [self._layouts.path]
+        stored = self._load(self._folder.path, schema, *paths, **options)
         # Spark moves the partition columns to the end.
-        return self._load(self._folder.path, schema, *paths).selectExpr(*[f"`{name}`" for name in schema.names])
+        return stored.selectExpr(*[f"`{name}`" for name in schema.names])
 
     def _declare(self, rows: DataFrame) -> None:
         _appending(rows.limit(0)).parquet(self._layouts.path)
@@ -248,18 +264,20 @@ class PeriodTable:
     def _stale_partitions(
         self, schema: StructType, scopes: Sequence[DataFrame], within: Collection[Partition] | None
     ) -> set[Partition]:
-        stored = self._scan(schema, within)
+        keys = {self.period_column, "account_id", *(name for scope in scopes for name in scope.columns)}
+        # Many rows share a key, and a scope that is too large to broadcast would have them all shuffled.
+        stored = self._scan(schema, within).select(*sorted(keys)).distinct()
         matches = [_matching(stored, scope, "left_semi") for scope in scopes]
         return self.partitions_of(reduce(DataFrame.union, matches)) if scopes else set()
 
-    def _append(self, rows: DataFrame, path: str, *outer_keys: str) -> None:
+    def _append(self, rows: DataFrame, path: str, *outer_keys: str, **options: str) -> None:
         period, bucket = self._keys
         missing = F.raise_error(f"A row for {self._folder.path} has no {period}")
         rows = rows.withColumns({period: F.coalesce(period, missing), bucket: self._bucket()})
         if self._order_by:
             # Unlike repartition, rebalance splits a large partition over many tasks.
             rows = rows.hint("rebalance", *self._keys).sortWithinPartitions(*self._keys, *self._order_by)
-        _appending(rows).parquet(path, partitionBy=[*outer_keys, *self._keys])
+        _appending(rows).options(**options).parquet(path, partitionBy=[*outer_keys, *self._keys])
 
     def _displace(self, partitions: Collection[Partition], rows: DataFrame, scopes: Sequence[DataFrame]) -> None:
         kept = self._scan(self._prepare_for(rows), partitions)
@@ -299,7 +317,7 @@ class PeriodTable:
     def _clear(self, partitions: Collection[Partition]) -> None:
         """A dynamic overwrite only touches partitions that get a file, so these get one that readers skip."""
         named = self._spark.createDataFrame(pa.table(dict(zip(self._keys, zip(*partitions)))))
-        options = {"partitionOverwriteMode": "dynamic", "mapreduce.output.basename": "_emptied"}
+        options = {"partitionOverwriteMode": "dynamic", _FILE_PREFIX: "_emptied"}
         named.withColumn("value", F.lit("")).write.save(self._folder.path, "text", "overwrite", self._keys, **options)
 
 

@@ -17,6 +17,7 @@ import time
 from collections.abc import Collection, Iterable, Iterator
 from functools import cache
 from itertools import batched
+from math import ceil
 
 import pyarrow as pa
 from pyarrow.fs import FileSelector, FileSystem, FileType
@@ -87,8 +88,11 @@ def start_folder_listing(
             files = _revisions(files, spark.read.schema(_MANIFEST).parquet(manifest), retries)
         with Scratch(spark) as scratch:
             new = scratch.stage(files, "listing")
-            if not (new.isEmpty() and Folder(spark, manifest).exists()):
-                new.hint("rebalance").write.save(manifest, "parquet", "append", maxRecordsPerFile=files_per_batch)
+            # Each file of the manifest becomes a batch of the stream, so there are no more than it takes.
+            batches = ceil(new.count() / files_per_batch)
+            if batches or not Folder(spark, manifest).exists():
+                writer = new.repartition(min(batches or 1, _tasks(spark))).write
+                writer.save(manifest, "parquet", "append", maxRecordsPerFile=files_per_batch)
 
     add_new_files()
     if every is None:
@@ -120,8 +124,11 @@ def note_retries(batch: DataFrame, log: DataFrame, retries: str) -> None:
         missed.write.parquet(retries, "append")
 
 
-def open_files(files: DataFrame) -> DataFrame:
-    """Read the ``xml_text`` of ``listed`` files. ``as_listed`` is false for one that has changed or gone since."""
+def open_files(files: DataFrame, *together: Column) -> DataFrame:
+    """Read the ``xml_text`` of ``listed`` files. ``as_listed`` is false for one that has changed or gone since.
+
+    All tasks get an even share of the files. Within that, files that are equal in ``together`` go to the same ones.
+    """
 
     @F.arrow_udf(from_arrow_type(_OPENED))
     def read_files(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -131,7 +138,7 @@ def open_files(files: DataFrame) -> DataFrame:
             for some in batched(batch.to_pylist(), _FILES_AT_ONCE):
                 yield pa.array([_read(*open_root(file["root"]), file) for file in some], _OPENED)
 
-    opened = _spread(files, "listed.path").withColumn("opened", read_files("listed"))
+    opened = _spread(files, "listed.path", *together).withColumn("opened", read_files("listed"))
     texts = {"xml_text": _as_text(F.col("opened.content")), "as_listed": F.col("opened.as_listed")}
     return opened.withColumns(texts).drop("opened")
 
@@ -156,9 +163,15 @@ def _revisions(files: DataFrame, manifest: DataFrame, retries: str | None) -> Da
     return changed.selectExpr("path", *state, "coalesce(last.revision + 1, 0) AS revision")
 
 
-def _spread(paths: DataFrame, column: str = "path") -> DataFrame:
+def _tasks(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def _spread(paths: DataFrame, column: str = "path", *together: Column) -> DataFrame:
     """A few bytes of paths stand for much work, so Spark must not merge their partitions."""
-    return paths.repartition(int(paths.sparkSession.conf.get("spark.sql.shuffle.partitions")), column)
+    if together:
+        return paths.repartitionByRange(_tasks(paths.sparkSession), *together, F.xxhash64(column))
+    return paths.repartition(_tasks(paths.sparkSession), column)
 
 
 def _list_files(spark: SparkSession, uri: str, accounts: Collection[int] | None = None) -> DataFrame:
@@ -228,8 +241,11 @@ def _content(file_system: FileSystem, base: str, path: str) -> bytes | None:
 def _as_text(content: Column) -> Column:
     """Decode by byte order mark or XML prolog, by default as UTF-8; null if that is impossible."""
     latin = F.decode(content, "ISO-8859-1")
+    # Most files are UTF-8, which their first bytes show without decoding the rest.
+    first_tag = F.decode(F.substring_index(content.cast("string"), ">", 1).cast("binary"), "ISO-8859-1")
+    has_utf16_mark = F.substring(content, 1, 2).isin(b"\xff\xfe", b"\xfe\xff")
     return (
-        F.when(latin.rlike(_DECLARES_LATIN), latin)
-        .when(latin.rlike(_VALID_UTF16), F.decode(content, "UTF-16"))
+        F.when(first_tag.rlike(_DECLARES_LATIN), latin)
+        .when(has_utf16_mark & latin.rlike(_VALID_UTF16), F.decode(content, "UTF-16"))
         .otherwise(F.try_validate_utf8(content.cast("string")))
     )
